@@ -13,7 +13,6 @@ from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.binding import once
 from questlens.functions.json_text import typed_record
-from questlens.functions.params import stage
 from questlens.functions.times import floor_time, format_time, utc_date
 
 # The fields of a published raw event, in order.
@@ -81,17 +80,6 @@ def session_events(events: DataFrame) -> DataFrame:
     return valid_events(events).where(rules.present("session_id"))
 
 
-def level_events(events: DataFrame) -> DataFrame:
-    """The valid level starts and completions that name a `level_number` and `difficulty`."""
-    return (
-        valid_events(events)
-        .where(rules.named(rules.LEVEL_START, rules.LEVEL_COMPLETE))
-        .withColumn("_stage", once(stage()))
-        .where(F.col("_stage").isNotNull())
-        .select(*events.columns, "_stage.*")
-    )
-
-
 def raw_event_records(events: DataFrame, keep_identity: bool = False) -> DataFrame:
     """Valid events as they are published; `keep_identity` adds the username and the device."""
     fields = RAW_FIELDS + IDENTITY_FIELDS if keep_identity else RAW_FIELDS
