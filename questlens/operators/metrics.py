@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from questlens import schemas
 from questlens.functions.times import format_time
 from questlens.operators.events import counted_events
+from questlens.operators.merges import keep_greatest
 
 # How far out of order events may be before the live metrics drop them.
 ALLOWED_DISORDER_SECONDS = 5
@@ -92,10 +93,5 @@ def with_sequence(metrics: DataFrame, sequence: Column) -> DataFrame:
 
 def latest_metrics(rows: DataFrame, version: str = "version") -> DataFrame:
     """The row with the greatest version for each key. Null and '' are different keys."""
-    latest = F.max(F.struct(version, "window_end", *COUNTS)).alias("latest")
-    return (
-        rows.groupBy(*METRIC_KEY)
-        .agg(latest)
-        .select(*METRIC_KEY, "latest.*")
-        .select(*schemas.MINUTE_METRICS.names, version)
-    )
+    merge = keep_greatest(METRIC_KEY, by=[version, "window_end", *COUNTS])
+    return merge(rows).select(*schemas.MINUTE_METRICS.names, version)

@@ -1,0 +1,92 @@
+"""Distinct players over periods and platforms, from mergeable sketches."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from questlens import schemas
+from questlens.functions.sketches import distinct_sketch
+from questlens.functions.times import week_start
+from questlens.operators.events import dated_events
+from questlens.sources.datasets import read_events
+from questlens.sources.tables import Partitioning, Table, TableSpec
+from questlens.workspace import output_folders
+
+AUDIENCE_SKETCHES = TableSpec(
+    name="audience_sketches",
+    schema=schemas.record(event_date=schemas.DATE, country=schemas.TEXT, players=schemas.BINARY),
+    partitioning=Partitioning("event_date"),
+    sort_by=("country",),
+)
+
+# A theta sketch of 2^14 entries is exact below that size and has a standard error of 0.8% above.
+_THETA_BITS = 14
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """A sketch of the `players` of each date and country; a missing country counts as ''."""
+    return (
+        dated_events(events)
+        .fillna("", ["country"])
+        .groupBy("event_date", "country")
+        .agg(distinct_sketch("user_id").alias("players"))
+    )
+
+
+def rolling_audience(sketches: DataFrame) -> DataFrame:
+    """Each country's players over 1, 7 and 28 days, from the daily sketches alone."""
+    by_day = Window.partitionBy("country").orderBy(F.unix_date("event_date"))
+
+    def players_over(days: int) -> Column:
+        period = by_day.rangeBetween(1 - days, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("players").over(period))
+
+    return sketches.select(
+        "event_date",
+        "country",
+        players_over(1).alias("approx_dau"),
+        players_over(7).alias("approx_wau"),
+        players_over(28).alias("approx_mau"),
+    )
+
+
+def weekly_platform_overlap(events: DataFrame) -> DataFrame:
+    """For each week and two platforms active in it, the players on either and on both.
+
+    Only one sketch per week and platform is compared, never players.
+    """
+    weeks = (
+        dated_events(events)
+        .groupBy(week_start("event_date").alias("week_start"), "platform")
+        .agg(F.theta_sketch_agg("user_id", _THETA_BITS))
+    )
+    either = F.theta_sketch_estimate(F.theta_union("players_a", "players_b", _THETA_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("players_a", "players_b"))
+    return (
+        weeks.toDF("week_start", "platform_a", "players_a")
+        .join(weeks.toDF("week_start", "platform_b", "players_b"), "week_start")
+        .where(F.col("platform_a") < F.col("platform_b"))
+        .select(
+            "week_start",
+            "platform_a",
+            "platform_b",
+            either.alias("approx_either"),
+            F.least(both, either).alias("approx_both"),
+        )
+    )
+
+
+def approx_rolling_active_players(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store daily audience sketches and answer 1-, 7- and 28-day active players from them.
+
+    With the same `output`, a run over newer dates adds to the sketches that are already stored.
+    """
+    table = Table(spark, AUDIENCE_SKETCHES, output_folders(spark, output).tables)
+    table.replace_partitions(daily_sketches(read_events(spark, data_dir)))
+    return rolling_audience(table.read())
+
+
+def approx_platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many players each two platforms share in each week."""
+    return weekly_platform_overlap(read_events(spark, data_dir))

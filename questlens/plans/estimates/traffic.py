@@ -1,0 +1,75 @@
+"""The delay of events and the accounts that send most of them, each in one pass."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from questlens.functions.times import millis_between, utc_date
+from questlens.operators.events import valid_events
+from questlens.sources.datasets import read_events
+
+_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+
+# A quantile's rank is off by at most the group's size divided by this.
+_QUANTILE_ACCURACY = 2000
+
+# A count is off by at most 3.5 / this of all events, which is under 0.06%.
+_TRACKED_PLAYERS = 6144
+
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+_MERGE_GROUPS = 256
+
+
+def lag_quantiles(events: DataFrame) -> DataFrame:
+    """The median, tail and maximum of arrival time minus event time, per date and platform."""
+    lag = millis_between("event_timestamp", "arrived_at")
+    quantiles = F.percentile_approx(lag, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return (
+        valid_events(events)
+        .groupBy(utc_date("arrived_at").alias("arrival_date"), "platform")
+        .agg(
+            F.count("*").alias("events"),
+            *[quantiles[i].alias(name) for i, name in enumerate(_QUANTILES)],
+            F.max(lag).alias("max_lag_ms"),
+        )
+    )
+
+
+def heavy_players(events: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The accounts with at least `min_share` of the valid events, without shuffling players.
+
+    A frequent-items sketch never underestimates an account that it tracks, so none is missed. One
+    that falls short by less than the sketch's error may be listed too.
+    """
+    tracked = F.lit(_TRACKED_PLAYERS)
+    candidates = F.lit(min(_TRACKED_PLAYERS, math.ceil(2 / min_share)))
+    return (
+        valid_events(events)
+        .select("user_id", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", "user_id", tracked).alias("sketch"),
+            F.count("*").alias("events"),
+        )
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+            F.sum("events").alias("total_events"),
+        )
+        .where(F.col("total_events") > 0)
+        .select(
+            F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)), "total_events"
+        )
+        .toDF("user_id", "approx_events", "total_events")
+        .where(F.col("approx_events") / F.col("total_events") >= min_share)
+    )
+
+
+def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long events take to arrive."""
+    return lag_quantiles(read_events(spark, data_dir))
+
+
+def approx_heavy_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts with an outsized share of events, such as guest accounts and test rigs."""
+    return heavy_players(read_events(spark, data_dir))

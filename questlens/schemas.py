@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
+BOOLEAN = T.BooleanType()
+BINARY = T.BinaryType()
 TIME = T.TimestampType()
 DATE = T.DateType()
 MONEY = T.DecimalType(18, 4)

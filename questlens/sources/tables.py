@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from questlens.functions.times import utc_date
 from questlens.schemas import DATE, TEXT, extend
 from questlens.sources.folders import Folder
 
@@ -39,6 +40,11 @@ class Partitioning:
     kind: T.DataType = DATE
 
 
+def by_date_of(time: str, column: str) -> Partitioning:
+    """Partitioning by the UTC date of a time column."""
+    return Partitioning(column, lambda: utc_date(time))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and how it is laid out.
@@ -96,6 +102,7 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, root: str):
         self.spark = spark
         self.spec = spec
+        self.root = root
         self.path = f"{root}/{spec.name}"
         self._folder = Folder(spark, self.path)
 
@@ -111,15 +118,10 @@ class Table:
             live = {value: folders for value, folders in live.items() if value in wanted}
         return self._read_folders(live)
 
-    def has_load(self, label: str) -> bool:
-        """Whether a load with this label has been stored."""
-        return any(load.label == label for load in self._loads())
-
-    def read_load(self, label: str) -> tuple[DataFrame, list[str]]:
-        """The rows that one load brought, and the partitions that they lie in."""
-        folders = self._folders([load for load in self._loads() if load.label == label])
-        by_partition = {value: [folder] for _, value, folder in folders}
-        return self._read_folders(by_partition), list(by_partition)
+    def partitions_of(self, label: str) -> list[str]:
+        """The partitions that the load with this label wrote to."""
+        labelled = [load for load in self._loads() if load.label == label]
+        return [value for _, value, _ in self._folders(labelled)]
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows, or upsert them into a keyed table, unless this label is already stored.

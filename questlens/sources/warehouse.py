@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens import schemas
-from questlens.functions.times import utc_date
 from questlens.operators.metrics import METRIC_KEY, VERSION, latest_metrics
 from questlens.operators.revenue import sum_revenue
 from questlens.schemas import BIGINT, DATE, INT, TEXT, TIME
-from questlens.sources.tables import Partitioning, Table, TableSpec
+from questlens.sources.tables import Partitioning, Table, TableSpec, by_date_of
 
 
 def _country_code() -> Column:
@@ -24,7 +23,7 @@ def _country_code() -> Column:
     return F.when(country.rlike(r"\A[A-Za-z]{2}\z"), F.upper(country)).otherwise("other")
 
 
-BY_WINDOW_DATE = Partitioning("window_date", lambda: utc_date("window_start"))
+BY_WINDOW_DATE = by_date_of("window_start", "window_date")
 
 RAW_EVENTS = TableSpec(
     name="raw_events",
