@@ -20,6 +20,9 @@ class HotKeys(NamedTuple):
     spread: int
 
 
+NO_HOT_KEYS = HotKeys([], 1)
+
+
 def find_hot_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
     """Estimate which keys are hot. The estimate affects speed only, never results."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
@@ -32,7 +35,9 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK)
         .orderBy(F.desc("tasks"))
         .take(_MAX_HOT_KEYS)
     )
-    return HotKeys([row[key] for row in heaviest], math.ceil(heaviest[0].tasks) if heaviest else 1)
+    if not heaviest:
+        return NO_HOT_KEYS
+    return HotKeys([row[key] for row in heaviest], math.ceil(heaviest[0].tasks))
 
 
 def lookup_join(

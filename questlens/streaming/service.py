@@ -1,4 +1,4 @@
-"""The whole ingest service: four jobs and their four loaders."""
+"""The whole ingest service: four jobs, their four loaders and any live views."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -12,6 +12,7 @@ from questlens.sources.tables import Table
 from questlens.sources.topics import Broker
 from questlens.streaming.routes import EVENT_TOPIC, ROUTES, Route
 from questlens.streaming.runner import Runner, StreamStatus, await_all
+from questlens.streaming.views import LiveView
 
 CHECKPOINT_INTERVAL = "60 seconds"
 
@@ -22,8 +23,8 @@ NamedWriters = Iterator[tuple[str, DataStreamWriter]]
 class IngestService:
     """Moves event messages through the topics of `broker` into the tables under `tables`.
 
-    `open_events` gives the stream of event messages for the job of the given name. Every job and
-    loader keeps its own progress under `checkpoints`.
+    `open_events` gives the stream of event messages for the job of the given name. Every job,
+    loader and view keeps its own progress under `checkpoints`.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class IngestService:
     tables: str
     checkpoints: str
     routes: Sequence[Route] = ROUTES
+    views: Sequence[LiveView] = ()
 
     @classmethod
     def on_broker(
@@ -41,10 +43,11 @@ class IngestService:
         tables: str,
         checkpoints: str,
         routes: Sequence[Route] = ROUTES,
+        views: Sequence[LiveView] = (),
     ) -> "IngestService":
         """The service with each job subscribed, on its own, to the broker's event topic."""
         open_events = partial(broker.subscribe, spark, EVENT_TOPIC)
-        return cls(spark, open_events, broker, tables, checkpoints, routes)
+        return cls(spark, open_events, broker, tables, checkpoints, routes, views)
 
     def catch_up(self) -> list[StreamStatus]:
         """Handle the messages that have arrived since the last run, then end.
@@ -79,6 +82,12 @@ class IngestService:
             table.create()
             feed = self.broker.subscribe(self.spark, route.topic, route.loader_name)
             yield route.loader_name, route.loader(feed, table)
+        for view in self.views:
+            if view.topic == EVENT_TOPIC:
+                messages = self.open_events(view.name)
+            else:
+                messages = self.broker.subscribe(self.spark, view.topic, view.name)
+            yield view.name, view.writer(view.decode(messages), self.tables)
 
 
 @contextmanager
