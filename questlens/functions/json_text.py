@@ -3,6 +3,9 @@
 `from_json` alone is too forgiving for telemetry. It ignores whatever follows the first value,
 rewrites numbers (version 7.10 becomes 7.1), and gives the same text for an object and for a
 string that holds one. The functions here close those gaps.
+
+They take the name of a text column. The expressions are put together as SQL, because building
+their hundreds of nodes one call at a time would take longer than decoding a small batch.
 """
 
 from collections.abc import Sequence
@@ -11,115 +14,110 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from questlens.functions.binding import let
-from questlens.functions.times import parse_time
-from questlens.schemas import TEXT, TIME, record
+from questlens.schemas import TEXT, record
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Put in front of keys and scalars before parsing, so that they can be told from other values.
 _TAG = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
 _NUMBER_TOKEN = r"(?<![\d.])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
-# A cheap test for text that may hold a number which `from_json` would rewrite.
-_REWRITTEN_NUMBER = r':(?<=[^\\]["\s]:)\s*+(?:-?\d++[.eE]|-0)'
+# What `from_json` makes of a number that it may have rewritten: a Java double, or one of three.
+_JAVA_DOUBLE = r"\A-?\d++\.\d++(E-?\d++)?\z"
+_REWRITTEN_EXTREMES = """'0', '"Infinity"', '"-Infinity"'"""
 
+# The JSON type of a tagged value, by its first character. Any other begins a number.
+_TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-def parse_object(text: Column, kind: T.StructType | T.MapType) -> Column:
-    """`text` as `kind` if it is exactly one well-formed JSON object, else null.
 
-    A value that doesn't fit its field's type makes only that field null. The text is parsed as
-    the first of two array elements, so that anything after the object is a syntax error.
-    """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(kind), _STANDARD_JSON
-    )
-    return let(
-        pair, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _object(text: str, kind: T.DataType) -> str:
+    """Parse the text as the first of two array elements, so that nothing may follow it."""
+    pair = (
+        f"from_json(concat('[', {text}, ',null]'), 'array<{kind.simpleString()}>', {_STANDARD_JSON})"
     )
+    return _let("pair", pair, "if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
+
 
+def _scalars(text: str, keys: Sequence[str]) -> str:
+    def scalar(key: str) -> str:
+        value = f"tagged.{_TAG}{key}"
+        return (
+            f"CASE WHEN startswith({value}, '{_TAG}') THEN substr({value}, 2)"
+            f" WHEN {value} IN ('true', 'false') THEN {value} END AS {key}"
+        )
 
-def _untag(tagged: Column) -> Column:
-    return F.substr(tagged, F.lit(len(_TAG) + 1))
+    tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}|{_NUMBER_TOKEN}', '"{_TAG}$1$2"')"""
+    parsed = _object(tagged, record(**{_TAG + key: TEXT for key in keys}))
+    return _let("tagged", parsed, f"struct({', '.join(map(scalar, keys))})")
 
 
-def scalars(text: Column, keys: Sequence[str]) -> Column:
+def scalars(text: str, keys: Sequence[str]) -> Column:
     """A struct of an object's top-level scalars, as text.
 
     Each field is a string's content, or a number or boolean as written. It is null if the key is
     absent or holds null, an object or an array, or if `text` isn't a JSON object.
     """
-
-    def scalar(value: Column) -> Column:
-        return F.when(value.startswith(_TAG), _untag(value)).when(
-            value.isin("true", "false"), value
-        )
-
-    tagged = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", f'"{_TAG}$1$2"')
-    return let(
-        parse_object(tagged, record(**{_TAG + key: TEXT for key in keys})),
-        lambda values: F.struct(*[scalar(values[_TAG + key]).alias(key) for key in keys]),
-    )
+    return F.expr(_scalars(text, keys))
 
 
-def typed_record(text: Column, schema: T.StructType) -> Column:
-    """A JSON object as a struct of `schema`; null if `text` isn't a JSON object.
+def parse_object(text: str, schema: T.StructType) -> Column:
+    """A struct of `schema` if `text` is exactly one well-formed JSON object, else null.
 
-    A time must be a string in the wire format and an integer a JSON integer that fits its type.
-    A text field takes a string's content or any other value's JSON text. Absent and unreadable
-    fields are null.
+    An integer field needs a JSON integer that fits it. A text field takes a string's content or
+    any other value's JSON text. A field that is absent or doesn't fit is null on its own. Only the
+    rare text with a fraction in a text field is read a second time, to get it as written.
     """
-    wire_schema = record(**{f.name: TEXT if f.dataType == TIME else f.dataType for f in schema})
-    text_fields = [field.name for field in schema if field.dataType == TEXT]
-
-    def read(field: T.StructField, parsed: Column, verbatim: Column) -> Column:
-        if field.dataType == TIME:
-            return parse_time(parsed[field.name])
-        if field.dataType == TEXT:
-            return F.coalesce(verbatim[field.name], parsed[field.name])
-        return parsed[field.name]
-
-    def build(readings: Column) -> Column:
-        parsed, verbatim = readings["parsed"], readings["verbatim"]
-        fields = [read(field, parsed, verbatim).alias(field.name) for field in schema]
-        return F.when(parsed.isNotNull(), F.struct(*fields))
-
-    readings = F.struct(
-        parse_object(text, wire_schema).alias("parsed"),
-        F.when(text.rlike(_REWRITTEN_NUMBER), scalars(text, text_fields)).alias("verbatim"),
+    parsed = _object(text, schema)
+    texts = [field.name for field in schema if field.dataType == TEXT]
+    if not texts:
+        return F.expr(parsed)
+    rewritten = " OR ".join(
+        f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES})"
+        f" OR contains({value}, '.') AND {value} RLIKE r'{_JAVA_DOUBLE}')"
+        for value in (f"parsed.{name}" for name in texts)
+    )
+    fields = ", ".join(
+        f"coalesce(written.{name}, parsed.{name}) AS {name}" if name in texts else f"parsed.{name}"
+        for name in schema.names
     )
-    return let(readings, build)
+    as_written = _let("written", _scalars(text, texts), f"struct({fields})")
+    return F.expr(_let("parsed", parsed, f"if({rewritten}, {as_written}, parsed)"))
 
 
-def key_types(text: Column) -> Column:
-    """An array of (key, json_type, content) for an object's top-level keys; else null.
+def object_shape(text: str, label_key: str) -> Column:
+    """What an object looks like, as a struct that many payloads share; null for other text.
 
-    `content` is filled for strings only. A key given twice is listed once, by its last value.
+    `keys` and `initials` are for `key_types`. `label` is the value of `label_key` if a string.
     """
+    tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}', '"{_TAG}$1"')"""
+    label = f"get(contents, int(array_position(keys, '{_TAG}{label_key}')) - 1)"
+    shape = (
+        "struct(keys, transform(contents, content -> substr(content, 1, 1)) AS initials,"
+        f" if(startswith({label}, '{_TAG}'), substr({label}, 2), NULL) AS label)"
+    )
+    # Reversed, so that the last value of a repeated key is found first.
+    shape = _let("contents", "reverse(map_values(entries))", shape)
+    shape = _let("keys", "reverse(map_keys(entries))", shape)
+    entries = _object(tagged, T.MapType(TEXT, TEXT))
+    return F.expr(_let("entries", entries, f"if(entries IS NULL, NULL, {shape})"))
 
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(_TAG), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(
-            _untag(entry["key"]).alias("key"),
-            json_type.alias("json_type"),
-            F.when(value.startswith(_TAG), _untag(value)).alias("content"),
-        )
 
-    def first_of_each_key(entries: Column) -> Column:
-        keys = entries["key"]
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
-            F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+def key_types(shape: Column) -> Column:
+    """An array of (key, json_type) for a shape. A repeated key counts once, by its last value."""
+    keys, initials = shape["keys"], shape["initials"]
+    by_initial = F.create_map(*[F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry])
+
+    def describe(key: Column, i: Column) -> Column:
+        json_type = F.when(initials[i].isNull(), "null").otherwise(
+            F.coalesce(by_initial[initials[i]], F.lit("number"))
         )
+        entry = F.struct(F.substr(key, F.lit(2)).alias("key"), json_type.alias("json_type"))
+        return F.when(F.array_position(keys, key) == i + 1, entry)
 
-    tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1"')
-    last_to_first = F.reverse(F.map_entries(parse_object(tagged, T.MapType(TEXT, TEXT))))
-    return F.transform(let(last_to_first, first_of_each_key), describe)
+    return F.array_compact(F.transform(keys, describe))

@@ -13,7 +13,7 @@ from questlens.schemas import INT, record
 
 def params(*keys: str) -> Column:
     """A struct of the named top-level scalars, as text."""
-    return scalars(F.col("event_params"), keys)
+    return scalars("event_params", keys)
 
 
 def param(key: str) -> Column:
@@ -41,4 +41,4 @@ def stage() -> Column:
         )
 
     schema = record(level_number=INT, difficulty=T.VariantType())
-    return let(parse_object(F.col("event_params"), schema), checked)
+    return let(parse_object("event_params", schema), checked)

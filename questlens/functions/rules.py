@@ -6,10 +6,8 @@ Nothing is trimmed or case-folded: one space is a value, and 'Purchase' is not '
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from questlens.functions.times import utc
-
 # Client clocks that were reset report times up to this instant.
-CLOCK_CUTOFF = utc("2020-01-01 00:00:00")
+CLOCK_CUTOFF = "2020-01-01 00:00:00Z"
 
 # The event names that clients send.
 SESSION_START = "session_start"
@@ -22,9 +20,9 @@ AD_IMPRESSION = "ad_impression"
 CHECKED_FIELDS = ("event_timestamp", "user_id", "event_name", "platform")
 
 
-def present(name: str) -> Column:
-    """Whether a text column is neither null nor empty. Never null."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
+def present(*names: str) -> Column:
+    """Whether all of these text columns are neither null nor empty. Never null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} <> ''" for name in names))
 
 
 def named(*event_names: str) -> Column:
@@ -34,17 +32,17 @@ def named(*event_names: str) -> Column:
 
 def after_cutoff() -> Column:
     """Whether the event's time is believable; null if it has none."""
-    return F.col("event_timestamp") > F.lit(CLOCK_CUTOFF)
+    return F.expr(f"event_timestamp > TIMESTAMP '{CLOCK_CUTOFF}'")
 
 
 def is_counted() -> Column:
     """Whether the event counts in the minute metrics, which don't need its name."""
-    return present("user_id") & present("platform") & after_cutoff()
+    return present("user_id", "platform") & after_cutoff()
 
 
 def is_valid() -> Column:
     """Whether the event belongs in the raw table."""
-    return is_counted() & present("event_name")
+    return present("user_id", "event_name", "platform") & after_cutoff()
 
 
 def error_reason(strict: bool = False) -> Column:

@@ -14,25 +14,21 @@ MICROS_PER_SECOND = 1_000_000
 _WIRE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{3})?\z"
 
 
-def _zoneless_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def utc(text: str) -> datetime:
     """The instant that an ISO date or time names; UTC unless it carries an offset."""
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def parse_time(text: Column) -> Column:
-    """Read a wire time as UTC. Any other format, and any impossible date, gives null."""
-    wall_clock = F.when(text.rlike(_WIRE_TIME), text.try_cast("timestamp_ntz"))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _zoneless_epoch(), wall_clock))
+def parse_time(text: str) -> Column:
+    """Read a column of wire times as UTC. Other formats and impossible dates give null."""
+    return F.expr(f"if({text} RLIKE r'{_WIRE_TIME}', try_cast({text} || 'Z' AS TIMESTAMP), NULL)")
 
 
 def format_time(time: Column | str) -> Column:
     """Write a time as UTC yyyy-MM-dd HH:mm:ss, without its fraction."""
-    return F.timestamp_add("SECOND", F.unix_seconds(time), _zoneless_epoch()).cast("string")
+    zoneless_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), zoneless_epoch).cast("string")
 
 
 def period_index(time: Column | str, seconds: int) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.binding import once
-from questlens.functions.json_text import typed_record
-from questlens.functions.times import floor_time, format_time, utc_date
+from questlens.functions.json_text import parse_object
+from questlens.functions.times import floor_time, format_time, parse_time, utc_date
 
 # The fields of a published raw event, in order.
 RAW_FIELDS = (
@@ -39,9 +39,12 @@ _UNKNOWN_POSITION = -1
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `is_object` and the fields of `schema` to every message, parsing its payload once."""
-    decoded = messages.withColumn("_record", once(typed_record(F.col("payload"), schema)))
-    return decoded.select(
-        *messages.columns, F.col("_record").isNotNull().alias("is_object"), "_record.*"
+    times = [field.name for field in schema if field.dataType == schemas.TIME]
+    kinds = {field.name: field.dataType for field in schema} | dict.fromkeys(times, schemas.TEXT)
+    return (
+        messages.withColumn("_record", once(parse_object("payload", schemas.record(**kinds))))
+        .selectExpr("* EXCEPT (_record)", "_record IS NOT NULL AS is_object", "_record.*")
+        .withColumns({name: parse_time(name) for name in times})
     )
 
 
@@ -92,11 +95,7 @@ def raw_event_records(events: DataFrame, keep_identity: bool = False) -> DataFra
 
 def raw_event_rows(events: DataFrame) -> DataFrame:
     """Events as the raw table stores them: dated, in whole seconds and free of nulls."""
-    storable = (
-        F.col("event_timestamp").isNotNull()
-        & rules.present("user_id")
-        & rules.present("event_name")
-    )
+    storable = F.col("event_timestamp").isNotNull() & rules.present("user_id", "event_name")
     return (
         events.where(storable)
         .select(*schemas.EVENT.names)

@@ -52,11 +52,12 @@ def heavy_players(events: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "user_id", tracked).alias("sketch"),
             F.count("*").alias("events"),
         )
+        # Unlike an ungrouped aggregate, this is not evaluated when there is no sketch to combine.
+        .groupBy(F.lit("everything"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("events").alias("total_events"),
         )
-        .where(F.col("total_events") > 0)
         .select(
             F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)), "total_events"
         )

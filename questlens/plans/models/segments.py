@@ -49,7 +49,8 @@ def assign_segments(model: PipelineModel, habits: DataFrame) -> DataFrame:
 def player_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group all players into five segments, and save the scaling and the centres."""
     habits = materialize(player_habits(read_events(spark, data_dir)), "player-habits")
-    if habits.isEmpty():
+    if len(habits.select(*HABITS).distinct().take(2)) < 2:
+        # Players who are all alike are one segment, and leave nothing to fit.
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits)
     model.save(f"{output_folders(spark, output).models}/player_segments")

@@ -71,8 +71,7 @@ def fill_from_session(events: DataFrame) -> DataFrame:
     kept = ["event_timestamp", "arrived_at", "session_id", "event_name"]
     candidates = events.where(
         (lacks_user | lacks_platform)
-        & rules.present("event_name")
-        & rules.present("session_id")
+        & rules.present("event_name", "session_id")
         & rules.after_cutoff()
     ).select(*kept, "user_id", "platform")
     sessions = (

@@ -14,8 +14,13 @@ def spec_names() -> list[str]:
     return sorted(path.stem for path in _ROOT.glob("*/*.sql"))
 
 
+def with_shared_subqueries(statement: str) -> str:
+    """A statement made self-contained, over views named after the input tables."""
+    shared = (_ROOT / "shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def spec_sql(name: str) -> str:
-    """One self-contained statement over views named after the input tables."""
+    """The self-contained statement of this name."""
     (path,) = _ROOT.glob(f"*/{name}.sql")
-    shared = (_ROOT / "shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared_subqueries(path.read_text(encoding="utf-8"))

@@ -4,9 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from questlens.plans.specs import with_shared_subqueries
 from questlens.sources.datasets import DATASETS
 
 
@@ -20,6 +22,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(statement: str, data_dir: str) -> pa.Table:
+    """The result of a statement that may use the shared subqueries."""
+    return run_sql(with_shared_subqueries(statement), data_dir)
+
+
+def valid_history(data_dir: str) -> pd.DataFrame:
+    """The valid events of the history, with their `event_date` and purchase `amount`."""
+    return select("SELECT * FROM valid", data_dir).to_pandas()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """The table without time zones and nullability, sorted with inexact columns last."""
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
