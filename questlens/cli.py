@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,14 @@ from questlens.plans.catalog import all_queries
 from questlens.plans.reports.standing import count_by_reason, platform_activity, top_players
 from questlens.session import build_session
 from questlens.sources import warehouse
+from questlens.sources.json_lines import stream_json_lines
 from questlens.sources.tables import Table
 from questlens.sources.topics import FolderBroker, KafkaBroker
-from questlens.streaming.catalog import LIVE_VIEWS
-from questlens.streaming.leaderboard import DAILY_BOARD
-from questlens.streaming.routes import ROUTES, configured_routes
+from questlens.streaming import routes
+from questlens.streaming.catalog import LIVE_VIEWS, STREAMED_TABLES
 from questlens.streaming.service import CHECKPOINT_INTERVAL, IngestService
 from questlens.workspace import output_folders
 
-_TABLES = {
-    spec.name: spec
-    for spec in (*(stream.table for stream in (*ROUTES, *LIVE_VIEWS.values())), DAILY_BOARD)
-}
-
 _REPORTS = {
     "top-players": (warehouse.PLAYER_REVENUE, top_players),
     "activity": (warehouse.SESSION_METRICS, platform_activity),
@@ -46,15 +42,22 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _serve(args: argparse.Namespace) -> None:
     spark = _spark(args)
     folders = output_folders(spark, args.output)
-    broker = KafkaBroker(args.kafka, args.max_offsets) if args.kafka else FolderBroker(args.topics)
+    if args.kafka:
+        broker = KafkaBroker(args.kafka, args.max_offsets)
+    else:
+        broker = FolderBroker(args.topics or folders.topics)
+    chosen_routes = [
+        routes.raw_events_route(args.keep_identity),
+        routes.SESSION_METRICS,
+        routes.PLAYER_REVENUE,
+        routes.dead_letter_route(args.strict, args.keep_message),
+    ]
+    views = [LIVE_VIEWS[name] for name in args.view]
     service = IngestService.on_broker(
-        spark,
-        broker,
-        folders.tables,
-        args.checkpoints or folders.checkpoints,
-        configured_routes(args.keep_identity, args.strict),
-        [LIVE_VIEWS[name] for name in args.view],
+        spark, broker, folders.tables, args.checkpoints or folders.checkpoints, chosen_routes, views
     )
+    if args.json:
+        service = replace(service, open_events=lambda job: stream_json_lines(spark, args.json))
     for status in service.catch_up() if args.once else service.serve(args.interval):
         print(f"{status.name}: {status.state}")
     warehouse.Warehouse(spark, folders.tables).event_counts().show(truncate=False)
@@ -68,13 +71,22 @@ def _report(args: argparse.Namespace) -> None:
 
 def _open_table(args: argparse.Namespace) -> Table:
     spark = _spark(args)
-    return Table(spark, _TABLES[args.table], output_folders(spark, args.output).tables)
+    return Table(spark, STREAMED_TABLES[args.table], output_folders(spark, args.output).tables)
 
 
 def _read(args: argparse.Namespace) -> None:
     _deliver(_open_table(args).read(args.partition), args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    spark = _spark(args)
+    for name, spec in STREAMED_TABLES.items():
+        if name in args.statement.lower():
+            table = Table(spark, spec, output_folders(spark, args.output).tables)
+            table.read().createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     table = _open_table(args)
     table.compact(args.min_loads)
@@ -116,13 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     serve = command("serve", _serve, "run the four jobs and their loaders", stored)
     source = serve.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    source.add_argument("--topics", metavar="FOLDER", help="a folder of topics, instead of Kafka")
+    source.add_argument("--topics", metavar="FOLDER", help="topics as folders of Parquet files")
+    source.add_argument("--json", metavar="FOLDER", help="files with one JSON event per line")
     serve.add_argument("--checkpoints", help="where progress is kept; default: OUTPUT/checkpoints")
     serve.add_argument("--once", action="store_true", help="end when the backlog is done")
     serve.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches")
     serve.add_argument("--max-offsets", type=int, help="the most Kafka messages in one batch")
     serve.add_argument("--keep-identity", action="store_true", help="store username and device")
     serve.add_argument("--strict", action="store_true", help="reject events without a time")
+    serve.add_argument("--keep-message", action="store_true", help="store rejects unabridged")
     serve.add_argument(
         "--view", action="append", default=[], choices=LIVE_VIEWS, help="also keep this live view"
     )
@@ -131,11 +145,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=_REPORTS)
 
     read = command("read", _read, "show or export a stored table", stored, result)
-    read.add_argument("table", choices=_TABLES)
+    read.add_argument("table", choices=STREAMED_TABLES)
     read.add_argument("--partition", action="append", help="only this date or country code")
 
+    sql = command("sql", _sql, "run Spark SQL over the stored tables", stored, result)
+    sql.add_argument("statement")
+
     compact = command("compact", _compact, "compact a table and list superseded folders", stored)
-    compact.add_argument("table", choices=_TABLES)
+    compact.add_argument("table", choices=STREAMED_TABLES)
     compact.add_argument("--min-loads", type=int, default=2, help="skip partitions with fewer")
 
     query = command("query", _query, "run one query over a folder of input tables", result)

@@ -8,6 +8,7 @@ They take the name of a text column. The expressions are put together as SQL, be
 their hundreds of nodes one call at a time would take longer than decoding a small batch.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -38,9 +39,8 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _object(text: str, kind: T.DataType) -> str:
     """Parse the text as the first of two array elements, so that nothing may follow it."""
-    pair = (
-        f"from_json(concat('[', {text}, ',null]'), 'array<{kind.simpleString()}>', {_STANDARD_JSON})"
-    )
+    pair_type = T.ArrayType(kind).simpleString()
+    pair = f"from_json(concat('[', {text}, ',null]'), '{pair_type}', {_STANDARD_JSON})"
     return _let("pair", pair, "if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
 
 
@@ -57,6 +57,14 @@ def _scalars(text: str, keys: Sequence[str]) -> str:
     return _let("tagged", parsed, f"struct({', '.join(map(scalar, keys))})")
 
 
+def may_hold(text: str, word: str) -> Column:
+    """False only if JSON text can't hold the string `word`; far cheaper than parsing it."""
+    if not re.fullmatch(r"\w+", word, re.ASCII):
+        return F.lit(True)
+    # Such a word is either spelled out or has a character written as a \u00XX escape.
+    return F.col(text).contains(word) | F.col(text).contains("\\u00")
+
+
 def scalars(text: str, keys: Sequence[str]) -> Column:
     """A struct of an object's top-level scalars, as text.
 
@@ -111,7 +119,7 @@ def object_shape(text: str, label_key: str) -> Column:
 def key_types(shape: Column) -> Column:
     """An array of (key, json_type) for a shape. A repeated key counts once, by its last value."""
     keys, initials = shape["keys"], shape["initials"]
-    by_initial = F.create_map(*[F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry])
+    by_initial = F.create_map(*[F.lit(part) for pair in _TYPE_BY_INITIAL.items() for part in pair])
 
     def describe(key: Column, i: Column) -> Column:
         json_type = F.when(initials[i].isNull(), "null").otherwise(

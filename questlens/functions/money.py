@@ -20,9 +20,14 @@ def amount_or_zero(text: Column) -> Column:
     return F.coalesce(parse_amount(text), F.lit(0).cast(MONEY))
 
 
+def as_money(total: Column) -> Column:
+    """A total as money; null if it has more than fourteen digits before the point."""
+    return total.try_cast(MONEY)
+
+
 def sum_money(amount: Column | str) -> Column:
-    """The sum of a group's amounts; 0 if it has none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    """The sum of a group's amounts as money; 0 if it has none."""
+    return as_money(F.zeroifnull(F.sum(amount)))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -11,7 +11,8 @@ def counts_at_or_before(values: Column, probes: Column) -> Column:
     """
 
     def tagged(array: Column, is_probe: bool) -> Column:
-        return F.transform(array, lambda at: F.struct(at.alias("at"), F.lit(is_probe).alias("probe")))
+        tag = F.lit(is_probe).alias("probe")
+        return F.transform(array, lambda at: F.struct(at.alias("at"), tag))
 
     together = F.sort_array(F.concat(tagged(values, False), tagged(probes, True)))
     positions = F.array_compact(F.transform(together, lambda entry, i: F.when(entry["probe"], i)))

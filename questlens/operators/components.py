@@ -9,7 +9,7 @@ last. No neighbourhood is ever collected, and the joins are salted for hubs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questlens.operators.skew import NO_HOT_KEYS, ROWS_PER_TASK, HotKeys, find_hot_keys, lookup_join
+from questlens.operators.skew import ROWS_PER_TASK, HotKeys, find_hot_keys, lookup_join
 from questlens.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         size = arcs.count()
         if size == 0:
             break
-        hubs = find_hot_keys(arcs, "node", rows_per_task) if size > rows_per_task else NO_HOT_KEYS
+        hubs = find_hot_keys(arcs, "node", rows_per_task) if size > rows_per_task else {}
         chosen = materialize(_choose_representatives(arcs, seed=len(passes)), "representatives")
         passes.append((chosen, hubs))
         # Each step renames one end of every arc and turns the arc around.

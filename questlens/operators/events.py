@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.binding import once
-from questlens.functions.json_text import parse_object
+from questlens.functions.json_text import may_hold, parse_object
 from questlens.functions.times import floor_time, format_time, parse_time, utc_date
 
 # The fields of a published raw event, in order.
@@ -40,9 +40,9 @@ _UNKNOWN_POSITION = -1
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `is_object` and the fields of `schema` to every message, parsing its payload once."""
     times = [field.name for field in schema if field.dataType == schemas.TIME]
-    kinds = {field.name: field.dataType for field in schema} | dict.fromkeys(times, schemas.TEXT)
+    wire_schema = schemas.extend(schema, **dict.fromkeys(times, schemas.TEXT))
     return (
-        messages.withColumn("_record", once(parse_object("payload", schemas.record(**kinds))))
+        messages.withColumn("_record", once(parse_object("payload", wire_schema)))
         .selectExpr("* EXCEPT (_record)", "_record IS NOT NULL AS is_object", "_record.*")
         .withColumns({name: parse_time(name) for name in times})
     )
@@ -53,6 +53,11 @@ def decode_objects(messages: DataFrame, schema: StructType) -> DataFrame:
     return decode_messages(messages, schema).where("is_object").drop("is_object")
 
 
+def possibly_named(messages: DataFrame, event_name: str | None) -> DataFrame:
+    """Skip, without parsing them, messages that can't be events of this name. None keeps all."""
+    return messages.where(may_hold("payload", event_name)) if event_name else messages
+
+
 def event_schema(*fields: str) -> StructType:
     """The event fields that validation needs, plus `fields`. Fewer fields decode faster."""
     return schemas.subset(schemas.EVENT, (*rules.CHECKED_FIELDS, *fields))
@@ -111,19 +116,25 @@ def raw_event_rows(events: DataFrame) -> DataFrame:
 
 
 def dead_letter_records(
-    events: DataFrame, strict: bool = False, now: Column | None = None
+    events: DataFrame, strict: bool = False, keep_message: bool = False, now: Column | None = None
 ) -> DataFrame:
     """Rejected events as they are published, stamped with `now` or else the processing time.
 
-    With `strict`, an event that only lacks a readable time is rejected too.
+    With `strict`, an event that only lacks a readable time is rejected too. With `keep_message`,
+    a letter holds its message's own payload and position instead of a summary and -1.
     """
-    summarized = [F.coalesce(name, F.lit("")) for name in ("user_id", "event_name", "platform")]
+    if keep_message:
+        payload, offset, partition = map(F.col, ("payload", "topic_offset", "topic_partition"))
+    else:
+        fields = [F.coalesce(name, F.lit("")) for name in ("user_id", "event_name", "platform")]
+        payload = F.format_string(_SUMMARY_FORMAT, *fields)
+        offset = partition = F.lit(_UNKNOWN_POSITION)
     return events.select(
         format_time(F.current_timestamp() if now is None else now).alias("received_at"),
-        F.format_string(_SUMMARY_FORMAT, *summarized).alias("raw_payload"),
+        payload.alias("raw_payload"),
         rules.error_reason(strict).alias("error_reason"),
-        F.lit(_UNKNOWN_POSITION).cast("long").alias("kafka_offset"),
-        F.lit(_UNKNOWN_POSITION).alias("kafka_partition"),
+        offset.cast("long").alias("kafka_offset"),
+        partition.try_cast("int").alias("kafka_partition"),
     ).where(F.col("error_reason").isNotNull())
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlens.functions.money import as_money
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -18,3 +20,8 @@ def keep_greatest(key: Sequence[str], by: Sequence[str]) -> Merge:
     return lambda rows: (
         rows.groupBy(*key).agg(F.max(F.struct(*by)).alias("_kept")).select(*key, "_kept.*")
     )
+
+
+def total_as_money(name: str) -> Callable[[DataFrame], DataFrame]:
+    """Presents a stored running total as money."""
+    return lambda rows: rows.withColumn(name, as_money(F.col(name)))

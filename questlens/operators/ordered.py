@@ -36,14 +36,13 @@ def with_next(
     position = F.struct(*order)
     within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
+    head = F.first(position).over(within_slice.rowsBetween(Window.unboundedPreceding, 0))
     linked = rows.withColumn("_slice", slice_of).withColumns(
-        {"next": F.lead(position).over(within_slice), "_head": F.first(position).over(within_slice)}
-    )
-    inner = linked.where(F.col("next").isNotNull())
-    tails = linked.where(F.col("next").isNull())
-    return inner.unionByName(tails.withColumn("next", F.lead("_head").over(across_slices))).drop(
-        "_slice", "_head"
+        {"next": F.lead(position).over(within_slice), "_head": head}
     )
+    is_tail = F.col("next").isNull()
+    tails = linked.where(is_tail).withColumn("next", F.lead("_head").over(across_slices))
+    return linked.where(~is_tail).unionByName(tails).drop("_slice", "_head")
 
 
 def with_max_before(

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questlens.functions.binding import let
+from questlens.functions.sketches import distinct_sketch
 from questlens.operators.events import session_events
-from questlens.operators.ordered import time_slice
-from questlens.operators.sequences import SESSION_CLOCK, SESSION_KEY
+from questlens.operators.sequences import SESSION_CLOCK, SESSION_KEY, session_slices
 from questlens.operators.skew import fan_out
 from questlens.workspace import materialize
 
@@ -70,7 +70,8 @@ def shorten(path: Column, alphabet: str, max_length: int) -> Column:
         longer = F.struct(F.concat(state["kept"], symbol).alias("kept"), needed.alias("needed"))
         return F.when(depth <= max_length, longer).otherwise(state)
 
-    start = F.struct(F.lit("").alias("kept"), F.array_repeat(F.lit(1), len(alphabet)).alias("needed"))
+    single_symbols = F.array_repeat(F.lit(1), len(alphabet))
+    start = F.struct(F.lit("").alias("kept"), single_symbols.alias("needed"))
     return F.aggregate(F.split(path, ""), start, read)["kept"]
 
 
@@ -83,16 +84,23 @@ def _common_names(events: DataFrame, min_support: float) -> list[str]:
 
     The bar is set at half of what is needed, far below any error of the estimated session count.
     """
-    sessions = events.select(F.approx_count_distinct(F.xxhash64(*SESSION_KEY))).scalar()
-    counts = events.groupBy("event_name").count()
+    counts = materialize(
+        events.withColumn("session", F.xxhash64(*SESSION_KEY))
+        .groupBy("event_name")
+        .agg(F.count("*").alias("count"), distinct_sketch("session").alias("sessions")),
+        "event-names",
+    )
+    sessions = counts.select(F.hll_sketch_estimate(F.hll_union_agg("sessions"))).scalar()
     common = counts.where(F.col("count") >= sessions * min_support / 2)
     return sorted(row.event_name for row in common.collect())
 
 
-def _counted_paths(events: DataFrame, names: list[str], alphabet: str, max_length: int) -> DataFrame:
+def _counted_paths(
+    events: DataFrame, names: list[str], alphabet: str, max_length: int
+) -> DataFrame:
     """Each different `path` with its number of `sessions`.
 
-    A path is built and shortened per time slice first, so no task holds a whole long session.
+    A path is built and shortened per slice first, so no task holds a whole long session.
     """
 
     def joined_in_order(*order: str) -> Column:
@@ -111,7 +119,7 @@ def _counted_paths(events: DataFrame, names: list[str], alphabet: str, max_lengt
         events.withColumn("symbol", symbol)
         .groupBy(*SESSION_KEY, *SESSION_CLOCK, "symbol")
         .agg(F.repeat("symbol", copies).alias("path"))
-        .groupBy(*SESSION_KEY, time_slice().alias("slice"))
+        .groupBy(*SESSION_KEY, session_slices(events).alias("slice"))
         .agg(joined_in_order(*SESSION_CLOCK))
         .groupBy(*SESSION_KEY)
         .agg(joined_in_order("slice"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.binding import once
-from questlens.functions.money import amount_or_zero, sum_money
+from questlens.functions.money import amount_or_zero
 from questlens.functions.params import param, params
 from questlens.functions.times import format_time
 from questlens.operators.events import valid_events
@@ -79,7 +79,7 @@ def sum_revenue(rows: DataFrame) -> DataFrame:
         rows.groupBy(*REVENUE_KEY)
         .agg(
             F.coalesce(username, F.lit("")).alias("username"),
-            sum_money("total_revenue_usd").alias("total_revenue_usd"),
+            F.sum("total_revenue_usd").alias("total_revenue_usd"),
             F.sum("purchase_count").alias("purchase_count"),
         )
         .select(*schemas.REVENUE_TOTALS.names)

@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 
 from questlens.operators.events import session_events
 from questlens.operators.ordered import time_slice, with_next
+from questlens.operators.skew import find_hot_keys
 
 SESSION_KEY = ("user_id", "session_id")
 SESSION_CLOCK = ("event_timestamp", "arrived_at")
 
 
+def session_slices(events: DataFrame) -> Column:
+    """Slices, of bounded size, that never decrease along a session's order.
+
+    These are time slices, unless a session crowds one: a stuck clock or an event that is resent
+    without end puts any number of rows at one event time. Such a slice is cut further, by event
+    time and then by slices of arrival time.
+    """
+    place = F.xxhash64(*SESSION_KEY, time_slice())
+    crowded = find_hot_keys(events, place)
+    if not crowded:
+        return time_slice()
+    finer = F.struct("event_timestamp", time_slice("arrived_at"))
+    return F.struct(time_slice(), F.when(place.isin(list(crowded)), finer))
+
+
 def count_transitions(events: DataFrame, state: Sequence[str]) -> DataFrame:
     """Count `transitions` from each `source` state to the `target` state of the next event.
 
@@ -23,7 +39,8 @@ def count_transitions(events: DataFrame, state: Sequence[str]) -> DataFrame:
     after a session's last event.
     """
     order = [*SESSION_CLOCK, *state]
-    steps = session_events(events).groupBy(*SESSION_KEY, *order).agg(F.count("*").alias("copies"))
+    events = session_events(events)
+    steps = events.groupBy(*SESSION_KEY, *order).agg(F.count("*").alias("copies"))
     here = F.struct(*state)
     following = F.when(F.col("next").isNotNull(), F.struct(*[f"next.{name}" for name in state]))
     # Of n identical events, n - 1 lead to a copy and the last leads on.
@@ -32,7 +49,7 @@ def count_transitions(events: DataFrame, state: Sequence[str]) -> DataFrame:
         F.struct(following.alias("target"), F.lit(1).cast("long").alias("transitions")),
     )
     return (
-        with_next(steps, SESSION_KEY, order, time_slice())
+        with_next(steps, SESSION_KEY, order, session_slices(events))
         .select(here.alias("source"), F.inline(moves))
         .where(F.col("transitions") > 0)
         .groupBy("source", "target")

@@ -1,43 +1,36 @@
 """Spreading work that would otherwise fall to one task."""
 
-import math
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
-# A key outside the heaviest thousand has under 0.1% of the rows, and is joined without salt.
+# A key outside the heaviest thousand has under 0.1% of the rows, and is handled like any other.
 _MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_TASK = 500
-
-
-class HotKeys(NamedTuple):
-    """Keys with more rows than one task should get, and over how many tasks to spread them."""
-
-    values: list
-    spread: int
-
+_MAX_SPREAD = 100_000
+_SAMPLED_ROWS_PER_TASK = 200
 
-NO_HOT_KEYS = HotKeys([], 1)
+# Keys with more rows than one task should get, each with the number of tasks to spread it over.
+HotKeys = dict[object, int]
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
-    """Estimate which keys are hot. The estimate affects speed only, never results."""
+def find_hot_keys(
+    rows: DataFrame, key: Column | str, rows_per_task: int = ROWS_PER_TASK
+) -> HotKeys:
+    """Estimate which keys are hot, heaviest first. The estimate affects speed, never results."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     heaviest = (
         rows.select(key)
+        .toDF("key")
         .sample(fraction, seed=0)
-        .groupBy(key)
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-        .where(F.col(key).isNotNull() & (F.col("tasks") > 1))
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("tasks"))
+        .where("key IS NOT NULL AND tasks > 1")
         .orderBy(F.desc("tasks"))
         .take(_MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return NO_HOT_KEYS
-    return HotKeys([row[key] for row in heaviest], math.ceil(heaviest[0].tasks))
+    return {row.key: min(row.tasks, _MAX_SPREAD) for row in heaviest}
 
 
 def lookup_join(
@@ -45,12 +38,16 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join of `rows` with a table that has one row per key.
 
-    The rows of a hot key are salted over several tasks, each with a copy of the lookup row.
+    The rows of a hot key are salted over several tasks, each with a copy of the lookup row. The
+    hot keys are looked for in `rows` unless they are given.
     """
-    hot = hot or find_hot_keys(rows, key)
-    if not hot.values:
+    if hot is None:
+        hot = find_hot_keys(rows, key)
+    if not hot:
         return rows.join(lookup, key, how)
-    spread = F.when(F.col(key).isin(hot.values), hot.spread).otherwise(1)
+    hot_values = F.lit(list(hot)).cast(ArrayType(rows.schema[key].dataType))
+    spreads = F.map_from_arrays(hot_values, F.lit(list(hot.values())))
+    spread = F.when(F.col(key).isin(list(hot)), spreads[F.col(key)]).otherwise(1)
     # The partition number separates identical rows, and unlike a random number it stays the same
     # when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), spread)

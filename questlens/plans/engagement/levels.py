@@ -1,11 +1,13 @@
-"""Where players fail."""
+"""Where players fail, and where they give up."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.functions.money import ratio
+from questlens.operators.events import dated_events
 from questlens.operators.levels import STAGE, plays_per_stage
 from questlens.sources.datasets import read_events
+from questlens.workspace import materialize
 
 
 def progress_by_stage(events: DataFrame) -> DataFrame:
@@ -30,6 +32,35 @@ def progress_by_stage(events: DataFrame) -> DataFrame:
     )
 
 
+def quitters_by_level(events: DataFrame, absent_days: int = 7) -> DataFrame:
+    """The players by the level of their latest event, and how many of them have left.
+
+    A player has left if they weren't active in the last `absent_days` days of the history. Those
+    who never reported a level are in a row of their own, with a null level.
+    """
+    sighting = F.when(F.col("level").isNotNull(), F.struct("event_timestamp", "level"))
+    last_seen = materialize(
+        dated_events(events)
+        .groupBy("user_id")
+        .agg(F.max(sighting)["level"].alias("level"), F.max("event_date").alias("last_date"))
+        .groupBy("level", "last_date")
+        .agg(F.count("*").alias("players")),
+        "last-seen",
+    )
+    days_absent = F.datediff(last_seen.select(F.max("last_date")).scalar(), "last_date")
+    return (
+        last_seen.withColumn("gone", F.when(days_absent >= absent_days, F.col("players")))
+        .groupBy("level")
+        .agg(F.sum("players").alias("players"), F.zeroifnull(F.sum("gone")).alias("quit_players"))
+        .withColumn("quit_share", ratio("quit_players", "players"))
+    )
+
+
 def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How players get on at each level and difficulty."""
     return progress_by_stage(read_events(spark, data_dir))
+
+
+def quit_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels at which players stop playing."""
+    return quitters_by_level(read_events(spark, data_dir))

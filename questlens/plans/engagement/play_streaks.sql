@@ -1,7 +1,8 @@
 WITH streaks AS (
     SELECT user_id, count(*)::INTEGER AS days, min(event_date) AS since, max(event_date) AS until
     FROM (
-        SELECT *, event_date - rank() OVER (PARTITION BY user_id ORDER BY event_date)::INTEGER AS run
+        SELECT *,
+            event_date - rank() OVER (PARTITION BY user_id ORDER BY event_date)::INTEGER AS run
         FROM player_days
     )
     GROUP BY user_id, run

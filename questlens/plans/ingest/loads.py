@@ -35,7 +35,7 @@ def load_session_metrics(
     """Upsert the feed of minute metrics over the stored ones; a key's last row wins."""
     stored = with_sequence(read_dataset(spark, data_dir, "stored_metrics"), F.col("insert_id"))
     feed = stream_dataset(spark, data_dir, "metric_feed")
-    return _run_loader(routes.SESSION_METRICS, feed, output, earlier=stored).drop("version")
+    return _run_loader(routes.SESSION_METRICS, feed, output, earlier=stored)
 
 
 def load_player_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """All jobs and loaders together, over the captured event topic."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,18 @@ def capture_service(
     )
 
 
-def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill the four tables and report how many messages each accounts for.
+def run_all_jobs(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoints: str | None = None
+) -> DataFrame:
+    """Create and fill the four tables, and report how many messages each accounts for.
 
-    Raises if a job or loader fails. Running again with the same `output` and no new messages
-    changes nothing.
+    Logs the status of every job and loader, and raises if one fails. Progress is kept under
+    `checkpoints`, by default inside `output`, so running again without new messages changes
+    nothing.
     """
     service = capture_service(spark, data_dir, output)
+    if checkpoints:
+        service = replace(service, checkpoints=checkpoints)
     service.catch_up()
     return Warehouse(spark, service.tables).event_counts()
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from questlens.sources.datasets import CAPTURED_TOPICS, read_dataset, stream_dataset
 from questlens.sources.replay import even_cuts, replay
 from questlens.sources.tables import Table
-from questlens.streaming import deduplication, leaderboard, lookback, players, windows
+from questlens.streaming import archive, deduplication, leaderboard, lookback, players, windows
 from questlens.streaming.runner import Runner
 from questlens.streaming.views import LiveView
 from questlens.workspace import output_folders
@@ -38,6 +38,13 @@ def replay_view(
     return Table(spark, view.table, folders.tables)
 
 
+def archive_event_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep every event of the topic, typed and with its arrival time, for the batch jobs."""
+    return run_view(spark, data_dir, "event_messages", archive.EVENT_HISTORY, output).read()
+
+
 def stream_deduplicate_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -66,7 +73,9 @@ def approx_session_metrics(
     return run_view(spark, data_dir, "event_messages", windows.ESTIMATED_METRICS, output).read()
 
 
-def stream_play_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_play_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cut each player's events into sessions by inactivity, since session ids can't be trusted."""
     return run_view(spark, data_dir, "game_events", players.PLAY_SESSIONS, output).read()
 
@@ -97,8 +106,7 @@ def stream_player_profiles(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a current profile of every player that late events can't set back."""
-    profiles = replay_view(spark, data_dir, "game_events", players.PLAYER_PROFILES, deliveries)
-    return players.current_values(profiles.read())
+    return replay_view(spark, data_dir, "game_events", players.PLAYER_PROFILES, deliveries).read()
 
 
 def stream_daily_leaderboard(

@@ -43,7 +43,7 @@ def backfill_session_metrics(
     """Rebuild the minute metrics from the event history and return them."""
     table = Table(spark, warehouse.SESSION_METRICS, output_folders(spark, output).tables)
     rebuild_session_metrics(read_events(spark, data_dir), table)
-    return table.read().drop("version")
+    return table.read()
 
 
 def backfill_player_revenue(

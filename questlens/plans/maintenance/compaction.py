@@ -22,7 +22,7 @@ def compact_session_metrics(
     inserted = with_sequence(read_dataset(spark, data_dir, "stored_metrics"), F.col("insert_id"))
     table = Table(spark, warehouse.SESSION_METRICS, output_folders(spark, output).tables)
     table.replace_all(latest_metrics(inserted))
-    return table.read().drop("version")
+    return table.read()
 
 
 def compact_player_revenue(

@@ -85,6 +85,7 @@ def score_bots(events: DataFrame) -> DataFrame:
     account or a very good player isn't suspected.
     """
     clock_angle = F.pmod(F.unix_seconds("event_timestamp"), DAY) * (2 * math.pi / DAY)
+    hour_spread = 1 - F.hypot(F.avg(F.cos(clock_angle)), F.avg(F.sin(clock_angle)))
     wins = F.count_if(rules.named(rules.LEVEL_COMPLETE))
     attempts = F.greatest(F.count_if(rules.named(rules.LEVEL_START)), wins)
     habits = (
@@ -92,7 +93,7 @@ def score_bots(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("events"),
-            (1 - F.hypot(F.avg(F.cos(clock_angle)), F.avg(F.sin(clock_angle)))).alias("hour_spread"),
+            hour_spread.alias("hour_spread"),
             attempts.alias("attempts"),
             ratio(wins, attempts).alias("win_rate"),
         )

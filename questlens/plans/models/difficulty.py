@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens.operators.levels import STAGE, plays_per_stage
+from questlens.plans.models.reporting import new_model_folder
 from questlens.sources.datasets import read_events
-from questlens.workspace import materialize, output_folders
+from questlens.workspace import materialize
 
 _SKILL_TOLERANCE = 1e-3
 _MAX_SKILL_STEPS = 30
@@ -36,17 +37,20 @@ def attempts_per_stage(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_ratings(attempts: DataFrame, tolerance: float = 0.002, max_iterations: int = 200) -> Ratings:
+def fit_ratings(
+    attempts: DataFrame, tolerance: float = 0.002, max_iterations: int = 200
+) -> Ratings:
     """Iterate until no stage's hardness moves by more than `tolerance`."""
     attempts = materialize(attempts, "attempts")
     first_guess = -_log_odds(F.sum("wins"), F.sum("attempts"))
     stages = materialize(attempts.groupBy(*STAGE).agg(first_guess.alias("hardness")), "stages")
+    skill = _best_skill(F.col("plays"), F.col("rough_skill")).alias("skill")
     by_player = attempts.repartition("user_id").persist()
     try:
         for _ in range(max_iterations):
-            stages, moved = _improve_stages(_with_skills(by_player, stages))
+            stages, moved = _improve_stages(_players(by_player, stages).select("plays", skill))
             if moved <= tolerance:
-                return Ratings(stages, _with_skills(attempts, stages).select("user_id", "skill"))
+                return Ratings(stages, _players(attempts, stages).select("user_id", skill))
     finally:
         by_player.unpersist()
     raise RuntimeError(f"The ratings did not settle within {max_iterations} iterations.")
@@ -65,7 +69,7 @@ def _newton_step(surplus: Column, information: Column, value: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (surplus - value) / (information + 1)))
 
 
-def _best_skill(plays: Column) -> Column:
+def _best_skill(plays: Column, first_guess: Column) -> Column:
     """The skill that best explains one player's `plays`, by Newton's method."""
 
     def improve(state: Column, _: Column) -> Column:
@@ -83,17 +87,20 @@ def _best_skill(plays: Column) -> Column:
         improved = F.aggregate(plays, F.lit([0.0, 0.0]), add, take_step)
         return F.when(F.abs(state["step"]) > _SKILL_TOLERANCE, improved).otherwise(state)
 
-    start = F.struct(F.lit(0.0).alias("skill"), F.lit(1.0).alias("step"))
+    start = F.struct(first_guess.alias("skill"), F.lit(1.0).alias("step"))
     return F.aggregate(F.array_repeat(F.lit(0), _MAX_SKILL_STEPS), start, improve)["skill"]
 
 
-def _with_skills(attempts: DataFrame, stages: DataFrame) -> DataFrame:
-    """Each player with their `plays`, one per stage, and their best `skill` given the stages."""
+def _players(attempts: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each player with their `plays`, at most one per stage, and a `rough_skill`."""
+    rough_skill = _log_odds(F.sum("wins"), F.sum("attempts")) + F.avg("hardness")
     return (
         attempts.join(stages.select(*STAGE, "hardness"), list(STAGE))
         .groupBy("user_id")
-        .agg(F.collect_list(F.struct(*STAGE, "attempts", "wins", "hardness")).alias("plays"))
-        .withColumn("skill", _best_skill(F.col("plays")))
+        .agg(
+            F.collect_list(F.struct(*STAGE, "attempts", "wins", "hardness")).alias("plays"),
+            rough_skill.alias("rough_skill"),
+        )
     )
 
 
@@ -130,5 +137,5 @@ def level_difficulty_ratings(
 ) -> DataFrame:
     """Rate every level and difficulty, and write each player's fitted skill to a table."""
     ratings = fit_ratings(attempts_per_stage(read_events(spark, data_dir)))
-    ratings.players.write.parquet(f"{output_folders(spark, output).models}/player_skills")
+    ratings.players.write.parquet(new_model_folder(spark, output, "player_skills"))
     return ratings.stages

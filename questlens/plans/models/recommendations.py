@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from questlens.functions.times import utc_date
 from questlens.operators.baskets import baskets, distinct_baskets, item_owners, joint_owners
 from questlens.operators.revenue import item_purchases
-from questlens.plans.models.reporting import report_quality
+from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.sources.datasets import read_dataset, read_events
-from questlens.workspace import materialize, output_folders
+from questlens.workspace import materialize
 
 SPLIT_DATE = date(2026, 3, 2)
 
@@ -73,8 +73,9 @@ def recommend(
     if similarity is not None:
         candidates = candidates.unionByName(owned.join(similarity, "owned").drop("owned"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    vetoes = owned.withColumn("item_id", F.col("owned"))
     return (
-        candidates.unionByName(owned.withColumn("item_id", F.col("owned")), allowMissingColumns=True)
+        candidates.unionByName(vetoes, allowMissingColumns=True)
         .groupBy("user_id", "item_id")
         .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
@@ -96,7 +97,7 @@ def item_recommendations(
 
     Saves the item similarities, and the later hits beside those of the most-owned items.
     """
-    folder = f"{output_folders(spark, output).models}/item_recommendations/{as_of}"
+    folder = new_model_folder(spark, output, "item_recommendations")
     catalog = read_dataset(spark, data_dir, "shop_catalog")
     ownership = materialize(first_purchases(read_events(spark, data_dir), catalog), "ownership")
     later = ownership.where(F.col("owned_since") >= as_of)

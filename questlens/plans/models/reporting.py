@@ -1,15 +1,25 @@
-"""Recording how well a model did on data that it has not seen."""
+"""Where fitted models are kept, and how well they did on data that they have not seen."""
 
 import logging
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from questlens.workspace import output_folders
+
 logger = logging.getLogger(__name__)
 
 
+def new_model_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """`models/<name>/<time of the fit>` under `output`, so that earlier fits are kept."""
+    folder = f"{output_folders(spark, output).models}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    logger.info("Saving %s to %s", name, folder)
+    return folder
+
+
 def report_quality(spark: SparkSession, folder: str, figures: dict[str, float | None]) -> None:
     """Log a model's held-out figures and write them, as JSON, to `quality` in its folder."""
-    logger.info("Held-out quality of %s: %s", folder, figures)
+    logger.info("Held-out quality: %s", figures)
     row = pa.table({name: pa.array([value], pa.float64()) for name, value in figures.items()})
     spark.createDataFrame(row).write.json(f"{folder}/quality", ignoreNullFields=False)

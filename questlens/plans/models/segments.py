@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from questlens.functions import rules
 from questlens.operators.events import dated_events
+from questlens.plans.models.reporting import new_model_folder
 from questlens.sources.datasets import read_events
-from questlens.workspace import materialize, output_folders
+from questlens.workspace import materialize
 
 HABITS = ("active_days", "levels_started", "purchase_events", "ads")
 
@@ -37,7 +38,10 @@ def _with_point(habits: DataFrame) -> DataFrame:
 def fit_segments(habits: DataFrame, segments: int = 5) -> PipelineModel:
     """Standardize the habits and find segment centres by k-means."""
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    centres = KMeans(k=segments, predictionCol="segment", seed=0, maxIter=50, tol=0.01)
+    # Only the row solver accepts fewer different players than segments.
+    centres = KMeans(
+        k=segments, predictionCol="segment", solver="row", seed=0, maxIter=50, tol=0.01
+    )
     return Pipeline(stages=[scaling, centres]).fit(_with_point(habits))
 
 
@@ -49,9 +53,8 @@ def assign_segments(model: PipelineModel, habits: DataFrame) -> DataFrame:
 def player_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group all players into five segments, and save the scaling and the centres."""
     habits = materialize(player_habits(read_events(spark, data_dir)), "player-habits")
-    if len(habits.select(*HABITS).distinct().take(2)) < 2:
-        # Players who are all alike are one segment, and leave nothing to fit.
+    if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits)
-    model.save(f"{output_folders(spark, output).models}/player_segments")
+    model.save(new_model_folder(spark, output, "player_segments"))
     return assign_segments(model, habits)

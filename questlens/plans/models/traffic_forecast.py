@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from questlens.functions.times import HOUR, period_index
 from questlens.operators.events import valid_events
-from questlens.plans.models.reporting import report_quality
+from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.sources.datasets import read_events
-from questlens.workspace import materialize, output_folders
+from questlens.workspace import materialize
 
 FORECAST_DATE = date(2026, 3, 9)
 PLATFORMS = ("android", "ios", "web")
@@ -87,7 +87,6 @@ def hourly_traffic_forecast(
         error_of("predicted_events").alias("absolute_error"),
         error_of("week_before").alias("week_before_absolute_error"),
     ).first()
-    folder = f"{output_folders(spark, output).models}/hourly_traffic/{as_of}"
-    report_quality(spark, folder, errors.asDict())
-    hour_start = F.timestamp_seconds((_first_hour(as_of) + F.col("hour")) * HOUR)
-    return week.select("platform", hour_start.alias("hour_start"), "predicted_events", "actual_events")
+    report_quality(spark, new_model_folder(spark, output, "hourly_traffic"), errors.asDict())
+    start = F.timestamp_seconds((_first_hour(as_of) + F.col("hour")) * HOUR)
+    return week.select("platform", start.alias("hour_start"), "predicted_events", "actual_events")

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from questlens.functions import rules
 from questlens.functions.params import purchase_amount
 from questlens.operators.events import dated_events
-from questlens.plans.models.reporting import report_quality
+from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.schemas import MONEY
 from questlens.sources.datasets import read_events
-from questlens.workspace import materialize, output_folders
+from questlens.workspace import materialize
 
 SCORING_DATE = date(2026, 3, 9)
 RECENT_DAYS = 14
@@ -129,7 +129,9 @@ def fit_outcome(examples: DataFrame, outcome: Outcome) -> GeneralizedLinearRegre
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width), F.lit(0.5), F.lit(0.01)
     )
-    training = examples.select("features", outcome.share().alias("label"), F.lit(1.0).alias("weight"))
+    training = examples.select(
+        "features", outcome.share().alias("label"), F.lit(1.0).alias("weight")
+    )
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=0.01, tol=1e-4, maxIter=25
     )
@@ -165,9 +167,9 @@ def measure_quality(predictions: DataFrame, outcome: Outcome) -> dict[str, float
 def forecast_outcome(
     events: DataFrame, outcome: Outcome, scoring_date: date, output: str | None = None
 ) -> DataFrame:
-    """Train, score and measure. Saves `model` and `quality` in a folder per outcome and date."""
+    """Train, score and measure. Saves the fitted `model` and its held-out `quality`."""
     spark = events.sparkSession
-    folder = f"{output_folders(spark, output).models}/{outcome.predicted}/{scoring_date}"
+    folder = new_model_folder(spark, output, outcome.predicted)
     dates = [scoring_date - timedelta(weeks=weeks) for weeks in range(_TRAINING_WEEKS + 1)]
     players = materialize(describe_players(events, dates), "described-players")
     model = fit_outcome(players.where(F.col("as_of") < scoring_date), outcome)

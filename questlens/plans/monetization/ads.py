@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from questlens.functions import rules
 from questlens.functions.binding import once
+from questlens.functions.json_text import may_hold
 from questlens.functions.params import purchase_amount
 from questlens.functions.times import MICROS_PER_SECOND, MINUTE, period_index
 from questlens.operators.events import valid_events
 from questlens.operators.revenue import item_purchases
-from questlens.operators.skew import lookup_join, repeat_rows
+from questlens.operators.skew import find_hot_keys, lookup_join, repeat_rows
 from questlens.sources.datasets import read_events
 
 AD_FREE_ITEM = "quiet_skies_pass"
@@ -63,25 +64,30 @@ def attribute_purchases(events: DataFrame, lookback_seconds: int = 30 * MINUTE)
 
 
 def ads_shown_while_ad_free(events: DataFrame, item_id: str = AD_FREE_ITEM) -> DataFrame:
-    """Per platform and version, the players who bought `item_id` and the ads they saw after."""
+    """Per platform and version, the players who bought `item_id` and the ads they saw after.
+
+    Of the events that aren't ads only the latest matters, so they are reduced before the join.
+    """
+    is_ad = rules.named(rules.AD_IMPRESSION)
     buyers = (
-        item_purchases(events)
+        item_purchases(events.where(may_hold("event_params", item_id)))
         .where(F.col("item_id") == item_id)
         .groupBy("user_id")
         .agg(F.min("event_timestamp").alias("bought_at"))
     )
-    activity = valid_events(events).select(
-        "user_id",
-        "platform",
-        F.coalesce("game_version", F.lit("")).alias("game_version"),
-        "event_timestamp",
-        rules.named(rules.AD_IMPRESSION).alias("is_ad"),
+    activity = (
+        valid_events(events)
+        .fillna("", ["game_version"])
+        .withColumn("ad_at", F.when(is_ad, F.col("event_timestamp")))
+        .groupBy("user_id", "platform", "game_version", "ad_at")
+        .agg(F.max("event_timestamp").alias("latest_at"), F.count("ad_at").alias("ads"))
     )
+    heavy_viewers = find_hot_keys(events.where(is_ad), "user_id")
     return (
-        lookup_join(activity, buyers, "user_id")
-        .where(F.col("event_timestamp") > F.col("bought_at"))
+        lookup_join(activity, buyers, "user_id", hot=heavy_viewers)
+        .where(F.col("latest_at") > F.col("bought_at"))
         .groupBy("platform", "game_version", "user_id")
-        .agg(F.count_if("is_ad").alias("ads"))
+        .agg(F.sum("ads").alias("ads"))
         .groupBy("platform", "game_version")
         .agg(
             F.count("*").alias("ad_free_players"),

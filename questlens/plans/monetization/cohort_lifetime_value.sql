@@ -9,6 +9,7 @@ SELECT date_trunc('week', first_date)::DATE AS cohort_week, horizon_days,
     coalesce(sum(amount), 0)::DECIMAL(18, 4) AS revenue,
     revenue / players AS value_per_player
 FROM periods
-LEFT JOIN purchases ON purchases.user_id = periods.user_id AND event_date < first_date + horizon_days
+LEFT JOIN purchases
+    ON purchases.user_id = periods.user_id AND event_date < first_date + horizon_days
 WHERE first_date + horizon_days - 1 <= (SELECT max(event_date) FROM player_days)
 GROUP BY cohort_week, horizon_days

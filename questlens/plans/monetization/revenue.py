@@ -105,9 +105,10 @@ def value_by_cohort(events: DataFrame, horizons: Sequence[int] = VALUE_HORIZON_D
             sum_money(f"in_{days}").alias("revenue"),
         )
 
+    periods = F.array(*map(period, horizons))
     return (
         players.groupBy("first_date")
-        .agg(F.max("last_date").alias("last_date"), F.array(*map(period, horizons)).alias("periods"))
+        .agg(F.max("last_date").alias("last_date"), periods.alias("periods"))
         .withColumn("last_date", calendar_end("last_date"))
         .select("*", F.inline("periods"))
         .where(F.datediff("last_date", "first_date") + 1 >= F.col("horizon_days"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.functions import rules
-from questlens.functions.money import ratio, sum_money
+from questlens.functions.money import as_money, ratio, sum_money
 from questlens.functions.params import purchase_amount
+from questlens.functions.times import utc_date
 from questlens.operators.events import dated_events
 from questlens.operators.ordered import with_sum_before
 from questlens.operators.revenue import purchases
@@ -69,7 +70,7 @@ def timelines_of_top_spenders(events: DataFrame, size: int = 10) -> DataFrame:
         _player_totals(events)
         .orderBy(*biggest_first)
         .limit(size)
-        .select(F.row_number().over(Window.orderBy(*biggest_first)).alias("spender_rank"), "user_id")
+        .withColumn("spender_rank", F.row_number().over(Window.orderBy(*biggest_first)))
     )
     named_session = F.when(rules.present("session_id"), F.col("session_id"))
     so_far = F.sum("revenue").over(Window.partitionBy("user_id").orderBy("event_date"))
@@ -83,7 +84,27 @@ def timelines_of_top_spenders(events: DataFrame, size: int = 10) -> DataFrame:
             sum_money(purchase_amount()).alias("revenue"),
         )
     )
-    return days.withColumn("running_revenue", so_far.cast(days.schema["revenue"].dataType))
+    return days.withColumn("running_revenue", as_money(so_far))
+
+
+def days_between_purchases(events: DataFrame) -> DataFrame:
+    """How often a player's next day with a purchase came so many days after their previous one.
+
+    `gap_days` is null for first buying days. `revenue` is what was spent on the later day.
+    """
+    previous_day = F.lag("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    return (
+        purchases(events)
+        .groupBy("user_id", utc_date("event_timestamp").alias("event_date"))
+        .agg(F.sum("amount").alias("revenue"))
+        .withColumn("gap_days", F.datediff("event_date", previous_day))
+        .groupBy("gap_days")
+        .agg(
+            F.count("*").alias("buying_days"),
+            F.count_distinct("user_id").alias("payers"),
+            sum_money("revenue").alias("revenue"),
+        )
+    )
 
 
 def spender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +115,8 @@ def spender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_spender_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from the leaderboard into the ten top spenders' days."""
     return timelines_of_top_spenders(read_events(spark, data_dir))
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long payers wait before they buy again, to time offers."""
+    return days_between_purchases(read_events(spark, data_dir))

@@ -26,7 +26,8 @@ def profile_fields(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     value = F.col("value")
-    is_text = F.col("field_name").isin([f.name for f in schemas.EVENT if f.dataType == schemas.TEXT])
+    text_fields = [field.name for field in schemas.EVENT if field.dataType == schemas.TEXT]
+    is_text = F.col("field_name").isin(text_fields)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))

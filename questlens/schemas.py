@@ -14,6 +14,9 @@ TIME = T.TimestampType()
 DATE = T.DateType()
 MONEY = T.DecimalType(18, 4)
 
+# Running totals are stored with room to spare, so that absurd amounts can't stop a stream.
+MONEY_TOTAL = T.DecimalType(38, 4)
+
 
 def record(**fields: T.DataType) -> T.StructType:
     """A schema of nullable fields, in the order given."""
@@ -21,8 +24,8 @@ def record(**fields: T.DataType) -> T.StructType:
 
 
 def extend(schema: T.StructType, **fields: T.DataType) -> T.StructType:
-    """`schema` followed by more fields."""
-    return T.StructType(schema.fields + record(**fields).fields)
+    """`schema` with more fields at its end, or with other types for some of its own."""
+    return record(**{field.name: field.dataType for field in schema} | fields)
 
 
 def subset(schema: T.StructType, names: Iterable[str]) -> T.StructType:

@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On a local disk the default checkpoint writer starts several child processes for every file.
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Local files are cheap to open and to list.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # On a local disk the default checkpoint writer starts several child processes for every file.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

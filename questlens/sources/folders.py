@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers don't offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,15 @@ class Folder:
         """Create a folder inside this one, if it is missing."""
         self._file_system.mkdirs(self._path(f"{self._root}/{name}"))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file that must not exist yet."""
-        self._file_system.create(self._path(f"{self._root}/{name}"), False).close()
+    def write(self, name: str, text: str = "") -> None:
+        """Create a small file that must not exist yet."""
+        with closing(self._file_system.create(self._path(f"{self._root}/{name}"), False)) as file:
+            file.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._path(f"{self._root}/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""

@@ -13,7 +13,8 @@ the cost of a write follows the batch and not the table.
 One stream may append to a table at a time, and one backfill or compaction may run beside it.
 """
 
-import uuid
+import re
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -26,9 +27,14 @@ from pyspark.sql import types as T
 
 from questlens.functions.times import utc_date
 from questlens.schemas import DATE, TEXT, extend
+from questlens.session import session_settings
 from questlens.sources.folders import Folder
 
 _RECEIPTS = "_loads"
+_SCHEMA_FILE = "_schema"
+
+# A small write spends its time opening files, so it is spread over the cores however small it is.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,8 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     `merge` makes the table keyed. It reduces rows to one per key, and must give the same result
-    however the rows are split between repeated applications.
+    however the rows are split between repeated applications. `present` turns stored rows into
+    those that readers see, if they hold more than that for the sake of the merge.
     """
 
     name: str
@@ -58,6 +65,7 @@ class TableSpec:
     partitioning: Partitioning
     sort_by: tuple[str, ...]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] | None = None
 
 
 class _Effect(StrEnum):
@@ -74,17 +82,18 @@ class _Load(NamedTuple):
     appends_before: int
     loads_before: int
     effect: _Effect
+    attempt: str
     label: str
 
     @classmethod
     def after(cls, loads: list["_Load"], effect: _Effect, label: str) -> "_Load":
         appends = sum(load.effect is _Effect.APPEND for load in loads)
-        return cls(appends, len(loads), effect, label)
+        return cls(appends, len(loads), effect, secrets.token_hex(4), label)
 
     @classmethod
     def parse(cls, name: str) -> "_Load":
-        appends_before, loads_before, effect, label = name.split("-", 3)
-        return cls(int(appends_before), int(loads_before), _Effect(effect), label)
+        appends_before, loads_before, effect, attempt, label = name.split("-", 4)
+        return cls(int(appends_before), int(loads_before), _Effect(effect), attempt, label)
 
     @property
     def name(self) -> str:
@@ -107,29 +116,32 @@ class Table:
         self._folder = Folder(spark, self.path)
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        self._folder.make(_RECEIPTS)
+        """Create the table, empty, unless it exists. Raises if it exists with another schema."""
+        schema = self.spec.schema.simpleString()
+        if not self._folder.find(_SCHEMA_FILE):
+            self._folder.write(_SCHEMA_FILE, schema)
+        elif (stored := self._folder.read(_SCHEMA_FILE)) != schema:
+            raise ValueError(f"{self.path} was created as {stored}, not as {schema}")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, one per key in a keyed table; optionally of some partitions only."""
-        live = self._live_folders(self._loads())
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            live = {value: folders for value, folders in live.items() if value in wanted}
-        return self._read_folders(live)
+        rows = self._read_folders(self._live_folders(self._loads(), partitions))
+        return self.spec.present(rows) if self.spec.present else rows
 
     def partitions_of(self, label: str) -> list[str]:
         """The partitions that the load with this label wrote to."""
         labelled = [load for load in self._loads() if load.label == label]
         return [value for _, value, _ in self._folders(labelled)]
 
-    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+    def append(self, rows: DataFrame, label: str = "") -> bool:
         """Add rows, or upsert them into a keyed table, unless this label is already stored.
 
-        Returns whether the rows were written.
+        Returns whether the rows were written. Rows without a label always are.
         """
+        if not re.fullmatch(r"[\w-]*", label, re.ASCII):
+            raise ValueError(f"A label may only hold letters, digits, _ and -: {label!r}")
         loads = self._loads()
-        if any(load.label == label for load in loads):
+        if label and any(load.label == label for load in loads):
             return False
         self._write(self._merged(rows), loads, _Effect.APPEND, label)
         return True
@@ -167,21 +179,26 @@ class Table:
         loads = [_Load.parse(receipt.partition("/")[2]) for receipt in receipts]
         return sorted(loads, key=lambda load: load.place)
 
-    def _folders(self, loads: list[_Load]) -> list[tuple[_Load, str, str]]:
+    def _folders(
+        self, loads: list[_Load], partitions: Collection[object] | None = None
+    ) -> list[tuple[_Load, str, str]]:
         """(load, partition value, path) for each folder of these loads, oldest load first."""
         by_name = {load.name: load for load in loads}
         found = []
-        for folder in self._folder.find(f"{self.spec.partitioning.column}=*/load=*"):
-            value, name = (part.partition("=")[2] for part in folder.split("/"))
-            if name in by_name:
-                found.append((by_name[name], value, f"{self.path}/{folder}"))
+        for wanted in ["*"] if partitions is None else set(map(str, partitions)):
+            for folder in self._folder.find(f"{self.spec.partitioning.column}={wanted}/load=*"):
+                value, name = (part.partition("=")[2] for part in folder.split("/"))
+                if name in by_name:
+                    found.append((by_name[name], value, f"{self.path}/{folder}"))
         return sorted(found, key=lambda entry: entry[0].place)
 
-    def _live_folders(self, loads: list[_Load]) -> dict[str, list[str]]:
+    def _live_folders(
+        self, loads: list[_Load], partitions: Collection[object] | None = None
+    ) -> dict[str, list[str]]:
         """The folders that no later load has replaced, by partition value."""
         resets = [i for i, load in enumerate(loads) if load.effect is _Effect.REPLACE_ALL]
         live = defaultdict(list)
-        for load, value, folder in self._folders(loads[max(resets, default=0) :]):
+        for load, value, folder in self._folders(loads[max(resets, default=0) :], partitions):
             if load.effect is not _Effect.APPEND:
                 live[value].clear()
             live[value].append(folder)
@@ -199,21 +216,23 @@ class Table:
             rows = self._merged(rows)
         return rows.select(*schema.names)
 
-    def _write(
-        self, rows: DataFrame, after: list[_Load], effect: _Effect, label: str | None = None
-    ) -> None:
-        load = _Load.after(after, effect, label or uuid.uuid4().hex)
+    def _write(self, rows: DataFrame, after: list[_Load], effect: _Effect, label: str = "") -> None:
+        load = _Load.after(after, effect, label)
         partitioning = self.spec.partitioning
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema])
+        columns = [f"{f.name}::{f.dataType.simpleString()} AS {f.name}" for f in self.spec.schema]
+        rows = rows.selectExpr(*columns)
         if partitioning.derive:
             rows = rows.withColumn(partitioning.column, partitioning.derive())
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        (
+        writer = (
             rows.hint("rebalance", partitioning.column)
             .withColumn("load", F.lit(load.name))
             .sortWithinPartitions(partitioning.column, "load", *self.spec.sort_by)
             .write.partitionBy(partitioning.column, "load")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
         )
-        self._folder.touch(f"{_RECEIPTS}/{load.name}")
+        # The load's name is new, so nothing is overwritten. This mode is used because it stages
+        # each write apart from the others, where appends would share one temporary folder.
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(self.path, mode="overwrite")
+        self._folder.write(f"{_RECEIPTS}/{load.name}")

@@ -92,7 +92,9 @@ class KafkaBroker:
 
     def subscribe(self, spark: SparkSession, topic: str, consumer: str) -> DataFrame:
         """A topic's messages as a stream, from the earliest offset."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options(topic, consumer))
+        # A topic may have few partitions, or one busy one; offset ranges let every core read.
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = reader.format("kafka").options(**self.reader_options(topic, consumer))
         return from_kafka_records(reader.load())
 
     def publisher(self, records: DataFrame, topic: str) -> DataStreamWriter:

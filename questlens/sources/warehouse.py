@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens import schemas
+from questlens.operators.merges import total_as_money
 from questlens.operators.metrics import METRIC_KEY, VERSION, latest_metrics
 from questlens.operators.revenue import sum_revenue
-from questlens.schemas import BIGINT, DATE, INT, TEXT, TIME
+from questlens.schemas import BIGINT, DATE, INT, MONEY_TOTAL, TEXT, TIME
 from questlens.sources.tables import Partitioning, Table, TableSpec, by_date_of
 
 
@@ -51,14 +52,16 @@ SESSION_METRICS = TableSpec(
     partitioning=BY_WINDOW_DATE,
     sort_by=METRIC_KEY,
     merge=latest_metrics,
+    present=lambda rows: rows.drop("version"),
 )
 
 PLAYER_REVENUE = TableSpec(
     name="player_revenue",
-    schema=schemas.REVENUE_TOTALS,
+    schema=schemas.extend(schemas.REVENUE_TOTALS, total_revenue_usd=MONEY_TOTAL),
     partitioning=Partitioning("country_code", _country_code, TEXT),
     sort_by=("user_id", "platform"),
     merge=sum_revenue,
+    present=total_as_money("total_revenue_usd"),
 )
 
 DEAD_LETTER_EVENTS = TableSpec(

@@ -1,10 +1,12 @@
-"""The live views by name."""
+"""The live views, and all tables that streams fill, by name."""
 
-from questlens.streaming import deduplication, leaderboard, lookback, players, windows
+from questlens.streaming import archive, deduplication, leaderboard, lookback, players, windows
+from questlens.streaming.routes import ROUTES
 
 LIVE_VIEWS = {
     view.name: view
     for view in (
+        archive.EVENT_HISTORY,
         windows.CORRECTED_METRICS,
         windows.ESTIMATED_METRICS,
         windows.SLIDING_REVENUE,
@@ -17,3 +19,6 @@ LIVE_VIEWS = {
         leaderboard.DAILY_SPENDING,
     )
 }
+
+STREAMED_TABLES = {stream.table.name: stream.table for stream in (*ROUTES, *LIVE_VIEWS.values())}
+STREAMED_TABLES[leaderboard.DAILY_BOARD.name] = leaderboard.DAILY_BOARD

@@ -11,8 +11,8 @@ from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.money import amount_or_zero
 from questlens.functions.times import utc_date
-from questlens.operators.merges import add_up
-from questlens.schemas import BIGINT, DATE, INT, MONEY, TEXT
+from questlens.operators.merges import add_up, total_as_money
+from questlens.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT
 from questlens.sources.tables import Partitioning, Table, TableSpec
 from questlens.streaming import routes
 from questlens.streaming.views import LiveView
@@ -21,7 +21,9 @@ BOARD_SIZE = 10
 
 DAILY_BOARD = TableSpec(
     name="daily_board",
-    schema=schemas.record(event_date=DATE, place=INT, user_id=TEXT, revenue=MONEY, purchases=BIGINT),
+    schema=schemas.record(
+        event_date=DATE, place=INT, user_id=TEXT, revenue=MONEY, purchases=BIGINT
+    ),
     partitioning=Partitioning("event_date"),
     sort_by=("place",),
 )
@@ -52,10 +54,11 @@ def refresh_board(totals: Table, label: str) -> None:
 DAILY_SPENDING = LiveView(
     table=TableSpec(
         name="daily_spending",
-        schema=schemas.subset(DAILY_BOARD.schema, ["event_date", "user_id", "revenue", "purchases"]),
+        schema=schemas.record(event_date=DATE, user_id=TEXT, revenue=MONEY_TOTAL, purchases=BIGINT),
         partitioning=Partitioning("event_date"),
         sort_by=("user_id",),
         merge=add_up(key=["event_date", "user_id"], measures=["revenue", "purchases"]),
+        present=total_as_money("revenue"),
     ),
     reads=schemas.subset(schemas.PURCHASE, ["event_timestamp", "user_id", "revenue_usd"]),
     transform=daily_spending,

@@ -134,6 +134,7 @@ PURCHASE_BURSTS = LiveView(
         ),
     ),
     reads=event_schema("event_params"),
+    only_named=rules.PURCHASE,
     transform=purchase_bursts,
     mode="update",
 )

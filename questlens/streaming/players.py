@@ -99,9 +99,12 @@ PLAYER_PROFILES = LiveView(
                 for name in PROFILE_ATTRIBUTES
             },
         ),
-        partitioning=Partitioning("bucket", lambda: F.pmod(F.hash("user_id"), _PROFILE_BUCKETS), INT),
+        partitioning=Partitioning(
+            "bucket", lambda: F.pmod(F.hash("user_id"), _PROFILE_BUCKETS), INT
+        ),
         sort_by=("user_id",),
         merge=merge_profiles,
+        present=current_values,
     ),
     reads=event_schema(*PROFILE_ATTRIBUTES),
     transform=profile_facts,

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from questlens import schemas
+from questlens.functions import rules
 from questlens.operators import events, metrics, revenue
 from questlens.sources import warehouse
 from questlens.sources.tables import Table, TableSpec
@@ -27,7 +28,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Route:
-    """One job, the topic that it publishes to and the loader of that topic."""
+    """One job, the topic that it publishes to and the loader of that topic.
+
+    A job that uses only events of one name gives it as `only_named`, to save parsing the others.
+    """
 
     name: str
     event_fields: tuple[str, ...]
@@ -36,6 +40,7 @@ class Route:
     record_schema: StructType
     to_rows: Transform
     table: TableSpec
+    only_named: str | None = None
 
     @property
     def job_name(self) -> str:
@@ -49,7 +54,8 @@ class Route:
 
     def records(self, event_messages: DataFrame) -> DataFrame:
         """What the job publishes for these messages."""
-        return self.to_records(events.decode_events(event_messages, self.event_fields))
+        relevant = events.possibly_named(event_messages, self.only_named)
+        return self.to_records(events.decode_events(relevant, self.event_fields))
 
     def rows(self, feed: DataFrame) -> DataFrame:
         """What the loader stores for these messages of the route's topic."""
@@ -92,6 +98,7 @@ PLAYER_REVENUE = Route(
     record_schema=schemas.PURCHASE,
     to_rows=revenue.revenue_rows,
     table=warehouse.PLAYER_REVENUE,
+    only_named=rules.PURCHASE,
 )
 
 DEAD_LETTER = Route(
@@ -107,18 +114,16 @@ DEAD_LETTER = Route(
 ROUTES = (RAW_EVENTS, SESSION_METRICS, PLAYER_REVENUE, DEAD_LETTER)
 
 
-def configured_routes(keep_identity: bool = False, strict: bool = False) -> tuple[Route, ...]:
-    """The four routes with options.
-
-    `keep_identity` carries the username and device into the raw table. `strict` makes dead
-    letters of events that only lack a readable time, which otherwise reach no table.
-    """
-    raw_events = replace(
+def raw_events_route(keep_identity: bool = False) -> Route:
+    """The raw route; `keep_identity` carries the username and the device into its table."""
+    return replace(
         RAW_EVENTS,
         event_fields=events.RAW_FIELDS + (events.IDENTITY_FIELDS if keep_identity else ()),
         to_records=partial(events.raw_event_records, keep_identity=keep_identity),
     )
-    dead_letter = replace(
-        DEAD_LETTER, to_records=partial(events.dead_letter_records, strict=strict)
-    )
-    return (raw_events, SESSION_METRICS, PLAYER_REVENUE, dead_letter)
+
+
+def dead_letter_route(strict: bool = False, keep_message: bool = False) -> Route:
+    """The dead-letter route with the options of `dead_letter_records`."""
+    letters = partial(events.dead_letter_records, strict=strict, keep_message=keep_message)
+    return replace(DEAD_LETTER, to_records=letters)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from questlens.operators.events import decode_messages
+from questlens.operators.events import decode_messages, possibly_named
 from questlens.sources.tables import Table, TableSpec
 from questlens.streaming.routes import EVENT_TOPIC, Transform
 from questlens.streaming.runner import store_batches
@@ -22,6 +22,7 @@ class LiveView:
 
     In 'append' mode each row is final; in 'update' mode the table's merge applies later rows to
     earlier ones. `after_batch` is given the table and the label of each batch once it is stored.
+    A view that uses only events of one name gives it as `only_named`, to save parsing the others.
     """
 
     table: TableSpec
@@ -29,6 +30,7 @@ class LiveView:
     transform: Transform
     mode: str = "append"
     topic: str = EVENT_TOPIC
+    only_named: str | None = None
     after_batch: Callable[[Table, str], None] | None = None
 
     @property
@@ -38,11 +40,12 @@ class LiveView:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages as the records that the view takes. A broken one has only null fields."""
-        return decode_messages(messages, self.reads)
+        return decode_messages(possibly_named(messages, self.only_named), self.reads)
 
     def writer(self, records: DataFrame, tables: str) -> DataStreamWriter:
         """The stream that keeps the view's table, in the folder `tables`, ready to start."""
         table = Table(records.sparkSession, self.table, tables)
+        table.create()
 
         def store(rows: DataFrame, label: str) -> bool:
             stored = table.append(rows, label)

@@ -8,10 +8,10 @@ from questlens.functions import rules
 from questlens.functions.money import ratio
 from questlens.functions.sketches import distinct_sketch
 from questlens.operators.events import counted_events, event_schema
-from questlens.operators.merges import add_up, keep_greatest
+from questlens.operators.merges import add_up, keep_greatest, total_as_money
 from questlens.operators.metrics import ALLOWED_DISORDER, COUNTS, DIMENSIONS, METRIC_KEY
 from questlens.operators.revenue import purchases
-from questlens.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY, TEXT, TIME
+from questlens.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY_TOTAL, TEXT, TIME
 from questlens.sources.tables import TableSpec
 from questlens.sources.warehouse import BY_WINDOW_DATE
 from questlens.streaming.increments import window_increments
@@ -118,7 +118,7 @@ SLIDING_REVENUE = LiveView(
             window_end=TIME,
             platform=TEXT,
             purchases=BIGINT,
-            revenue=MONEY,
+            revenue=MONEY_TOTAL,
             payers=BIGINT,
         ),
         partitioning=BY_WINDOW_DATE,
@@ -127,8 +127,10 @@ SLIDING_REVENUE = LiveView(
             key=["window_start", "window_end", "platform"],
             measures=["purchases", "revenue", "payers"],
         ),
+        present=total_as_money("revenue"),
     ),
     reads=event_schema("event_params"),
+    only_named=rules.PURCHASE,
     transform=sliding_revenue,
     mode="update",
 )

@@ -15,19 +15,22 @@ from tests.builders import messages
 USERS = ["guest"] * 7 + ["a", "A", "a ", " ", '"q"', "～", "😀", "b\\c", "d", "e", None, ""]
 USERNAMES = ["ann", "Ann", "bo\tb", "é", "～", "😀", "", None]
 PLATFORMS = ["ios"] * 6 + ["web"] * 3 + ["android", "iOS", " ", "", None]
-COUNTRIES = ["US", "US", "us", "NA", "007", "a/b=c", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "", None]
+COUNTRIES = ["US", "US", "us", "NA", "007", "a/b=c", "", None]
+COUNTRIES += ["x" * 300, "__HIVE_DEFAULT_PARTITION__"]
 VERSIONS = ["7.9.0"] * 4 + ["7.10.0"] * 3 + ["", None]
 LEVELS = [1, 1, 1, 2, 2, -1, 65536, 2**31 - 1, -(2**31), None]
 NAMES = ["session_start", "level_start", "level_complete", "purchase", "ad_impression"] * 5
 NAMES += ["purchase"] * 4 + ["Purchase", "", None]
-ITEMS = ['"gem"', '"gem"', '"cape"', '"quiet_skies_pass"', '"GEM"', '"{x"', '""', "7", "[1]", "null"]
-VALUES = ["2.49", "2.49", "5", "-2.49", "0", "0.00015", '"2.490"', '"249e-2"', '"-0.00005"', '"2,49"']
+ITEMS = ['"gem"', '"gem"', '"cape"', '"quiet_skies_pass"', '"GEM"', '"{x"', '""']
+ITEMS += ["7", "[1]", "null"]
+VALUES = ["2.49", "2.49", "5", "-2.49", "0", "0.00015"]
+VALUES += ['"2.490"', '"249e-2"', '"-0.00005"', '"2,49"']
 VALUES += ['" 1"', '"NaN"', '""', '"[1]"', '"1e14"', "true", "null", "[2.49]", '{"value": 1}']
 STAGES = ['1, "difficulty": "easy"'] * 3 + ['1, "difficulty": "hard"', '2, "difficulty": ""']
 STAGES += ['"1", "difficulty": "easy"', '1.0, "difficulty": "easy"', '3, "difficulty": 5', "4"]
 STAGES += ['2147483648, "difficulty": "easy"', '-5, "difficulty": "easy"']
 BROKEN = [None, "", "null", "42", "[]", '[{"user_id": "a"}]', '{"user_id": "a", "plat', "no json"]
-UNREADABLE_TIMES = ["2026-02-30 10:00:00", "2026-03-16T23:59:00Z", "2026-03-16 23:59:00.5", 1773705540]
+BAD_TIMES = ["2026-02-30 10:00:00", "2026-03-16T23:59:00Z", "2026-03-16 23:59:00.5", 1773705540]
 
 CUTOFF = utc("2020-01-01")
 MILLISECOND = timedelta(milliseconds=1)
@@ -48,7 +51,8 @@ def _params(rng, name):
     if name in ("level_start", "level_complete"):
         return f'{{"level_number": {rng.choice(STAGES)}}}'
     currency = rng.choice(['"USD"'] * 5 + ['"usd"', "null"])
-    return f'{{"value": {rng.choice(VALUES)}, "item_id": {rng.choice(ITEMS)}, "currency": {currency}}}'
+    value, item = rng.choice(VALUES), rng.choice(ITEMS)
+    return f'{{"value": {value}, "item_id": {item}, "currency": {currency}}}'
 
 
 def _event(rng, anchor):
@@ -87,7 +91,7 @@ def _topic(rng, records):
 
 
 def _garbled(rng, record):
-    changes = [{"event_timestamp": time} for time in UNREADABLE_TIMES]
+    changes = [{"event_timestamp": time} for time in BAD_TIMES]
     changes += [{"level": "3"}, {"level": 2**31}, {"level": 1.5}, {"level": [1]}, {"user_id": 12}]
     changes += [{"event_params": {"value": 3}}, {"game_version": 8}, {"User_ID": True, "x": None}]
     return record | rng.choice(changes) if rng.random() < 0.15 else record
@@ -113,8 +117,8 @@ def _fed_metric(rng):
 
 
 def _fed_purchase(rng):
-    amount = rng.choice(VALUES).strip('"')
-    return _event(rng, utc(rng.choice(["2026-01-29 12:00", "2026-01-30"]))) | {"revenue_usd": amount}
+    anchor = utc(rng.choice(["2026-01-29 12:00", "2026-01-30"]))
+    return _event(rng, anchor) | {"revenue_usd": rng.choice(VALUES).strip('"')}
 
 
 def _dead_letter(rng):
@@ -144,6 +148,7 @@ def awkward_tables(seed=1):
     rng = random.Random(seed)
     first_day, midnight = utc("2026-02-02"), utc("2026-03-17")
     history = [_event(rng, first_day + timedelta(rng.choice(DAYS))) for _ in range(2500)]
+    insert_ids = rng.sample(range(-9, 999), 300)
 
     def topic(size, record):
         return _topic(rng, _with_copies(rng, [record(rng) for _ in range(size)]))
@@ -155,7 +160,7 @@ def awkward_tables(seed=1):
         "metric_feed": topic(150, _fed_metric),
         "purchase_feed": topic(300, _fed_purchase),
         "dead_letter_feed": topic(80, _dead_letter),
-        "stored_metrics": [_metric(rng) | {"insert_id": i} for i in rng.sample(range(-9, 999), 300)],
+        "stored_metrics": [_metric(rng) | {"insert_id": i} for i in insert_ids],
         "stored_revenue": [_stored_total(rng) for _ in range(80)] * 2,
         "shop_catalog": [
             {"item_id": item, "price_usd": Decimal(price)}

@@ -54,13 +54,16 @@ def messages(records, partitions=1, first_offset=0):
     """Records as the messages of a topic. Text and None are taken as the payload itself."""
 
     def message(number, record):
-        fields = dict(record) if isinstance(record, dict) else {}
-        arrived_at = fields.pop("arrived_at", NOON)
+        payload, arrived_at = record, NOON
+        if isinstance(record, dict):
+            fields = dict(record)
+            arrived_at = fields.pop("arrived_at", NOON)
+            payload = json.dumps(fields, default=wire_time)
         return {
             "topic_offset": first_offset + number // partitions,
             "topic_partition": number % partitions,
             "arrived_at": arrived_at,
-            "payload": json.dumps(fields, default=wire_time) if isinstance(record, dict) else record,
+            "payload": payload,
         }
 
     return [message(number, record) for number, record in enumerate(records)]

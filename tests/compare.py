@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with a SQL statement that DuckDB runs over the same tables."""
+"""Expected results from DuckDB or brute force, and comparing DataFrames with them."""
 
 import math
 from pathlib import Path
@@ -60,3 +60,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Check that `result` is what `statement` gives for the tables of `data_dir`."""
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+
+
+def subsequences(symbols, max_length: int) -> set[str]:
+    """Every subsequence of up to `max_length` symbols, by brute force."""
+    found = {""}
+    for symbol in symbols:
+        found |= {start + symbol for start in found if len(start) < max_length}
+    return found

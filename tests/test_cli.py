@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from questlens import cli, workspace
-from tests.builders import Inbox, at, event, messages, purchase, tuples
+from questlens.sources.json_lines import read_json_lines
+from tests.builders import event, messages, purchase, tuples
 
 
 @pytest.fixture
@@ -20,13 +21,12 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_serve_compact_and_report(spark, run, tmp_path):
-    inbox = Inbox(spark, tmp_path / "topics" / "game_events")
-    output = ("--output", tmp_path / "out")
+    inbox, output = tmp_path / "inbox", ("--output", tmp_path / "out")
+    inbox.mkdir()
     for value in (2, 3):
-        inbox.deliver(messages([purchase(value), event(time=at(120), platform=None)]))
-        printed = run(
-            "serve", *output, "--topics", tmp_path / "topics", "--once", "--view", "daily_spending"
-        )
+        lines = [sent["payload"] for sent in messages([purchase(value), event(platform=None)])]
+        (inbox / f"{value}.json").write_text("\n".join(lines))
+        printed = run("serve", *output, "--json", inbox, "--once", "--view", "daily_spending")
         assert printed.count(": finished") == 9
 
     assert len(run("compact", "player_revenue", *output).splitlines()) == 2
@@ -34,6 +34,8 @@ def test_serve_compact_and_report(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/top")) == [("u1", "ann", 5, 2)]
     assert "missing_platform" in run("report", "dead-letters", *output)
     assert "5.0000" in run("read", "daily_board", *output, "--partition", "2026-03-16")
+    assert "|2 " in run("sql", "SELECT count(*) FROM raw_events", *output)
+    assert read_json_lines(spark, str(inbox)).count() == 4
 
 
 def test_queries_are_listed_and_run_by_name(run, awkward_dir):

@@ -21,8 +21,8 @@ FIELDS = schemas.record(a=schemas.TEXT, n=schemas.INT)
 
 
 def evaluate(spark, texts, column):
-    rows = dicts(frame(spark, [{"text": text} for text in texts], TEXTS).withColumn("value", column))
-    return {row["text"]: row["value"] for row in rows}
+    rows = frame(spark, [{"text": text} for text in texts], TEXTS)
+    return {row["text"]: row["value"] for row in dicts(rows.withColumn("value", column))}
 
 
 class Number(str):
@@ -139,8 +139,8 @@ def test_only_real_times_in_the_wire_format_are_read(spark):
         "2024-02-29 23:59:59.007": datetime(2024, 2, 29, 23, 59, 59, 7000, tzinfo=UTC),
     }
     unreadable = ["2026-02-29 00:00:00", "2026-01-01 24:00:00", "2026-01-01 23:59:60", "2026-01-01"]
-    unreadable += ["2026-01-01T00:00:00", "2026-01-01 00:00:00.5", "2026-01-01 00:00:00\n", "", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable += ["2026-01-01T00:00:00", "2026-01-01 00:00:00.5", "2026-01-01 00:00:00\n"]
+    expected = readable | dict.fromkeys([*unreadable, "", None])
     assert evaluate(spark, expected, parse_time("text")) == expected
 
 

@@ -66,7 +66,8 @@ def test_rolling_players_are_close(spark, data_dir):
     for country, there in events.groupby("country"):
         for day in set(there.event_date):
             periods = [there.event_date.between(day - timedelta(n - 1), day) for n in (1, 7, 28)]
-            expected.append((day, country, *[close_to(there.user_id[p].nunique()) for p in periods]))
+            players = [there.user_id[period].nunique() for period in periods]
+            expected.append((day, country, *map(close_to, players)))
     found = tuples(distinct_players.approx_rolling_active_players(spark, data_dir))
     assert found == sorted(expected, key=lambda row: row[:2])
 
@@ -126,8 +127,9 @@ def test_heavy_players_are_all_found(spark, data_dir):
 
 def test_heavy_players_stand_out_of_more_players_than_are_tracked(crowd):
     ticket = F.col("user_id").cast("long") % 10_000
-    user = F.when(ticket < 3000, "guest").when(ticket < 3050, "at the bar").when(ticket < 3089, "below")
-    events = crowd.withColumn("user_id", user.otherwise(F.col("user_id")))
+    user = F.when(ticket < 3000, "guest").when(ticket < 3050, "at the bar")
+    user = user.when(ticket < 3089, "below").otherwise(F.col("user_id"))
+    events = crowd.withColumn("user_id", user)
     assert tuples(frequencies.heavy_players(events)) == [
         ("at the bar", pytest.approx(2000, abs=400), 400_000),
         ("guest", pytest.approx(120_000, abs=400), 400_000),
@@ -136,7 +138,8 @@ def test_heavy_players_stand_out_of_more_players_than_are_tracked(crowd):
 
 def test_the_sample_holds_whole_histories_of_a_tenth_of_the_players(spark, data_dir, tmp_path):
     counts = valid_history(data_dir).user_id.value_counts()
-    chosen = dict(tuples(sampling.sample_players(spark, data_dir, str(tmp_path)), "user_id", "events"))
+    sample = sampling.sample_players(spark, data_dir, str(tmp_path))
+    chosen = dict(tuples(sample, "user_id", "events"))
     assert abs(len(chosen) - len(counts) / 10) <= 1.2 * math.sqrt(len(counts)) + 1
     assert chosen == {user: counts[user] for user in chosen}
     stored = Table(spark, sampling.SAMPLED_EVENTS, f"{tmp_path}/tables").read()

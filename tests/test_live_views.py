@@ -30,7 +30,8 @@ class Feeder:
     def deliver(self, *records, view=None):
         view = view or self.view
         self.inbox.deliver(messages(records))
-        query = self.runner.run(view.name, view.writer(view.decode(self.inbox.stream), self.table.root))
+        writer = view.writer(view.decode(self.inbox.stream), self.table.root)
+        query = self.runner.run(view.name, writer)
         self.state_rows = sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
     def deliver_and_crash(self, *records):
@@ -143,9 +144,7 @@ def test_an_older_event_never_overwrites_a_profile(feed):
     view = feed(players.PLAYER_PROFILES)
     view.deliver_and_crash(event(time=at(10), username="new", country="", level=None))
     view.deliver(event(time=at(0), username="old", country="DE", level=3))
-    assert tuples(players.current_values(view.table.read())) == [
-        ("u1", at(0), at(10), 2, "new", "ios", "DE", "1.0.0", 3)
-    ]
+    assert view.rows() == [("u1", at(0), at(10), 2, "new", "ios", "DE", "1.0.0", 3)]
 
 
 def test_a_refund_brings_the_eleventh_player_onto_the_board(spark, feed):

@@ -12,7 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.sql import functions as F
 
+from questlens.functions.times import add_seconds
+from questlens.operators.sequences import session_slices
+from questlens.plans.engagement.sessions import next_event_chances
 from questlens.plans.models import (
     accounts,
     difficulty,
@@ -24,8 +28,7 @@ from questlens.plans.models import (
 )
 from questlens.sources.datasets import read_events
 from tests.builders import at, dicts, event, frame, tuples, write_tables
-from tests.compare import assert_same_table, select, valid_history
-from tests.test_operators import subsequences
+from tests.compare import assert_same_table, select, subsequences, valid_history
 
 SCORING_TIME = pd.Timestamp(week_ahead.SCORING_DATE)
 WEEK = pd.Timedelta(weeks=1)
@@ -55,7 +58,8 @@ def saved_quality(folder):
 
 
 def test_purchase_chances_solve_their_equations(spark, data_dir):
-    found = {row[:2]: row[2:] for row in tuples(journeys.purchase_reach_probability(spark, data_dir))}
+    chances = journeys.purchase_reach_probability(spark, data_dir)
+    found = {row[:2]: row[2:] for row in tuples(chances)}
     followers = {}
     for session in sessions_of(data_dir):
         for state, following in zip(session, [*session[1:], None]):
@@ -91,6 +95,30 @@ def test_the_end_of_a_very_long_session_counts(spark):
     assert paths == [(f"{first} > {second}",) for first in "ab" for second in ("a", "b", "end")]
 
 
+def test_an_endlessly_resent_event_is_split_and_keeps_its_order(spark):
+    resends = 250_000
+    name = F.when(F.col("id") == 200_000, "between").otherwise("resent")
+    events = (
+        frame(spark, [event()])
+        .withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(resends))))
+        .withColumns({"event_name": name, "arrived_at": add_seconds("arrived_at", F.col("id"))})
+        .drop("id")
+        .union(frame(spark, [event("first", at(-1)), event("last", at(1))]))
+    )
+    largest_slice = events.groupBy(session_slices(events)).count().agg(F.max("count")).first()[0]
+    assert largest_slice == 600
+    assert tuples(next_event_chances(events), "from_event", "to_event", "transitions") == [
+        ("between", "resent", 1),
+        ("first", "resent", 1),
+        ("last", None, 1),
+        ("resent", "between", 1),
+        ("resent", "last", 1),
+        ("resent", "resent", resends - 2),
+    ]
+    longest = journeys.shared_paths(events).where("event_path LIKE 'first % between % last'")
+    assert ("first > resent > between > resent > last",) in tuples(longest, "event_path")
+
+
 def test_ratings_equal_a_full_newton_fit(spark, data_dir, tmp_path):
     cells = select(
         """
@@ -115,7 +143,7 @@ def test_ratings_equal_a_full_newton_fit(spark, data_dir, tmp_path):
         (*stage, len(rows), rows.attempts.sum(), rows.wins.sum(), pytest.approx(hardness, abs=0.02))
         for (stage, rows), hardness in zip(stages, best)
     ]
-    skills = tuples(spark.read.parquet(f"{tmp_path}/models/player_skills"))
+    skills = tuples(spark.read.parquet(f"{tmp_path}/models/player_skills/*"))
     assert [skill for _, skill in skills] == pytest.approx(best[stages.ngroups :], abs=0.02)
 
 
@@ -142,13 +170,16 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_pat
     assert (nearest == players.segment).mean() >= 0.95
     assert ((points - means[players.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
-    saved = PipelineModel.load(f"{tmp_path}/models/player_segments")
+    [folder] = tmp_path.glob("models/player_segments/*")
+    saved = PipelineModel.load(str(folder))
     assert tuples(segments.assign_segments(saved, result.drop("segment"))) == tuples(result)
 
 
-def test_one_player_is_one_segment(spark, tmp_path):
-    data_dir = write_tables(tmp_path, game_events=[event()])
-    assert tuples(segments.player_segments(spark, data_dir)) == [("u1", 1, 1, 0, 0, 0)]
+@pytest.mark.parametrize("players", [1, 3])
+def test_fewer_players_than_segments_each_get_their_own(spark, tmp_path, players):
+    events = [event(user_id=f"p{number}") for number in range(players) for _ in range(number + 1)]
+    found = segments.player_segments(spark, write_tables(tmp_path, game_events=events))
+    assert tuples(found, "segment") == list(zip(range(players)))
 
 
 def test_scored_players_and_their_outcomes_are_exact(spark, data_dir):
@@ -176,7 +207,7 @@ def test_scored_players_and_their_outcomes_are_exact(spark, data_dir):
     ],
     ids=["churn", "buying", "spending"],
 )
-def test_a_week_ahead_model_beats_any_constant(spark, large_dir, tmp_path, query, outcome, least_area):
+def test_a_forecast_beats_any_constant(spark, large_dir, tmp_path, query, outcome, least_area):
     result = query(spark, large_dir, str(tmp_path)).toArrow()
     scored = result.to_pandas()
     predicted, actual = scored[outcome.predicted], scored[outcome.actual].astype(float)
@@ -188,7 +219,8 @@ def test_a_week_ahead_model_beats_any_constant(spark, large_dir, tmp_path, query
     assert error < actual.var(ddof=0)
 
     quality = saved_quality(tmp_path)
-    assert (quality["area_under_roc"], quality["squared_error"]) == pytest.approx((area, error), 1e-2)
+    assert quality["area_under_roc"] == pytest.approx(area, 1e-2)
+    assert quality["squared_error"] == pytest.approx(error)
     [saved] = tmp_path.glob("models/*/*/model")
     players = week_ahead.describe_players(read_events(spark, large_dir), [week_ahead.SCORING_DATE])
     model = GeneralizedLinearRegressionModel.load(str(saved))
@@ -258,7 +290,7 @@ def test_recommendations_beat_the_most_owned_items(spark, large_dir, tmp_path):
         for user, items in owned.items()
     )
     offers = recommendations.item_recommendations(spark, large_dir, str(tmp_path))
-    hits = {user for user, item in tuples(offers, "user_id", "item_id") if item in later.get(user, ())}
+    hits = {user for user, _, item, _ in tuples(offers) if item in later.get(user, ())}
     assert len(hits) >= 1.2 * baseline
     assert saved_quality(tmp_path) == {"hits": len(hits), "most_owned_hits": baseline}
 
@@ -274,7 +306,7 @@ def test_the_traffic_forecast_beats_repeating_last_week(spark, large_dir, tmp_pa
         for hour in hours
     ]
     error = sum(abs(predicted - actual) for _, _, predicted, actual in week)
-    baseline = sum(abs(hourly[platform, hour - WEEK] - actual) for platform, hour, _, actual in week)
+    baseline = sum(abs(hourly[name, hour - WEEK] - actual) for name, hour, _, actual in week)
     assert min(predicted for _, _, predicted, _ in week) >= 0
     assert error <= 0.95 * baseline
     assert list(saved_quality(tmp_path).values()) == pytest.approx([error, baseline])

@@ -14,6 +14,7 @@ from questlens.operators.components import connected_components
 from questlens.schemas import BIGINT, BOOLEAN, TEXT
 from questlens.session import session_settings
 from tests.builders import dicts, frame, tuples
+from tests.compare import subsequences
 
 
 def table(spark, rows, **fields):
@@ -53,7 +54,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = table(spark, [(key, i % 5) for i, key in enumerate(keys)], key=TEXT, value=BIGINT)
     lookup = table(spark, [("hot", 1), ("cold", 2), ("unused", 3)], key=TEXT, found=BIGINT)
     hot = skew.find_hot_keys(rows, "key", rows_per_task=20)
-    assert hot == skew.HotKeys(["hot", "unknown"], 15)
+    assert hot == {"hot": 15, "unknown": 3}
     salted = skew.lookup_join(rows, lookup, "key", how, hot)
     assert tuples(salted) == tuples(rows.join(lookup, "key", how))
 
@@ -64,7 +65,7 @@ def test_a_salted_join_spreads_even_identical_rows(spark):
     shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, shuffled):
         joined = skew.lookup_join(copies, lookup, "key", hot=skew.find_hot_keys(copies, "key", 100))
-        sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+        sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6400
     assert max(sizes) < 6400 / 3
 
@@ -78,7 +79,8 @@ def test_rows_are_repeated_exactly(spark):
 def test_tiles_count_each_pair_of_a_large_basket_once(spark):
     owned = {"hoarder": "abcdefghijk", "x": "ak", "y": "ak", "z": "b"}
     rows = [(user, item) for user, items in owned.items() for item in items * 2]
-    counted = baskets.distinct_baskets(baskets.baskets(table(spark, rows, user_id=TEXT, item_id=TEXT)))
+    ownership = table(spark, rows, user_id=TEXT, item_id=TEXT)
+    counted = baskets.distinct_baskets(baskets.baskets(ownership))
     assert tuples(baskets.joint_owners(counted, tile_size=3)) == [
         (a, b, 3 if a + b == "ak" else 1) for a, b in itertools.combinations(owned["hoarder"], 2)
     ]
@@ -104,13 +106,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
 
 
-def subsequences(text, max_length):
-    found = {""}
-    for symbol in text:
-        found |= {start + symbol for start in found if len(start) < max_length}
-    return found
-
-
 def test_shortening_keeps_exactly_the_short_subsequences(spark):
     rng = random.Random(0)
     paths = [

@@ -18,9 +18,12 @@ from questlens.streaming import routes
 from tests.builders import NOON, dicts, event, frame, messages, purchase, tuples, write_tables
 from tests.compare import assert_matches_sql
 
+ESCAPED_PURCHASE = messages([purchase()])[0]["payload"].replace("purchase", r"p\u0075rchase")
+
 # A message, and its raw rows, counted events, revenue and reason for rejection.
 CASES = {
     "valid": (purchase(), 1, 1, "4.99", None),
+    "escaped name": (ESCAPED_PURCHASE, 1, 1, "4.99", None),
     "empty object": ({}, 0, 0, None, "missing_user_id"),
     "no object": ("[]", 0, 0, None, None),
     "no user or platform": (purchase(user_id=None, platform=None), 0, 0, None, "missing_user_id"),
@@ -50,14 +53,17 @@ def test_a_message_reaches_its_outputs(spark, case):
     assert routes.SESSION_METRICS.records(sent).count() == counted
     booked = tuples(revenue_rows(routes.PLAYER_REVENUE.records(sent)), "total_revenue_usd")
     assert booked == ([(Decimal(revenue),)] if revenue else [])
-    assert tuples(routes.DEAD_LETTER.records(sent), "error_reason") == ([(reason,)] if reason else [])
+    reasons = tuples(routes.DEAD_LETTER.records(sent), "error_reason")
+    assert reasons == ([(reason,)] if reason else [])
 
 
-def test_options_carry_identity_and_reject_missing_times(spark):
-    raw, _, _, dead = routes.configured_routes(keep_identity=True, strict=True)
-    sent = topic(spark, event(), event(time=None))
+def test_options_carry_identity_and_reject_missing_times_with_their_message(spark):
+    raw = routes.raw_events_route(keep_identity=True)
+    dead = routes.dead_letter_route(strict=True, keep_message=True)
+    timeless = '{"user_id": "u1", "event_name": "purchase", "platform": "web"}'
+    sent = topic(spark, event(), timeless)
     assert tuples(raw.records(sent), "username", "device_model") == [("ann", "phone")]
-    assert tuples(dead.records(sent), "error_reason") == [("invalid_timestamp",)]
+    assert tuples(dead.records(sent).drop("received_at")) == [(timeless, "invalid_timestamp", 1, 0)]
 
 
 def test_a_dead_letter_summarizes_its_event_unescaped(spark):

@@ -1,5 +1,6 @@
 """Stored tables: layout, repeated and interrupted writes, replacement and compaction."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from questlens import schemas
 from questlens.operators.events import raw_event_rows
 from questlens.plans.maintenance import backfill, compaction
 from questlens.sources.folders import Folder
+from questlens.sources.tables import Table
 from questlens.sources.warehouse import Warehouse
 from tests.builders import at, event, frame, purchase, tuples, write_tables
 
@@ -38,10 +40,21 @@ def revenue(table):
 def test_a_table_without_loads_is_empty_and_has_its_schema(tables):
     for table in tables:
         table.create()
-        assert table.read().schema == table.spec.schema
+    assert tables.session_metrics.read().schema == schemas.MINUTE_METRICS
+    assert tables.player_revenue.read().schema == schemas.REVENUE_TOTALS
     assert {events for _, events in tuples(tables.event_counts())} == {0}
 
 
+def test_a_table_refuses_another_schema_and_an_unsafe_label(spark, tables):
+    table = tables.player_revenue
+    table.create()
+    table.create()
+    with pytest.raises(ValueError, match="was created as"):
+        Table(spark, replace(table.spec, schema=schemas.SHOP_CATALOG), table.root).create()
+    with pytest.raises(ValueError, match="label"):
+        table.append(totals(spark), "2026/03/16")
+
+
 def test_rows_are_partitioned_by_date_and_sorted_in_their_files(spark, tables):
     events = [
         event(name, at(-second, days=day), user_id=user)
@@ -66,6 +79,14 @@ def test_a_label_is_stored_once(spark, tables):
     assert revenue(table) == [("a", "US", 8)]
 
 
+def test_a_total_too_large_for_money_neither_fails_nor_is_lost(spark, tables):
+    table, huge = tables.player_revenue, 9 * 10**13
+    table.append(totals(spark, ("a", "US", huge), ("a", "US", huge), ("b", "US", 1)))
+    assert revenue(table) == [("a", "US", None), ("b", "US", 1)]
+    table.append(totals(spark, ("a", "US", -huge)))
+    assert revenue(table) == [("a", "US", huge), ("b", "US", 1)]
+
+
 def test_any_country_text_is_read_back_unchanged(spark, tables):
     countries = ["", "US", "us", "NA", "007", "a/b", "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
     tables.player_revenue.append(totals(spark, *[("a", country, 1) for country in countries]))
@@ -84,7 +105,7 @@ def test_an_interrupted_write_changes_nothing(spark, tables, monkeypatch, write)
 
     arguments = [] if write == "compact" else [totals(spark, ("b", "US", 9))]
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "touch", fail)
+        patch.setattr(Folder, "write", fail)
         getattr(table, write)(*arguments)
     table.append(totals(spark, ("a", "US", 4)))
     assert revenue(table) == [("a", "US", 7)]
@@ -106,11 +127,11 @@ def test_an_append_in_flight_survives_compactions(spark, tables, monkeypatch):
     table, held_back = tables.player_revenue, []
     table.append(totals(spark, ("a", "US", 1)))
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "touch", lambda folder, name: held_back.append((folder, name)))
+        patch.setattr(Folder, "write", lambda folder, name: held_back.append((folder, name)))
         table.append(totals(spark, ("a", "US", 2)))
     for _ in range(2):
         table.compact(min_loads=1)
-    Folder.touch(*held_back[0])
+    Folder.write(*held_back[0])
     assert revenue(table) == [("a", "US", 3)]
 
 
