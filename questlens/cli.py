@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -48,7 +49,7 @@ def _serve(args: argparse.Namespace) -> None:
         broker = FolderBroker(args.topics or folders.topics)
     chosen_routes = [
         routes.raw_events_route(args.keep_identity),
-        routes.SESSION_METRICS,
+        routes.session_metrics_route(args.max_clock_lead),
         routes.PLAYER_REVENUE,
         routes.dead_letter_route(args.strict, args.keep_message),
     ]
@@ -81,7 +82,7 @@ def _read(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     spark = _spark(args)
     for name, spec in STREAMED_TABLES.items():
-        if name in args.statement.lower():
+        if name in re.findall(r"\w+", args.statement.lower()):
             table = Table(spark, spec, output_folders(spark, args.output).tables)
             table.read().createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
@@ -137,6 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--keep-identity", action="store_true", help="store username and device")
     serve.add_argument("--strict", action="store_true", help="reject events without a time")
     serve.add_argument("--keep-message", action="store_true", help="store rejects unabridged")
+    serve.add_argument(
+        "--max-clock-lead",
+        type=int,
+        metavar="SECONDS",
+        help="keep events that are dated this far after their arrival out of the minute metrics",
+    )
     serve.add_argument(
         "--view", action="append", default=[], choices=LIVE_VIEWS, help="also keep this live view"
     )

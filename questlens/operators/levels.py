@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlens.functions import rules
-from questlens.functions.binding import once
 from questlens.functions.params import stage
 from questlens.operators.events import valid_events
+from questlens.operators.memo import with_memoized
 
 STAGE = ("level_number", "difficulty")
 
 
 def plays_per_stage(events: DataFrame) -> DataFrame:
     """The `starts` and `completes` of each player at each stage."""
+    plays = valid_events(events).where(rules.named(rules.LEVEL_START, rules.LEVEL_COMPLETE))
+    # Most events are level events, and nearly all of them repeat a few hundred parameter texts.
     return (
-        valid_events(events)
-        .where(rules.named(rules.LEVEL_START, rules.LEVEL_COMPLETE))
-        .withColumn("stage", once(stage()))
+        with_memoized(plays, "event_params", "stage", stage())
         .where(F.col("stage").isNotNull())
         .select("user_id", "event_name", "stage.*")
         .groupBy("user_id", *STAGE)

@@ -1,4 +1,9 @@
-"""The chance that a Markov chain reaches a goal before it ends."""
+"""The chance that a Markov chain reaches a goal before it ends.
+
+The probabilities solve one linear equation per state. The most visited states form a *core* of
+bounded size, which is solved exactly as a small dense system. Any other states stay in Spark, and
+the two parts are updated in turn. Few visits leave the core, so that takes few iterations.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +14,23 @@ from pyspark.sql import functions as F
 from questlens.operators.skew import find_hot_keys, lookup_join
 from questlens.workspace import materialize
 
-# A chain of this many states is a 32 MB matrix.
-DIRECT_SOLVE_STATES = 2000
+# A core of this many states is an 8 MB matrix.
+CORE_STATES = 1000
+
+_BOUNDS = ("low", "high")
 
 
 def reach_probabilities(
     transitions: DataFrame,
-    direct_solve_states: int = DIRECT_SOLVE_STATES,
-    tolerance: float = 1e-9,
+    core_states: int = CORE_STATES,
+    tolerance: float = 1e-10,
     max_iterations: int = 2000,
 ) -> DataFrame:
     """Each `state` with its number of `visits` and its `probability` of leading to the goal.
 
     Takes the counted `transitions` from a `source` to a `target`, both text. A transition reaches
     the goal if `to_goal` is set, and otherwise ends the chain if `target` is null. Every state must
-    be able to do one or the other.
-
-    A chain of few states is solved exactly as one small linear system. A larger one stays in Spark
-    and is iterated until every probability is known to within `tolerance`.
+    lead to one or the other in the end. Each probability is right to within `tolerance`.
     """
     transitions = materialize(transitions, "transitions")
     count, stays = F.col("transitions"), F.col("target") == F.col("source")
@@ -41,43 +45,63 @@ def reach_probabilities(
         total(F.col("to_goal")).alias("successes"),
     )
     moves = transitions.where(~F.col("to_goal") & ~stays).select("source", "target", count)
-    if states.count() <= direct_solve_states:
-        solved = _solve_directly(states, moves)
+    busiest = [row.state for row in states.orderBy(F.desc("visits"), "state").take(core_states + 1)]
+    core = _Core(busiest[:core_states], moves)
+    if len(busiest) <= core_states:
+        bounds = core.solve(states.withColumns({end: F.col("successes") for end in _BOUNDS}))
     else:
-        solved = _solve_iteratively(materialize(states, "states"), moves, tolerance, max_iterations)
-    return solved.select("state", "visits", "probability")
+        bounds = _narrow_bounds(states, moves, core, tolerance, max_iterations)
+    middle = F.least(F.abs(F.col("low") + F.col("high")) / 2, F.lit(1.0))
+    return bounds.select("state", "visits", middle.alias("probability"))
 
 
-def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    known, arrows = states.toArrow().sort_by("state"), moves.toArrow()
-    rows, columns = (
-        pc.index_in(arrows[end], known["state"]).to_numpy() for end in ("source", "target")
-    )
-    system = np.diag(known["departures"].to_numpy().astype(float))
-    system[rows, columns] = -arrows["transitions"].to_numpy()
-    solution = np.linalg.solve(system, known["successes"].to_numpy().astype(float))
-    solved = known.append_column("probability", pa.array(np.abs(solution).clip(max=1.0)))
-    return states.sparkSession.createDataFrame(solved)
+class _Core:
+    """A bounded set of states, with the counted moves among them."""
+
+    def __init__(self, states: list[str], moves: DataFrame):
+        self._states = F.lit(states).cast("array<string>")
+        self._moves = moves.where(self.holds("source") & self.holds("target")).toArrow()
 
+    def holds(self, state: str) -> Column:
+        """Whether a column names one of the core's states."""
+        return F.array_contains(self._states, F.col(state))
 
-def _solve_iteratively(
-    states: DataFrame, moves: DataFrame, tolerance: float, max_iterations: int
+    def solve(self, states: DataFrame) -> DataFrame:
+        """Turn what each core state gains directly or outside the core into its probability."""
+        known = states.toArrow().sort_by("state")
+        rows, columns = (
+            pc.index_in(self._moves[end], known["state"]).to_numpy() for end in ("source", "target")
+        )
+        system = np.diag(known["departures"].to_numpy().astype(float))
+        system[rows, columns] = -self._moves["transitions"].to_numpy()
+        solved = {end: np.linalg.solve(system, known[end].to_numpy()) for end in _BOUNDS}
+        return states.sparkSession.createDataFrame(
+            pa.table({"state": known["state"], "visits": known["visits"], **solved})
+        )
+
+
+def _narrow_bounds(
+    states: DataFrame, moves: DataFrame, core: _Core, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    """Raise a lower and drop an upper bound on every probability until they meet."""
-    hot = find_hot_keys(moves, "target")
+    """Raise a `low` and drop a `high` bound on every probability until they meet."""
+    within_core = core.holds("source") & core.holds("target")
+    outer_moves = materialize(moves.where(~within_core), "moves")
+    states = materialize(states.withColumn("in_core", core.holds("state")), "states")
+    hot = find_hot_keys(outer_moves, "target")
     bounds = states.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
     for _ in range(max_iterations):
-        ahead = bounds.select(F.col("state").alias("target"), "low", "high")
+        ahead = bounds.select(F.col("state").alias("target"), *_BOUNDS)
         expected = (
-            lookup_join(moves, ahead, "target", hot=hot)
+            lookup_join(outer_moves, ahead, "target", hot=hot)
             .groupBy(F.col("source").alias("state"))
-            .agg(*[F.sum(F.col("transitions") * F.col(end)).alias(end) for end in ("low", "high")])
+            .agg(*[F.sum(F.col("transitions") * F.col(end)).alias(end) for end in _BOUNDS])
+        )
+        gains = {end: F.col("successes") + F.zeroifnull(end) for end in _BOUNDS}
+        gained = materialize(states.join(expected, "state", "left").withColumns(gains), "gains")
+        outside = gained.where("NOT in_core").select(
+            "state", "visits", *[(F.col(end) / F.col("departures")).alias(end) for end in _BOUNDS]
         )
-        narrowed = {
-            end: (F.col("successes") + F.zeroifnull(end)) / F.col("departures")
-            for end in ("low", "high")
-        }
-        bounds = materialize(states.join(expected, "state", "left").withColumns(narrowed), "bounds")
+        bounds = outside.unionByName(core.solve(gained.where("in_core")))
         if bounds.where(F.col("high") - F.col("low") > 2 * tolerance).isEmpty():
-            return bounds.withColumn("probability", (F.col("low") + F.col("high")) / 2)
+            return bounds
     raise RuntimeError(f"The chain did not settle within {max_iterations} iterations.")

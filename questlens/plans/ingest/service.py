@@ -39,8 +39,9 @@ def run_all_jobs(
     service = capture_service(spark, data_dir, output)
     if checkpoints:
         service = replace(service, checkpoints=checkpoints)
+    tables = Warehouse(spark, service.tables).create()
     service.catch_up()
-    return Warehouse(spark, service.tables).event_counts()
+    return tables.event_counts()
 
 
 def live_broker_jobs(

@@ -114,4 +114,6 @@ def stream_daily_leaderboard(
 ) -> DataFrame:
     """Keep each day's top ten spenders as purchases, late ones and refunds come in."""
     totals = replay_view(spark, data_dir, "purchase_feed", leaderboard.DAILY_SPENDING, deliveries)
-    return Table(spark, leaderboard.DAILY_BOARD, totals.root).read()
+    board = Table(spark, leaderboard.DAILY_BOARD, totals.root)
+    board.create()
+    return board.read()

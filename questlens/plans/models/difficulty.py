@@ -1,23 +1,40 @@
 """How hard each stage really is, allowing for the skill of the players who attempt it.
 
 This is the Rasch model: a player of skill s wins at a stage of hardness h with probability
-1 / (1 + exp(h - s)), and all s and h have a standard normal prior. Each iteration solves every
-player's skill inside that player's own row and then takes a Newton step for every stage, so only
-sums per stage are shuffled and neither skills nor stages ever leave Spark.
+1 / (1 + exp(h - s)), and all s and h have a standard normal prior.
+
+Given the hardnesses, each player's best skill depends on their own plays alone. So every pass
+solves the skills inside the tasks, which sum up the slope and curvature of the likelihood in the
+hardnesses, and Newton's method then needs only a handful of passes. Players never leave Spark.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.operators.levels import STAGE, plays_per_stage
 from questlens.plans.models.reporting import new_model_folder
+from questlens.schemas import BIGINT, DOUBLE, record
 from questlens.sources.datasets import read_events
 from questlens.workspace import materialize
 
-_SKILL_TOLERANCE = 1e-3
-_MAX_SKILL_STEPS = 30
+# The tasks' functions travel with the job, so the executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# This many of the most attempted stages take their Newton step together, from a 2 MB matrix. Any
+# other stages stay in Spark and each take their own.
+CORE_STAGES = 500
+
+_TERMS = record(stage=BIGINT, other=BIGINT, hardness=DOUBLE, slope=DOUBLE, curvature=DOUBLE)
+_SKILL_TOLERANCE = 1e-8
+_MAX_SKILL_STEPS = 100
 
 
 class Ratings(NamedTuple):
@@ -38,98 +55,140 @@ def attempts_per_stage(events: DataFrame) -> DataFrame:
 
 
 def fit_ratings(
-    attempts: DataFrame, tolerance: float = 0.002, max_iterations: int = 200
+    attempts: DataFrame,
+    core_stages: int = CORE_STAGES,
+    tolerance: float = 0.01,
+    max_passes: int = 200,
 ) -> Ratings:
-    """Iterate until no stage's hardness moves by more than `tolerance`."""
+    """Fit all skills and hardnesses, until each hardness is within `tolerance` of the best."""
     attempts = materialize(attempts, "attempts")
-    first_guess = -_log_odds(F.sum("wins"), F.sum("attempts"))
-    stages = materialize(attempts.groupBy(*STAGE).agg(first_guess.alias("hardness")), "stages")
-    skill = _best_skill(F.col("plays"), F.col("rough_skill")).alias("skill")
-    by_player = attempts.repartition("user_id").persist()
+    stages = materialize(_numbered_stages(attempts, core_stages), "stages")
+    loss_odds = (F.col("attempts") - F.col("wins") + 2) / (F.col("wins") + 2)
+    hardness = stages.select("stage", F.log(loss_odds).alias("hardness"))
+    numbered = attempts.join(stages.select(*STAGE, "stage"), list(STAGE)).drop(*STAGE)
+    by_player = numbered.repartition("user_id").persist()
     try:
-        for _ in range(max_iterations):
-            stages, moved = _improve_stages(_players(by_player, stages).select("plays", skill))
-            if moved <= tolerance:
-                return Ratings(stages, _players(attempts, stages).select("user_id", skill))
+        for _ in range(max_passes):
+            hardness, distance = _improve(_plays(by_player, hardness), core_stages)
+            if distance <= tolerance:
+                break
+        else:
+            raise RuntimeError(f"The ratings did not settle within {max_passes} passes.")
     finally:
         by_player.unpersist()
-    raise RuntimeError(f"The ratings did not settle within {max_iterations} iterations.")
-
-
-def _log_odds(wins: Column, attempts: Column) -> Column:
-    return F.log((wins + 2) / (attempts - wins + 2))
-
-
-def _win_chance(skill: Column, hardness: Column) -> Column:
-    return 1 / (1 + F.exp(hardness - skill))
-
-
-def _newton_step(surplus: Column, information: Column, value: Column) -> Column:
-    """A step toward the best value under the prior, limited so that it can't overshoot far."""
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (surplus - value) / (information + 1)))
-
-
-def _best_skill(plays: Column, first_guess: Column) -> Column:
-    """The skill that best explains one player's `plays`, by Newton's method."""
-
-    def improve(state: Column, _: Column) -> Column:
-        skill = state["skill"]
-
-        def add(sums: Column, play: Column) -> Column:
-            chance = _win_chance(skill, play["hardness"])
-            expected = play["attempts"] * chance
-            return F.array(sums[0] + play["wins"] - expected, sums[1] + expected * (1 - chance))
-
-        def take_step(sums: Column) -> Column:
-            step = _newton_step(sums[0], sums[1], skill)
-            return F.struct((skill + step).alias("skill"), step.alias("step"))
+    return Ratings(
+        stages.join(hardness, "stage").drop("stage"),
+        _plays(numbered, hardness).mapInArrow(_skill_rows, "user_id string, skill double"),
+    )
 
-        improved = F.aggregate(plays, F.lit([0.0, 0.0]), add, take_step)
-        return F.when(F.abs(state["step"]) > _SKILL_TOLERANCE, improved).otherwise(state)
 
-    start = F.struct(first_guess.alias("skill"), F.lit(1.0).alias("step"))
-    return F.aggregate(F.array_repeat(F.lit(0), _MAX_SKILL_STEPS), start, improve)["skill"]
+def _numbered_stages(attempts: DataFrame, core_stages: int) -> DataFrame:
+    """Each stage's totals and a `stage` number, which is below `core_stages` for the core."""
+    totals = attempts.groupBy(*STAGE).agg(
+        F.count("*").alias("players"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("wins").alias("wins"),
+    )
+    core = (
+        totals.orderBy(F.desc("attempts"), *STAGE)
+        .limit(core_stages)
+        .select(*STAGE, (F.row_number().over(Window.orderBy(*STAGE)) - 1).alias("stage"))
+    )
+    number = F.coalesce("stage", core_stages + F.monotonically_increasing_id())
+    return totals.join(F.broadcast(core), list(STAGE), "left").withColumn("stage", number)
 
 
-def _players(attempts: DataFrame, stages: DataFrame) -> DataFrame:
-    """Each player with their `plays`, at most one per stage, and a `rough_skill`."""
-    rough_skill = _log_odds(F.sum("wins"), F.sum("attempts")) + F.avg("hardness")
+def _plays(attempts: DataFrame, hardness: DataFrame) -> DataFrame:
+    """Each player with their `plays`: one entry per stage, however often they attempted it."""
     return (
-        attempts.join(stages.select(*STAGE, "hardness"), list(STAGE))
+        attempts.join(hardness, "stage")
         .groupBy("user_id")
-        .agg(
-            F.collect_list(F.struct(*STAGE, "attempts", "wins", "hardness")).alias("plays"),
-            rough_skill.alias("rough_skill"),
-        )
+        .agg(F.collect_list(F.struct("stage", "attempts", "wins", "hardness")).alias("plays"))
     )
 
 
-def _improve_stages(players: DataFrame) -> tuple[DataFrame, float]:
-    """The stages after one step, and the greatest distance that any of them moved."""
-    hardness, step = F.col("hardness"), F.col("step")
-    chance = _win_chance(F.col("skill"), hardness)
-    expected = F.col("attempts") * chance
-    newton = _newton_step(F.sum(expected - F.col("wins")), F.sum(expected * (1 - chance)), hardness)
-    stages = materialize(
-        players.select("skill", (1 / F.size("plays")).alias("part"), F.inline("plays"))
-        .groupBy(*STAGE, hardness)
+def _improve(plays: DataFrame, core_stages: int) -> tuple[DataFrame, float]:
+    """The hardnesses after one step, and how far from the best they were before it."""
+    terms = materialize(
+        plays.select("plays")
+        .mapInArrow(partial(_likelihood_terms, core_stages=core_stages), _TERMS)
+        .groupBy("stage", "other", "hardness")
         .agg(
-            F.count("*").alias("players"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("wins").alias("wins"),
-            newton.alias("step"),
-            F.sum("part").alias("player_parts"),
-            F.sum(F.col("part") * F.col("skill")).alias("skill_parts"),
+            (F.sum("slope") - F.col("hardness")).alias("slope"),
+            (F.sum("curvature") + F.expr("int(stage = other)")).alias("curvature"),
         ),
-        "stages",
+        "likelihood-terms",
     )
-    # Shifting all skills and hardnesses together changes no win chance, so the steps alone would
-    # crawl in that direction. The prior is best met when their common mean is zero.
-    mean = F.sum(hardness + step + F.col("skill_parts")) / F.sum(1 + F.col("player_parts"))
-    moved = F.greatest(F.max(step) - mean, mean - F.min(step))
-    shift, distance = stages.agg(F.zeroifnull(mean), F.zeroifnull(moved)).first()
-    improved = (hardness + step - shift).alias("hardness")
-    return stages.select(*STAGE, "players", "attempts", "wins", improved), distance
+    in_core = F.col("stage") < core_stages
+    core, core_distance = _step_together(terms.where(in_core).toArrow())
+    # Steps are limited to 1, so that they can't overshoot far.
+    own_step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("slope") / F.col("curvature")))
+    others = terms.where(~in_core)
+    improved = others.select("stage", (F.col("hardness") + own_step).alias("hardness"))
+    (steepest,) = others.agg(F.zeroifnull(F.max(F.abs("slope")))).first()
+    return improved.union(plays.sparkSession.createDataFrame(core)), max(core_distance, steepest)
+
+
+def _step_together(terms: pa.Table) -> tuple[pa.Table, float]:
+    """The core's hardnesses after a joint Newton step, and the length of that step."""
+    stage, other, hardness, slope, curvature = map(np.asarray, terms.sort_by("stage").columns)
+    own = stage == other
+    matrix = np.zeros((own.sum(), own.sum()))
+    matrix[stage, other] = curvature
+    step = np.linalg.solve(matrix, slope[own])
+    length = np.abs(step).max(initial=0)
+    improved = hardness[own] + step / max(1, length)
+    return pa.table({"stage": stage[own], "hardness": improved}), length
+
+
+class _Players:
+    """A batch of players' plays as flat arrays, with each player's best `skill`."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        plays = batch["plays"]
+        self.player = plays.value_parent_indices().to_numpy()
+        self.stage, attempts, wins, self.hardness = map(np.asarray, plays.flatten().flatten())
+        self.skill = np.zeros(len(batch))
+        for _ in range(_MAX_SKILL_STEPS):
+            chance = 1 / (1 + np.exp(self.hardness - self.skill[self.player]))
+            self.surplus_wins = wins - attempts * chance
+            self.variance = attempts * chance * (1 - chance)
+            self.precision = 1 + np.bincount(self.player, self.variance)
+            step = (np.bincount(self.player, self.surplus_wins) - self.skill) / self.precision
+            if np.abs(step).max() < _SKILL_TOLERANCE:
+                break
+            self.skill += step.clip(-1, 1)
+
+
+def _skill_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"user_id": batch["user_id"], "skill": _Players(batch).skill})
+
+
+def _likelihood_terms(
+    batches: Iterator[pa.RecordBatch], core_stages: int
+) -> Iterator[pa.RecordBatch]:
+    """A task's part of each stage's slope and curvature, and of the curvature between core stages.
+
+    A skill follows the hardness of its player's stages, which takes `shared` curvature away.
+    """
+    names = _TERMS.names
+    coupling = np.zeros((core_stages, core_stages))
+    for players in map(_Players, batches):
+        shared = players.variance / np.sqrt(players.precision[players.player])
+        stages, first, column = np.unique(players.stage, return_index=True, return_inverse=True)
+        slope = -np.bincount(column, players.surplus_wins)
+        curvature = np.bincount(column, players.variance - shared**2)
+        yield pa.record_batch([stages, stages, players.hardness[first], slope, curvature], names)
+
+        core, in_core = stages[stages < core_stages], players.stage < core_stages
+        spread = np.zeros((len(players.skill), len(core)))
+        spread[players.player[in_core], column[in_core]] = shared[in_core]
+        coupling[np.ix_(core, core)] -= spread.T @ spread
+    np.fill_diagonal(coupling, 0)
+    stage, other = np.nonzero(coupling)
+    unused = np.zeros(len(stage))
+    yield pa.record_batch([stage, other, unused, unused, coupling[stage, other]], names)
 
 
 def level_difficulty_ratings(

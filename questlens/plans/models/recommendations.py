@@ -30,6 +30,7 @@ def first_purchases(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rank_by_owners(counted_baskets: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog item with its `owners` and its `place` among the most owned."""
+    # One ordering of the price list, which doesn't grow with the events.
     most_owned_first = Window.orderBy(F.desc("owners"), "item_id")
     return (
         catalog.select("item_id")
@@ -73,11 +74,13 @@ def recommend(
     if similarity is not None:
         candidates = candidates.unionByName(owned.join(similarity, "owned").drop("owned"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    # Summed as decimals, so that a tie doesn't depend on the order of the rows.
+    exact_sum = F.sum(F.col("score").cast("decimal(16, 14)")).cast("double")
     vetoes = owned.withColumn("item_id", F.col("owned"))
     return (
         candidates.unionByName(vetoes, allowMissingColumns=True)
         .groupBy("user_id", "item_id")
-        .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
+        .agg(exact_sum.alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
         .select("user_id", F.row_number().over(best_first).alias("item_rank"), "item_id", "score")
         .where(F.col("item_rank") <= size)

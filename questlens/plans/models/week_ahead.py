@@ -143,7 +143,8 @@ def predict_outcome(
 ) -> DataFrame:
     """Each described player with the predicted and the actual outcome."""
     scored = model.transform(players.withColumn("features", array_to_vector("features")))
-    predicted = (F.col("prediction") * outcome.maximum).alias(outcome.predicted)
+    # Rounded, because the last digits of a fit depend on the order in which rows were summed.
+    predicted = F.round(F.col("prediction") * outcome.maximum, 10).alias(outcome.predicted)
     return scored.select("user_id", predicted, outcome.actual)
 
 

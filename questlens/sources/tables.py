@@ -4,6 +4,7 @@ Each write is one *load*, an ordinary partitioned Parquet write followed by an e
 
     <table>/<partition column>=<value>/load=<name>/part-*.parquet
     <table>/_loads/<name>
+    <table>/_schema
 
 Readers only see loads with a receipt, so an interrupted write changes nothing, and a batch whose
 receipt exists is not stored again. A load that replaces data hides the earlier folders instead of
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from questlens.functions.times import utc_date
 from questlens.schemas import DATE, TEXT, extend
-from questlens.session import session_settings
+from questlens.session import session_defaults
 from questlens.sources.folders import Folder
 
 _RECEIPTS = "_loads"
@@ -120,11 +121,13 @@ class Table:
         schema = self.spec.schema.simpleString()
         if not self._folder.find(_SCHEMA_FILE):
             self._folder.write(_SCHEMA_FILE, schema)
-        elif (stored := self._folder.read(_SCHEMA_FILE)) != schema:
+        elif (stored := self._folder.read(_SCHEMA_FILE)) and stored != schema:
             raise ValueError(f"{self.path} was created as {stored}, not as {schema}")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, one per key in a keyed table; optionally of some partitions only."""
+        if not self._folder.find(_SCHEMA_FILE):
+            raise FileNotFoundError(f"There is no table at {self.path}")
         rows = self._read_folders(self._live_folders(self._loads(), partitions))
         return self.spec.present(rows) if self.spec.present else rows
 
@@ -217,6 +220,7 @@ class Table:
         return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, after: list[_Load], effect: _Effect, label: str = "") -> None:
+        self.create()
         load = _Load.after(after, effect, label)
         partitioning = self.spec.partitioning
         columns = [f"{f.name}::{f.dataType.simpleString()} AS {f.name}" for f in self.spec.schema]
@@ -233,6 +237,6 @@ class Table:
         )
         # The load's name is new, so nothing is overwritten. This mode is used because it stages
         # each write apart from the others, where appends would share one temporary folder.
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_defaults(rows.sparkSession, _WRITE_SETTINGS):
             writer.parquet(self.path, mode="overwrite")
         self._folder.write(f"{_RECEIPTS}/{load.name}")

@@ -93,6 +93,12 @@ class Warehouse:
             (self.raw_events, self.session_metrics, self.player_revenue, self.dead_letter_events)
         )
 
+    def create(self) -> "Warehouse":
+        """Create those of the four tables that are missing."""
+        for table in self:
+            table.create()
+        return self
+
     def event_counts(self) -> DataFrame:
         """How many messages each table accounts for."""
         weights = {

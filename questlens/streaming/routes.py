@@ -10,11 +10,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from questlens import schemas
 from questlens.functions import rules
+from questlens.functions.times import add_seconds
 from questlens.operators import events, metrics, revenue
 from questlens.sources import warehouse
 from questlens.sources.tables import Table, TableSpec
@@ -66,7 +68,8 @@ class Route:
         return broker.publisher(self.records(event_messages), self.topic)
 
     def loader(self, feed: DataFrame, table: Table) -> DataStreamWriter:
-        """The loader, ready to start. A batch that is delivered twice is stored once."""
+        """The loader, ready to start, with its table created. It stores each batch once."""
+        table.create()
         return store_batches(self.rows(feed), table.append)
 
 
@@ -123,6 +126,21 @@ def raw_events_route(keep_identity: bool = False) -> Route:
     )
 
 
+def session_metrics_route(max_clock_lead: int | None = None) -> Route:
+    """The metrics route; it can ignore events dated over `max_clock_lead` seconds after arrival.
+
+    Without that limit, one client whose clock runs far ahead closes every minute up to its time.
+    """
+    if max_clock_lead is None:
+        return SESSION_METRICS
+
+    def records(decoded: DataFrame) -> DataFrame:
+        believable = F.col("event_timestamp") <= add_seconds("arrived_at", max_clock_lead)
+        return metrics.metric_records(decoded.where(believable))
+
+    return replace(SESSION_METRICS, to_records=records)
+
+
 def dead_letter_route(strict: bool = False, keep_message: bool = False) -> Route:
     """The dead-letter route with the options of `dead_letter_records`."""
     letters = partial(events.dead_letter_records, strict=strict, keep_message=keep_message)

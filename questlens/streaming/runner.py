@@ -1,6 +1,7 @@
 """Starting streams, storing their batches and waiting for them."""
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from questlens.session import session_settings
+from questlens.session import is_local, session_defaults, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +27,10 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
+_MIN_CLUSTER_PARTITIONS = 64
 _POLL_SECONDS = 1
 
 # Stores a batch under a label and tells whether it did, or found that label stored already.
@@ -68,6 +73,12 @@ def store_batches(rows: DataFrame, store: BatchStore, mode: str = "append") -> D
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, as each costs a commit per batch; more on a cluster, which may still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark.sparkContext.master) else max(2 * cores, _MIN_CLUSTER_PARTITIONS)
+
+
 class Runner:
     """Starts streams, each with its own checkpoint under one folder.
 
@@ -84,12 +95,8 @@ class Runner:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream without waiting for it."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = {
-            key: value
-            for key, value in _STREAM_DEFAULTS.items()
-            if self.spark.conf.get(key, None) is None
-        }
-        with session_settings(self.spark, defaults):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _STARTING, session_defaults(self.spark, _STREAM_DEFAULTS | partitions):
             return writer.trigger(**trigger).start(
                 queryName=f"{name}@{self.checkpoints}",
                 checkpointLocation=f"{self.checkpoints}/{name}",

@@ -79,7 +79,6 @@ class IngestService:
     def _loaders(self) -> NamedWriters:
         for route in self.routes:
             table = Table(self.spark, route.table, self.tables)
-            table.create()
             feed = self.broker.subscribe(self.spark, route.topic, route.loader_name)
             yield route.loader_name, route.loader(feed, table)
         for view in self.views:

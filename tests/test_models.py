@@ -119,6 +119,25 @@ def test_an_endlessly_resent_event_is_split_and_keeps_its_order(spark):
     assert ("first > resent > between > resent > last",) in tuples(longest, "event_path")
 
 
+def full_newton_fit(cells):
+    """Each stage's totals and hardness, and each player's skill, from one dense system."""
+    stages, players = cells.groupby(["level_number", "difficulty"]), cells.groupby("user_id")
+    design = np.hstack(
+        [-np.eye(stages.ngroups)[stages.ngroup()], np.eye(players.ngroups)[players.ngroup()]]
+    )
+    wins, attempts, best = cells.wins.to_numpy(), cells.attempts.to_numpy(), np.zeros(len(design.T))
+    for _ in range(40):
+        chance = 1 / (1 + np.exp(-design @ best))
+        curvature = (design.T * attempts * chance * (1 - chance)) @ design + np.eye(len(best))
+        best += np.linalg.solve(curvature, design.T @ (wins - attempts * chance) - best)
+    close = [pytest.approx(value, abs=0.01) for value in best]
+    rated = [
+        (*stage, len(rows), rows.attempts.sum(), rows.wins.sum(), hardness)
+        for (stage, rows), hardness in zip(stages, close)
+    ]
+    return rated, list(zip(players.groups, close[stages.ngroups :]))
+
+
 def test_ratings_equal_a_full_newton_fit(spark, data_dir, tmp_path):
     cells = select(
         """
@@ -128,23 +147,21 @@ def test_ratings_equal_a_full_newton_fit(spark, data_dir, tmp_path):
         FROM stage_events GROUP BY user_id, level_number, difficulty
         """,
         data_dir,
-    ).to_pandas()
-    stages, players = cells.groupby(["level_number", "difficulty"]), cells.groupby("user_id")
-    design = np.hstack(
-        [-np.eye(stages.ngroups)[stages.ngroup()], np.eye(players.ngroups)[players.ngroup()]]
     )
-    wins, attempts, best = cells.wins.to_numpy(), cells.attempts.to_numpy(), np.zeros(len(design.T))
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-design @ best))
-        curvature = (design.T * attempts * chance * (1 - chance)) @ design + np.eye(len(best))
-        best += np.linalg.solve(curvature, design.T @ (wins - attempts * chance) - best)
-
-    assert tuples(difficulty.level_difficulty_ratings(spark, data_dir, str(tmp_path))) == [
-        (*stage, len(rows), rows.attempts.sum(), rows.wins.sum(), pytest.approx(hardness, abs=0.02))
-        for (stage, rows), hardness in zip(stages, best)
-    ]
-    skills = tuples(spark.read.parquet(f"{tmp_path}/models/player_skills/*"))
-    assert [skill for _, skill in skills] == pytest.approx(best[stages.ngroups :], abs=0.02)
+    stages, players = full_newton_fit(cells.to_pandas())
+    assert tuples(difficulty.level_difficulty_ratings(spark, data_dir, str(tmp_path))) == stages
+    assert tuples(spark.read.parquet(f"{tmp_path}/models/player_skills/*")) == players
+
+
+@pytest.mark.parametrize("core_stages", [3, 500])
+def test_ratings_hold_when_one_player_dominates_some_stages(spark, core_stages):
+    plays = [("rig", 1, 10**6, 900_000), ("rig", 2, 10**6, 950_000), ("stuck", 3, 10**7, 0)]
+    plays += [(f"p{i}", level, 3, (i + level) % 3) for i in range(9) for level in (1, 2, 3)]
+    plays += [("p1", 4, 2, 0), ("loner", 5, 1, 1)]
+    cells = pd.DataFrame(plays, columns=["user_id", "level_number", "attempts", "wins"])
+    cells["difficulty"] = "hard"
+    ratings = difficulty.fit_ratings(spark.createDataFrame(cells), core_stages)
+    assert tuple(map(tuples, ratings)) == full_newton_fit(cells)
 
 
 def test_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_path):

@@ -11,6 +11,7 @@ from questlens import schemas
 from questlens.functions.sorted_arrays import counts_at_or_before
 from questlens.operators import baskets, markov, ordered, patterns, skew
 from questlens.operators.components import connected_components
+from questlens.operators.memo import with_memoized
 from questlens.schemas import BIGINT, BOOLEAN, TEXT
 from questlens.session import session_settings
 from tests.builders import dicts, frame, tuples
@@ -70,6 +71,13 @@ def test_a_salted_join_spreads_even_identical_rows(spark):
     assert max(sizes) < 6400 / 3
 
 
+def test_memoized_values_equal_computed_ones(spark):
+    texts = ["common"] * 2000 + [f"rare {number}" for number in range(300)] + ["long " * 99, None]
+    rows = table(spark, zip(texts), text=TEXT)
+    memoized = with_memoized(rows, "text", "loud", F.upper("text"))
+    assert tuples(memoized) == tuples(rows.withColumn("loud", F.upper("text")))
+
+
 def test_rows_are_repeated_exactly(spark):
     counts = [("a", 1), ("b", 4), ("c", 5), ("d", 13)]
     repeated = skew.repeat_rows(table(spark, counts, key=TEXT, n=BIGINT), "n", chunk_size=4)
@@ -120,13 +128,13 @@ def test_shortening_keeps_exactly_the_short_subsequences(spark):
         assert len(row["short"]) < 35
 
 
-@pytest.mark.parametrize("direct_solve_states", [0, 100])
-def test_both_ways_of_solving_a_chain_agree_with_algebra(spark, direct_solve_states):
+@pytest.mark.parametrize("core_states", [0, 1, 2, 100])
+def test_a_chain_is_solved_whatever_part_of_it_is_the_core(spark, core_states):
     moves = [("a", "a", False, 10**9), ("a", "b", False, 1), ("a", None, False, 8)]
     moves += [("a", "goal", True, 1), ("b", "a", False, 1), ("b", "goal", True, 9)]
     moves += [("dead end", None, False, 2)]
     transitions = table(spark, moves, source=TEXT, target=TEXT, to_goal=BOOLEAN, transitions=BIGINT)
-    solved = tuples(markov.reach_probabilities(transitions, direct_solve_states, tolerance=1e-7))
+    solved = tuples(markov.reach_probabilities(transitions, core_states, tolerance=1e-7))
     a, b = np.linalg.solve([[1, -0.1], [-0.1, 1]], [0.1, 0.9])
     assert solved == [
         ("a", 10**9 + 10, pytest.approx(a, abs=1e-7)),

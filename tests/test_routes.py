@@ -15,7 +15,7 @@ from questlens.plans.ingest.jobs import dead_letter_job, raw_events_job
 from questlens.plans.specs import spec_sql
 from questlens.sources.topics import FolderBroker, KafkaBroker, from_kafka_records, to_kafka_records
 from questlens.streaming import routes
-from tests.builders import NOON, dicts, event, frame, messages, purchase, tuples, write_tables
+from tests.builders import NOON, at, dicts, event, frame, messages, purchase, tuples, write_tables
 from tests.compare import assert_matches_sql
 
 ESCAPED_PURCHASE = messages([purchase()])[0]["payload"].replace("purchase", r"p\u0075rchase")
@@ -66,6 +66,12 @@ def test_options_carry_identity_and_reject_missing_times_with_their_message(spar
     assert tuples(dead.records(sent).drop("received_at")) == [(timeless, "invalid_timestamp", 1, 0)]
 
 
+def test_clocks_that_run_too_far_ahead_can_be_kept_out_of_the_metrics(spark):
+    sent = topic(spark, *[event(time=at(lead), arrived_at=NOON) for lead in (-900, 60, 61)])
+    counted = routes.session_metrics_route(max_clock_lead=60).records(sent)
+    assert tuples(counted, "event_count") == [(1,), (1,)]
+
+
 def test_a_dead_letter_summarizes_its_event_unescaped(spark):
     rejected = frame(spark, [event(user_id='"q" %s', platform=None)])
     summary = '{"user_id":""q" %s","event_name":"level_start","platform":""}'
@@ -102,6 +108,14 @@ def test_published_messages_write_their_nulls_out_and_are_not_repeated(spark, tm
     }
 
 
+def test_an_input_table_may_be_a_folder_that_grows(spark, tmp_path):
+    folder = f"{tmp_path}/event_messages.parquet"
+    for user in ("a", "b"):
+        topic(spark, event(user_id=user)).write.parquet(folder, mode="append")
+        published = raw_events_job(spark, f"file://{tmp_path}/", f"{tmp_path}/out")
+    assert tuples(published, "user_id") == [("a",), ("b",)]
+
+
 def test_each_kafka_consumer_has_its_own_group_and_starts_at_the_earliest_offset():
     broker = KafkaBroker("broker.example:9092", 5000, {"kafka.security.protocol": "SSL"})
     consumers = [name for route in routes.ROUTES for name in (route.job_name, route.loader_name)]

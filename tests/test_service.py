@@ -34,7 +34,7 @@ def runner(spark, tmp_path):
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    return Warehouse(spark, f"{tmp_path}/tables")
+    return Warehouse(spark, f"{tmp_path}/tables").create()
 
 
 @pytest.fixture

@@ -1,24 +1,46 @@
 """Every query against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from questlens.plans.catalog import all_queries
 from questlens.plans.specs import spec_names, spec_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in spec_names() if name in QUERIES]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results for the selected tests, a few at a time: a small query leaves most cores idle."""
+
+    def compute(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), spec_sql(name), data_dir)
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = run_sql(spec_sql(name), request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
-def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
+def test_query_without_sql_accepts_empty_tables(results, name, tables):
     forecast_slots = 3 * 168
     expected = forecast_slots if name == "hourly_traffic_forecast" else 0
-    assert QUERIES[name](spark, empty_dir).count() == expected
+    assert results[name, tables].result().num_rows == expected

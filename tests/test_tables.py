@@ -37,8 +37,10 @@ def revenue(table):
     return tuples(table.read(), "user_id", "country", "total_revenue_usd")
 
 
-def test_a_table_without_loads_is_empty_and_has_its_schema(tables):
+def test_a_table_must_be_created_and_is_then_empty_with_its_schema(tables):
     for table in tables:
+        with pytest.raises(FileNotFoundError):
+            table.read()
         table.create()
     assert tables.session_metrics.read().schema == schemas.MINUTE_METRICS
     assert tables.player_revenue.read().schema == schemas.REVENUE_TOTALS
