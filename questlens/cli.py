@@ -60,7 +60,7 @@ def _serve(args: argparse.Namespace) -> None:
     if args.json:
         service = replace(service, open_events=lambda job: stream_json_lines(spark, args.json))
     for status in service.catch_up() if args.once else service.serve(args.interval):
-        print(f"{status.name}: {status.state}")
+        print(f"{status.name}: {status.state}, {status.input_rows} in, {status.late_rows} late")
     warehouse.Warehouse(spark, folders.tables).event_counts().show(truncate=False)
 
 

@@ -1,8 +1,8 @@
 """Reading JSON text strictly, field by field, without ever failing.
 
 `from_json` alone is too forgiving for telemetry. It ignores whatever follows the first value,
-rewrites numbers (version 7.10 becomes 7.1), and gives the same text for an object and for a
-string that holds one. The functions here close those gaps.
+passes over some bad syntax, rewrites numbers (version 7.10 becomes 7.1), and gives the same text
+for an object and for a string that holds one. The functions here close those gaps.
 
 They take the name of a text column. The expressions are put together as SQL, because building
 their hundreds of nodes one call at a time would take longer than decoding a small batch.
@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 
 from questlens.schemas import TEXT, record
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'flaw')"
+)
 
 # Put in front of keys and scalars before parsing, so that they can be told from other values.
 _TAG = "s"
@@ -38,10 +41,21 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _object(text: str, kind: T.DataType) -> str:
-    """Parse the text as the first of two array elements, so that nothing may follow it."""
-    pair_type = T.ArrayType(kind).simpleString()
-    pair = f"from_json(concat('[', {text}, ',null]'), '{pair_type}', {_STANDARD_JSON})"
-    return _let("pair", pair, "if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
+    """SQL for the text as `kind` if it is exactly one well-formed object, else null.
+
+    The text is parsed as the first of two array elements, so that nothing may follow it. The parser
+    reads on after a flaw within a field, be it a wrong type or bad syntax. Only then is the text
+    parsed again without any fields, which fails for bad syntax alone.
+    """
+
+    def read(element: T.DataType) -> str:
+        wrapper = record(pair=T.ArrayType(element), flaw=TEXT).simpleString()
+        return f"""from_json('{{"pair":[' || {text} || ',null]}}', '{wrapper}', {_OPTIONS})"""
+
+    is_alone = "size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
+    is_well_formed = f"read.flaw IS NULL OR {read(record())}.flaw IS NULL"
+    checked = f"if({is_alone} AND ({is_well_formed}), get(read.pair, 0), NULL)"
+    return _let("read", read(kind), checked)
 
 
 def _scalars(text: str, keys: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from questlens.operators.events import session_events
 from questlens.operators.ordered import time_slice, with_next
 from questlens.operators.skew import find_hot_keys
 
-SESSION_KEY = ("user_id", "session_id")
+SESSION_KEY = ("session_id", "user_id")
 SESSION_CLOCK = ("event_timestamp", "arrived_at")
 
 

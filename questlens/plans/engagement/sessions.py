@@ -19,7 +19,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     return (
         session_events(events)
         .withColumn("amount", purchase_amount())
-        .groupBy(*SESSION_KEY)
+        .groupBy("user_id", "session_id")
         .agg(
             started_at.alias("started_at"),
             ended_at.alias("ended_at"),

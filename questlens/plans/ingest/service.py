@@ -52,9 +52,9 @@ def live_broker_jobs(
 ) -> DataFrame:
     """Rehearse the never-ending service, and report each job's topic and table.
 
-    The streams are started just as `questlens serve` starts them against Kafka, except that
-    folders stand in for the broker and batches come faster. They are stopped once they have
-    drained the capture.
+    In production this is `IngestService.on_broker(spark, KafkaBroker(...), ...).serve()`: each job
+    reads from the earliest offset in its own consumer group and checkpoints every 60 seconds. Here
+    the same streams run with folders for topics and faster batches, until the capture is drained.
     """
     service = capture_service(spark, data_dir, output)
     with service.live(interval) as queries:

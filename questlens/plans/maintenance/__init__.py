@@ -1 +1 @@
-"""Rebuilding the stored tables from history, and compacting them."""
+"""Checking the stored tables against history, rebuilding them and compacting them."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from questlens.operators.levels import STAGE, plays_per_stage
 from questlens.plans.models.reporting import new_model_folder
 from questlens.schemas import BIGINT, DOUBLE, record
+from questlens.session import session_defaults
 from questlens.sources.datasets import read_events
 from questlens.workspace import materialize
 
@@ -33,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CORE_STAGES = 500
 
 _TERMS = record(stage=BIGINT, other=BIGINT, hardness=DOUBLE, slope=DOUBLE, curvature=DOUBLE)
+_SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SKILL_TOLERANCE = 1e-8
 _MAX_SKILL_STEPS = 100
 
@@ -66,7 +68,8 @@ def fit_ratings(
     loss_odds = (F.col("attempts") - F.col("wins") + 2) / (F.col("wins") + 2)
     hardness = stages.select("stage", F.log(loss_odds).alias("hardness"))
     numbered = attempts.join(stages.select(*STAGE, "stage"), list(STAGE)).drop(*STAGE)
-    by_player = numbered.repartition("user_id").persist()
+    with session_defaults(attempts.sparkSession, _SIZE_CACHE_BY_DATA):
+        by_player = numbered.repartition("user_id").persist()
     try:
         for _ in range(max_passes):
             hardness, distance = _improve(_plays(by_player, hardness), core_stages)

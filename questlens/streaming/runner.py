@@ -38,22 +38,28 @@ BatchStore = Callable[[DataFrame, str], bool]
 
 
 class StreamStatus(NamedTuple):
-    """How a stream is doing: 'running', 'finished' or 'failed'."""
+    """Whether a stream is 'running', 'finished' or 'failed', and what its recent batches did.
+
+    `late_rows` were dropped by a watermark. They are counted after pre-aggregation, so they show
+    that events are being lost but not exactly how many.
+    """
 
     name: str
     state: str
-    last_batch: int | None
+    input_rows: int
+    late_rows: int
     error: str | None
 
 
 def status_of(query: StreamingQuery) -> StreamStatus:
     """The current status of a stream."""
-    failure, progress = query.exception(), query.lastProgress
+    failure, batches = query.exception(), query.recentProgress
     state = "failed" if failure else "running" if query.isActive else "finished"
     return StreamStatus(
         query.name.partition("@")[0],
         state,
-        progress.batchId if progress else None,
+        sum(batch.numInputRows for batch in batches),
+        sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators),
         str(failure).partition("\n")[0] if failure else None,
     )
 

@@ -1,6 +1,7 @@
 """JSON, times and amounts against Python's own parsers. The corrupted texts are made up."""
 
 import json
+import random
 import re
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -83,15 +84,7 @@ def payloads(draw):
     return draw(st.sampled_from([text, text, text, text[:cut], text[cut:], text + text[cut:]]))
 
 
-@settings(
-    max_examples=12,
-    deadline=None,
-    derandomize=True,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
-@given(texts=st.lists(payloads(), min_size=25, max_size=25))
-def test_json_is_read_as_python_reads_it(spark, texts):
+def assert_read_as_python_reads(spark, texts):
     readings = F.struct(
         parse_object("text", FIELDS).alias("fields"),
         scalars("text", ["a"])["a"].alias("scalar"),
@@ -113,6 +106,36 @@ def test_json_is_read_as_python_reads_it(spark, texts):
         assert types == sorted((key, python_type(value)) for key, value in wanted.items()), text
 
 
+@settings(
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+@given(texts=st.lists(payloads(), min_size=25, max_size=25))
+def test_generated_json_is_read_as_python_reads_it(spark, texts):
+    assert_read_as_python_reads(spark, texts)
+
+
+def test_damaged_json_is_read_as_python_reads_it(spark):
+    rng = random.Random(0)
+    originals = [
+        '{"a":[1,2.50,{"b":"x"}],"n":7}',
+        r'{"a":"x\"y\u00e9","n":[3],"z":{"a":1e5}}',
+        '{"n":"7", "a": -2.490 , "b":true}',
+        '{"a":{"k":null},"n":{"q":1,"q":[]}}',
+    ]
+
+    def damaged(text):
+        for _ in range(rng.randint(1, 2)):
+            place, noise = rng.randrange(len(text)), rng.choices('"\\{}[],: \txe01.-', k=2)
+            text = text[:place] + "".join(noise[: rng.randrange(3)]) + text[place + 1 :]
+        return text
+
+    assert_read_as_python_reads(spark, {damaged(text) for text in originals * 2000})
+
+
 def test_only_one_standard_json_object_is_an_object(spark):
     others = [None, "", " ", "null", "7", '"{}"', "[]", '[{"a":1}]', "{", '{"a":1', '{"a":"x']
     others += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},null']

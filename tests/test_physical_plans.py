@@ -34,7 +34,7 @@ def test_no_plan_has_a_cross_join_or_runs_python(spark, data_root, plan_of, name
 @pytest.mark.parametrize("route", ROUTES, ids=lambda route: route.name)
 def test_a_job_parses_each_payload_once(spark, sample_dir, plan_of, route):
     plan = plan_of(route.records(read_dataset(spark, sample_dir, "event_messages")))
-    assert plan.count("concat([, payload") == 1
+    assert len(re.findall(r"from_json\([\w(,]*\(event_timestamp,", plan)) == 1
 
 
 def test_validation_and_column_choice_reach_the_scan(spark, sample_dir, plan_of):

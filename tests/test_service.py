@@ -75,9 +75,13 @@ def test_the_service_reports_its_streams_and_a_second_run_changes_nothing(servic
         "dead_letter_events": 1,
     }
     files = [sorted(table.read().inputFiles()) for table in tables]
-    service.catch_up()
+    assert {status.input_rows for status in service.catch_up()} == {0}
     assert [sorted(table.read().inputFiles()) for table in tables] == files
 
+    inbox.deliver(messages([event()]))
+    losing = [status.name for status in service.catch_up() if status.late_rows]
+    assert losing == [routes.SESSION_METRICS.job_name]
+
 
 def test_one_failing_job_stops_the_live_service(spark, service, inbox):
     broken = replace(
