@@ -27,7 +27,10 @@ _TAG = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
 _NUMBER_TOKEN = r"(?<![\d.])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
-# What `from_json` makes of a number that it may have rewritten: a Java double, or one of three.
+# An ASCII word is either spelled out, or has a character written with this escape.
+_ASCII_ESCAPE = r"\u00"
+
+# What `from_json` makes of a number that it rewrites: a Java double, or one of three extremes.
 _JAVA_DOUBLE = r"\A-?\d++\.\d++(E-?\d++)?\z"
 _REWRITTEN_EXTREMES = """'0', '"Infinity"', '"-Infinity"'"""
 
@@ -71,12 +74,21 @@ def _scalars(text: str, keys: Sequence[str]) -> str:
     return _let("tagged", parsed, f"struct({', '.join(map(scalar, keys))})")
 
 
+def _may_be_rewritten(text: str, key: str, value: str) -> str:
+    """SQL for whether a key's parsed value may be a rewritten number; cheapest tests first."""
+    is_double = f"contains({value}, '.') AND {value} RLIKE r'{_JAVA_DOUBLE}'"
+    is_unquoted = rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-\d]'"""
+    return (
+        f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES}) OR {is_double})"
+        f" AND ({is_unquoted} OR contains({text}, r'{_ASCII_ESCAPE}'))"
+    )
+
+
 def may_hold(text: str, word: str) -> Column:
     """False only if JSON text can't hold the string `word`; far cheaper than parsing it."""
     if not re.fullmatch(r"\w+", word, re.ASCII):
         return F.lit(True)
-    # Such a word is either spelled out or has a character written as a \u00XX escape.
-    return F.col(text).contains(word) | F.col(text).contains("\\u00")
+    return F.col(text).contains(word) | F.col(text).contains(_ASCII_ESCAPE)
 
 
 def scalars(text: str, keys: Sequence[str]) -> Column:
@@ -99,17 +111,13 @@ def parse_object(text: str, schema: T.StructType) -> Column:
     texts = [field.name for field in schema if field.dataType == TEXT]
     if not texts:
         return F.expr(parsed)
-    rewritten = " OR ".join(
-        f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES})"
-        f" OR contains({value}, '.') AND {value} RLIKE r'{_JAVA_DOUBLE}')"
-        for value in (f"parsed.{name}" for name in texts)
-    )
     fields = ", ".join(
         f"coalesce(written.{name}, parsed.{name}) AS {name}" if name in texts else f"parsed.{name}"
         for name in schema.names
     )
     as_written = _let("written", _scalars(text, texts), f"struct({fields})")
-    return F.expr(_let("parsed", parsed, f"if({rewritten}, {as_written}, parsed)"))
+    in_doubt = " OR ".join(_may_be_rewritten(text, name, f"parsed.{name}") for name in texts)
+    return F.expr(_let("parsed", parsed, f"if({in_doubt}, {as_written}, parsed)"))
 
 
 def object_shape(text: str, label_key: str) -> Column:

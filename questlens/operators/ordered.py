@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from questlens.functions.times import MINUTE, period_index
 
 _SLICE_SECONDS = 10 * MINUTE
-_SLICE_OFFSET_BITS = 16
+_SLICE_OFFSET_BITS = 14
 
 
 def time_slice(time: Column | str = "event_timestamp") -> Column:
@@ -22,7 +22,7 @@ def time_slice(time: Column | str = "event_timestamp") -> Column:
 
 
 def offset_slice() -> Column:
-    """Slices of at most 65,536 messages, for a topic partition ordered by offset."""
+    """Slices of at most 16,384 messages, for a topic partition ordered by offset."""
     return F.shiftright("topic_offset", _SLICE_OFFSET_BITS)
 
 

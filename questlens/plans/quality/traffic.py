@@ -15,7 +15,7 @@ def compare_with_usual_traffic(events: DataFrame, factor: int = 3, margin: int =
     """Each platform's hourly arrivals beside the median of that hour over the week before.
 
     An hour is a 'spike' if it exceeds `factor` times that baseline plus `margin`, and a 'drop'
-    the other way round. Each count is handed forward to the hours whose baseline it is part of,
+    in the reverse case. Each count is handed forward to the hours whose baseline it is part of,
     which also makes the hours without any event appear.
     """
     hour = F.col("hour")

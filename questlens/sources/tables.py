@@ -34,8 +34,8 @@ from questlens.sources.folders import Folder
 _RECEIPTS = "_loads"
 _SCHEMA_FILE = "_schema"
 
-# A small write spends its time opening files, so it is spread over the cores however small it is.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+_MIN_TASK_BYTES = 2 << 20
+_MAX_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -237,6 +237,17 @@ class Table:
         )
         # The load's name is new, so nothing is overwritten. This mode is used because it stages
         # each write apart from the others, where appends would share one temporary folder.
-        with session_defaults(rows.sparkSession, _WRITE_SETTINGS):
+        with session_defaults(rows.sparkSession, _task_sizes(rows)):
             writer.parquet(self.path, mode="overwrite")
         self._folder.write(f"{_RECEIPTS}/{load.name}")
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Settings under which a small write uses every core and a large one makes large files."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    per_core = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }

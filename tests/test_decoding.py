@@ -147,6 +147,7 @@ def test_only_one_standard_json_object_is_an_object(spark):
 def test_numbers_in_text_fields_stay_as_written(spark):
     numbers = ["7.10", "1e2", "-0", "12345678901234.56785", "1E+999", "123456789012345678901234"]
     texts = {f'{{"a": {number}, "n": 1}}': number for number in numbers}
+    texts[r'{"\u0061" : 7.10}'] = "7.10"
     assert evaluate(spark, texts, parse_object("text", FIELDS)["a"]) == texts
 
 

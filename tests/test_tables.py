@@ -75,6 +75,16 @@ def test_rows_are_partitioned_by_date_and_sorted_in_their_files(spark, tables):
     assert len(tables.raw_events.read([at(0).date()]).inputFiles()) == 1
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tables):
+    one_country = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "md5(string(id))", "''", "'US'", "'ios'", "1", "1"
+    )
+    tables.player_revenue.replace_all(one_country.toDF(*schemas.REVENUE_TOTALS.names))
+    stored = tables.player_revenue.read()
+    assert stored.count() == 300_000
+    assert len(stored.inputFiles()) >= 4
+
+
 def test_a_label_is_stored_once(spark, tables):
     table, rows = tables.player_revenue, totals(spark, ("a", "US", 2), ("a", "US", 2))
     assert [table.append(rows, label) for label in ("s-0", "s-0", "s-1")] == [True, False, True]
