@@ -44,7 +44,7 @@ def _serve(args: argparse.Namespace) -> None:
     spark = _spark(args)
     folders = output_folders(spark, args.output)
     if args.kafka:
-        broker = KafkaBroker(args.kafka, args.max_offsets)
+        broker = KafkaBroker(args.kafka, args.max_offsets, dict(args.kafka_option))
     else:
         broker = FolderBroker(args.topics or folders.topics)
     chosen_routes = [
@@ -54,6 +54,8 @@ def _serve(args: argparse.Namespace) -> None:
         routes.dead_letter_route(args.strict, args.keep_message),
     ]
     views = [LIVE_VIEWS[name] for name in args.view]
+    if args.allowed_lateness:
+        views = [view.with_lateness(args.allowed_lateness) for view in views]
     service = IngestService.on_broker(
         spark, broker, folders.tables, args.checkpoints or folders.checkpoints, chosen_routes, views
     )
@@ -108,25 +110,7 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="questlens", description=__doc__)
-    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
-    commands = parser.add_subparsers(required=True)
-
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--output", required=True, help="the folder that holds tables/")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", help="write the whole result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
-
-    def command(
-        name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        subparser.set_defaults(run=run)
-        return subparser
-
-    serve = command("serve", _serve, "run the four jobs and their loaders", stored)
+def _add_serve_options(serve: argparse.ArgumentParser) -> None:
     source = serve.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--topics", metavar="FOLDER", help="topics as folders of Parquet files")
@@ -135,6 +119,14 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--once", action="store_true", help="end when the backlog is done")
     serve.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches")
     serve.add_argument("--max-offsets", type=int, help="the most Kafka messages in one batch")
+    serve.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a further option of the Kafka connector",
+    )
     serve.add_argument("--keep-identity", action="store_true", help="store username and device")
     serve.add_argument("--strict", action="store_true", help="reject events without a time")
     serve.add_argument("--keep-message", action="store_true", help="store rejects unabridged")
@@ -147,6 +139,28 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument(
         "--view", action="append", default=[], choices=LIVE_VIEWS, help="also keep this live view"
     )
+    serve.add_argument("--allowed-lateness", help="how long views revise rows, such as '2 days'")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="questlens", description=__doc__)
+    parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+    commands = parser.add_subparsers(required=True)
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--output", required=True, help="the folder that holds tables/")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="write the whole result to this new Parquet folder")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+
+    def command(
+        name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    _add_serve_options(command("serve", _serve, "run the four jobs and their loaders", stored))
 
     report = command("report", _report, "answer a standing report", stored, result)
     report.add_argument("name", choices=_REPORTS)

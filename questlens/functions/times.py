@@ -1,6 +1,6 @@
 """UTC time arithmetic that gives the same answers in any session time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,9 +51,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
-def week_start(date: Column | str) -> Column:
-    """The Monday of the week that holds `date`."""
-    return F.trunc(date, "week")
+def on_dates(time: str, first: date, days: int) -> Column:
+    """Whether `time` lies in `days` UTC days from `first`, in a form that Parquet can skip by."""
+    start = utc(first.isoformat())
+    return (F.col(time) >= start) & (F.col(time) < start + timedelta(days))
+
+
+def week_start(day: Column | str) -> Column:
+    """The Monday of the week that holds `day`."""
+    return F.trunc(day, "week")
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

@@ -1,12 +1,12 @@
 """Forecasting a week of hourly traffic for capacity planning."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlens.functions.times import HOUR, period_index
+from questlens.functions.times import HOUR, on_dates, period_index
 from questlens.operators.events import valid_events
 from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.sources.datasets import read_events
@@ -24,10 +24,15 @@ def _first_hour(start: date) -> Column:
 
 
 def hourly_counts(events: DataFrame, start: date, platforms: Sequence[str]) -> DataFrame:
-    """Valid `events` per platform and `hour`, counted from the beginning of `start`."""
+    """Valid `events` per platform and `hour`, counted from the beginning of `start`.
+
+    Covers the weeks that are learned from and the week that is forecast.
+    """
+    first_day = start - timedelta(weeks=_LEARNING_WEEKS)
     hour = period_index("event_timestamp", HOUR) - _first_hour(start)
     return (
         valid_events(events)
+        .where(on_dates("event_timestamp", first_day, 7 * (_LEARNING_WEEKS + 1)))
         .where(F.col("platform").isin(*platforms))
         .groupBy("platform", hour.alias("hour"))
         .agg(F.count("*").alias("events"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from questlens.functions import rules
 from questlens.functions.params import purchase_amount
+from questlens.functions.times import on_dates
 from questlens.operators.events import dated_events
 from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.schemas import MONEY
@@ -104,8 +105,10 @@ def describe_players(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     def next_week(name: str) -> Column:
         return summed(name, days_ago <= 0)
 
+    first_day = min(dates) - timedelta(_HISTORY_DAYS)
+    needed = on_dates("event_timestamp", first_day, (max(dates) - first_day).days + WEEK_DAYS)
     return (
-        _daily_activity(events)
+        _daily_activity(events.where(needed))
         .withColumn("as_of", F.explode(F.array(*map(F.lit, dates))))
         .withColumn("days_ago", F.datediff("as_of", "event_date"))
         .where(days_ago.between(1 - WEEK_DAYS, _HISTORY_DAYS))

@@ -32,8 +32,11 @@ def platform_activity(metrics: DataFrame, size: int = 20) -> DataFrame:
     `metrics` must hold one row per key. `users` adds up distinct counts, so it counts a player
     once for each event name and country.
     """
+    # Only the newest minutes can be listed, so older rows are dropped before anything is merged.
+    newest = metrics.select("window_start").distinct().orderBy(F.desc("window_start")).limit(size)
     return (
-        metrics.groupBy("window_start", "platform")
+        metrics.where(F.col("window_start") >= newest.select(F.min("window_start")).scalar())
+        .groupBy("window_start", "platform")
         .agg(F.sum("event_count").alias("events"), F.sum("unique_users").alias("users"))
         .orderBy(F.desc("window_start"), "platform")
         .limit(size)

@@ -73,6 +73,7 @@ class KafkaBroker:
     servers: str
     max_offsets_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self, topic: str, consumer: str) -> dict[str, str]:
         """Options that read a topic from its start under the consumer's own group."""
@@ -94,17 +95,17 @@ class KafkaBroker:
         """A topic's messages as a stream, from the earliest offset."""
         # A topic may have few partitions, or one busy one; offset ranges let every core read.
         reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
-        reader = reader.format("kafka").options(**self.reader_options(topic, consumer))
+        reader = reader.format(self.connector).options(**self.reader_options(topic, consumer))
         return from_kafka_records(reader.load())
 
     def publisher(self, records: DataFrame, topic: str) -> DataStreamWriter:
         """A writer that publishes one unkeyed message for each row of a stream."""
-        writer = to_kafka_records(records).writeStream.format("kafka")
+        writer = to_kafka_records(records).writeStream.format(self.connector)
         return writer.options(**self.writer_options(topic))
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """Everything that the broker still retains of a topic."""
-        reader = spark.read.format("kafka").options(**self.reader_options(topic, "batch"))
+        reader = spark.read.format(self.connector).options(**self.reader_options(topic, "batch"))
         return from_kafka_records(reader.load())
 
 

@@ -1,7 +1,8 @@
 """A live view: a table that one stream keeps current."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,9 +21,11 @@ ALLOWED_LATENESS = "1 hour"
 class LiveView:
     """Turns the `reads` fields of a topic's records into rows of `table`.
 
-    In 'append' mode each row is final; in 'update' mode the table's merge applies later rows to
-    earlier ones. `after_batch` is given the table and the label of each batch once it is stored.
+    In 'append' mode the transform emits each row once. In 'update' mode it revises rows for as long
+    as its `allowed_lateness`, and the table's merge applies the revisions.
+
     A view that uses only events of one name gives it as `only_named`, to save parsing the others.
+    `after_batch` is given the table and the label of each batch once that is stored.
     """
 
     table: TableSpec
@@ -38,6 +41,12 @@ class LiveView:
         """The name of the view's table, checkpoint and consumer group."""
         return self.table.name
 
+    def with_lateness(self, allowed_lateness: str) -> "LiveView":
+        """This view with another wait for late events, if it is one that revises its rows."""
+        if self.mode != "update":
+            return self
+        return replace(self, transform=partial(self.transform, allowed_lateness=allowed_lateness))
+
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages as the records that the view takes. A broken one has only null fields."""
         return decode_messages(possibly_named(messages, self.only_named), self.reads)

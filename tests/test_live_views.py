@@ -78,8 +78,7 @@ def test_late_events_correct_their_own_minute(feed):
 
 
 def test_corrections_can_be_limited_to_bound_the_state(feed):
-    limited = partial(windows.metric_corrections, allowed_lateness="1 hour")
-    view = feed(replace(windows.CORRECTED_METRICS, transform=limited))
+    view = feed(windows.CORRECTED_METRICS.with_lateness("1 hour"))
     view.deliver(event(), event(time=at(hours=2)))
     view.deliver(event(user_id="too late"))
     assert view.rows("event_count") == [(1,), (1,)]
@@ -175,7 +174,7 @@ def test_a_refund_brings_the_eleventh_player_onto_the_board(spark, feed):
     ids=["level_attempts", "purchase_bursts"],
 )
 def test_lookback_results_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path, view, spec):
-    patient = replace(view, transform=partial(view.transform, allowed_lateness="3000 days"))
+    patient = view.with_lateness("3000 days")
     events = awkward_tables()["game_events"]
     random.Random(0).shuffle(events)
     inbox = Inbox(spark, tmp_path / "inbox", schemas.EVENT_HISTORY)

@@ -7,7 +7,8 @@ import pytest
 
 from questlens.plans.catalog import all_queries
 from questlens.plans.maintenance.backfill import backfill_raw_events
-from questlens.sources.datasets import read_dataset
+from questlens.plans.models.week_ahead import SCORING_DATE, describe_players
+from questlens.sources.datasets import read_dataset, read_events
 from questlens.streaming.routes import ROUTES
 
 QUERIES = all_queries()
@@ -44,6 +45,12 @@ def test_validation_and_column_choice_reach_the_scan(spark, sample_dir, plan_of)
     assert f"ReadSchema: struct<{columns}>" in plan
 
 
+def test_a_model_reads_only_the_weeks_that_it_needs(spark, sample_dir, plan_of):
+    plan = plan_of(describe_players(read_events(spark, sample_dir), [SCORING_DATE]))
+    assert "GreaterThanOrEqual(event_timestamp" in plan
+    assert "LessThan(event_timestamp" in plan
+
+
 def test_a_date_filter_prunes_the_raw_table(spark, awkward_dir, plan_of):
     one_day = backfill_raw_events(spark, awkward_dir).where("event_date = DATE '2026-02-02'")
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2026-02-02", plan_of(one_day))

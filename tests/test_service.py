@@ -1,5 +1,6 @@
 """The jobs and loaders across batches, restarts, crashes and failures."""
 
+import json
 from dataclasses import replace
 from decimal import Decimal
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from questlens.plans.ingest.loads import load_player_revenue
 from questlens.plans.ingest.recovery import load_and_crash
-from questlens.sources.topics import FolderBroker
+from questlens.sources.topics import FolderBroker, KafkaBroker
 from questlens.sources.warehouse import Warehouse
 from questlens.streaming import routes
 from questlens.streaming.runner import Runner
 from questlens.streaming.service import IngestService
 from tests.builders import Inbox, at, event, messages, purchase, tuples
+from tests.kafka_stand_in import KafkaStandIn
 
 
 @pytest.fixture
@@ -103,6 +105,20 @@ def test_the_live_service_picks_up_new_messages(service, inbox, tables):
             assert tuples(tables.player_revenue.read(), "total_revenue_usd") == [(Decimal(total),)]
 
 
+def test_the_service_runs_over_the_kafka_interface(spark, service, tables, tmp_path):
+    spark.dataSource.register(KafkaStandIn)
+    sent = messages([purchase(), event(time=at(120)), event(user_id=None)])
+    (tmp_path / routes.EVENT_TOPIC).write_text("".join(f"{m['payload']}\n" for m in sent))
+    kafka = KafkaBroker(str(tmp_path), connector=KafkaStandIn.name())
+    on_kafka = IngestService.on_broker(spark, kafka, service.tables, service.checkpoints)
+    with on_kafka.live("200 milliseconds") as queries:
+        for query in queries:
+            query.processAllAvailable()
+    assert [table.read().count() for table in tables] == [2, 1, 1, 1]
+    groups = [json.loads(file.read_text()) for file in tmp_path.glob("*.group")]
+    assert [group["startingoffsets"] for group in groups] == ["earliest"] * 8
+
+
 @pytest.mark.parametrize("route", routes.ROUTES, ids=lambda route: route.name)
 def test_a_batch_written_before_a_crash_is_stored_once(inbox, runner, tables, tmp_path, route):
     record = event(window_start=at(0), window_end=at(60), event_count=1, revenue_usd="1")
