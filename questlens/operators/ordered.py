@@ -6,6 +6,7 @@ its own, and only one row per slice is compared across the group. Results are ex
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,22 +28,24 @@ def offset_slice() -> Column:
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *slices: Column
 ) -> DataFrame:
     """Add `next`: the `order` columns of the following row of the group, null after its last.
 
-    `slice_of` must never decrease along the order.
+    `slices` go from coarse to fine, each cutting up the one before, and must never decrease along
+    the order. Rows are linked within the finest slices first. Only a slice's last row goes on to
+    the next coarser level, where it stands for its slice by carrying the slice's first position.
     """
-    position = F.struct(*order)
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across_slices = Window.partitionBy(*keys).orderBy("_slice")
-    head = F.first(position).over(within_slice.rowsBetween(Window.unboundedPreceding, 0))
-    linked = rows.withColumn("_slice", slice_of).withColumns(
-        {"next": F.lead(position).over(within_slice), "_head": head}
-    )
-    is_tail = F.col("next").isNull()
-    tails = linked.where(is_tail).withColumn("next", F.lead("_head").over(across_slices))
-    return linked.where(~is_tail).unionByName(tails).drop("_slice", "_head")
+    levels = [f"_slice_{depth}" for depth in range(len(slices))]
+    pending = rows.withColumns({**dict(zip(levels, slices)), "_head": F.struct(*order)})
+    parts = []
+    for depth in range(len(levels), -1, -1):
+        in_order = Window.partitionBy(*keys, *levels[:depth]).orderBy(*order)
+        head = F.first("_head").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        linked = pending.withColumns({"next": F.lead("_head").over(in_order), "_head": head})
+        parts.append(linked.where(F.col("next").isNotNull()) if depth else linked)
+        pending = linked.where(F.col("next").isNull())
+    return reduce(DataFrame.unionByName, parts).drop(*levels, "_head")
 
 
 def with_max_before(

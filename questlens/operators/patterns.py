@@ -115,17 +115,19 @@ def _counted_paths(
     position = F.array_position(_text_array(names), F.col("event_name")).cast("int")
     symbol = F.coalesce(F.get(_text_array(list(alphabet)), position - 1), F.lit(""))
     copies = F.least(F.count("*"), F.lit(max_length)).cast("int")
-    return (
+    slices = {f"slice_{depth}": column for depth, column in enumerate(session_slices(events))}
+    pieces = (
         events.withColumn("symbol", symbol)
         .groupBy(*SESSION_KEY, *SESSION_CLOCK, "symbol")
         .agg(F.repeat("symbol", copies).alias("path"))
-        .groupBy(*SESSION_KEY, session_slices(events).alias("slice"))
+        .withColumns(slices)
+        .groupBy(*SESSION_KEY, *slices)
         .agg(joined_in_order(*SESSION_CLOCK))
-        .groupBy(*SESSION_KEY)
-        .agg(joined_in_order("slice"))
-        .groupBy("path")
-        .agg(F.count("*").alias("sessions"))
     )
+    while slices:
+        finest, _ = slices.popitem()
+        pieces = pieces.groupBy(*SESSION_KEY, *slices).agg(joined_in_order(finest))
+    return pieces.groupBy("path").agg(F.count("*").alias("sessions"))
 
 
 def _extend(matches: DataFrame, alphabet: str) -> DataFrame:

@@ -17,19 +17,19 @@ SESSION_KEY = ("session_id", "user_id")
 SESSION_CLOCK = ("event_timestamp", "arrived_at")
 
 
-def session_slices(events: DataFrame) -> Column:
-    """Slices, of bounded size, that never decrease along a session's order.
+def session_slices(events: DataFrame) -> list[Column]:
+    """Nested slices, coarse to fine, that never decrease along a session's order.
 
-    These are time slices, unless a session crowds one: a stuck clock or an event that is resent
-    without end puts any number of rows at one event time. Such a slice is cut further, by event
-    time and then by slices of arrival time.
+    Time slices do for ordinary sessions. But a stuck clock or an event that is resent without end
+    puts any number of rows at one event time. So if some sessions are very large, their time slices
+    are cut again, by event time and then by slices of arrival time.
     """
-    place = F.xxhash64(*SESSION_KEY, time_slice())
-    crowded = find_hot_keys(events, place)
-    if not crowded:
-        return time_slice()
+    session = F.xxhash64(*SESSION_KEY)
+    very_large = find_hot_keys(events, session)
+    if not very_large:
+        return [time_slice()]
     finer = F.struct("event_timestamp", time_slice("arrived_at"))
-    return F.struct(time_slice(), F.when(place.isin(list(crowded)), finer))
+    return [time_slice(), F.when(session.isin(list(very_large)), finer)]
 
 
 def count_transitions(events: DataFrame, state: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def count_transitions(events: DataFrame, state: Sequence[str]) -> DataFrame:
         F.struct(following.alias("target"), F.lit(1).cast("long").alias("transitions")),
     )
     return (
-        with_next(steps, SESSION_KEY, order, session_slices(events))
+        with_next(steps, SESSION_KEY, order, *session_slices(events))
         .select(here.alias("source"), F.inline(moves))
         .where(F.col("transitions") > 0)
         .groupBy("source", "target")

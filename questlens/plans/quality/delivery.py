@@ -70,12 +70,8 @@ def losses_by_delay(
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent between two messages of a `topic` and partition."""
-    neighbours = with_next(
-        messages.select("topic", "topic_partition", "topic_offset", "arrived_at"),
-        keys=["topic", "topic_partition"],
-        order=["topic_offset", "arrived_at"],
-        slice_of=offset_slice(),
-    )
+    keys, order = ["topic", "topic_partition"], ["topic_offset", "arrived_at"]
+    neighbours = with_next(messages.select(*keys, *order), keys, order, offset_slice())
     lower, higher = F.col("topic_offset"), F.col("next.topic_offset")
     return neighbours.where(higher - lower > 1).select(
         "topic",

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             # A half-hour zone with daylight saving, so that nothing passes by relying on UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",

@@ -105,7 +105,7 @@ def test_an_endlessly_resent_event_is_split_and_keeps_its_order(spark):
         .drop("id")
         .union(frame(spark, [event("first", at(-1)), event("last", at(1))]))
     )
-    largest_slice = events.groupBy(session_slices(events)).count().agg(F.max("count")).first()[0]
+    largest_slice = events.groupBy(*session_slices(events)).count().agg(F.max("count")).first()[0]
     assert largest_slice == 600
     assert tuples(next_event_chances(events), "from_event", "to_event", "transitions") == [
         ("between", "resent", 1),

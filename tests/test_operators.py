@@ -41,10 +41,12 @@ def test_sliced_windows_equal_whole_ones(spark, slice_size):
         )
 
     following = ordered.with_next(rows, ["key"], ["at"], slice_of).withColumn("x", F.col("next.at"))
+    nested = ordered.with_next(rows, ["key"], ["at"], F.floor(at / 40), slice_of)
     greatest = ordered.with_max_before(rows, ["key"], at, slice_of, "value", "x")
     total = ordered.with_sum_before(rows, ["key"], at, slice_of, "value", "x")
     columns = ("key", "at", "x")
     assert tuples(following, *columns) == expected(lambda _, later: later[0][0] if later else None)
+    assert tuples(nested.withColumn("x", F.col("next.at")), *columns) == tuples(following, *columns)
     assert tuples(greatest, *columns) == expected(lambda before, _: max(before, default=None))
     assert tuples(total, *columns) == expected(lambda before, _: sum(before))
 
