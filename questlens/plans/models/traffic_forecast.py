@@ -17,6 +17,7 @@ PLATFORMS = ("android", "ios", "web")
 
 _WEEK_HOURS = 168
 _LEARNING_WEEKS = 4
+_SPIKE_FACTOR = 4
 
 
 def _first_hour(start: date) -> Column:
@@ -43,11 +44,17 @@ def forecast_week(counts: DataFrame, platforms: Sequence[str]) -> DataFrame:
     """`predicted_events` for each platform and `hour` from 0 to 167, from earlier hours alone.
 
     A prediction is the weekday's usual total times the share of a day's events that fall on that
-    platform and hour. The total is a median of recent weeks, so one outage or spike doesn't repeat.
+    platform and hour. So that one outage or spike isn't forecast to repeat, the total is a median
+    of recent weeks, and an hour counts for at most a few times its usual events.
     """
     hour = F.col("hour")
     calendar = {"day": F.floor(hour / 24), "hour_of_day": F.pmod(hour, 24)}
-    past = counts.where(hour.between(-_LEARNING_WEEKS * _WEEK_HOURS, -1)).withColumns(calendar)
+    usual = F.median("events").over(Window.partitionBy("platform", "hour_of_day"))
+    past = (
+        counts.where(hour.between(-_LEARNING_WEEKS * _WEEK_HOURS, -1))
+        .withColumns(calendar)
+        .withColumn("events", F.least("events", _SPIKE_FACTOR * usual))
+    )
     days = past.groupBy("day").agg(F.sum("events").alias("events"))
     totals = days.groupBy(F.pmod("day", 7).alias("day")).agg(F.median("events").alias("total"))
     any_day_total = days.select(F.median("events")).scalar()

@@ -11,7 +11,7 @@ from questlens.plans.live.views import approx_session_metrics
 from questlens.plans.specs import spec_sql
 from questlens.sources.tables import Table
 from questlens.streaming.windows import estimated_metrics
-from tests.builders import NOON, dicts, event, frame, tuples
+from tests.builders import NOON, dicts, event, frame, tuples, write_tables
 from tests.compare import run_sql, valid_history
 
 
@@ -72,6 +72,14 @@ def test_rolling_players_are_close(spark, data_dir):
     assert found == sorted(expected, key=lambda row: row[:2])
 
 
+def test_a_new_day_is_combined_with_the_stored_sketches(spark, tmp_path):
+    for day, users in [(0, "ab"), (7, "bc")]:
+        events = [event(time=NOON + timedelta(day), user_id=user) for user in users]
+        data_dir = write_tables(tmp_path / f"day{day}", game_events=events)
+        rolling = distinct_players.approx_rolling_active_players(spark, data_dir, str(tmp_path))
+    assert tuples(rolling, "approx_dau", "approx_wau", "approx_mau") == [(2, 2, 2), (2, 2, 3)]
+
+
 def test_platform_overlaps_are_close(spark, data_dir):
     events = valid_history(data_dir)
     events["week"] = [day - timedelta(day.weekday()) for day in events.event_date]

@@ -85,6 +85,15 @@ def test_corrections_can_be_limited_to_bound_the_state(feed):
     assert view.state_rows == 3
 
 
+def test_an_estimated_minute_keeps_one_state_row_and_is_stored_once(feed):
+    view = feed(windows.ESTIMATED_METRICS)
+    view.deliver(*[event(user_id=f"p{number}") for number in range(50)])
+    assert (view.rows(), view.state_rows) == ([], 1)
+    view.deliver(event(user_id="p0"), event(time=at(65)))
+    view.deliver(event(user_id="late"))
+    assert view.rows("event_count", "approx_users", "approx_sessions") == [(51, 50, 1)]
+
+
 def test_sliding_revenue_counts_a_payer_once_and_releases_old_windows(feed):
     view = feed(windows.SLIDING_REVENUE)
     view.deliver(purchase(1))

@@ -329,6 +329,13 @@ def test_the_traffic_forecast_beats_repeating_last_week(spark, large_dir, tmp_pa
     assert list(saved_quality(tmp_path).values()) == pytest.approx([error, baseline])
 
 
+def test_one_spike_and_one_outage_are_not_forecast_to_repeat(spark):
+    events = {hour: 100 for hour in range(-4 * 168, 0)} | {-5: 10**9, -200: 1}
+    counts = pd.DataFrame({"platform": "ios", "hour": events.keys(), "events": events.values()})
+    week = traffic_forecast.forecast_week(spark.createDataFrame(counts), ["ios"])
+    assert tuples(week, "predicted_events") == [(pytest.approx(100, rel=0.15),)] * 168
+
+
 def test_only_the_clockwork_account_is_suspected(spark):
     rng = random.Random(0)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from questlens.plans.ingest.loads import load_player_revenue
 from questlens.plans.ingest.recovery import load_and_crash
+from questlens.plans.ingest.service import run_all_jobs
 from questlens.sources.topics import FolderBroker, KafkaBroker
 from questlens.sources.warehouse import Warehouse
 from questlens.streaming import routes
@@ -85,6 +86,13 @@ def test_the_service_reports_its_streams_and_a_second_run_changes_nothing(servic
     assert losing == [routes.SESSION_METRICS.job_name]
 
 
+def test_all_jobs_run_with_checkpoints_apart_from_the_output(spark, awkward_dir, tmp_path):
+    locations = (f"{tmp_path}/output", f"{tmp_path}/progress")
+    first = tuples(run_all_jobs(spark, awkward_dir, *locations))
+    assert tuples(run_all_jobs(spark, awkward_dir, *locations)) == first
+    assert len(list(tmp_path.glob("progress/*/commits"))) == 8
+
+
 def test_one_failing_job_stops_the_live_service(spark, service, inbox):
     broken = replace(
         routes.DEAD_LETTER,
