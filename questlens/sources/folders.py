@@ -15,6 +15,11 @@ class Folder:
         self._file_system = self._path(path).getFileSystem(settings)
         self._root = self._file_system.makeQualified(self._path(path)).toString()
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._path(self._root).toUri().toASCIIString()
+
     def make(self, name: str) -> None:
         """Create a folder inside this one, if it is missing."""
         self._file_system.mkdirs(self._path(f"{self._root}/{name}"))
