@@ -1,13 +1,18 @@
-"""The corpus tables, and joining small results back to them."""
+"""The corpus tables, and steps that several operators take on them."""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlens.session import session_settings
 from questlens.workspace import materialize
 
 # 32 MB of ids.
 MAX_BROADCAST_IDS = 4_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` of a data folder."""
@@ -37,3 +42,19 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     listed = broadcast_if_small(materialize(ids.select("doc_id"), "ids"), MAX_BROADCAST_IDS)
     return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), how)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block Spark frees a job's shuffle files as soon as its result is stored."""
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Just `doc_id` as a long and `text` as valid UTF-8, with '' for null."""
+    text = F.make_valid_utf8(or_empty("text"))
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))

@@ -174,7 +174,13 @@ def pseudonymize(documents: DataFrame, key: str, inverse: bool = False) -> DataF
     A null text stays null with a count of 0, and long texts are searched whole. Every row is
     treated on its own. Other columns pass through, except that `n_pseudonyms` is overwritten.
     """
-    text, result = F.col("text"), F.col("n_pseudonyms")
+    result = F.col("n_pseudonyms")
+    both = documents.withColumn("n_pseudonyms", with_pseudonyms(F.col("text"), key, inverse))
+    return both.withColumns({"text": result["text"], "n_pseudonyms": result["count"]})
+
+
+def with_pseudonyms(text: Column, key: str, inverse: bool = False) -> Column:
+    """`pseudonymize` for any column, as a struct of the new `text` and the `count` replaced."""
 
     def pseudonym(value: Column) -> Column:
         by_kind = [
@@ -192,7 +198,4 @@ def pseudonymize(documents: DataFrame, key: str, inverse: bool = False) -> DataF
         return outcome(interleave(F.split(text, _CANDIDATE), fillings), replaced)
 
     values = F.transform(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), pseudonym)
-    scrubbed = F.when(text.rlike(_TELLTALE), let(values, rewrite)).otherwise(outcome(text, F.lit(0)))
-    return documents.withColumn("n_pseudonyms", scrubbed).withColumns(
-        {"text": result["text"], "n_pseudonyms": result["count"]}
-    )
+    return F.when(text.rlike(_TELLTALE), let(values, rewrite)).otherwise(outcome(text, F.lit(0)))

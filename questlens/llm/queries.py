@@ -1,18 +1,30 @@
 """Each corpus operator applied, with production settings, to the tables of a data folder.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`benchmark` (item_id, text) and `pages` (page_id, url).
+`benchmark` (item_id, text) and `pages` (page_id, url). Vocabulary files are looked for in the folder
+that the environment variable TOKENIZER_DIR names, unless a query is given another.
 """
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from questlens.llm.backoff import score_documents
 from questlens.llm.corpus import read_table
 from questlens.llm.decontamination import flag_contaminated
+from questlens.llm.jaccard_join import find_similar
+from questlens.llm.language_id import identify_languages, train_language_model
+from questlens.llm.pieces import encode_pieces
 from questlens.llm.pseudonyms import pseudonymize
 from questlens.llm.quality import judge_quality
+from questlens.llm.token_store import read_index, read_tokens, write_token_store
 from questlens.llm.url_filter import judge_urls
+from questlens.workspace import new_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 SITE_RULES = {
     "org/": "allow",
@@ -36,6 +48,11 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or _TRIAL_KEY
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file. Only the machine that submits the job reads it."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
@@ -57,3 +74,39 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document, with cutoffs that are calibrated per language."""
     labels = read_table(spark, data_dir, "labels")
     return judge_quality(read_table(spark, data_dir, "documents"), labels).drop("row_hash")
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by the trigram counts of all the others."""
+    return score_documents(read_table(spark, data_dir, "documents"), order=3)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from the three quarters not `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_language_model(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "agreement"
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    documents = read_table(spark, data_dir, "documents")
+    return encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents to a token store, and read each one's place and checksum back."""
+    path = output or new_folder(spark, "token-store")
+    documents = read_table(spark, data_dir, "documents")
+    write_token_store(documents, path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
+    return read_tokens(read_index(spark, path), path, with_ids=False)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by a Jaccard similarity of 0.9 between their 3-word shingles."""
+    return find_similar(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
