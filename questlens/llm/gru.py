@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Fills a window after the end of its text. It leaves the state as it is.
+PADDING = 256
+
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 _ADAM_DECAYS = (0.9, 0.99)
 
@@ -34,8 +37,10 @@ def new_network(hidden: int, n_labels: int, random: np.random.Generator) -> Netw
     def noise(*shape: int) -> np.ndarray:
         return random.normal(0, 0.5 * hidden**-0.5, shape).astype(np.float32)
 
+    inputs = noise(2, 3, PADDING + 1, hidden)
+    inputs[:, 0, PADDING] = 1e4
     return Network(
-        inputs=noise(2, 3, 256, hidden),
+        inputs=inputs,
         recurrent=noise(2, 3, hidden, hidden),
         outputs=noise(2, n_labels, hidden),
         bias=np.zeros((n_labels, 1), np.float32),
@@ -50,20 +55,22 @@ def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
 def loss_and_gradient(
     network: Network, windows: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Network]:
-    """The mean cross-entropy of all positions, given each window's label, and its gradient."""
+    """The mean cross-entropy of all positions, given the label of each, and its gradient."""
     steps, lanes = windows.shape
     unrolled = [list(_unroll(network, side, windows)) for side in (0, 1)]
     errors = _softmax(network, windows, unrolled)
-    loss = -np.log(errors[:, labels, np.arange(lanes)] + 1e-30).mean()
-    errors[:, labels, np.arange(lanes)] -= 1
+    right = np.arange(steps)[:, None], labels, np.arange(lanes)
+    loss = -np.log(errors[right] + 1e-30).mean()
+    errors[right] -= 1
     errors /= steps * lanes
 
     gradient = Network(*map(np.zeros_like, network))
     gradient.bias[:, 0] = errors.sum((0, 2))
     for side, direction in enumerate(_DIRECTIONS):
         to_gates = _propagate_back(network, side, unrolled[side], errors[direction], gradient)
-        is_byte = np.arange(256, dtype=np.uint8)[:, None] == windows[direction].ravel()
-        gradient.inputs[side] = is_byte.astype(errors.dtype) @ to_gates.reshape(3, steps * lanes, -1)
+        present = np.unique(windows)
+        is_byte = (present[:, None] == windows[direction].ravel()).astype(errors.dtype)
+        gradient.inputs[side][:, present] = is_byte @ to_gates.reshape(3, steps * lanes, -1)
     return float(loss), gradient
 
 

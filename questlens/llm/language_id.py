@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from questlens.llm.batches import bounded, bytes_of, places_within
 from questlens.llm.corpus import texts_of
-from questlens.llm.gru import Network, fit, label_positions, new_network
+from questlens.llm.gru import PADDING, Network, fit, label_positions, new_network
 
 UNDETERMINED = "und"
 
@@ -18,9 +18,9 @@ _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 1000
 _EXCERPT_CHARS = 1000
 _TRAINING_WINDOW, _TRAINING_LANES, _LEARNING_RATE = 40, 128, 0.03
+_MIXED_SHARE = 0.25
 _WINDOW, _SCORES_AT_ONCE = 256, 1 << 20
 _BATCH_BYTES = 16 << 20
-_SPACE = ord(" ")
 
 
 class LanguageModel(NamedTuple):
@@ -44,13 +44,19 @@ def train_language_model(
     network = new_network(hidden, len(samples), random)
     streams = [np.frombuffer(text.encode(), np.uint8) for text in samples.values()]
 
-    def draw_batch() -> tuple[np.ndarray, np.ndarray]:
+    def draw_windows() -> tuple[np.ndarray, np.ndarray]:
         labels = random.integers(len(streams), size=_TRAINING_LANES)
         starts = random.integers([len(streams[label]) for label in labels])
         spans = starts[:, None] + np.arange(_TRAINING_WINDOW)
         windows = [streams[label].take(span, mode="wrap") for label, span in zip(labels, spans)]
         return np.stack(windows, axis=1), labels
 
+    def draw_batch() -> list[np.ndarray]:
+        """Some windows change language on the way, so that the network learns to follow that."""
+        changes = random.integers(int(_TRAINING_WINDOW / _MIXED_SHARE), size=_TRAINING_LANES)
+        before = np.arange(_TRAINING_WINDOW)[:, None] < changes
+        return [np.where(before, *both) for both in zip(draw_windows(), draw_windows())]
+
     if streams:
         rates = np.linspace(_LEARNING_RATE, 0, steps, endpoint=False).tolist()
         fit(network, (draw_batch() for _ in rates), rates)
@@ -130,7 +136,7 @@ def _pool(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
         owners = all_owners[first : first + lanes]
         positions = all_starts[first : first + lanes] + np.arange(_WINDOW)[:, None]
         inside = positions < offsets[owners + 1]
-        windows = np.where(inside, data.take(positions, mode="clip"), _SPACE)
+        windows = np.where(inside, data.take(positions, mode="clip"), np.int16(PADDING))
         probabilities = label_positions(model.network, windows)
         likeliest = probabilities == probabilities.max(axis=1, keepdims=True)
         for sums, values in ((totals, probabilities), (votes, likeliest)):
