@@ -9,7 +9,7 @@ their hundreds of nodes one call at a time would take longer than decoding a sma
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,12 +27,17 @@ _TAG = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
 _NUMBER_TOKEN = r"(?<![\d.])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 
+# To restore nested values, the string "x" is tagged as "sx|" and the number 1.50 as "s|1.50".
+_TAGGED_NUMBER = rf'"{_TAG}\|([-+.\deE]++)"'
+_TAGGED_STRING = rf'("){_TAG}((?:[^"\\|]++|\\.|\|(?!"))*+)\|"'
+
 # An ASCII word is either spelled out, or has a character written with this escape.
 _ASCII_ESCAPE = r"\u00"
 
 # What `from_json` makes of a number that it rewrites: a Java double, or one of three extremes.
 _JAVA_DOUBLE = r"\A-?\d++\.\d++(E-?\d++)?\z"
 _REWRITTEN_EXTREMES = """'0', '"Infinity"', '"-Infinity"'"""
+_REWRITTEN_INSIDE = r"\d\.\d|Infinity|[:,\[]0"
 
 # The JSON type of a tagged value, by its first character. Any other begins a number.
 _TYPE_BY_INITIAL = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -46,41 +51,66 @@ def _let(name: str, value: str, body: str) -> str:
 def _object(text: str, kind: T.DataType) -> str:
     """SQL for the text as `kind` if it is exactly one well-formed object, else null.
 
-    The text is parsed as the first of two array elements, so that nothing may follow it. The parser
-    reads on after a flaw within a field, be it a wrong type or bad syntax. Only then is the text
-    parsed again without any fields, which fails for bad syntax alone.
+    The text is parsed as a map's value between two keys that are its own hash. It can't forge
+    those, so it can neither close the map early nor add to it. The parser reads on after a flaw
+    within a field, be it a wrong type or bad syntax. Only then is the text parsed again without
+    any fields, which fails for bad syntax alone.
     """
+    sealed = f"""concat('{{"sealed":{{"', seal, '":', {text}, ',"', seal, '":null}}}}')"""
 
     def read(element: T.DataType) -> str:
-        wrapper = record(pair=T.ArrayType(element), flaw=TEXT).simpleString()
-        return f"""from_json('{{"pair":[' || {text} || ',null]}}', '{wrapper}', {_OPTIONS})"""
+        wrapper = record(sealed=T.MapType(TEXT, element), flaw=TEXT).simpleString()
+        return f"from_json({sealed}, '{wrapper}', {_OPTIONS})"
+
+    def is_sound(name: str) -> str:
+        return f"{name}.flaw IS NULL AND map_keys({name}.sealed) = array(seal, seal)"
+
+    is_object = f"{is_sound('read')} OR {_let('bare', read(record()), is_sound('bare'))}"
+    checked = f"if({is_object}, get(map_values(read.sealed), 0), NULL)"
+    return _let("seal", f"string(xxhash64({text}))", _let("read", read(kind), checked))
 
-    is_alone = "size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
-    is_well_formed = f"read.flaw IS NULL OR {read(record())}.flaw IS NULL"
-    checked = f"if({is_alone} AND ({is_well_formed}), get(read.pair, 0), NULL)"
-    return _let("read", read(kind), checked)
+
+def _read_tagged(text: str, keys: Sequence[str], tagging: str, untag: Callable[[str], str]) -> str:
+    """SQL for a struct of the `keys`, read after each string or number is rewritten by `tagging`."""
+    tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}|{_NUMBER_TOKEN}', '"{tagging}"')"""
+    names = {key: tagging.replace("$1", key).replace("$2", "") for key in keys}
+    parsed = _object(tagged, record(**{f"`{name}`": TEXT for name in names.values()}))
+    fields = ", ".join(f"{untag(f'tagged.`{name}`')} AS {key}" for key, name in names.items())
+    return _let("tagged", parsed, f"struct({fields})")
 
 
 def _scalars(text: str, keys: Sequence[str]) -> str:
-    def scalar(key: str) -> str:
-        value = f"tagged.{_TAG}{key}"
+    def untag(value: str) -> str:
         return (
             f"CASE WHEN startswith({value}, '{_TAG}') THEN substr({value}, 2)"
-            f" WHEN {value} IN ('true', 'false') THEN {value} END AS {key}"
+            f" WHEN {value} IN ('true', 'false') THEN {value} END"
+        )
+
+    return _read_tagged(text, keys, f"{_TAG}$1$2", untag)
+
+
+def _numbers_as_written(text: str, keys: Sequence[str]) -> str:
+    """SQL for a struct of the keys' numbers, objects and arrays, with every number as written."""
+
+    def untag(value: str) -> str:
+        nested = f"regexp_replace({value}, r'{_TAGGED_NUMBER}|{_TAGGED_STRING}', '$1$2$3$2')"
+        return (
+            f"CASE WHEN NOT startswith({value}, '{_TAG}') THEN {nested}"
+            f" WHEN NOT endswith({value}, '|') THEN substr({value}, 3) END"
         )
 
-    tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}|{_NUMBER_TOKEN}', '"{_TAG}$1$2"')"""
-    parsed = _object(tagged, record(**{_TAG + key: TEXT for key in keys}))
-    return _let("tagged", parsed, f"struct({', '.join(map(scalar, keys))})")
+    return _read_tagged(text, keys, f"{_TAG}$1|$2", untag)
 
 
 def _may_be_rewritten(text: str, key: str, value: str) -> str:
-    """SQL for whether a key's parsed value may be a rewritten number; cheapest tests first."""
+    """SQL for whether a key's value may be or hold a rewritten number; cheapest tests first."""
     is_double = f"contains({value}, '.') AND {value} RLIKE r'{_JAVA_DOUBLE}'"
-    is_unquoted = rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-\d]'"""
+    is_one = f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES}) OR {is_double})"
+    is_nested = f"startswith({value}, '{{') OR startswith({value}, '[')"
+    holds_one = f"({is_nested}) AND {value} RLIKE r'{_REWRITTEN_INSIDE}'"
+    is_unquoted = rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-\d{{\[]'"""
     return (
-        f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES}) OR {is_double})"
-        f" AND ({is_unquoted} OR contains({text}, r'{_ASCII_ESCAPE}'))"
+        f"({is_one} OR {holds_one}) AND ({is_unquoted} OR contains({text}, r'{_ASCII_ESCAPE}'))"
     )
 
 
@@ -105,7 +135,7 @@ def parse_object(text: str, schema: T.StructType) -> Column:
 
     An integer field needs a JSON integer that fits it. A text field takes a string's content or
     any other value's JSON text. A field that is absent or doesn't fit is null on its own. Only the
-    rare text with a fraction in a text field is read a second time, to get it as written.
+    rare text with an unquoted fraction in a text field is read again, to get it as written.
     """
     parsed = _object(text, schema)
     texts = [field.name for field in schema if field.dataType == TEXT]
@@ -115,7 +145,7 @@ def parse_object(text: str, schema: T.StructType) -> Column:
         f"coalesce(written.{name}, parsed.{name}) AS {name}" if name in texts else f"parsed.{name}"
         for name in schema.names
     )
-    as_written = _let("written", _scalars(text, texts), f"struct({fields})")
+    as_written = _let("written", _numbers_as_written(text, texts), f"struct({fields})")
     in_doubt = " OR ".join(_may_be_rewritten(text, name, f"parsed.{name}") for name in texts)
     return F.expr(_let("parsed", parsed, f"if({in_doubt}, {as_written}, parsed)"))
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from questlens.schemas import MONEY
 
-# A decimal number with optional sign and exponent. A longer exponent names no usable amount, and
-# would make the cast compute an enormous power of ten.
+# A decimal number with optional sign and exponent. A longer exponent would make the cast compute
+# an enormous power of ten; such a number is either too large or rounds to 0.
 _NUMERIC_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\z"
+_VANISHING_TEXT = r"\A[+-]?((\d++\.?\d*+|\.\d++)[eE]-|(0++\.?0*+|\.0++)[eE]\+?)\d++\z"
 
 
 def parse_amount(text: Column) -> Column:
     """Numeric text as money, halves away from zero; null if it isn't numeric or is too large."""
-    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(MONEY))
+    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast(MONEY)).when(
+        text.rlike(_VANISHING_TEXT), F.lit(0).cast(MONEY)
+    )
 
 
 def amount_or_zero(text: Column) -> Column:
@@ -25,9 +28,14 @@ def as_money(total: Column) -> Column:
     return total.try_cast(MONEY)
 
 
+def total_of(amount: Column | str) -> Column:
+    """The sum of a group's amounts in a wider decimal, to add up or rank further; 0 for none."""
+    return F.zeroifnull(F.sum(amount))
+
+
 def sum_money(amount: Column | str) -> Column:
-    """The sum of a group's amounts as money; 0 if it has none."""
-    return as_money(F.zeroifnull(F.sum(amount)))
+    """The sum of a group's amounts as money. Only for a result's last step, as it can be null."""
+    return as_money(total_of(amount))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -99,7 +99,7 @@ def assert_read_as_python_reads(spark, texts):
         assert got["scalar"] == python_scalar(value), text
         assert got["fields"]["n"] == python_int(wanted.get("n")), text
         if isinstance(value, dict | list):
-            assert type(json.loads(got["fields"]["a"])) is type(value), text
+            assert python_object(f'{{"a":{got["fields"]["a"]}}}') == {"a": value}, text
         else:
             assert got["fields"]["a"] == python_scalar(value), text
         types = sorted((entry["key"], entry["json_type"]) for entry in got["types"])
@@ -140,6 +140,8 @@ def test_only_one_standard_json_object_is_an_object(spark):
     others = [None, "", " ", "null", "7", '"{}"', "[]", '[{"a":1}]', "{", '{"a":1', '{"a":"x']
     others += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},null']
     others += ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\\q"}', '{"a":"\t"}']
+    escapes = [",null]} junk", ',null],"x":[1', "}} junk", ',"x":1', '},"sealed":{"x":{"a":2}']
+    others += [start + escape for start in ('{"a":1}', '{"a":1,"n":"x"}') for escape in escapes]
     assert set(evaluate(spark, others, parse_object("text", FIELDS)).values()) == {None}
     assert set(evaluate(spark, others, scalars("text", ["a"])["a"]).values()) == {None}
 
@@ -151,6 +153,13 @@ def test_numbers_in_text_fields_stay_as_written(spark):
     assert evaluate(spark, texts, parse_object("text", FIELDS)["a"]) == texts
 
 
+def test_numbers_inside_nested_values_stay_as_written(spark):
+    values = ['{"value":2.490,"item_id":7.10}', "[1e400,-0]", '{"v":{"w":[12345678901234.5678]}}']
+    values += ['{"|7":"|7","":"","s|":["a|\\"|",1.50,"2.50",true,null]}']
+    texts = {f'{{"n": 1, "a" : {value}}}': value for value in values}
+    assert evaluate(spark, texts, parse_object("text", FIELDS)["a"]) == texts
+
+
 def test_a_value_after_a_very_long_string_is_found(spark):
     long_text = json.dumps({"debug": {"a": 1, "trace": 'line "x"\n' * 100_000}, "a": 2.5})
     found = evaluate(spark, [long_text, long_text[:-50]], scalars("text", ["a"])["a"])
@@ -183,9 +192,9 @@ def test_times_are_cut_and_written_in_utc(spark):
 def test_amounts_are_exact_with_halves_away_from_zero(spark):
     numeric = ["2.490", "249e-2", "+3", "-0.00005", "0.00004999", "12345678901234.56785", "1E-400"]
     junk = ["2,49", "$2.49", "NaN", "true", "", " 1", "1\n", "١٢", "1e14", "99999999999999.99995"]
-    junk += ["1e999999999", "1e-999999999", None]
+    junk += ["1e999999999", None]
     expected = {text: Decimal(text).quantize(Decimal("0.0001"), ROUND_HALF_UP) for text in numeric}
-    expected |= dict.fromkeys(junk)
+    expected |= dict.fromkeys(junk) | dict.fromkeys(["1e-999999999", "0.0e10000"], 0)
     assert evaluate(spark, expected, parse_amount(F.col("text"))) == expected
 
 
