@@ -7,26 +7,32 @@ from questlens.functions import rules
 from questlens.functions.money import ratio
 from questlens.sources.datasets import read_events
 
+_RELEASE = ("platform", "game_version")
+
 
 def rejects_by_release(events: DataFrame) -> DataFrame:
-    """Per platform and game version, its sessions' events and how many of them are rejected.
+    """Per platform and game version, all its events and how many of them are rejected.
 
     A broken event has mostly lost its own version, so a whole session is put down to the release
-    of its latest event that names one. Sessions that never name one have a row with nulls.
+    of its latest event that names one. An event without a session counts for the release that it
+    names itself. Whatever names none is counted in a row with nulls.
     """
-    sighting = F.struct("event_timestamp", "platform", "game_version")
+    in_session, names_release = rules.present("session_id"), rules.present(*_RELEASE)
+    release = F.when(names_release, F.struct(*_RELEASE))
+    sighting = F.when(names_release, F.struct("event_timestamp", release.alias("release")))
     return (
-        events.where(rules.present("session_id"))
-        .groupBy("session_id")
+        events.groupBy(
+            F.when(in_session, F.col("session_id")).alias("session"), F.when(~in_session, release)
+        )
         .agg(
-            F.max(F.when(rules.present("platform", "game_version"), sighting)).alias("release"),
+            F.max(sighting)["release"].alias("release"),
             F.count("*").alias("events"),
             F.count(rules.error_reason()).alias("rejected"),
         )
         .groupBy("release.platform", "release.game_version")
         .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(F.col("rejected") > 0).alias("affected_sessions"),
+            F.count("session").alias("sessions"),
+            F.count(F.when(F.col("rejected") > 0, F.col("session"))).alias("affected_sessions"),
             F.sum("events").alias("events"),
             F.sum("rejected").alias("rejected_events"),
         )
