@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from questlens.functions.money import as_money
 
-Merge = Callable[[DataFrame], DataFrame]
+# Takes the rows, and the names of any columns to keep as further keys.
+Merge = Callable[..., DataFrame]
 
 
 def add_up(key: Sequence[str], measures: Sequence[str]) -> Merge:
     """A merge that sums the `measures` of each key."""
-    return lambda rows: rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
+
+    def merge(rows: DataFrame, *also_by: str) -> DataFrame:
+        return rows.groupBy(*key, *also_by).agg(*[F.sum(name).alias(name) for name in measures])
+
+    return merge
 
 
 def keep_greatest(key: Sequence[str], by: Sequence[str]) -> Merge:
     """A merge that keeps each key's greatest row, comparing the `by` columns in turn."""
-    return lambda rows: (
-        rows.groupBy(*key).agg(F.max(F.struct(*by)).alias("_kept")).select(*key, "_kept.*")
-    )
+
+    def merge(rows: DataFrame, *also_by: str) -> DataFrame:
+        greatest = rows.groupBy(*key, *also_by).agg(F.max(F.struct(*by)).alias("_kept"))
+        return greatest.select(*key, *also_by, "_kept.*")
+
+    return merge
 
 
 def total_as_money(name: str) -> Callable[[DataFrame], DataFrame]:

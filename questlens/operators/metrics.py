@@ -91,7 +91,7 @@ def with_sequence(metrics: DataFrame, sequence: Column) -> DataFrame:
     return metrics.select(*schemas.MINUTE_METRICS.names, version.alias("version"))
 
 
-def latest_metrics(rows: DataFrame, version: str = "version") -> DataFrame:
+def latest_metrics(rows: DataFrame, *also_by: str, version: str = "version") -> DataFrame:
     """The row with the greatest version for each key. Null and '' are different keys."""
     merge = keep_greatest(METRIC_KEY, by=[version, "window_end", *COUNTS])
-    return merge(rows).select(*schemas.MINUTE_METRICS.names, version)
+    return merge(rows, *also_by).select(*schemas.MINUTE_METRICS.names, version, *also_by)

@@ -20,7 +20,7 @@ def _run_loader(
     if earlier is not None:
         table.append(earlier, label="imported")
     Runner(spark, folders.checkpoints).run(route.loader_name, route.loader(feed, table))
-    return table.read()
+    return table.records()
 
 
 def load_raw_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

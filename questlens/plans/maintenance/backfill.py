@@ -34,7 +34,7 @@ def backfill_raw_events(spark: SparkSession, data_dir: str, output: str | None =
     """Rebuild the raw table from the event history and return it."""
     table = Table(spark, warehouse.RAW_EVENTS, output_folders(spark, output).tables)
     rebuild_raw_events(read_events(spark, data_dir), table)
-    return table.read()
+    return table.records()
 
 
 def backfill_session_metrics(
@@ -43,7 +43,7 @@ def backfill_session_metrics(
     """Rebuild the minute metrics from the event history and return them."""
     table = Table(spark, warehouse.SESSION_METRICS, output_folders(spark, output).tables)
     rebuild_session_metrics(read_events(spark, data_dir), table)
-    return table.read()
+    return table.records()
 
 
 def backfill_player_revenue(
@@ -52,4 +52,4 @@ def backfill_player_revenue(
     """Rebuild the revenue totals from the event history and return them."""
     table = Table(spark, warehouse.PLAYER_REVENUE, output_folders(spark, output).tables)
     rebuild_player_revenue(read_events(spark, data_dir), table)
-    return table.read()
+    return table.records()

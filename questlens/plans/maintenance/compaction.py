@@ -22,7 +22,7 @@ def compact_session_metrics(
     inserted = with_sequence(read_dataset(spark, data_dir, "stored_metrics"), F.col("insert_id"))
     table = Table(spark, warehouse.SESSION_METRICS, output_folders(spark, output).tables)
     table.replace_all(latest_metrics(inserted))
-    return table.read()
+    return table.records()
 
 
 def compact_player_revenue(
@@ -31,4 +31,4 @@ def compact_player_revenue(
     """Add each key's partial revenue sums up to one row."""
     table = Table(spark, warehouse.PLAYER_REVENUE, output_folders(spark, output).tables)
     table.replace_all(sum_revenue(read_dataset(spark, data_dir, "stored_revenue")))
-    return table.read()
+    return table.records()

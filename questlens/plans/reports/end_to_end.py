@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from questlens.plans.ingest.service import capture_service
-from questlens.plans.reports.standing import count_by_reason, platform_activity, top_players
+from questlens.plans.reports.standing import count_by_reason, newest_activity, top_players
 from questlens.sources.tables import Table
 from questlens.streaming import routes
 
 
 def _fill_table(
     spark: SparkSession, data_dir: str, route: routes.Route, output: str | None
-) -> DataFrame:
+) -> Table:
     service = capture_service(spark, data_dir, output, [route])
     service.catch_up()
-    return Table(spark, route.table, service.tables).read()
+    return Table(spark, route.table, service.tables)
 
 
 def revenue_leaderboard_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream purchases into the revenue table and report its ten top players."""
-    return top_players(_fill_table(spark, data_dir, routes.PLAYER_REVENUE, output))
+    return top_players(_fill_table(spark, data_dir, routes.PLAYER_REVENUE, output).read_stored())
 
 
 def platform_activity_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream closed minutes into the metrics table and report its newest activity."""
-    return platform_activity(_fill_table(spark, data_dir, routes.SESSION_METRICS, output))
+    return newest_activity(_fill_table(spark, data_dir, routes.SESSION_METRICS, output))
 
 
 def dead_letter_breakdown_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream rejects into the dead-letter table and count them by reason."""
-    return count_by_reason(_fill_table(spark, data_dir, routes.DEAD_LETTER, output))
+    return count_by_reason(_fill_table(spark, data_dir, routes.DEAD_LETTER, output).read())

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens import schemas
-from questlens.functions.money import sum_money
+from questlens.functions.money import as_money, total_of
 from questlens.operators.events import decode_objects
 from questlens.operators.metrics import latest_metrics
 from questlens.sources.datasets import read_dataset
+from questlens.sources.tables import Table
 
 
 def top_players(totals: DataFrame, size: int = 10) -> DataFrame:
     """The players with the highest revenue over all countries and platforms.
 
-    A player who is stored under two usernames has two entries.
+    A player who is stored under two usernames has two entries. A revenue that is too large for
+    its column is shown as null, but is ranked by its full value.
     """
     return (
         totals.groupBy("user_id", "username")
         .agg(
-            sum_money("total_revenue_usd").alias("revenue"),
+            total_of("total_revenue_usd").alias("revenue"),
             F.sum("purchase_count").alias("purchases"),
         )
         .orderBy(F.desc("revenue"), "user_id", "username")
         .limit(size)
+        .withColumn("revenue", as_money(F.col("revenue")))
     )
 
 
@@ -43,6 +46,14 @@ def platform_activity(metrics: DataFrame, size: int = 20) -> DataFrame:
     )
 
 
+def newest_activity(metrics: Table, size: int = 20) -> DataFrame:
+    """`platform_activity` of the metrics table, from its newest date alone if that has enough."""
+    dates = metrics.partitions()[::-1]
+    report = platform_activity(metrics.read(dates[:1]), size)
+    # Every date gives one row at least.
+    return report if report.count() == size else platform_activity(metrics.read(dates[:size]), size)
+
+
 def count_by_reason(dead_letters: DataFrame) -> DataFrame:
     """The number of dead letters for each reason."""
     return dead_letters.groupBy("error_reason").agg(F.count("*").alias("cnt"))

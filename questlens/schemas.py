@@ -87,3 +87,4 @@ REVENUE_TOTALS = record(
     purchase_count=BIGINT,
 )
 SHOP_CATALOG = record(item_id=TEXT, price_usd=MONEY)
+ACCOUNT_REVIEWS = record(review_id=BIGINT, user_id=TEXT, reviewed_at=TIME, verdict=TEXT)

@@ -1,8 +1,17 @@
-"""The input tables of a data folder, each a Parquet file or folder called `<name>.parquet`."""
+"""The input tables of a data folder, each a Parquet file or folder called `<name>.parquet`.
+
+The output folder of the ingest service is a data folder too. Its event history, metrics and
+revenue tables are then read where they lie.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questlens import schemas
+from questlens.sources import warehouse
+from questlens.sources.folders import Folder
+from questlens.sources.tables import Table
+from questlens.workspace import output_folders
 
 CAPTURED_TOPICS = (
     "event_messages",
@@ -18,11 +27,28 @@ DATASETS = {
     "stored_metrics": schemas.INSERTED_METRICS,
     "stored_revenue": schemas.REVENUE_TOTALS,
     "shop_catalog": schemas.SHOP_CATALOG,
+    "account_reviews": schemas.ACCOUNT_REVIEWS,
+}
+
+_SERVICE_TABLES = {
+    "game_events": warehouse.EVENT_HISTORY,
+    "stored_metrics": warehouse.SESSION_METRICS,
+    "stored_revenue": warehouse.PLAYER_REVENUE,
 }
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
+    if name in _SERVICE_TABLES and not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        table = Table(spark, _SERVICE_TABLES[name], output_folders(spark, data_dir).tables)
+        if table.exists():
+            # The table has one row per key already, so the order of insertion doesn't matter.
+            rows = table.read_stored().withColumn("insert_id", F.lit(0).cast("long"))
+            return rows.select(DATASETS[name].names)
+    return _read_files(spark, data_dir, name)
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -30,7 +56,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream whose first batch is everything the table holds now."""
     # A file stream accepts a single file only through a pattern, and a pattern that matches
     # nothing is just an idle stream. The batch reader is what reports a missing table.
-    schema = read_dataset(spark, data_dir, name).schema
+    schema = _read_files(spark, data_dir, name).schema
     return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

@@ -24,6 +24,14 @@ class Folder:
         """Create a folder inside this one, if it is missing."""
         self._file_system.mkdirs(self._path(f"{self._root}/{name}"))
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name exists inside this one."""
+        return self._file_system.exists(self._path(f"{self._root}/{name}"))
+
+    def remove(self, name: str) -> None:
+        """Delete a folder inside this one. Only for folders that the caller has just made."""
+        self._file_system.delete(self._path(f"{self._root}/{name}"), True)
+
     def write(self, name: str, text: str = "") -> None:
         """Create a small file that must not exist yet."""
         with closing(self._file_system.create(self._path(f"{self._root}/{name}"), False)) as file:

@@ -1,9 +1,9 @@
 """Partitioned Parquet tables that streams, backfills and compactions can safely write.
 
-Each write is one *load*, an ordinary partitioned Parquet write followed by an empty receipt:
+Each write is one *load*, an ordinary partitioned Parquet write followed by a small receipt:
 
     <table>/<partition column>=<value>/load=<name>/part-*.parquet
-    <table>/_loads/<name>
+    <table>/_loads/<page>/<receipt>
     <table>/_schema
 
 Readers only see loads with a receipt, so an interrupted write changes nothing, and a batch whose
@@ -11,7 +11,7 @@ receipt exists is not stored again. A load that replaces data hides the earlier
 deleting them. In a keyed table a load holds only the changed keys and readers merge the loads, so
 the cost of a write follows the batch and not the table.
 
-One stream may append to a table at a time, and one backfill or compaction may run beside it.
+One stream may write to a table at a time, and one other job may run beside it.
 """
 
 import re
@@ -19,8 +19,7 @@ import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from enum import StrEnum
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,26 +29,60 @@ from questlens.functions.times import utc_date
 from questlens.schemas import DATE, TEXT, extend
 from questlens.session import session_defaults
 from questlens.sources.folders import Folder
+from questlens.sources.receipts import Contents, Effect, Loads, Receipt, Receipts, appended_to
+
+# The partition of all text that isn't a code.
+OTHER = "other"
 
-_RECEIPTS = "_loads"
 _SCHEMA_FILE = "_schema"
 
+# A stream folds this many loads of one tier into one load of the next.
+_LOADS_PER_FOLD = 16
+
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _MIN_TASK_BYTES = 2 << 20
 _MAX_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's partition column; `derive` computes it if it isn't one of the row's own."""
+    """A table's partition column; `derive` computes it if it isn't one of the row's own.
+
+    Filters prune partitions in one of two ways. A derived column that is `shown` is handed to
+    readers as an extra column. Or `relate` tells Spark how a scan's rows and partition column go
+    together, without changing any row; it is told whether the scan is of `OTHER`.
+    """
 
     column: str
     derive: Callable[[], Column] | None = None
     kind: T.DataType = DATE
+    shown: bool = False
+    relate: Callable[[DataFrame, bool], DataFrame] = lambda scan, is_other: scan
 
 
 def by_date_of(time: str, column: str) -> Partitioning:
-    """Partitioning by the UTC date of a time column."""
-    return Partitioning(column, lambda: utc_date(time))
+    """Partitioning by the UTC date of a time, which readers get as `column`.
+
+    A filter on that column prunes partitions. One on the time skips rows by the files' statistics.
+    """
+    return Partitioning(column, lambda: utc_date(time), shown=True)
+
+
+def by_code(text: str, column: str, pattern: str) -> Partitioning:
+    """Partitioning by a text that normally is a short code. Filters on the text prune.
+
+    Clients choose the text, so it can be empty or unfit for a path. All values that don't match
+    `pattern` share one folder, which also bounds the number of folders.
+    """
+
+    def derive() -> Column:
+        return F.when(F.col(text).rlike(rf"\A{pattern}\z"), F.col(text)).otherwise(OTHER)
+
+    def relate(scan: DataFrame, is_other: bool) -> DataFrame:
+        folder = F.col(column)
+        return scan.where(folder == derive()) if is_other else scan.withColumn(text, folder)
+
+    return Partitioning(column, derive, TEXT, relate=relate)
 
 
 @dataclass(frozen=True)
@@ -57,55 +90,19 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     `merge` makes the table keyed. It reduces rows to one per key, and must give the same result
-    however the rows are split between repeated applications. `present` turns stored rows into
-    those that readers see, if they hold more than that for the sake of the merge.
+    however the rows are split between repeated applications. A shown partition column is named to
+    it as a further key. `present` turns stored rows into those that readers see, if they hold more
+    than that for the sake of the merge.
     """
 
     name: str
     schema: T.StructType
     partitioning: Partitioning
     sort_by: tuple[str, ...]
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[..., DataFrame] | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
 
 
-class _Effect(StrEnum):
-    """What a load does to the earlier ones."""
-
-    APPEND = "append"
-    REPLACE_PARTITIONS = "partitions"
-    REPLACE_ALL = "table"
-
-
-class _Load(NamedTuple):
-    """A load is placed by how many appends, and how many loads in all, it found at its start."""
-
-    appends_before: int
-    loads_before: int
-    effect: _Effect
-    attempt: str
-    label: str
-
-    @classmethod
-    def after(cls, loads: list["_Load"], effect: _Effect, label: str) -> "_Load":
-        appends = sum(load.effect is _Effect.APPEND for load in loads)
-        return cls(appends, len(loads), effect, secrets.token_hex(4), label)
-
-    @classmethod
-    def parse(cls, name: str) -> "_Load":
-        appends_before, loads_before, effect, attempt, label = name.split("-", 4)
-        return cls(int(appends_before), int(loads_before), _Effect(effect), attempt, label)
-
-    @property
-    def name(self) -> str:
-        return "-".join(map(str, self))
-
-    @property
-    def place(self) -> tuple[int, bool, int]:
-        """Sorts a replacement before every append that it could not see."""
-        return self.appends_before, self.effect is _Effect.APPEND, self.loads_before
-
-
 class Table:
     """The table described by `spec`, kept in the folder of that name under `root`."""
 
@@ -115,131 +112,227 @@ class Table:
         self.root = root
         self.path = f"{root}/{spec.name}"
         self._folder = Folder(spark, self.path)
+        self._receipts = Receipts(self._folder)
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._folder.holds(_SCHEMA_FILE)
+
+    def has_been_written(self) -> bool:
+        """Whether any write to the table has ever been completed."""
+        return self._receipts.contents().next_number > 0
 
     def create(self) -> None:
         """Create the table, empty, unless it exists. Raises if it exists with another schema."""
         schema = self.spec.schema.simpleString()
-        if not self._folder.find(_SCHEMA_FILE):
+        if not self.exists():
             self._folder.write(_SCHEMA_FILE, schema)
         elif (stored := self._folder.read(_SCHEMA_FILE)) and stored != schema:
             raise ValueError(f"{self.path} was created as {stored}, not as {schema}")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, one per key in a keyed table; optionally of some partitions only."""
-        if not self._folder.find(_SCHEMA_FILE):
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        rows = self._read_folders(self._live_folders(self._loads(), partitions))
+        rows = self.read_stored(partitions)
         return self.spec.present(rows) if self.spec.present else rows
 
-    def partitions_of(self, label: str) -> list[str]:
-        """The partitions that the load with this label wrote to."""
-        labelled = [load for load in self._loads() if load.label == label]
-        return [value for _, value, _ in self._folders(labelled)]
+    def records(self) -> DataFrame:
+        """All current rows, without a partition column that the table has derived for them."""
+        partitioning = self.spec.partitioning
+        return self.read().drop(partitioning.column) if partitioning.shown else self.read()
+
+    def read_stored(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """Like `read`, but with all that is stored, such as versions and totals in full width."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self._read_loads(_only(self._receipts.contents().live, partitions))
+
+    def partitions(self) -> list[str]:
+        """The values of the partitions that hold rows, in ascending order of their text."""
+        return sorted(self._receipts.contents().live)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the partitions that `rows` fall into."""
+        values = self._with_partition(rows).select(self.spec.partitioning.column).distinct()
+        return [str(value) for (value,) in values.collect()]
+
+    def holds(self, label: str) -> bool:
+        """Whether a load has this label. Of labels 'series.member' only the latest is known."""
+        return self._receipts.contents().holds(label)
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
         """Add rows, or upsert them into a keyed table, unless this label is already stored.
 
         Returns whether the rows were written. Rows without a label always are.
         """
-        if not re.fullmatch(r"[\w-]*", label, re.ASCII):
-            raise ValueError(f"A label may only hold letters, digits, _ and -: {label!r}")
-        loads = self._loads()
-        if label and any(load.label == label for load in loads):
+        if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
+            raise ValueError(f"A label may only hold letters, digits, _, . and -: {label!r}")
+        if label and self.holds(label):
             return False
-        self._write(self._merged(rows), loads, _Effect.APPEND, label)
+        load, written = self._write(self._merged(rows))
+        self._file(Effect.APPEND, load, {partition: [] for partition in written}, label)
         return True
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def append_batch(self, rows: DataFrame, label: str) -> bool:
+        """`append` for a stream, which also folds small loads into larger ones as they pile up.
+
+        Only loads of one tier are folded, so the loads of a partition, and the times that a row is
+        rewritten, both grow with the logarithm of the number of batches.
+        """
+        stored, tier = self.append(rows, label), 0
+        while due := self._due_for_folding(tier):
+            self._fold(due)
+            tier += 1
+        return stored
+
+    def replace_partitions(self, rows: DataFrame, label: str = "") -> None:
         """Replace the partitions that `rows` fall into. Keyed rows must be one per key."""
-        self._write(rows, self._loads(), _Effect.REPLACE_PARTITIONS)
+        self._replace(self._receipts.contents(), rows, (), label)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table. Keyed rows must be one per key."""
-        self._write(rows, self._loads(), _Effect.REPLACE_ALL)
+        earlier = self._receipts.contents()
+        self._replace(earlier, rows, earlier.live)
+
+    def rewrite(self, partitions: Collection[object], change: Callable) -> None:
+        """Replace some partitions by what `change` makes of their stored rows, even by nothing."""
+        earlier = self._receipts.contents()
+        if chosen := _only(earlier.live, partitions):
+            self._replace(earlier, change(self._read_loads(chosen)), chosen)
 
     def compact(self, min_loads: int = 2) -> None:
         """Rewrite each partition that has at least `min_loads` loads as one sorted load."""
-        loads = self._loads()
-        crowded = {
-            value: folders
-            for value, folders in self._live_folders(loads).items()
-            if len(folders) >= min_loads
-        }
-        if crowded:
-            self._write(self._read_folders(crowded), loads, _Effect.REPLACE_PARTITIONS)
+        live = self._receipts.contents().live
+        if crowded := {value: loads for value, loads in live.items() if len(loads) >= min_loads}:
+            self._fold(crowded)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that later loads have replaced, for a retention job to expire."""
-        loads = self._loads()
-        live = {folder for folders in self._live_folders(loads).values() for folder in folders}
-        return [folder for _, _, folder in self._folders(loads) if folder not in live]
+        """Folders that later loads have replaced, for a retention job to expire.
+
+        Unlike reads and writes, this goes through the table's whole history.
+        """
+        filed = {receipt.load for receipt in self._receipts.since(Contents())}
+        live = self._receipts.contents().live
+        return [
+            f"{self.path}/{self._folder_of(partition, load)}"
+            for partition, load in self._find_folders("*")
+            if load in filed and load not in live.get(partition, ())
+        ]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.spec.merge(rows) if self.spec.merge else rows
 
-    def _loads(self) -> list[_Load]:
-        receipts = self._folder.find(f"{_RECEIPTS}/*")
-        loads = [_Load.parse(receipt.partition("/")[2]) for receipt in receipts]
-        return sorted(loads, key=lambda load: load.place)
-
-    def _folders(
-        self, loads: list[_Load], partitions: Collection[object] | None = None
-    ) -> list[tuple[_Load, str, str]]:
-        """(load, partition value, path) for each folder of these loads, oldest load first."""
-        by_name = {load.name: load for load in loads}
-        found = []
-        for wanted in ["*"] if partitions is None else set(map(str, partitions)):
-            for folder in self._folder.find(f"{self.spec.partitioning.column}={wanted}/load=*"):
-                value, name = (part.partition("=")[2] for part in folder.split("/"))
-                if name in by_name:
-                    found.append((by_name[name], value, f"{self.path}/{folder}"))
-        return sorted(found, key=lambda entry: entry[0].place)
-
-    def _live_folders(
-        self, loads: list[_Load], partitions: Collection[object] | None = None
-    ) -> dict[str, list[str]]:
-        """The folders that no later load has replaced, by partition value."""
-        resets = [i for i, load in enumerate(loads) if load.effect is _Effect.REPLACE_ALL]
-        live = defaultdict(list)
-        for load, value, folder in self._folders(loads[max(resets, default=0) :], partitions):
-            if load.effect is not _Effect.APPEND:
-                live[value].clear()
-            live[value].append(folder)
-        return live
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        column, derive = self.spec.partitioning.column, self.spec.partitioning.derive
+        return rows.withColumn(column, derive()) if derive else rows
+
+    def _folder_of(self, partition: str, load: str) -> str:
+        return f"{self.spec.partitioning.column}={partition}/load={load}"
+
+    def _find_folders(self, load: str) -> list[list[str]]:
+        """The partition value and load name of each folder whose load matches a pattern."""
+        folders = self._folder.find(self._folder_of("*", load))
+        return [[part.partition("=")[2] for part in folder.split("/")] for folder in folders]
+
+    def _read_loads(self, live: Loads) -> DataFrame:
+        """Only the partitions that have several loads go through the merge."""
+        scans = defaultdict(list)
+        for partition, loads in live.items():
+            needs_merge = bool(self.spec.merge) and len(loads) > 1
+            paths = [f"{self.path}/{self._folder_of(partition, load)}" for load in loads]
+            scans[needs_merge, partition == OTHER] += paths
+        partitioning = self.spec.partitioning
+        schema = extend(self.spec.schema, **{partitioning.column: partitioning.kind}, load=TEXT)
+        shown = [partitioning.column] * partitioning.shown
+        columns = self.spec.schema.names + shown
+        if not scans:
+            return self.spark.read.schema(schema).parquet().select(columns)
+
+        parts = []
+        for (needs_merge, is_other), paths in scans.items():
+            scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            rows = partitioning.relate(scan, is_other)
+            parts.append((self.spec.merge(rows, *shown) if needs_merge else rows).select(columns))
+        return reduce(DataFrame.union, parts)
+
+    def _due_for_folding(self, tier: int) -> Loads:
+        of_tier = {
+            partition: [load for load in loads if _tier_of(load) == tier]
+            for partition, loads in self._receipts.contents().live.items()
+        }
+        return {value: loads for value, loads in of_tier.items() if len(loads) >= _LOADS_PER_FOLD}
+
+    def _fold(self, sources: Loads) -> None:
+        tier = 1 + max(_tier_of(load) for loads in sources.values() for load in loads)
+        load, _ = self._write(self._read_loads(sources), tier)
+        self._file(Effect.FOLD, load, sources)
+
+    def _replace(
+        self, earlier: Contents, rows: DataFrame, also: Collection[str], label: str = ""
+    ) -> None:
+        """Hide what the partitions held `earlier`, but not what has been appended since."""
+        load, written = self._write(rows, tier=1)
+        since = self._receipts.since(earlier)
+        remaining = {
+            partition: [load] * (partition in written) + appended_to(partition, since)
+            for partition in (*written, *also)
+        }
+        number = since[-1].number + 1 if since else earlier.next_number
+        self._receipts.file(Receipt(number, Effect.REPLACE, load, label, remaining))
+
+    def _file(self, effect: Effect, load: str, loads: Loads, label: str = "") -> None:
+        number = self._receipts.contents().next_number
+        self._receipts.file(Receipt(number, effect, load, label, loads))
 
-    def _read_folders(self, by_partition: dict[str, list[str]]) -> DataFrame:
-        schema, partitioning = self.spec.schema, self.spec.partitioning
-        stored_schema = extend(schema, load=TEXT)
-        if partitioning.derive:
-            stored_schema = extend(stored_schema, **{partitioning.column: partitioning.kind})
-        paths = [folder for folders in by_partition.values() for folder in folders]
-        reader = self.spark.read.schema(stored_schema)
-        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
-        if len(paths) > len(by_partition):
-            rows = self._merged(rows)
-        return rows.select(*schema.names)
-
-    def _write(self, rows: DataFrame, after: list[_Load], effect: _Effect, label: str = "") -> None:
+    def _write(self, rows: DataFrame, tier: int = 0) -> tuple[str, list[str]]:
+        """Write a load that doesn't count yet, and give its name and partitions."""
         self.create()
-        load = _Load.after(after, effect, label)
-        partitioning = self.spec.partitioning
+        load, partition = f"{tier}-{secrets.token_hex(8)}", self.spec.partitioning.column
         columns = [f"{f.name}::{f.dataType.simpleString()} AS {f.name}" for f in self.spec.schema]
-        rows = rows.selectExpr(*columns)
-        if partitioning.derive:
-            rows = rows.withColumn(partitioning.column, partitioning.derive())
+        rows = self._with_partition(rows.selectExpr(*columns))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = (
-            rows.hint("rebalance", partitioning.column)
-            .withColumn("load", F.lit(load.name))
-            .sortWithinPartitions(partitioning.column, "load", *self.spec.sort_by)
-            .write.partitionBy(partitioning.column, "load")
+            rows.hint("rebalance", partition)
+            .withColumn("load", F.lit(load))
+            .sortWithinPartitions(partition, "load", *self.spec.sort_by)
+            .write.partitionBy(partition, "load")
             .option("partitionOverwriteMode", "dynamic")
         )
         # The load's name is new, so nothing is overwritten. This mode is used because it stages
         # each write apart from the others, where appends would share one temporary folder.
-        with session_defaults(rows.sparkSession, _task_sizes(rows)):
+        with session_defaults(rows.sparkSession, _TIME_STATISTICS | _task_sizes(rows)):
             writer.parquet(self.path, mode="overwrite")
-        self._folder.write(f"{_RECEIPTS}/{load.name}")
+        return load, [value for value, _ in self._find_folders(load)]
+
+
+class TidyTable(Table):
+    """A table that remembers the folders that it writes, so that it can free them again."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, root: str):
+        super().__init__(spark, spec, root)
+        self._own: set[tuple[str, str]] = set()
+
+    def free_own_superseded(self) -> None:
+        """Delete the folders that this object wrote and that no longer count, and no others."""
+        live = self._receipts.contents().live
+        for partition, load in sorted(self._own):
+            if load not in live.get(partition, ()):
+                self._folder.remove(self._folder_of(partition, load))
+                self._own.remove((partition, load))
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> tuple[str, list[str]]:
+        load, written = super()._write(rows, tier)
+        self._own.update((partition, load) for partition in written)
+        return load, written
+
+
+def _only(live: Loads, partitions: Collection[object] | None) -> Loads:
+    if partitions is None:
+        return live
+    return {value: live[value] for value in map(str, partitions) if value in live}
+
+
+def _tier_of(load: str) -> int:
+    return int(load.partition("-")[0])
 
 
 def _task_sizes(rows: DataFrame) -> dict[str, str]:

@@ -1,9 +1,9 @@
-"""The four tables that the stream jobs fill and the reports read."""
+"""The four tables that the stream jobs fill and the reports read, and the event history."""
 
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens import schemas
@@ -11,18 +11,7 @@ from questlens.operators.merges import total_as_money
 from questlens.operators.metrics import METRIC_KEY, VERSION, latest_metrics
 from questlens.operators.revenue import sum_revenue
 from questlens.schemas import BIGINT, DATE, INT, MONEY_TOTAL, TEXT, TIME
-from questlens.sources.tables import Partitioning, Table, TableSpec, by_date_of
-
-
-def _country_code() -> Column:
-    """The folder for a row's country, which itself is stored unchanged in the files.
-
-    Clients choose the text, so it can be empty or unfit for a path. All such values share one
-    folder, which also bounds the number of folders.
-    """
-    country = F.col("country")
-    return F.when(country.rlike(r"\A[A-Za-z]{2}\z"), F.upper(country)).otherwise("other")
-
+from questlens.sources.tables import Partitioning, Table, TableSpec, by_code, by_date_of
 
 BY_WINDOW_DATE = by_date_of("window_start", "window_date")
 
@@ -58,7 +47,7 @@ SESSION_METRICS = TableSpec(
 PLAYER_REVENUE = TableSpec(
     name="player_revenue",
     schema=schemas.extend(schemas.REVENUE_TOTALS, total_revenue_usd=MONEY_TOTAL),
-    partitioning=Partitioning("country_code", _country_code, TEXT),
+    partitioning=by_code("country", "country_code", "[A-Z]{2}"),
     sort_by=("user_id", "platform"),
     merge=sum_revenue,
     present=total_as_money("total_revenue_usd"),
@@ -78,6 +67,13 @@ DEAD_LETTER_EVENTS = TableSpec(
     sort_by=("received_at",),
 )
 
+EVENT_HISTORY = TableSpec(
+    name="event_history",
+    schema=schemas.EVENT_HISTORY,
+    partitioning=by_date_of("arrived_at", "arrival_date"),
+    sort_by=("event_name", "user_id", "event_timestamp"),
+)
+
 
 class Warehouse:
     """The four tables under one folder."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from questlens import schemas
-from questlens.sources.tables import TableSpec, by_date_of
+from questlens.sources import warehouse
 from questlens.streaming.views import LiveView
 
 
@@ -13,12 +13,7 @@ def archived_events(decoded: DataFrame) -> DataFrame:
 
 
 EVENT_HISTORY = LiveView(
-    table=TableSpec(
-        name="event_history",
-        schema=schemas.EVENT_HISTORY,
-        partitioning=by_date_of("arrived_at", "arrival_date"),
-        sort_by=("event_name", "user_id", "event_timestamp"),
-    ),
+    table=warehouse.EVENT_HISTORY,
     reads=schemas.EVENT,
     transform=archived_events,
 )

@@ -72,7 +72,7 @@ def store_batches(rows: DataFrame, store: BatchStore, mode: str = "append") -> D
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # A stateful stream turns adaptive execution off, but storing is plain batch work.
         with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            if not store(batch, f"{stream_id}-{batch_id}"):
+            if not store(batch, f"{stream_id}.{batch_id}"):
                 # The stream's state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 

@@ -10,7 +10,11 @@ import pytest
 from questlens import schemas
 from questlens.operators.events import raw_event_rows
 from questlens.plans.maintenance import backfill, compaction
+from questlens.plans.reports.standing import newest_activity
+from questlens.sources import receipts
+from questlens.sources import tables as stored
 from questlens.sources.folders import Folder
+from questlens.sources.receipts import Effect, Receipt, Receipts
 from questlens.sources.tables import Table
 from questlens.sources.warehouse import Warehouse
 from tests.builders import at, event, frame, purchase, tuples, write_tables
@@ -42,7 +46,7 @@ def test_a_table_must_be_created_and_is_then_empty_with_its_schema(tables):
         with pytest.raises(FileNotFoundError):
             table.read()
         table.create()
-    assert tables.session_metrics.read().schema == schemas.MINUTE_METRICS
+    assert tables.session_metrics.records().schema == schemas.MINUTE_METRICS
     assert tables.player_revenue.read().schema == schemas.REVENUE_TOTALS
     assert {events for _, events in tuples(tables.event_counts())} == {0}
 
@@ -80,9 +84,9 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tables):
         "md5(string(id))", "''", "'US'", "'ios'", "1", "1"
     )
     tables.player_revenue.replace_all(one_country.toDF(*schemas.REVENUE_TOTALS.names))
-    stored = tables.player_revenue.read()
-    assert stored.count() == 300_000
-    assert len(stored.inputFiles()) >= 4
+    rows = tables.player_revenue.read()
+    assert rows.count() == 300_000
+    assert len(rows.inputFiles()) >= 4
 
 
 def test_a_label_is_stored_once(spark, tables):
@@ -103,7 +107,7 @@ def test_any_country_text_is_read_back_unchanged(spark, tables):
     countries = ["", "US", "us", "NA", "007", "a/b", "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
     tables.player_revenue.append(totals(spark, *[("a", country, 1) for country in countries]))
     assert revenue(tables.player_revenue) == [("a", country, 1) for country in sorted(countries)]
-    assert tuples(tables.player_revenue.read(["US"]), "country") == [("US",), ("us",)]
+    assert tuples(tables.player_revenue.read(["US"]), "country") == [("US",)]
 
 
 @pytest.mark.parametrize("write", ["append", "replace_partitions", "replace_all", "compact"])
@@ -112,7 +116,7 @@ def test_an_interrupted_write_changes_nothing(spark, tables, monkeypatch, write)
     for amount in (1, 2):
         table.append(totals(spark, ("a", "US", amount)))
 
-    def fail(folder, name):
+    def fail(folder, name, text):
         raise OSError("lost the connection")
 
     arguments = [] if write == "compact" else [totals(spark, ("b", "US", 9))]
@@ -139,7 +143,7 @@ def test_an_append_in_flight_survives_compactions(spark, tables, monkeypatch):
     table, held_back = tables.player_revenue, []
     table.append(totals(spark, ("a", "US", 1)))
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "write", lambda folder, name: held_back.append((folder, name)))
+        patch.setattr(Folder, "write", lambda *receipt: held_back.append(receipt))
         table.append(totals(spark, ("a", "US", 2)))
     for _ in range(2):
         table.compact(min_loads=1)
@@ -179,3 +183,111 @@ def test_a_revenue_backfill_replaces_all_earlier_totals(spark, tmp_path):
 def test_rewriting_again_changes_nothing(spark, awkward_dir, tmp_path, rewrite):
     first = tuples(rewrite(spark, awkward_dir, str(tmp_path)))
     assert tuples(rewrite(spark, awkward_dir, str(tmp_path))) == first
+
+
+def test_a_stream_folds_its_loads_in_tiers(spark, tables, monkeypatch):
+    monkeypatch.setattr(stored, "_LOADS_PER_FOLD", 3)
+    monkeypatch.setattr(receipts, "_PAGE_SIZE", 2)
+    table, files = tables.player_revenue, []
+    for batch in range(10):
+        assert table.append_batch(totals(spark, ("a", "US", 1)), f"stream.{batch}")
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    reopened = Table(spark, table.spec, table.root)
+    assert not reopened.append_batch(totals(spark, ("a", "US", 1)), "stream.9")
+    assert revenue(reopened) == [("a", "US", 10)]
+
+
+def test_a_backfill_keeps_what_a_stream_appends_and_folds_meanwhile(spark, tables, monkeypatch):
+    monkeypatch.setattr(stored, "_LOADS_PER_FOLD", 2)
+    table = tables.player_revenue
+    table.append_batch(totals(spark, ("a", "US", 1)), "stream.0")
+
+    def slow_backfill(rows):
+        table.append_batch(totals(spark, ("a", "US", 2)), "stream.1")
+        return totals(spark, ("a", "US", 100))
+
+    table.rewrite(["US"], slow_backfill)
+    assert revenue(table) == [("a", "US", 102)]
+
+
+class FolderInMemory:
+    """A made-up folder that counts the names that it lists or is asked about."""
+
+    def __init__(self):
+        self.pages, self.names_seen = {}, 0
+
+    def write(self, name, text):
+        self.pages.setdefault(name.rpartition("/")[0], {})[name] = text
+
+    def read(self, name):
+        return self.pages[name.rpartition("/")[0]][name]
+
+    def holds(self, name):
+        self.names_seen += 1
+        return name in self.pages
+
+    def find(self, pattern):
+        names = list(self.pages.get(pattern.removesuffix("/*"), ()))
+        self.names_seen += len(names)
+        return names
+
+
+def test_a_month_of_batches_is_opened_from_a_few_names():
+    folder = FolderInMemory()
+    writer = Receipts(folder)
+    writer.file(Receipt(0, Effect.APPEND, "first", "imported", {"old": []}))
+    for number in range(1, 43_200):
+        load = f"load{number}"
+        writer.file(Receipt(number, Effect.REPLACE, load, f"stream.{number}", {"new": [load]}))
+    folder.names_seen = 0
+    contents = Receipts(folder).contents()
+    assert folder.names_seen < 100
+    assert contents.live == {"old": ["first"], "new": ["load43199"]}
+    assert contents.holds("imported") and contents.holds("stream.43199")
+
+
+def test_a_fold_of_replaced_loads_and_a_half_written_receipt_do_not_count():
+    folder = FolderInMemory()
+    log = Receipts(folder)
+    log.file(Receipt(0, Effect.APPEND, "a", "", {"US": [], "DE": []}))
+    log.file(Receipt(1, Effect.FOLD, "folded", "", {"US": ["a"], "DE": ["a"]}))
+    log.file(Receipt(1, Effect.REPLACE, "new", "", {"US": ["new"]}))
+    folder.write("_loads/0/2-append-cut", '[2, 2, "cut", "", {"US"')
+    assert log.contents().live == {"US": ["new"], "DE": ["folded"]}
+
+
+def spoil(table, partition):
+    """Overwrite a partition's files with made-up bytes, so that any read of them fails."""
+    for file in Path(table.path).glob(f"*={partition}/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+
+def test_ordinary_filters_read_only_their_partitions(spark, tables):
+    for _ in range(2):
+        tables.player_revenue.append(totals(spark, ("a", "US", 1), ("b", "DE", 1), ("c", "us", 1)))
+    tables.player_revenue.append(totals(spark, ("d", "FR", 1), ("e", "NO", 1)))
+    events = frame(spark, [event(time=at(days=day)) for day in range(3)])
+    backfill.rebuild_session_metrics(events, tables.session_metrics)
+    tables.session_metrics.append(tables.session_metrics.read_stored())
+    for country in ("DE", "NO"):
+        spoil(tables.player_revenue, country)
+    spoil(tables.session_metrics, "2026-03-16")
+
+    some = tables.player_revenue.read().where("country IN ('US', 'FR', 'us')")
+    assert tuples(some, "user_id", "total_revenue_usd") == [("a", 2), ("c", 2), ("d", 1)]
+    spoil(tables.player_revenue, stored.OTHER)
+    assert tuples(tables.player_revenue.read().where("country = 'US'"), "user_id") == [("a",)]
+    later = tables.session_metrics.read().where("window_date > '2026-03-17'")
+    assert tuples(later, "window_start") == [(at(days=2),)]
+    for size in (1, 2):
+        assert len(tuples(newest_activity(tables.session_metrics, size))) == size
+
+
+def test_only_partitions_with_several_loads_are_merged(spark, tables):
+    table = tables.player_revenue
+    table.append(totals(spark, ("a", "US", 1), ("b", "DE", 1)))
+    table.append(totals(spark, ("a", "US", 1)))
+    marking = replace(table.spec, merge=lambda rows: table.spec.merge(rows).replace("", "merged"))
+    rows = Table(spark, marking, table.root).read()
+    assert tuples(rows, "country", "username") == [("DE", ""), ("US", "merged")]
