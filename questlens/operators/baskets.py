@@ -1,59 +1,50 @@
-"""Counting how often items are owned together."""
+"""Counting how often items are owned together, from distinct pairs of `user_id` and `item_id`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlens.operators.skew import fan_out
+from questlens.operators.skew import fan_out, lookup_join
 
 
-def baskets(ownership: DataFrame) -> DataFrame:
-    """Each `user_id` with the sorted `items` among their `item_id` values.
-
-    Repeat purchases are dropped before the shuffle, so a basket grows with the number of
-    different items and not with how much its player buys.
-    """
-    return ownership.groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-
-
-def distinct_baskets(player_baskets: DataFrame) -> DataFrame:
-    """Each different basket once, with its number of `owners`."""
-    return player_baskets.groupBy("items").agg(F.count("*").alias("owners"))
+def item_owners(ownership: DataFrame) -> DataFrame:
+    """The number of `owners` of each `item_id`."""
+    return ownership.groupBy("item_id").agg(F.count("*").alias("owners"))
 
 
-def item_owners(counted_baskets: DataFrame) -> DataFrame:
-    """The number of `owners` of each `item_id`."""
+def basket_blocks(ownership: DataFrame, block_size: int) -> DataFrame:
+    """Each player's sorted `items`, hashed into as many `blocks` as keep them near `block_size`."""
+    sizes = ownership.groupBy("user_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
-        counted_baskets.select(F.explode("items").alias("item_id"), "owners")
-        .groupBy("item_id")
-        .agg(F.sum("owners").alias("owners"))
+        lookup_join(ownership, sizes.where(F.col("blocks") > 1), "user_id", "left")
+        .fillna(1, ["blocks"])
+        .groupBy("user_id", "blocks", F.pmod(F.xxhash64("item_id"), F.col("blocks")).alias("block"))
+        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
     )
 
 
-def joint_owners(counted_baskets: DataFrame, tile_size: int = 128) -> DataFrame:
+def joint_owners(ownership: DataFrame, block_size: int = 128) -> DataFrame:
     """`owners_both` for each `item_a` < `item_b` that someone owns both of.
 
-    The counts are added up from different baskets rather than from players, inside the task that
-    expands them, so no row per player and pair ever exists. A very large basket is cut into
-    square tiles that are expanded in parallel.
+    Each two blocks of a player form a tile. Equal tiles are counted and expanded once, inside the
+    task that adds their pairs up, so no row per player and pair is ever shuffled.
     """
-
-    def side(start: str) -> Column:
-        return F.slice("items", F.col(start), tile_size)
-
-    def starts_from(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("items"), F.lit(tile_size)))
-
-    tiles = (
-        counted_baskets.where(F.size("items") > 1)
-        .withColumn("row", starts_from(F.lit(1)))
-        .withColumn("column", starts_from(F.col("row")))
-        .select(side("row").alias("left"), side("column").alias("right"), "owners")
+    blocks = basket_blocks(ownership, block_size)
+    within = blocks.select(F.col("items").alias("left"), F.col("items").alias("right"))
+    split = blocks.where(F.col("blocks") > 1)
+    earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+    between = (
+        split.where(F.col("block") > 0)
+        .select("user_id", earlier, F.col("items").alias("left"))
+        .join(split.select("user_id", "block", F.col("items").alias("right")), ["user_id", "block"])
     )
+    tiles = within.union(between.select("left", "right")).groupBy("left", "right").count()
+    one, other = F.col("one"), F.col("other")
     return (
-        fan_out(tiles, "left", "right")
-        .withColumn("item_a", F.explode("left"))
-        .withColumn("item_b", F.explode("right"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("owners").alias("owners_both"))
+        fan_out(tiles, "right", "left")
+        .withColumn("is_within", F.col("left") == F.col("right"))
+        .withColumn("one", F.explode("left"))
+        .withColumn("other", F.explode("right"))
+        .where(~F.col("is_within") | (one < other))
+        .groupBy(F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
+        .agg(F.sum("count").alias("owners_both"))
     )

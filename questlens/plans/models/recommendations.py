@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.functions.times import utc_date
-from questlens.operators.baskets import baskets, distinct_baskets, item_owners, joint_owners
+from questlens.operators.baskets import item_owners, joint_owners
 from questlens.operators.revenue import item_purchases
 from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.sources.datasets import read_dataset, read_events
@@ -28,19 +28,19 @@ def first_purchases(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def rank_by_owners(counted_baskets: DataFrame, catalog: DataFrame) -> DataFrame:
+def rank_by_owners(ownership: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog item with its `owners` and its `place` among the most owned."""
     # One ordering of the price list, which doesn't grow with the events.
     most_owned_first = Window.orderBy(F.desc("owners"), "item_id")
     return (
         catalog.select("item_id")
-        .join(item_owners(counted_baskets), "item_id", "left")
+        .join(item_owners(ownership), "item_id", "left")
         .fillna(0)
         .withColumn("place", F.row_number().over(most_owned_first))
     )
 
 
-def item_similarity(counted_baskets: DataFrame, popularity: DataFrame) -> DataFrame:
+def item_similarity(ownership: DataFrame, popularity: DataFrame) -> DataFrame:
     """The cosine similarity, as `score`, of the owners of an `owned` item and of an `item_id`."""
     owners = popularity.select("item_id", "owners")
     both_ways = F.array(
@@ -49,7 +49,7 @@ def item_similarity(counted_baskets: DataFrame, popularity: DataFrame) -> DataFr
     )
     cosine = F.col("owners_both") / F.sqrt("owners_a") / F.sqrt("owners_b")
     return (
-        joint_owners(counted_baskets)
+        joint_owners(ownership)
         .join(owners.toDF("item_a", "owners_a"), "item_a")
         .join(owners.toDF("item_b", "owners_b"), "item_b")
         .select(F.inline(both_ways), cosine.alias("score"))
@@ -57,20 +57,22 @@ def item_similarity(counted_baskets: DataFrame, popularity: DataFrame) -> DataFr
 
 
 def recommend(
-    player_baskets: DataFrame, popularity: DataFrame, similarity: DataFrame | None, size: int = 3
+    ownership: DataFrame, popularity: DataFrame, similarity: DataFrame | None, size: int = 3
 ) -> DataFrame:
     """Each player's `size` unowned items with the greatest summed similarity to those they own.
 
     The most-owned items fill any remaining places, and all of them if `similarity` is None.
     """
     # However many of the most-owned items a player has, this many places hold `size` others.
-    enough_places = F.sequence(F.lit(1), F.size("items") + size)
+    enough_places = F.sequence(F.lit(1), F.col("count") + size)
     candidates = (
-        player_baskets.select("user_id", F.explode(enough_places).alias("place"))
+        ownership.groupBy("user_id")
+        .count()
+        .select("user_id", F.explode(enough_places).alias("place"))
         .join(popularity, "place")
         .select("user_id", "item_id", (_POPULARITY_WEIGHT / F.col("place")).alias("score"))
     )
-    owned = player_baskets.select("user_id", F.explode("items").alias("owned"))
+    owned = ownership.select("user_id", F.col("item_id").alias("owned"))
     if similarity is not None:
         candidates = candidates.unionByName(owned.join(similarity, "owned").drop("owned"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
@@ -104,11 +106,10 @@ def item_recommendations(
     catalog = read_dataset(spark, data_dir, "shop_catalog")
     ownership = materialize(first_purchases(read_events(spark, data_dir), catalog), "ownership")
     later = ownership.where(F.col("owned_since") >= as_of)
-    known = baskets(ownership.where(F.col("owned_since") < as_of))
+    known = ownership.where(F.col("owned_since") < as_of)
 
-    counted = distinct_baskets(known)
-    popularity = materialize(rank_by_owners(counted, catalog), "popularity")
-    item_similarity(counted, popularity).write.parquet(f"{folder}/similarity")
+    popularity = materialize(rank_by_owners(known, catalog), "popularity")
+    item_similarity(known, popularity).write.parquet(f"{folder}/similarity")
     similarity = spark.read.parquet(f"{folder}/similarity")
 
     recommendations = materialize(recommend(known, popularity, similarity), "recommendations")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlens.functions.money import ratio, sum_money
-from questlens.operators.baskets import baskets, distinct_baskets, item_owners, joint_owners
+from questlens.functions.money import as_money, ratio, total_of
+from questlens.operators.baskets import item_owners, joint_owners
 from questlens.operators.revenue import item_purchases, purchases
 from questlens.sources.datasets import read_events
 from questlens.workspace import materialize
@@ -19,23 +19,24 @@ def best_earning_items(events: DataFrame, size: int = 3) -> DataFrame:
         .fillna("", ["country"])
         .groupBy("country", "item_id")
         .agg(
-            sum_money("amount").alias("revenue"),
+            total_of("amount").alias("revenue"),
             F.count("*").alias("purchases"),
             F.count_distinct("user_id").alias("buyers"),
         )
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= size)
+        .withColumn("revenue", as_money(F.col("revenue")))
         .select("country", "item_rank", "item_id", "revenue", "purchases", "buyers")
     )
 
 
 def affinity_of_items(events: DataFrame) -> DataFrame:
     """For items with a common owner, how much likelier than chance they are owned together."""
-    counted = materialize(distinct_baskets(baskets(item_purchases(events))), "baskets")
-    owners = item_owners(counted)
-    all_owners = counted.select(F.sum("owners")).scalar()
+    owned = materialize(item_purchases(events).select("user_id", "item_id").distinct(), "ownership")
+    owners = item_owners(owned)
+    all_owners = owned.select(F.count_distinct("user_id")).scalar()
     return (
-        joint_owners(counted)
+        joint_owners(owned)
         .join(owners.toDF("item_a", "owners_a"), "item_a")
         .join(owners.toDF("item_b", "owners_b"), "item_b")
         .select("item_a", "item_b", "owners_a", "owners_b", "owners_both")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens.functions import rules
-from questlens.functions.money import ratio, sum_money
+from questlens.functions.money import as_money, ratio, sum_money, total_of
 from questlens.functions.params import purchase_amount
 from questlens.functions.times import utc_date, week_start
 from questlens.operators.calendar import calendar_end, first_active_date
@@ -31,7 +31,7 @@ def _spending_per_player_day(events: DataFrame, *also_by: str) -> DataFrame:
         dated_events(events)
         .withColumn("amount", purchase_amount())
         .groupBy("user_id", "event_date", *also_by)
-        .agg(F.count("amount").alias("purchases"), sum_money("amount").alias("revenue"))
+        .agg(F.count("amount").alias("purchases"), total_of("amount").alias("revenue"))
     )
 
 
@@ -44,13 +44,14 @@ def revenue_per_day(events: DataFrame) -> DataFrame:
             F.count("*").alias("active_players"),
             F.count_if(F.col("purchases") > 0).alias("payers"),
             F.sum("purchases").alias("purchases"),
-            sum_money("revenue").alias("revenue"),
+            total_of("revenue").alias("revenue"),
         )
         .withColumns(
             {
                 "payer_share": ratio("payers", "active_players"),
                 "revenue_per_player": ratio("revenue", "active_players"),
                 "revenue_per_payer": ratio("revenue", "payers"),
+                "revenue": as_money(F.col("revenue")),
             }
         )
     )
@@ -102,7 +103,7 @@ def value_by_cohort(events: DataFrame, horizons: Sequence[int] = VALUE_HORIZON_D
             F.lit(days).alias("horizon_days"),
             F.count("*").alias("players"),
             F.count_if(F.col("first_purchase_age") < days).alias("payers"),
-            sum_money(f"in_{days}").alias("revenue"),
+            total_of(f"in_{days}").alias("revenue"),
         )
 
     periods = F.array(*map(period, horizons))
@@ -116,9 +117,10 @@ def value_by_cohort(events: DataFrame, horizons: Sequence[int] = VALUE_HORIZON_D
         .agg(
             F.sum("players").alias("players"),
             F.sum("payers").alias("payers"),
-            sum_money("revenue").alias("revenue"),
+            total_of("revenue").alias("revenue"),
         )
         .withColumn("value_per_player", ratio("revenue", "players"))
+        .withColumn("revenue", as_money(F.col("revenue")))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.functions import rules
-from questlens.functions.money import as_money, ratio, sum_money
+from questlens.functions.money import as_money, ratio, sum_money, total_of
 from questlens.functions.params import purchase_amount
 from questlens.functions.times import utc_date
 from questlens.operators.events import dated_events
@@ -18,7 +18,7 @@ _SLICE_DOLLARS = 10
 
 
 def _player_totals(events: DataFrame) -> DataFrame:
-    return purchases(events).groupBy("user_id").agg(sum_money("amount").alias("total"))
+    return purchases(events).groupBy("user_id").agg(total_of("amount").alias("total"))
 
 
 def revenue_by_percentile(events: DataFrame) -> DataFrame:
@@ -53,14 +53,15 @@ def revenue_by_percentile(events: DataFrame) -> DataFrame:
         .groupBy(percent)
         .agg(
             F.sum("players").alias("players"),
-            sum_money(total * F.col("players")).alias("revenue"),
+            total_of(total * F.col("players")).alias("revenue"),
             F.min(total).alias("min_revenue"),
         )
     )
     # These two windows run over at most 100 rows.
     so_far = F.sum("revenue").over(Window.orderBy(percent))
     overall = F.sum("revenue").over(Window.partitionBy())
-    return percents.withColumn("cumulative_share", ratio(so_far, overall))
+    shown = {name: as_money(F.col(name)) for name in ("revenue", "min_revenue")}
+    return percents.withColumn("cumulative_share", ratio(so_far, overall)).withColumns(shown)
 
 
 def timelines_of_top_spenders(events: DataFrame, size: int = 10) -> DataFrame:
@@ -81,10 +82,11 @@ def timelines_of_top_spenders(events: DataFrame, size: int = 10) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.count_distinct(named_session).alias("sessions"),
-            sum_money(purchase_amount()).alias("revenue"),
+            total_of(purchase_amount()).alias("revenue"),
         )
     )
-    return days.withColumn("running_revenue", as_money(so_far))
+    running = days.withColumn("running_revenue", as_money(so_far))
+    return running.withColumn("revenue", as_money(F.col("revenue")))
 
 
 def days_between_purchases(events: DataFrame) -> DataFrame:
