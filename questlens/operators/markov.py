@@ -1,107 +1,132 @@
-"""The chance that a Markov chain reaches a goal before it ends.
+"""The chance that a Markov chain reaches a goal before it ends, by exact state elimination.
 
-The probabilities solve one linear equation per state. The most visited states form a *core* of
-bounded size, which is solved exactly as a small dense system. Any other states stay in Spark, and
-the two parts are updated in turn. Few visits leave the core, so that takes few iterations.
+A pass takes states out of the chain, sending the moves into them on to wherever they lead. It takes
+the block of states whose removal adds the fewest moves, which one task solves together, and every
+other state that adds fewer than all its neighbours. So a long chain shrinks by a constant factor
+per pass and a dense one by a block. The probabilities are then filled in, last pass first.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlens.operators.skew import find_hot_keys, lookup_join
+from questlens.operators.skew import lookup_join
 from questlens.workspace import materialize
 
-# A core of this many states is an 8 MB matrix.
-CORE_STATES = 1000
+# A block of this many states is an 8 MB matrix.
+BLOCK_STATES = 1000
 
-_BOUNDS = ("low", "high")
+# States get a prefix, so that none can be mistaken for one of the two outcomes.
+_STATE, _GOAL, _END = ":", "goal", "end"
 
 
-def reach_probabilities(
-    transitions: DataFrame,
-    core_states: int = CORE_STATES,
-    tolerance: float = 1e-10,
-    max_iterations: int = 2000,
-) -> DataFrame:
+def reach_probabilities(transitions: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Each `state` with its number of `visits` and its `probability` of leading to the goal.
 
     Takes the counted `transitions` from a `source` to a `target`, both text. A transition reaches
     the goal if `to_goal` is set, and otherwise ends the chain if `target` is null. Every state must
-    lead to one or the other in the end. Each probability is right to within `tolerance`.
+    lead to one or the other in the end.
     """
-    transitions = materialize(transitions, "transitions")
-    count, stays = F.col("transitions"), F.col("target") == F.col("source")
+    source, target = (F.concat(F.lit(_STATE), end) for end in ("source", "target"))
+    target = F.when(F.col("to_goal"), _GOAL).otherwise(F.coalesce(target, F.lit(_END)))
+    counted = transitions.select(source, target, "transitions").toDF("source", "target", "weight")
+    counted = materialize(counted, "transitions")
+
+    moves, passes = counted, []
+    while not (moves := materialize(_departures(moves), "moves")).isEmpty():
+        stays = materialize(_stays(moves, block_states, seed=len(passes)), "stays")
+        passes.append(materialize(_exits(stays, moves), "exits"))
+        remaining = moves.join(stays.select("source").distinct(), "source", "anti")
+        moves = _follow(remaining, passes[-1])
+
+    solved = [transitions.sparkSession.range(1).select(F.lit(_GOAL), F.lit(1.0))]
+    for exits in reversed(passes):
+        known = reduce(DataFrame.union, solved).toDF("target", "probability")
+        ahead = lookup_join(exits, known, "target").groupBy("source")
+        expected = F.sum(F.col("weight") * F.col("probability")).alias("probability")
+        solved.append(materialize(ahead.agg(expected), "probabilities"))
+    return (
+        counted.groupBy("source")
+        .agg(F.sum("weight").alias("visits"))
+        .join(reduce(DataFrame.union, solved).toDF("source", "probability"), "source", "left")
+        .select(
+            F.substr("source", F.lit(len(_STATE) + 1)).alias("state"),
+            "visits",
+            F.least(F.zeroifnull("probability"), F.lit(1.0)).alias("probability"),
+        )
+    )
+
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
+def _departures(moves: DataFrame) -> DataFrame:
+    """Staying in a state only delays the outcome, so only the moves to another one matter."""
+    away = moves.where(F.col("source") != F.col("target"))
+    return away.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
 
-    # Staying in a state only delays the outcome, so only the departures from it matter.
-    states = transitions.groupBy(F.col("source").alias("state")).agg(
-        F.sum(count).alias("visits"),
-        (F.sum(count) - total(stays)).alias("departures"),
-        total(F.col("to_goal")).alias("successes"),
+
+def _follow(moves: DataFrame, onward: DataFrame) -> DataFrame:
+    """`moves`, each continued by the `onward` moves from its target if there are any."""
+    return moves.join(onward.toDF("target", "next", "factor"), "target", "left").select(
+        "source",
+        F.coalesce("next", "target").alias("target"),
+        (F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight"),
     )
-    moves = transitions.where(~F.col("to_goal") & ~stays).select("source", "target", count)
-    busiest = [row.state for row in states.orderBy(F.desc("visits"), "state").take(core_states + 1)]
-    core = _Core(busiest[:core_states], moves)
-    if len(busiest) <= core_states:
-        bounds = core.solve(states.withColumns({end: F.col("successes") for end in _BOUNDS}))
-    else:
-        bounds = _narrow_bounds(states, moves, core, tolerance, max_iterations)
-    middle = F.least(F.abs(F.col("low") + F.col("high")) / 2, F.lit(1.0))
-    return bounds.select("state", "visits", middle.alias("probability"))
-
-
-class _Core:
-    """A bounded set of states, with the counted moves among them."""
-
-    def __init__(self, states: list[str], moves: DataFrame):
-        self._states = F.lit(states).cast("array<string>")
-        self._moves = moves.where(self.holds("source") & self.holds("target")).toArrow()
-
-    def holds(self, state: str) -> Column:
-        """Whether a column names one of the core's states."""
-        return F.array_contains(self._states, F.col(state))
-
-    def solve(self, states: DataFrame) -> DataFrame:
-        """Turn what each core state gains directly or outside the core into its probability."""
-        known = states.toArrow().sort_by("state")
-        rows, columns = (
-            pc.index_in(self._moves[end], known["state"]).to_numpy() for end in ("source", "target")
-        )
-        system = np.diag(known["departures"].to_numpy().astype(float))
-        system[rows, columns] = -self._moves["transitions"].to_numpy()
-        solved = {end: np.linalg.solve(system, known[end].to_numpy()) for end in _BOUNDS}
-        return states.sparkSession.createDataFrame(
-            pa.table({"state": known["state"], "visits": known["visits"], **solved})
-        )
 
 
-def _narrow_bounds(
-    states: DataFrame, moves: DataFrame, core: _Core, tolerance: float, max_iterations: int
-) -> DataFrame:
-    """Raise a `low` and drop a `high` bound on every probability until they meet."""
-    within_core = core.holds("source") & core.holds("target")
-    outer_moves = materialize(moves.where(~within_core), "moves")
-    states = materialize(states.withColumn("in_core", core.holds("state")), "states")
-    hot = find_hot_keys(outer_moves, "target")
-    bounds = states.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
-    for _ in range(max_iterations):
-        ahead = bounds.select(F.col("state").alias("target"), *_BOUNDS)
-        expected = (
-            lookup_join(outer_moves, ahead, "target", hot=hot)
-            .groupBy(F.col("source").alias("state"))
-            .agg(*[F.sum(F.col("transitions") * F.col(end)).alias(end) for end in _BOUNDS])
-        )
-        gains = {end: F.col("successes") + F.zeroifnull(end) for end in _BOUNDS}
-        gained = materialize(states.join(expected, "state", "left").withColumns(gains), "gains")
-        outside = gained.where("NOT in_core").select(
-            "state", "visits", *[(F.col(end) / F.col("departures")).alias(end) for end in _BOUNDS]
+def _stays(moves: DataFrame, block_states: int, seed: int) -> DataFrame:
+    """Choose the states to remove, and give each one's stays in them until it gets out.
+
+    A `weight` is the expected number of visits to `target`, over the weight of its departures.
+    """
+    ends = F.array(*(F.struct(F.col(end).alias("state")) for end in ("source", "target")))
+    leaves = F.col("state") == F.col("source")
+    new_moves = F.count_if(leaves) * F.count_if(~leaves)
+    states = (
+        moves.select("*", F.inline(ends))
+        .groupBy("state")
+        .agg(
+            F.sum(F.when(leaves, F.col("weight"))).alias("leaving"),
+            F.struct(new_moves, F.xxhash64(F.lit(seed), "state"), "state").alias("cost"),
         )
-        bounds = outside.unionByName(core.solve(gained.where("in_core")))
-        if bounds.where(F.col("high") - F.col("low") > 2 * tolerance).isEmpty():
-            return bounds
-    raise RuntimeError(f"The chain did not settle within {max_iterations} iterations.")
+    )
+    states = materialize(states.dropna(), "states")
+    block = states.orderBy("cost").limit(block_states)
+
+    costed = moves
+    for end in ("source", "target"):
+        costed = costed.join(states.select("state", "cost").toDF(end, f"{end}_cost"), end)
+    dearer = costed.select(F.greatest("source_cost", "target_cost")["state"].alias("state"))
+    alone = states.join(dearer.union(block.select("state")).distinct(), "state", "anti")
+
+    within = moves
+    for end in ("source", "target"):
+        within = within.join(F.broadcast(block.select(F.col("state").alias(end))), end, "semi")
+    equations = within.select("source", "target", (-F.col("weight")).alias("weight")).union(
+        block.select("state", "state", "leaving")
+    )
+
+    def invert(entries: pa.Table) -> pa.Table:
+        names = pc.unique(entries["source"]).sort()
+        rows, columns = (pc.index_in(entries[end], names).to_numpy() for end in ("source", "target"))
+        matrix = np.zeros((len(names), len(names)))
+        matrix[rows, columns] = entries["weight"].to_numpy()
+        inverse = np.linalg.inv(matrix)
+        rows, columns = np.nonzero(inverse > 0)
+        cells = [names.take(rows), names.take(columns), inverse[rows, columns]]
+        return pa.table(cells, ["source", "target", "weight"])
+
+    in_one_task = equations.groupBy(F.col("source").isNull())
+    together = in_one_task.applyInArrow(invert, "source string, target string, weight double")
+    return together.union(alone.select("state", "state", 1 / F.col("leaving")))
+
+
+def _exits(stays: DataFrame, moves: DataFrame) -> DataFrame:
+    """The chance that each removed state leads first to each remaining state or outcome."""
+    removed = stays.select(F.col("source").alias("target")).distinct()
+    out = moves.join(removed, "target", "anti").select("source", "target", "weight")
+    paths = stays.join(out.toDF("target", "next", "factor"), "target")
+    chance = (F.col("weight") * F.col("factor")).alias("weight")
+    return _departures(paths.select("source", F.col("next").alias("target"), chance))

@@ -3,40 +3,42 @@
 This is the Rasch model: a player of skill s wins at a stage of hardness h with probability
 1 / (1 + exp(h - s)), and all s and h have a standard normal prior.
 
-Given the hardnesses, each player's best skill depends on their own plays alone. So every pass
-solves the skills inside the tasks, which sum up the slope and curvature of the likelihood in the
-hardnesses, and Newton's method then needs only a handful of passes. Players never leave Spark.
+The fit keeps one row, a *cell*, per player and stage. Stages are cut into blocks, most attempted
+first. In a pass each block takes a Newton step in a task of its own, allowing for the skills that
+will follow it. The best mix of that step and the previous move is then made, which corrects for
+the coupling between blocks as conjugate gradients would.
 """
 
+import itertools
+import math
 import sys
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens.operators.levels import STAGE, plays_per_stage
+from questlens.operators.skew import HotKeys, find_hot_keys, lookup_join
 from questlens.plans.models.reporting import new_model_folder
-from questlens.schemas import BIGINT, DOUBLE, record
-from questlens.session import session_defaults
 from questlens.sources.datasets import read_events
 from questlens.workspace import materialize
 
 # The tasks' functions travel with the job, so the executors needn't have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# This many of the most attempted stages take their Newton step together, from a 2 MB matrix. Any
-# other stages stay in Spark and each take their own.
-CORE_STAGES = 500
+# A block of this many stages is a 2 MB matrix.
+BLOCK_STAGES = 500
 
-_TERMS = record(stage=BIGINT, other=BIGINT, hardness=DOUBLE, slope=DOUBLE, curvature=DOUBLE)
-_SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-_SKILL_TOLERANCE = 1e-8
-_MAX_SKILL_STEPS = 100
+_UNKNOWNS = ("skill", "hardness")
+_DIRECTIONS = ("step", "move")
+_TERMS = "stage long, other long, slope double, curvature double"
+
+# A Newton step is sure to raise the likelihood if it changes no log-odds by more than this.
+_SAFE_CHANGE = 1.75
 
 
 class Ratings(NamedTuple):
@@ -57,141 +59,136 @@ def attempts_per_stage(events: DataFrame) -> DataFrame:
 
 
 def fit_ratings(
-    attempts: DataFrame,
-    core_stages: int = CORE_STAGES,
-    tolerance: float = 0.01,
-    max_passes: int = 200,
+    attempts: DataFrame, block_stages: int = BLOCK_STAGES, tolerance: float = 0.001
 ) -> Ratings:
-    """Fit all skills and hardnesses, until each hardness is within `tolerance` of the best."""
-    attempts = materialize(attempts, "attempts")
-    stages = materialize(_numbered_stages(attempts, core_stages), "stages")
-    loss_odds = (F.col("attempts") - F.col("wins") + 2) / (F.col("wins") + 2)
-    hardness = stages.select("stage", F.log(loss_odds).alias("hardness"))
-    numbered = attempts.join(stages.select(*STAGE, "stage"), list(STAGE)).drop(*STAGE)
-    with session_defaults(attempts.sparkSession, _SIZE_CACHE_BY_DATA):
-        by_player = numbered.repartition("user_id").persist()
-    try:
-        for _ in range(max_passes):
-            hardness, distance = _improve(_plays(by_player, hardness), core_stages)
-            if distance <= tolerance:
-                break
-        else:
-            raise RuntimeError(f"The ratings did not settle within {max_passes} passes.")
-    finally:
-        by_player.unpersist()
-    return Ratings(
-        stages.join(hardness, "stage").drop("stage"),
-        _plays(numbered, hardness).mapInArrow(_skill_rows, "user_id string, skill double"),
-    )
-
-
-def _numbered_stages(attempts: DataFrame, core_stages: int) -> DataFrame:
-    """Each stage's totals and a `stage` number, which is below `core_stages` for the core."""
-    totals = attempts.groupBy(*STAGE).agg(
+    """Fit all skills and hardnesses, until a pass moves none of them by more than `tolerance`."""
+    attempts = materialize(attempts.withColumn("name", F.to_json(F.struct(*STAGE))), "attempts")
+    totals = attempts.groupBy(*STAGE, "name").agg(
         F.count("*").alias("players"),
         F.sum("attempts").alias("attempts"),
         F.sum("wins").alias("wins"),
     )
-    core = (
-        totals.orderBy(F.desc("attempts"), *STAGE)
-        .limit(core_stages)
-        .select(*STAGE, (F.row_number().over(Window.orderBy(*STAGE)) - 1).alias("stage"))
-    )
-    number = F.coalesce("stage", core_stages + F.monotonically_increasing_id())
-    return totals.join(F.broadcast(core), list(STAGE), "left").withColumn("stage", number)
+    in_order = totals.orderBy(F.desc("attempts"), *STAGE)
+    stages = materialize(in_order.withColumn("stage", F.monotonically_increasing_id()), "stages")
+    cells = materialize(_first_guess(attempts, stages), "cells")
 
+    hot = {key: find_hot_keys(cells, key) for key in ("user_id", "stage")}
+    distance = math.inf
+    while distance > tolerance:
+        cells, distance = _move(materialize(_with_steps(cells, block_stages, hot), "cells"))
 
-def _plays(attempts: DataFrame, hardness: DataFrame) -> DataFrame:
-    """Each player with their `plays`: one entry per stage, however often they attempted it."""
-    return (
-        attempts.join(hardness, "stage")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("stage", "attempts", "wins", "hardness")).alias("plays"))
+    hardness = cells.groupBy("stage").agg(F.max("hardness").alias("hardness"))
+    return Ratings(
+        stages.join(hardness, "stage").drop("stage", "name"),
+        cells.groupBy("user_id").agg(F.max("skill").alias("skill")),
     )
 
 
-def _improve(plays: DataFrame, core_stages: int) -> tuple[DataFrame, float]:
-    """The hardnesses after one step, and how far from the best they were before it."""
-    terms = materialize(
-        plays.select("plays")
-        .mapInArrow(partial(_likelihood_terms, core_stages=core_stages), _TERMS)
-        .groupBy("stage", "other", "hardness")
-        .agg(
-            (F.sum("slope") - F.col("hardness")).alias("slope"),
-            (F.sum("curvature") + F.expr("int(stage = other)")).alias("curvature"),
-        ),
-        "likelihood-terms",
+def _first_guess(attempts: DataFrame, stages: DataFrame) -> DataFrame:
+    """The cells, each with its two unknowns, their last move and its share of their priors."""
+    loss_odds = (F.col("attempts") - F.col("wins") + 2) / (F.col("wins") + 2)
+    of_stage = stages.select("name", "stage", F.log(loss_odds), 1 / F.col("players"))
+    of_stage = of_stage.toDF("name", "stage", "hardness", "hardness_share")
+    of_player = attempts.groupBy("user_id").agg((1 / F.count("*")).alias("skill_share"))
+    cells = lookup_join(attempts.drop(*STAGE), of_stage, "name").drop("name")
+    cells = lookup_join(cells, of_player, "user_id", hot=find_hot_keys(attempts, "user_id"))
+    return cells.withColumns(dict.fromkeys(["skill", "skill_move", "hardness_move"], F.lit(0.0)))
+
+
+def _with_steps(cells: DataFrame, block_stages: int, hot: dict[str, HotKeys]) -> DataFrame:
+    """Add each cell's `surplus` of wins and `variance`, and the step of both its unknowns."""
+    chance = 1 / (1 + F.exp(F.col("hardness") - F.col("skill")))
+    expected, variance = F.col("attempts") * chance, F.col("variance")
+    cells = cells.withColumns(
+        {"surplus": F.col("wins") - expected, "variance": expected * (1 - chance)}
+    )
+    precision, pull = 1 + F.sum(variance), F.sum("surplus") - F.max("skill")
+    players = cells.groupBy("user_id").agg(precision.alias("precision"), pull.alias("pull"))
+
+    # Each skill's own step is taken off the slope, and its `shared` part off the curvature.
+    own_step, share = F.col("pull") / F.col("precision"), F.col("hardness_share")
+    play = F.struct(
+        "stage",
+        (variance * own_step - F.col("surplus") - share * F.col("hardness")).alias("slope"),
+        (variance + share).alias("curvature"),
+        (variance / F.sqrt("precision")).alias("shared"),
     )
-    in_core = F.col("stage") < core_stages
-    core, core_distance = _step_together(terms.where(in_core).toArrow())
-    # Steps are limited to 1, so that they can't overshoot far.
-    own_step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("slope") / F.col("curvature")))
-    others = terms.where(~in_core)
-    improved = others.select("stage", (F.col("hardness") + own_step).alias("hardness"))
-    (steepest,) = others.agg(F.zeroifnull(F.max(F.abs("slope")))).first()
-    return improved.union(plays.sparkSession.createDataFrame(core)), max(core_distance, steepest)
-
-
-def _step_together(terms: pa.Table) -> tuple[pa.Table, float]:
-    """The core's hardnesses after a joint Newton step, and the length of that step."""
-    stage, other, hardness, slope, curvature = map(np.asarray, terms.sort_by("stage").columns)
-    own = stage == other
-    matrix = np.zeros((own.sum(), own.sum()))
-    matrix[stage, other] = curvature
-    step = np.linalg.solve(matrix, slope[own])
-    length = np.abs(step).max(initial=0)
-    improved = hardness[own] + step / max(1, length)
-    return pa.table({"stage": stage[own], "hardness": improved}), length
-
-
-class _Players:
-    """A batch of players' plays as flat arrays, with each player's best `skill`."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        plays = batch["plays"]
-        self.player = plays.value_parent_indices().to_numpy()
-        self.stage, attempts, wins, self.hardness = map(np.asarray, plays.flatten().flatten())
-        self.skill = np.zeros(len(batch))
-        for _ in range(_MAX_SKILL_STEPS):
-            chance = 1 / (1 + np.exp(self.hardness - self.skill[self.player]))
-            self.surplus_wins = wins - attempts * chance
-            self.variance = attempts * chance * (1 - chance)
-            self.precision = 1 + np.bincount(self.player, self.variance)
-            step = (np.bincount(self.player, self.surplus_wins) - self.skill) / self.precision
-            if np.abs(step).max() < _SKILL_TOLERANCE:
-                break
-            self.skill += step.clip(-1, 1)
-
-
-def _skill_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = F.call_function("div", F.col("stage"), F.lit(block_stages)).alias("block")
+    stage_steps = (
+        lookup_join(cells, players, "user_id", hot=hot["user_id"])
+        .groupBy(block, "user_id")
+        .agg(F.collect_list(play).alias("plays"))
+        .select("block", "plays")
+        .mapInArrow(_likelihood_terms, _TERMS)
+        .groupBy("stage", "other")
+        .agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
+        .groupBy(block)
+        .applyInArrow(_newton_step, "stage long, hardness_step double")
+    )
+    cells = lookup_join(cells, materialize(stage_steps, "steps"), "stage", hot=hot["stage"])
+    skill_step = (pull + F.sum(variance * F.col("hardness_step"))) / precision
+    player_steps = cells.groupBy("user_id").agg(skill_step.alias("skill_step"))
+    return lookup_join(cells, player_steps, "user_id", hot=hot["user_id"])
+
+
+def _likelihood_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's part of each stage's slope, and of the curvature between the stages of a block."""
     for batch in batches:
-        yield pa.record_batch({"user_id": batch["user_id"], "skill": _Players(batch).skill})
-
-
-def _likelihood_terms(
-    batches: Iterator[pa.RecordBatch], core_stages: int
-) -> Iterator[pa.RecordBatch]:
-    """A task's part of each stage's slope and curvature, and of the curvature between core stages.
-
-    A skill follows the hardness of its player's stages, which takes `shared` curvature away.
-    """
-    names = _TERMS.names
-    coupling = np.zeros((core_stages, core_stages))
-    for players in map(_Players, batches):
-        shared = players.variance / np.sqrt(players.precision[players.player])
-        stages, first, column = np.unique(players.stage, return_index=True, return_inverse=True)
-        slope = -np.bincount(column, players.surplus_wins)
-        curvature = np.bincount(column, players.variance - shared**2)
-        yield pa.record_batch([stages, stages, players.hardness[first], slope, curvature], names)
-
-        core, in_core = stages[stages < core_stages], players.stage < core_stages
-        spread = np.zeros((len(players.skill), len(core)))
-        spread[players.player[in_core], column[in_core]] = shared[in_core]
-        coupling[np.ix_(core, core)] -= spread.T @ spread
-    np.fill_diagonal(coupling, 0)
-    stage, other = np.nonzero(coupling)
-    unused = np.zeros(len(stage))
-    yield pa.record_batch([stage, other, unused, unused, coupling[stage, other]], names)
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            plays = batch["plays"].filter(blocks == block)
+            stage, slope, curvature, shared = map(np.asarray, plays.flatten().flatten())
+            stages, column = np.unique(stage, return_inverse=True)
+            spread = np.zeros((len(plays), len(stages)))
+            spread[plays.value_parent_indices().to_numpy(), column] = shared
+            matrix = np.diag(np.bincount(column, curvature)) - spread.T @ spread
+            rows, others = np.nonzero(matrix)
+            yield pa.record_batch(
+                {
+                    "stage": stages[rows],
+                    "other": stages[others],
+                    "slope": np.bincount(column, slope)[rows] * (rows == others),
+                    "curvature": matrix[rows, others],
+                }
+            )
+
+
+def _newton_step(terms: pa.Table) -> pa.Table:
+    stages, rows = np.unique(terms["stage"], return_inverse=True)
+    matrix = np.zeros((len(stages), len(stages)))
+    matrix[rows, np.searchsorted(stages, terms["other"])] = terms["curvature"]
+    step = np.linalg.solve(matrix, np.bincount(rows, terms["slope"]))
+    return pa.table({"stage": stages, "hardness_step": step})
+
+
+def _move(cells: DataFrame) -> tuple[DataFrame, float]:
+    """The cells after the best mix of step and last move, and the most that it asked of any."""
+
+    def log_odds(direction: str) -> Column:
+        return F.col(f"skill_{direction}") - F.col(f"hardness_{direction}")
+
+    def prior(one: str, other: str) -> Column:
+        return F.expr(" + ".join(f"{name}_share * {name}{one} * {name}{other}" for name in _UNKNOWNS))
+
+    slopes = [F.sum(F.col("surplus") * log_odds(d) - prior("", f"_{d}")) for d in _DIRECTIONS]
+    curvatures = [
+        F.sum(F.col("variance") * log_odds(d) * log_odds(e) + prior(f"_{d}", f"_{e}"))
+        for d, e in itertools.product(_DIRECTIONS, repeat=2)
+    ]
+    changes = [F.max(F.abs(log_odds(d))) for d in _DIRECTIONS]
+    lengths = [F.max(F.greatest(*(F.abs(f"{name}_{d}") for name in _UNKNOWNS))) for d in _DIRECTIONS]
+    figures = [F.array(*map(F.zeroifnull, part)) for part in (slopes, curvatures, changes, lengths)]
+    slopes, curvatures, changes, lengths = map(np.array, cells.agg(*figures).first())
+
+    mix = np.linalg.lstsq(curvatures.reshape(2, 2), slopes, rcond=1e-13)[0]
+    distance, change = np.abs(mix) @ lengths, np.abs(mix) @ changes
+    if change > _SAFE_CHANGE:
+        mix *= max(_SAFE_CHANGE, math.log1p(change)) / change
+    of_step, of_move = mix.tolist()
+    for name in _UNKNOWNS:
+        move = of_step * F.col(f"{name}_step") + of_move * F.col(f"{name}_move")
+        cells = cells.withColumns({name: F.col(name) + move, f"{name}_move": move})
+    return cells.drop("skill_step", "hardness_step"), distance
 
 
 def level_difficulty_ratings(

@@ -88,14 +88,20 @@ def test_rows_are_repeated_exactly(spark):
 
 def test_tiles_count_each_pair_of_a_large_basket_once(spark):
     owned = {"hoarder": "abcdefghijk", "x": "ak", "y": "ak", "z": "b"}
-    rows = [(user, item) for user, items in owned.items() for item in items * 2]
+    rows = [(user, item) for user, items in owned.items() for item in items]
     ownership = table(spark, rows, user_id=TEXT, item_id=TEXT)
-    counted = baskets.distinct_baskets(baskets.baskets(ownership))
-    assert tuples(baskets.joint_owners(counted, tile_size=3)) == [
+    assert tuples(baskets.joint_owners(ownership, block_size=3)) == [
         (a, b, 3 if a + b == "ak" else 1) for a, b in itertools.combinations(owned["hoarder"], 2)
     ]
 
 
+def test_no_row_holds_a_whole_large_basket(spark):
+    hoard = spark.range(50_000).selectExpr("'hoarder' AS user_id", "string(id) AS item_id")
+    sizes = baskets.basket_blocks(hoard, 128).select(F.size("items").alias("size"))
+    total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    assert total == 50_000 and largest < 200
+
+
 def test_counts_at_or_before_include_ties(spark):
     counts = counts_at_or_before(F.lit([5, 1, 3, 3]), F.lit([0, 3, 3, 4, 9]))
     assert spark.range(1).select(counts).first()[0] == [0, 3, 3, 3, 4]
@@ -130,16 +136,25 @@ def test_shortening_keeps_exactly_the_short_subsequences(spark):
         assert len(row["short"]) < 35
 
 
-@pytest.mark.parametrize("core_states", [0, 1, 2, 100])
-def test_a_chain_is_solved_whatever_part_of_it_is_the_core(spark, core_states):
+@pytest.mark.parametrize("block_states", [1, 2, 100])
+def test_a_chain_is_solved_whatever_the_size_of_its_blocks(spark, block_states):
     moves = [("a", "a", False, 10**9), ("a", "b", False, 1), ("a", None, False, 8)]
     moves += [("a", "goal", True, 1), ("b", "a", False, 1), ("b", "goal", True, 9)]
     moves += [("dead end", None, False, 2)]
     transitions = table(spark, moves, source=TEXT, target=TEXT, to_goal=BOOLEAN, transitions=BIGINT)
-    solved = tuples(markov.reach_probabilities(transitions, core_states, tolerance=1e-7))
+    solved = tuples(markov.reach_probabilities(transitions, block_states))
     a, b = np.linalg.solve([[1, -0.1], [-0.1, 1]], [0.1, 0.9])
     assert solved == [
-        ("a", 10**9 + 10, pytest.approx(a, abs=1e-7)),
-        ("b", 10, pytest.approx(b, abs=1e-7)),
+        ("a", 10**9 + 10, pytest.approx(a, abs=1e-12)),
+        ("b", 10, pytest.approx(b, abs=1e-12)),
         ("dead end", 2, 0.0),
     ]
+
+
+def test_a_walk_over_5000_states_has_the_gambler_s_chances(spark):
+    size = 5000
+    moves = [(str(n), str(n + 1), n == size, 1) for n in range(1, size + 1)]
+    moves += [(str(n), str(n - 1) if n > 1 else None, False, 1) for n in range(1, size + 1)]
+    transitions = table(spark, moves, source=TEXT, target=TEXT, to_goal=BOOLEAN, transitions=BIGINT)
+    solved = dict(tuples(markov.reach_probabilities(transitions), "state", "probability"))
+    assert solved == pytest.approx({str(n): n / (size + 1) for n in range(1, size + 1)}, abs=1e-9)
