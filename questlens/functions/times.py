@@ -1,6 +1,6 @@
 """UTC time arithmetic that gives the same answers in any session time zone."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,10 +51,9 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
-def on_dates(time: str, first: date, days: int) -> Column:
-    """Whether `time` lies in `days` UTC days from `first`, in a form that Parquet can skip by."""
-    start = utc(first.isoformat())
-    return (F.col(time) >= start) & (F.col(time) < start + timedelta(days))
+def before_date(time: str, day: date) -> Column:
+    """Whether `time` lies before the UTC date `day`, in a form that Parquet can skip by."""
+    return F.col(time) < utc(day.isoformat())
 
 
 def week_start(day: Column | str) -> Column:

@@ -9,9 +9,8 @@ from questlens.functions import rules
 from questlens.functions.money import ratio
 from questlens.functions.times import DAY, millis_between
 from questlens.operators.components import connected_components
-from questlens.operators.events import session_events, valid_events
+from questlens.operators.events import valid_events
 from questlens.operators.ordered import time_slice, with_next
-from questlens.operators.sequences import SESSION_KEY
 from questlens.operators.skew import lookup_join
 from questlens.sources.datasets import read_events
 from questlens.workspace import materialize
@@ -60,17 +59,23 @@ def group_linked_accounts(events: DataFrame) -> DataFrame:
 
 
 def _level_timing(events: DataFrame) -> DataFrame:
-    """Per player, how many won levels could be timed and how much their durations vary."""
+    """Per player, how many won levels could be timed and how much their durations vary.
+
+    A start is paired with the player's next event at that level, a start coming first at equal
+    times. Sessions play no part in that, as some clients make one per event. A start that several
+    sessions make at once, on a shared account, can't be timed.
+    """
+    is_win = rules.named(rules.LEVEL_COMPLETE).alias("is_win")
     plays = (
-        session_events(events)
+        valid_events(events)
         .where(rules.named(rules.LEVEL_START, rules.LEVEL_COMPLETE))
-        .select(*SESSION_KEY, "event_timestamp", rules.named(rules.LEVEL_START).alias("is_start"))
-        .distinct()
+        .groupBy("user_id", "level", "event_timestamp", is_win)
+        .agg((F.min(F.xxhash64("session_id")) == F.max(F.xxhash64("session_id"))).alias("is_alone"))
     )
     duration = millis_between("event_timestamp", "next.event_timestamp")
     return (
-        with_next(plays, SESSION_KEY, ["event_timestamp", "is_start"], time_slice())
-        .where(F.col("is_start") & ~F.col("next.is_start"))
+        with_next(plays, ["user_id", "level"], ["event_timestamp", "is_win"], time_slice())
+        .where(F.col("is_alone") & ~F.col("is_win") & F.col("next.is_win"))
         .groupBy("user_id")
         .agg(F.count("*").alias("timed_levels"), F.stddev(F.log1p(duration)).alias("time_spread"))
     )

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from questlens.functions.times import HOUR, on_dates, period_index
+from questlens.functions.times import HOUR, before_date, period_index
 from questlens.operators.events import valid_events
 from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.sources.datasets import read_events
@@ -14,10 +14,12 @@ from questlens.workspace import materialize
 
 FORECAST_DATE = date(2026, 3, 9)
 PLATFORMS = ("android", "ios", "web")
+HALF_LIFE_DAYS = 14
 
 _WEEK_HOURS = 168
-_LEARNING_WEEKS = 4
 _SPIKE_FACTOR = 4
+_DAY_FACTOR = 1.1
+_WEIGHT_STEPS = 1_000_000
 
 
 def _first_hour(start: date) -> Column:
@@ -27,41 +29,52 @@ def _first_hour(start: date) -> Column:
 def hourly_counts(events: DataFrame, start: date, platforms: Sequence[str]) -> DataFrame:
     """Valid `events` per platform and `hour`, counted from the beginning of `start`.
 
-    Covers the weeks that are learned from and the week that is forecast.
+    Covers all earlier history and the week that is forecast.
     """
-    first_day = start - timedelta(weeks=_LEARNING_WEEKS)
     hour = period_index("event_timestamp", HOUR) - _first_hour(start)
     return (
         valid_events(events)
-        .where(on_dates("event_timestamp", first_day, 7 * (_LEARNING_WEEKS + 1)))
+        .where(before_date("event_timestamp", start + timedelta(weeks=1)))
         .where(F.col("platform").isin(*platforms))
         .groupBy("platform", hour.alias("hour"))
         .agg(F.count("*").alias("events"))
     )
 
 
-def forecast_week(counts: DataFrame, platforms: Sequence[str]) -> DataFrame:
-    """`predicted_events` for each platform and `hour` from 0 to 167, from earlier hours alone.
+def forecast_week(
+    counts: DataFrame, platforms: Sequence[str], half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """`predicted_events` for each platform and `hour` from 0 to 167, from all earlier hours.
 
-    A prediction is the weekday's usual total times the share of a day's events that fall on that
-    platform and hour. So that one outage or spike isn't forecast to repeat, the total is a median
-    of recent weeks, and an hour counts for at most a few times its usual events.
+    A prediction is the weekday's mean total times the share of a day's events that fall on that
+    platform and hour. A day's weight halves with every `half_life_days` of its age. So that one
+    outage or spike isn't forecast to repeat, a day counts for no more or less than about its
+    weekday's median, and an hour with several times its own median counts as just that median.
     """
-    hour = F.col("hour")
+    hour, events, weight = F.col("hour"), F.col("events"), F.col("weight")
     calendar = {"day": F.floor(hour / 24), "hour_of_day": F.pmod(hour, 24)}
-    usual = F.median("events").over(Window.partitionBy("platform", "hour_of_day"))
+    median = F.percentile(events, 0.5, F.ceil(weight * _WEIGHT_STEPS))
+    usual = median.over(Window.partitionBy("platform", "hour_of_day"))
     past = (
-        counts.where(hour.between(-_LEARNING_WEEKS * _WEEK_HOURS, -1))
+        counts.where(hour < 0)
         .withColumns(calendar)
-        .withColumn("events", F.least("events", _SPIKE_FACTOR * usual))
+        .withColumn("weight", F.pow(2.0, F.col("day") / half_life_days))
+        .withColumn("events", F.when(events > _SPIKE_FACTOR * usual, usual).otherwise(events))
+    )
+    days = past.groupBy("day", "weight").agg(F.sum(events).alias("events"))
+    typical = median.over(Window.partitionBy("day"))
+    tamed = F.greatest(typical / _DAY_FACTOR, F.least(events, typical * _DAY_FACTOR))
+    totals = (
+        days.withColumn("day", F.pmod("day", 7))
+        .withColumn("events", tamed)
+        .groupBy("day")
+        .agg(F.try_divide(F.sum(weight * events), F.sum(weight)).alias("total"))
     )
-    days = past.groupBy("day").agg(F.sum("events").alias("events"))
-    totals = days.groupBy(F.pmod("day", 7).alias("day")).agg(F.median("events").alias("total"))
-    any_day_total = days.select(F.median("events")).scalar()
+    any_day_total = days.select(median).scalar()
     shares = (
         past.groupBy("platform", "hour_of_day")
-        .agg(F.sum("events").alias("events"))
-        .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy()))
+        .agg(F.sum(weight * events).alias("events"))
+        .withColumn("share", F.try_divide(events, F.sum(events).over(Window.partitionBy())))
     )
     predicted = F.zeroifnull(F.coalesce("total", any_day_total) * F.col("share"))
     return (

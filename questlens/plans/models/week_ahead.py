@@ -1,24 +1,24 @@
 """Predicting what each recently active player does in the coming week.
 
-One recipe serves churn, buying and spending. Players are described as they looked one and two
-weeks before the scoring date, a regression learns what they did in the week that followed, and it
-is then applied to how they look on the scoring date. Nothing from that date on is learned from;
-the week after it only measures the result.
+One recipe serves churn, buying and spending. Players are described as they looked at the start of
+every complete week before the scoring date, by their recent play and by their whole life so far. A
+regression learns what they did in that week, and is then applied to how they look on the scoring
+date. Nothing from that date on is learned from; the week after it only measures the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questlens.functions import rules
 from questlens.functions.params import purchase_amount
-from questlens.functions.times import on_dates
+from questlens.functions.times import before_date
 from questlens.operators.events import dated_events
 from questlens.plans.models.reporting import new_model_folder, report_quality
 from questlens.schemas import MONEY
@@ -30,8 +30,10 @@ RECENT_DAYS = 14
 WEEK_DAYS = 7
 MAX_WEEKLY_SPEND = 100
 
-_TRAINING_WEEKS = 2
-_HISTORY_DAYS = 21
+# The longest period with features of its own. Earlier days count in the lifetime features.
+TREND_DAYS = 21
+LIFETIME_MEASURES = ("days", "events", "buying_days", "spend")
+HALF_LIFE_WEEKS = 2
 
 
 @dataclass(frozen=True)
@@ -73,14 +75,19 @@ def _daily_activity(events: DataFrame) -> DataFrame:
 def _features(last: Callable[[int, str], Column]) -> list[Column]:
     """What a model sees. `last(days, name)` sums a daily measure over the days just before."""
     days_ago = F.when(F.col("days_ago") > 0, F.col("days_ago"))
+    ever = {name: F.min_by(f"lifetime_{name}", days_ago) for name in LIFETIME_MEASURES}
     long_run = ["days", "events", "starts", "wins", "ads", "purchases", "buying_days"]
     amounts = [
         F.min(days_ago),
         F.max(days_ago),
         last(3, "days"),
         *[last(WEEK_DAYS, name) for name in ("days", "events", "buying_days")],
-        *[last(_HISTORY_DAYS, name) for name in long_run],
-        _limited(last(_HISTORY_DAYS, "spend") * WEEK_DAYS / _HISTORY_DAYS),
+        *[last(TREND_DAYS, name) for name in long_run],
+        _limited(last(TREND_DAYS, "spend") * WEEK_DAYS / TREND_DAYS),
+        ever["days"],
+        ever["events"] / ever["days"],
+        ever["buying_days"] / ever["days"],
+        _limited(ever["spend"] / ever["days"]),
     ]
     return [F.log1p(amount) for amount in amounts]
 
@@ -89,10 +96,11 @@ def _limited(spend: Column) -> Column:
     return F.least(F.greatest(spend, F.lit(0)), F.lit(MAX_WEEKLY_SPEND))
 
 
-def describe_players(events: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The players who were recently active `as_of` the start of each date.
+def describe_players(events: DataFrame, scoring_date: date) -> DataFrame:
+    """The players who were recently active `as_of` the scoring date and every week before it.
 
-    Each has `features` from the days before and the outcomes of the week from that date on.
+    Each has `features` from all days before and the outcomes of the week from that date on. A day
+    is copied only to the few weeks around it, and reaches later ones through running totals.
     """
     days_ago = F.col("days_ago")
 
@@ -105,13 +113,16 @@ def describe_players(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     def next_week(name: str) -> Column:
         return summed(name, days_ago <= 0)
 
-    first_day = min(dates) - timedelta(_HISTORY_DAYS)
-    needed = on_dates("event_timestamp", first_day, (max(dates) - first_day).days + WEEK_DAYS)
+    so_far = Window.partitionBy("user_id").orderBy("event_date")
+    lifetime = {f"lifetime_{name}": F.sum(name).over(so_far) for name in LIFETIME_MEASURES}
+    into_week = F.pmod(F.datediff("event_date", F.lit(scoring_date)), WEEK_DAYS)
+    known = before_date("event_timestamp", scoring_date + timedelta(WEEK_DAYS))
     return (
-        _daily_activity(events.where(needed))
-        .withColumn("as_of", F.explode(F.array(*map(F.lit, dates))))
-        .withColumn("days_ago", F.datediff("as_of", "event_date"))
-        .where(days_ago.between(1 - WEEK_DAYS, _HISTORY_DAYS))
+        _daily_activity(events.where(known))
+        .withColumns(lifetime)
+        .withColumn("days_ago", F.explode(F.sequence(-into_week, F.lit(TREND_DAYS), F.lit(WEEK_DAYS))))
+        .withColumn("as_of", F.date_add("event_date", days_ago))
+        .where(F.col("as_of") <= scoring_date)
         .groupBy("user_id", "as_of")
         .agg(
             F.array(*_features(last)).alias("features"),
@@ -126,15 +137,13 @@ def describe_players(events: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def fit_outcome(examples: DataFrame, outcome: Outcome) -> GeneralizedLinearRegressionModel:
-    """Fit a logistic curve to an outcome, which keeps predictions within its range."""
+    """Fit a logistic curve to examples with a `weight`, which keeps predictions within range."""
     # One faint example of even odds keeps the fit defined when the history is too short to teach.
     width = len(_features(lambda days, name: F.lit(0)))
     prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), width), F.lit(0.5), F.lit(0.01)
     )
-    training = examples.select(
-        "features", outcome.share().alias("label"), F.lit(1.0).alias("weight")
-    )
+    training = examples.select("features", outcome.share().alias("label"), "weight")
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=0.01, tol=1e-4, maxIter=25
     )
@@ -169,14 +178,22 @@ def measure_quality(predictions: DataFrame, outcome: Outcome) -> dict[str, float
 
 
 def forecast_outcome(
-    events: DataFrame, outcome: Outcome, scoring_date: date, output: str | None = None
+    events: DataFrame,
+    outcome: Outcome,
+    scoring_date: date,
+    output: str | None = None,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
-    """Train, score and measure. Saves the fitted `model` and its held-out `quality`."""
+    """Train, score and measure. Saves the fitted `model` and its held-out `quality`.
+
+    All earlier weeks are learned from, with a weight that halves every `half_life_weeks`.
+    """
     spark = events.sparkSession
     folder = new_model_folder(spark, output, outcome.predicted)
-    dates = [scoring_date - timedelta(weeks=weeks) for weeks in range(_TRAINING_WEEKS + 1)]
-    players = materialize(describe_players(events, dates), "described-players")
-    model = fit_outcome(players.where(F.col("as_of") < scoring_date), outcome)
+    players = materialize(describe_players(events, scoring_date), "described-players")
+    age = F.datediff(F.lit(scoring_date), "as_of") / WEEK_DAYS - 1
+    examples = players.where(age >= 0).withColumn("weight", F.pow(0.5, age / half_life_weeks))
+    model = fit_outcome(examples, outcome)
     model.save(f"{folder}/model")
     predictions = predict_outcome(model, players.where(F.col("as_of") == scoring_date), outcome)
     report_quality(spark, folder, measure_quality(predictions, outcome))

@@ -27,7 +27,7 @@ from questlens.plans.models import (
     week_ahead,
 )
 from questlens.sources.datasets import read_events
-from tests.builders import at, dicts, event, frame, tuples, write_tables
+from tests.builders import at, dicts, event, frame, purchase, tuples, write_tables
 from tests.compare import assert_same_table, select, subsequences, valid_history
 
 SCORING_TIME = pd.Timestamp(week_ahead.SCORING_DATE)
@@ -122,14 +122,16 @@ def test_an_endlessly_resent_event_is_split_and_keeps_its_order(spark):
 def full_newton_fit(cells):
     """Each stage's totals and hardness, and each player's skill, from one dense system."""
     stages, players = cells.groupby(["level_number", "difficulty"]), cells.groupby("user_id")
-    design = np.hstack(
-        [-np.eye(stages.ngroups)[stages.ngroup()], np.eye(players.ngroups)[players.ngroup()]]
-    )
-    wins, attempts, best = cells.wins.to_numpy(), cells.attempts.to_numpy(), np.zeros(len(design.T))
-    for _ in range(40):
-        chance = 1 / (1 + np.exp(-design @ best))
-        curvature = (design.T * attempts * chance * (1 - chance)) @ design + np.eye(len(best))
-        best += np.linalg.solve(curvature, design.T @ (wins - attempts * chance) - best)
+    stage, player = stages.ngroup().to_numpy(), stages.ngroups + players.ngroup().to_numpy()
+    wins, attempts = cells.wins.to_numpy(), cells.attempts.to_numpy()
+    best, step = np.zeros(stages.ngroups + players.ngroups), 1
+    while np.abs(step).max() > 1e-7:
+        chance = 1 / (1 + np.exp(best[stage] - best[player]))
+        surplus, coupling = wins - attempts * chance, np.zeros((len(best), len(best)))
+        coupling[stage, player] = coupling[player, stage] = attempts * chance * (1 - chance)
+        slope = np.bincount(player, surplus) - np.bincount(stage, surplus, len(best)) - best
+        step = np.linalg.solve(np.diag(1 + coupling.sum(axis=0)) - coupling, slope)
+        best += step
     close = [pytest.approx(value, abs=0.01) for value in best]
     rated = [
         (*stage, len(rows), rows.attempts.sum(), rows.wins.sum(), hardness)
@@ -153,14 +155,25 @@ def test_ratings_equal_a_full_newton_fit(spark, data_dir, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/models/player_skills/*")) == players
 
 
-@pytest.mark.parametrize("core_stages", [3, 500])
-def test_ratings_hold_when_one_player_dominates_some_stages(spark, core_stages):
+@pytest.mark.parametrize("block_stages", [3, 500])
+def test_ratings_hold_when_one_player_dominates_some_stages(spark, block_stages):
     plays = [("rig", 1, 10**6, 900_000), ("rig", 2, 10**6, 950_000), ("stuck", 3, 10**7, 0)]
     plays += [(f"p{i}", level, 3, (i + level) % 3) for i in range(9) for level in (1, 2, 3)]
     plays += [("p1", 4, 2, 0), ("loner", 5, 1, 1)]
     cells = pd.DataFrame(plays, columns=["user_id", "level_number", "attempts", "wins"])
     cells["difficulty"] = "hard"
-    ratings = difficulty.fit_ratings(spark.createDataFrame(cells), core_stages)
+    ratings = difficulty.fit_ratings(spark.createDataFrame(cells), block_stages)
+    assert tuple(map(tuples, ratings)) == full_newton_fit(cells)
+
+
+def test_2000_stages_in_several_blocks_equal_a_full_newton_fit(spark):
+    rng = random.Random(0)
+    played = {f"p{number}": rng.sample(range(2000), 30) for number in range(100)}
+    played["guest"] = range(2000)
+    plays = [(user, level, 5, rng.randrange(6)) for user in played for level in played[user]]
+    cells = pd.DataFrame(plays, columns=["user_id", "level_number", "attempts", "wins"])
+    cells["difficulty"] = "hard"
+    ratings = difficulty.fit_ratings(spark.createDataFrame(cells))
     assert tuple(map(tuples, ratings)) == full_newton_fit(cells)
 
 
@@ -199,6 +212,11 @@ def test_fewer_players_than_segments_each_get_their_own(spark, tmp_path, players
     assert tuples(found, "segment") == list(zip(range(players)))
 
 
+def scored_players(spark, data_dir):
+    players = week_ahead.describe_players(read_events(spark, data_dir), week_ahead.SCORING_DATE)
+    return players.where(F.col("as_of") == week_ahead.SCORING_DATE)
+
+
 def test_scored_players_and_their_outcomes_are_exact(spark, data_dir):
     events = valid_history(data_dir)
 
@@ -211,7 +229,7 @@ def test_scored_players_and_their_outcomes_are_exact(spark, data_dir):
         week = coming.get(user, events[:0])
         spend = min(max(sum(week.amount.dropna()), 0), 100)
         expected.append((user, week.empty, "purchase" in set(week.event_name), spend))
-    players = week_ahead.describe_players(read_events(spark, data_dir), [week_ahead.SCORING_DATE])
+    players = scored_players(spark, data_dir)
     assert tuples(players, "user_id", "churned", "purchased", "actual_spend") == expected
 
 
@@ -239,7 +257,7 @@ def test_a_forecast_beats_any_constant(spark, large_dir, tmp_path, query, outcom
     assert quality["area_under_roc"] == pytest.approx(area, 1e-2)
     assert quality["squared_error"] == pytest.approx(error)
     [saved] = tmp_path.glob("models/*/*/model")
-    players = week_ahead.describe_players(read_events(spark, large_dir), [week_ahead.SCORING_DATE])
+    players = scored_players(spark, large_dir)
     model = GeneralizedLinearRegressionModel.load(str(saved))
     assert_same_table(week_ahead.predict_outcome(model, players, outcome).toArrow(), result)
 
@@ -272,6 +290,38 @@ def test_later_events_change_no_prediction(spark, sample_dir, tmp_path, query, a
     assert_same_table(whole.select(columns), past.select(columns))
 
 
+@pytest.fixture(scope="module")
+def ten_week_histories(tmp_path_factory):
+    """Two histories that differ only in the oldest of the ten weeks before the scoring date."""
+
+    def week(number, seed):
+        rng = random.Random(seed)
+        for _ in range(150):
+            time = at(weeks=-1 - number, days=rng.randrange(7), hours=rng.randrange(3))
+            user = f"p{rng.randrange(60)}"
+            yield purchase(5, time, user_id=user) if rng.random() < 0.3 else event(time=time, user_id=user)
+
+    later = [row for number in range(10) for row in week(number, number)]
+    return [
+        write_tables(tmp_path_factory.mktemp("history"), game_events=[*week(10, seed), *later])
+        for seed in (10, 11)
+    ]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        week_ahead.churn_prediction,
+        week_ahead.purchase_propensity,
+        week_ahead.player_spend_forecast,
+        traffic_forecast.hourly_traffic_forecast,
+    ],
+)
+def test_the_oldest_week_counts_in_a_forecast(spark, ten_week_histories, query):
+    one, other = ([row[-2] for row in tuples(query(spark, folder))] for folder in ten_week_histories)
+    assert np.abs(np.subtract(one, other)).max() > 1e-4
+
+
 def owned_items(data_dir):
     """Each player's catalog items from before the split date, and those first bought after it."""
     bought = select(
@@ -363,6 +413,40 @@ def test_only_the_clockwork_account_is_suspected(spark):
     assert all(0 <= row["bot_score"] <= 1 for row in scored)
 
 
+def test_instant_wins_and_a_session_per_event_do_not_hide_a_bot(spark):
+    def wins(user, seconds, session):
+        for number in range(500):
+            for name, time in (("level_start", 0), ("level_complete", seconds)):
+                account = {"user_id": user, "session_id": session(number, name)}
+                yield event(name, at(20 * number + time), level=number % 50, **account)
+
+    # So many people share this account that every second has several starts and wins.
+    crowd = [
+        event(name, at(second), user_id="guest", session_id=f"{name}-{second}-{person}")
+        for second in range(300)
+        for name, people in (("level_start", 3), ("level_complete", 2))
+        for person in range(people)
+    ]
+    bots = [*wins("instant", 0, lambda *_: "s"), *wins("restless", 8, lambda *key: str(key))]
+    scored = accounts.score_bots(frame(spark, bots + crowd))
+    assert tuples(scored.where("suspected"), "user_id") == [("instant",), ("restless",)]
+
+
+def test_suspicions_agree_with_the_moderators(spark, large_dir):
+    scored = sorted(dicts(accounts.bot_detection(spark, large_dir)), key=lambda row: -row["events"])
+    reviews = select(
+        """
+        SELECT user_id, arg_max(verdict, review_id) = 'bot' AS is_bot
+        FROM account_reviews WHERE verdict IN ('bot', 'human') GROUP BY user_id
+        """,
+        large_dir,
+    )
+    is_bot = dict(zip(*reviews.to_pydict().values()))
+    reviewed = [row for row in scored if row["user_id"] in is_bot]
+    assert np.mean([is_bot[row["user_id"]] for row in reviewed if row["suspected"]]) >= 0.8
+    assert not scored[0]["suspected"]
+
+
 def test_every_account_is_scored_on_all_its_events(spark, data_dir):
     scored = accounts.bot_detection(spark, data_dir)
     counts = valid_history(data_dir).user_id.value_counts()

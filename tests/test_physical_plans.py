@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from questlens.plans.catalog import all_queries
 from questlens.plans.maintenance.backfill import backfill_raw_events
@@ -27,9 +28,19 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_plan_has_a_cross_join_or_runs_python(spark, data_root, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")))
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+def test_no_step_has_a_cross_join_or_runs_python(spark, data_root, plan_of, monkeypatch, name):
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    steps.append(QUERIES[name](spark, str(data_root / "sf0.001")))
+    plans = "".join(map(plan_of, steps))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plans)
+    # That query solves each block of its equations in one task.
+    assert ("InArrow" in plans) == (name == "purchase_reach_probability")
 
 
 @pytest.mark.parametrize("route", ROUTES, ids=lambda route: route.name)
@@ -45,9 +56,8 @@ def test_validation_and_column_choice_reach_the_scan(spark, sample_dir, plan_of)
     assert f"ReadSchema: struct<{columns}>" in plan
 
 
-def test_a_model_reads_only_the_weeks_that_it_needs(spark, sample_dir, plan_of):
-    plan = plan_of(describe_players(read_events(spark, sample_dir), [SCORING_DATE]))
-    assert "GreaterThanOrEqual(event_timestamp" in plan
+def test_a_model_does_not_read_beyond_the_week_that_it_predicts(spark, sample_dir, plan_of):
+    plan = plan_of(describe_players(read_events(spark, sample_dir), SCORING_DATE))
     assert "LessThan(event_timestamp" in plan
 
 
