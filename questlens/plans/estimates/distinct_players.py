@@ -16,6 +16,9 @@ AUDIENCE_SKETCHES = TableSpec(
     schema=schemas.record(event_date=schemas.DATE, country=schemas.TEXT, players=schemas.BINARY),
     partitioning=Partitioning("event_date"),
     sort_by=("country",),
+    merge=lambda rows: rows.groupBy("event_date", "country").agg(
+        F.hll_union_agg("players").alias("players")
+    ),
 )
 
 # A theta sketch of 2^14 entries is exact below that size and has a standard error of 0.8% above.
@@ -80,10 +83,11 @@ def approx_rolling_active_players(
 ) -> DataFrame:
     """Store daily audience sketches and answer 1-, 7- and 28-day active players from them.
 
-    With the same `output`, a run over newer dates adds to the sketches that are already stored.
+    With the same `output`, a run adds to the stored sketches, also for dates that they cover
+    already. Adding the same players again changes no sketch.
     """
     table = Table(spark, AUDIENCE_SKETCHES, output_folders(spark, output).tables)
-    table.replace_partitions(daily_sketches(read_events(spark, data_dir)))
+    table.append(daily_sketches(read_events(spark, data_dir)))
     return rolling_audience(table.read())
 
 
