@@ -13,7 +13,7 @@ from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.binding import once
 from questlens.functions.json_text import may_hold, parse_object
-from questlens.functions.times import floor_time, format_time, parse_time, utc_date
+from questlens.functions.times import add_seconds, floor_time, format_time, parse_time, utc_date
 
 # The fields of a published raw event, in order.
 RAW_FIELDS = (
@@ -78,6 +78,11 @@ def counted_events(events: DataFrame) -> DataFrame:
     return events.where(rules.is_counted())
 
 
+def without_fast_clocks(events: DataFrame, max_clock_lead: int) -> DataFrame:
+    """The events that are dated at most `max_clock_lead` seconds after their arrival."""
+    return events.where(F.col("event_timestamp") <= add_seconds("arrived_at", max_clock_lead))
+
+
 def dated_events(events: DataFrame) -> DataFrame:
     """The valid events, with the UTC date of their time as `event_date`."""
     return valid_events(events).withColumn("event_date", utc_date("event_timestamp"))

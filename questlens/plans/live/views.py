@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from questlens.sources.datasets import CAPTURED_TOPICS, read_dataset, stream_dataset
 from questlens.sources.replay import even_cuts, replay
 from questlens.sources.tables import Table
-from questlens.streaming import archive, deduplication, leaderboard, lookback, players, windows
+from questlens.streaming import (
+    archive,
+    corrections,
+    deduplication,
+    leaderboard,
+    lookback,
+    players,
+    windows,
+)
 from questlens.streaming.runner import Runner
 from questlens.streaming.views import LiveView
 from questlens.workspace import output_folders
@@ -15,13 +23,13 @@ DELIVERIES = 3
 
 def run_view(
     spark: SparkSession, data_dir: str, dataset: str, view: LiveView, output: str | None = None
-) -> Table:
+) -> DataFrame:
     """Stream an input table through a view as one backlog, or as much of it as is new."""
     folders = output_folders(spark, output)
     rows = stream_dataset(spark, data_dir, dataset)
     records = view.decode(rows) if dataset in CAPTURED_TOPICS else rows
     Runner(spark, folders.checkpoints).run(view.name, view.writer(records, folders.tables))
-    return Table(spark, view.table, folders.tables)
+    return Table(spark, view.table, folders.tables).records()
 
 
 def replay_view(
@@ -42,71 +50,72 @@ def archive_event_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep every event of the topic, typed and with its arrival time, for the batch jobs."""
-    return run_view(spark, data_dir, "event_messages", archive.EVENT_HISTORY, output).read()
+    return run_view(spark, data_dir, "event_messages", archive.EVENT_HISTORY, output)
 
 
 def stream_deduplicate_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Remove resent events before they reach counts and revenue."""
-    return run_view(spark, data_dir, "game_events", deduplication.DISTINCT_EVENTS, output).read()
+    return run_view(spark, data_dir, "game_events", deduplication.DISTINCT_EVENTS, output)
 
 
 def stream_sliding_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The last 15 minutes of revenue and exact payers per platform, moving every 5 minutes."""
-    return run_view(spark, data_dir, "event_messages", windows.SLIDING_REVENUE, output).read()
+    return run_view(spark, data_dir, "event_messages", windows.SLIDING_REVENUE, output)
 
 
 def stream_reject_rate_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert for every five minutes in which over a tenth of the messages are bad."""
-    return run_view(spark, data_dir, "event_messages", windows.REJECT_RATES, output).read()
+    return run_view(spark, data_dir, "event_messages", windows.REJECT_RATES, output)
 
 
 def approx_session_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Closed minute metrics with estimated distinct counts, which keep a busy window small."""
-    return run_view(spark, data_dir, "event_messages", windows.ESTIMATED_METRICS, output).read()
+    return run_view(spark, data_dir, "event_messages", windows.ESTIMATED_METRICS, output)
 
 
 def stream_play_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Cut each player's events into sessions by inactivity, since session ids can't be trusted."""
-    return run_view(spark, data_dir, "game_events", players.PLAY_SESSIONS, output).read()
+    return run_view(spark, data_dir, "game_events", players.PLAY_SESSIONS, output)
 
 
 def stream_level_attempts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match level completions with their starts, to measure how long each cleared level took."""
-    return run_view(spark, data_dir, "game_events", lookback.LEVEL_ATTEMPTS, output).read()
+    return run_view(spark, data_dir, "game_events", lookback.LEVEL_ATTEMPTS, output)
 
 
 def stream_purchase_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Flag four or more purchases within a minute, a sign of fraud or of a billing fault."""
-    return run_view(spark, data_dir, "game_events", lookback.PURCHASE_BURSTS, output).read()
+    return run_view(spark, data_dir, "game_events", lookback.PURCHASE_BURSTS, output)
 
 
 def stream_corrected_metrics(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep the minute metrics current, correcting them for late events instead of dropping any."""
-    view = windows.CORRECTED_METRICS
-    return replay_view(spark, data_dir, "event_messages", view, deliveries).read()
+    view = corrections.CORRECTED_METRICS
+    return replay_view(spark, data_dir, "event_messages", view, deliveries).records()
 
 
 def stream_player_profiles(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a current profile of every player that late events can't set back."""
-    return replay_view(spark, data_dir, "game_events", players.PLAYER_PROFILES, deliveries).read()
+    view = players.PLAYER_PROFILES
+    return replay_view(spark, data_dir, "game_events", view, deliveries).records()
 
 
 def stream_daily_leaderboard(

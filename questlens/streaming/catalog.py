@@ -1,13 +1,21 @@
 """The live views, and all tables that streams fill, by name."""
 
-from questlens.streaming import archive, deduplication, leaderboard, lookback, players, windows
+from questlens.streaming import (
+    archive,
+    corrections,
+    deduplication,
+    leaderboard,
+    lookback,
+    players,
+    windows,
+)
 from questlens.streaming.routes import ROUTES
 
 LIVE_VIEWS = {
     view.name: view
     for view in (
         archive.EVENT_HISTORY,
-        windows.CORRECTED_METRICS,
+        corrections.CORRECTED_METRICS,
         windows.ESTIMATED_METRICS,
         windows.SLIDING_REVENUE,
         windows.REJECT_RATES,
@@ -21,4 +29,4 @@ LIVE_VIEWS = {
 }
 
 STREAMED_TABLES = {stream.table.name: stream.table for stream in (*ROUTES, *LIVE_VIEWS.values())}
-STREAMED_TABLES[leaderboard.DAILY_BOARD.name] = leaderboard.DAILY_BOARD
+STREAMED_TABLES |= {spec.name: spec for spec in (leaderboard.DAILY_BOARD, corrections.MEMBERS)}

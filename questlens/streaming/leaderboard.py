@@ -1,7 +1,9 @@
 """A live top ten of spenders for each day.
 
 Every player's daily total is kept, not just the leaders', because a refund can push a leader off
-the board and bring anyone else onto it.
+the board and bring anyone else onto it. But those totals are seldom read. Behind its ten places the
+stored board lists further contenders, and a row without a player holds the most that anyone else
+can have. A batch updates that list, and a date is ranked anew only if that bound reaches a place.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,23 +11,33 @@ from pyspark.sql import functions as F
 
 from questlens import schemas
 from questlens.functions import rules
-from questlens.functions.money import amount_or_zero
+from questlens.functions.money import amount_or_zero, as_money
 from questlens.functions.times import utc_date
 from questlens.operators.merges import add_up, total_as_money
-from questlens.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT
+from questlens.schemas import BIGINT, DATE, INT, MONEY_TOTAL, TEXT
 from questlens.sources.tables import Partitioning, Table, TableSpec
 from questlens.streaming import routes
 from questlens.streaming.views import LiveView
 
 BOARD_SIZE = 10
 
+# Affects how often a date is ranked anew, never the board. Spark cuts lists of up to 1,000 early.
+_CONTENDERS = 999
+
+
+def _leaders(contenders: DataFrame) -> DataFrame:
+    leaders = contenders.where(F.col("place") <= BOARD_SIZE)
+    return leaders.withColumn("revenue", as_money(F.col("revenue")))
+
+
 DAILY_BOARD = TableSpec(
     name="daily_board",
     schema=schemas.record(
-        event_date=DATE, place=INT, user_id=TEXT, revenue=MONEY, purchases=BIGINT
+        event_date=DATE, place=INT, user_id=TEXT, revenue=MONEY_TOTAL, purchases=BIGINT
     ),
     partitioning=Partitioning("event_date"),
     sort_by=("place",),
+    present=_leaders,
 )
 
 
@@ -39,16 +51,54 @@ def daily_spending(records: DataFrame) -> DataFrame:
     )
 
 
-def refresh_board(totals: Table, label: str) -> None:
-    """Rank again the dates that one batch of the daily totals touched."""
-    best_first = Window.partitionBy("event_date").orderBy(F.desc("revenue"), "user_id")
-    # Spark keeps only each task's leaders before it brings a date together.
-    leaders = (
-        totals.read(totals.partitions_of(label))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= BOARD_SIZE)
+def refresh_board(totals: Table, spending: DataFrame, label: str) -> None:
+    """Bring the board up to date with one batch of `spending` that `totals` already hold."""
+    board = Table(totals.spark, DAILY_BOARD, totals.root)
+    board.create()
+    if board.holds(label) or not (dates := board.partitions_of(spending)):
+        return
+    updated = _rank(_add_spending(board.read_stored(dates), spending))
+    places = F.count_if(F.col("place") <= BOARD_SIZE)
+    has_others = F.bool_or(F.col("user_id").isNull())
+    doubts = updated.groupBy("event_date").agg((has_others & (places < BOARD_SIZE)).alias("open"))
+    if unsure := board.partitions_of(doubts.where("open")):
+        ranked_anew = _rank(totals.read_stored(unsure).withColumn("exact", F.lit(True)))
+        updated = updated.where(~F.col("event_date").isin(unsure)).unionByName(ranked_anew)
+    board.replace_partitions(updated, label)
+
+
+def _add_spending(contenders: DataFrame, spending: DataFrame) -> DataFrame:
+    """Each listed or spending player's `revenue`, which is an upper bound unless `exact`."""
+    is_player = F.col("user_id").isNotNull()
+    others = contenders.where(~is_player).select("event_date", F.col("revenue").alias("bound"))
+    exact = F.col("listed") | F.col("bound").isNull()
+    most_before = F.when(~exact & is_player, F.greatest("bound", F.lit(0))).otherwise(0)
+    return (
+        contenders.withColumn("listed", is_player)
+        .unionByName(spending.withColumn("listed", F.lit(False)), allowMissingColumns=True)
+        .groupBy("event_date", "user_id")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("purchases").alias("purchases"),
+            F.bool_or("listed").alias("listed"),
+        )
+        .join(others, "event_date", "left")
+        .withColumns({"exact": exact, "revenue": F.col("revenue") + most_before})
     )
-    Table(totals.spark, DAILY_BOARD, totals.root).replace_partitions(leaders)
+
+
+def _rank(totals: DataFrame) -> DataFrame:
+    """Each date's contenders with their `place`, and the greatest revenue of all the others.
+
+    A place that a mere bound takes is left empty.
+    """
+    order = (F.desc("revenue"), "exact", "user_id")
+    place = F.row_number().over(Window.partitionBy("event_date").orderBy(*order))
+    listed = F.col("exact") & (F.col("place") <= _CONTENDERS)
+    entry = [F.when(listed, F.col(name)).alias(name) for name in ("place", "user_id", "purchases")]
+    # Spark keeps only each task's leaders before it brings a date together.
+    leading = totals.withColumn("place", place).where(F.col("place") <= _CONTENDERS + 1)
+    return leading.groupBy("event_date", *entry).agg(F.max("revenue").alias("revenue"))
 
 
 DAILY_SPENDING = LiveView(

@@ -118,6 +118,7 @@ LEVEL_ATTEMPTS = LiveView(
     ),
     reads=event_schema(*_ATTEMPT),
     transform=level_attempts,
+    trusts_clocks=True,
     mode="update",
 )
 
@@ -136,5 +137,6 @@ PURCHASE_BURSTS = LiveView(
     reads=event_schema("event_params"),
     only_named=rules.PURCHASE,
     transform=purchase_bursts,
+    trusts_clocks=True,
     mode="update",
 )

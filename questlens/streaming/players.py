@@ -84,6 +84,7 @@ PLAY_SESSIONS = LiveView(
     ),
     reads=event_schema(),
     transform=play_sessions,
+    trusts_clocks=True,
 )
 
 PLAYER_PROFILES = LiveView(

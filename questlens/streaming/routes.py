@@ -10,13 +10,11 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from questlens import schemas
 from questlens.functions import rules
-from questlens.functions.times import add_seconds
 from questlens.operators import events, metrics, revenue
 from questlens.sources import warehouse
 from questlens.sources.tables import Table, TableSpec
@@ -70,7 +68,7 @@ class Route:
     def loader(self, feed: DataFrame, table: Table) -> DataStreamWriter:
         """The loader, ready to start, with its table created. It stores each batch once."""
         table.create()
-        return store_batches(self.rows(feed), table.append)
+        return store_batches(self.rows(feed), table.append_batch)
 
 
 RAW_EVENTS = Route(
@@ -135,8 +133,7 @@ def session_metrics_route(max_clock_lead: int | None = None) -> Route:
         return SESSION_METRICS
 
     def records(decoded: DataFrame) -> DataFrame:
-        believable = F.col("event_timestamp") <= add_seconds("arrived_at", max_clock_lead)
-        return metrics.metric_records(decoded.where(believable))
+        return metrics.metric_records(events.without_fast_clocks(decoded, max_clock_lead))
 
     return replace(SESSION_METRICS, to_records=records)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from questlens.operators.events import decode_messages, possibly_named
+from questlens.operators.events import decode_messages, possibly_named, without_fast_clocks
 from questlens.sources.tables import Table, TableSpec
 from questlens.streaming.routes import EVENT_TOPIC, Transform
 from questlens.streaming.runner import store_batches
@@ -25,7 +25,10 @@ class LiveView:
     as its `allowed_lateness`, and the table's merge applies the revisions.
 
     A view that uses only events of one name gives it as `only_named`, to save parsing the others.
-    `after_batch` is given the table and the label of each batch once that is stored.
+    `trusts_clocks` marks a view whose watermark follows the times that clients send.
+
+    Two steps are given the table, a batch's rows and its label, and must bear being repeated:
+    `before_batch` gives the rows to store in their place, and `after_batch` runs once they are.
     """
 
     table: TableSpec
@@ -34,7 +37,10 @@ class LiveView:
     mode: str = "append"
     topic: str = EVENT_TOPIC
     only_named: str | None = None
-    after_batch: Callable[[Table, str], None] | None = None
+    trusts_clocks: bool = False
+    max_clock_lead: int | None = None
+    before_batch: Callable[[Table, DataFrame, str], DataFrame] | None = None
+    after_batch: Callable[[Table, DataFrame, str], None] | None = None
 
     @property
     def name(self) -> str:
@@ -47,6 +53,10 @@ class LiveView:
             return self
         return replace(self, transform=partial(self.transform, allowed_lateness=allowed_lateness))
 
+    def with_clock_guard(self, max_clock_lead: int | None) -> "LiveView":
+        """This view without events dated so many seconds after arrival, if they could blind it."""
+        return replace(self, max_clock_lead=max_clock_lead) if self.trusts_clocks else self
+
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages as the records that the view takes. A broken one has only null fields."""
         return decode_messages(possibly_named(messages, self.only_named), self.reads)
@@ -57,9 +67,18 @@ class LiveView:
         table.create()
 
         def store(rows: DataFrame, label: str) -> bool:
-            stored = table.append(rows, label)
-            if self.after_batch:
-                self.after_batch(table, label)
-            return stored
+            rows.persist()
+            try:
+                changes = self.before_batch(table, rows, label) if self.before_batch else rows
+                stored = table.append_batch(changes, label)
+                if self.after_batch:
+                    self.after_batch(table, rows, label)
+                return stored
+            finally:
+                rows.unpersist()
 
-        return store_batches(self.transform(records), store, self.mode)
+        if self.max_clock_lead is not None:
+            records = without_fast_clocks(records, self.max_clock_lead)
+        has_steps = self.before_batch or self.after_batch
+        rows = self.transform(records)
+        return store_batches(rows, store if has_steps else table.append_batch, self.mode)

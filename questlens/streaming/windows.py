@@ -1,4 +1,4 @@
-"""Live figures per time window: corrected metrics, estimated metrics, revenue and rejects."""
+"""Live figures per time window: estimated metrics, revenue and rejects."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from questlens.functions.money import ratio
 from questlens.functions.sketches import distinct_sketch
 from questlens.operators.events import counted_events, event_schema
 from questlens.operators.merges import add_up, keep_greatest, total_as_money
-from questlens.operators.metrics import ALLOWED_DISORDER, COUNTS, DIMENSIONS, METRIC_KEY
+from questlens.operators.metrics import ALLOWED_DISORDER, DIMENSIONS, METRIC_KEY
 from questlens.operators.revenue import purchases
 from questlens.schemas import BIGINT, BOOLEAN, DOUBLE, MONEY_TOTAL, TEXT, TIME
 from questlens.sources.tables import TableSpec
@@ -21,24 +21,6 @@ from questlens.streaming.views import ALLOWED_LATENESS, LiveView
 ALERT_PERCENT = 10
 
 
-def metric_corrections(events: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """What each batch adds to the minute metrics, however late its events are.
-
-    Staying exact for ever means remembering every id of every minute, in state on disk. Give
-    `allowed_lateness` to release older minutes and ignore their stragglers instead.
-    """
-    counted = counted_events(events)
-    if allowed_lateness:
-        counted = counted.withWatermark("event_timestamp", allowed_lateness)
-    return window_increments(
-        counted,
-        F.window("event_timestamp", "1 minute"),
-        DIMENSIONS,
-        sums={"event_count": F.lit(1)},
-        distinct={"unique_users": "user_id", "unique_sessions": "session_id"},
-    )
-
-
 def estimated_metrics(events: DataFrame) -> DataFrame:
     """Closed minutes with estimated distinct counts, from one small state row per group."""
     return (
@@ -82,19 +64,6 @@ def reject_rates(events: DataFrame, allowed_lateness: str = ALLOWED_LATENESS) ->
     )
 
 
-CORRECTED_METRICS = LiveView(
-    table=TableSpec(
-        name="corrected_metrics",
-        schema=schemas.MINUTE_METRICS,
-        partitioning=BY_WINDOW_DATE,
-        sort_by=METRIC_KEY,
-        merge=add_up(key=["window_end", *METRIC_KEY], measures=COUNTS),
-    ),
-    reads=event_schema("session_id", "country"),
-    transform=metric_corrections,
-    mode="update",
-)
-
 ESTIMATED_METRICS = LiveView(
     table=TableSpec(
         name="estimated_metrics",
@@ -108,6 +77,7 @@ ESTIMATED_METRICS = LiveView(
     ),
     reads=event_schema("session_id", "country"),
     transform=estimated_metrics,
+    trusts_clocks=True,
 )
 
 SLIDING_REVENUE = LiveView(
@@ -132,6 +102,7 @@ SLIDING_REVENUE = LiveView(
     reads=event_schema("event_params"),
     only_named=rules.PURCHASE,
     transform=sliding_revenue,
+    trusts_clocks=True,
     mode="update",
 )
 

@@ -1,6 +1,7 @@
 """The live views across batches and restarts: late events, repeated batches and released state."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from questlens import schemas
 from questlens.plans.specs import spec_sql
 from questlens.sources.tables import Table
-from questlens.streaming import deduplication, leaderboard, lookback, players, windows
+from questlens.streaming import corrections, deduplication, leaderboard, lookback, players, windows
+from questlens.streaming.catalog import LIVE_VIEWS
 from questlens.streaming.runner import Runner
 from tests.awkward import awkward_tables
-from tests.builders import Inbox, at, event, messages, purchase, tuples
+from tests.builders import Inbox, at, event, frame, messages, purchase, tuples
 from tests.compare import assert_matches_sql
 
 
@@ -37,14 +39,14 @@ class Feeder:
     def deliver_and_crash(self, *records):
         """Fail after the batch is stored, so that the next delivery begins by repeating it."""
 
-        def crash(table, label):
+        def crash(table, rows, label):
             raise OSError("lost the connection")
 
         with pytest.raises(StreamingQueryException, match="lost the connection"):
             self.deliver(*records, view=replace(self.view, after_batch=crash))
 
     def rows(self, *columns):
-        return tuples(self.table.read(), *columns)
+        return tuples(self.table.records(), *columns)
 
 
 @pytest.fixture
@@ -67,7 +69,7 @@ def test_copies_are_dropped_across_restarts_and_then_forgotten(feed):
 
 
 def test_late_events_correct_their_own_minute(feed):
-    view = feed(windows.CORRECTED_METRICS)
+    view = feed(corrections.CORRECTED_METRICS)
     view.deliver(event(), event(time=at(days=9)))
     view.deliver_and_crash(event(time=at(5)), event(user_id="u2", session_id=None))
     view.deliver(event(user_id="u2", session_id=""))
@@ -77,12 +79,33 @@ def test_late_events_correct_their_own_minute(feed):
     ]
 
 
-def test_corrections_can_be_limited_to_bound_the_state(feed):
-    view = feed(windows.CORRECTED_METRICS.with_lateness("1 hour"))
-    view.deliver(event(), event(time=at(hours=2)))
-    view.deliver(event(user_id="too late"))
-    assert view.rows("event_count") == [(1,), (1,)]
-    assert view.state_rows == 3
+@pytest.mark.parametrize("named_minutes", [0, 10])
+def test_corrections_keep_no_state_and_recount_only_touched_minutes(feed, monkeypatch, named_minutes):
+    monkeypatch.setattr(corrections, "_MAX_NAMED_MINUTES", named_minutes)
+    recounted = []
+
+    def recount(table, rows, label):
+        changes = corrections.recount_minutes(table, rows, label)
+        recounted.append(changes.count())
+        return changes
+
+    view = feed(replace(corrections.CORRECTED_METRICS, before_batch=recount))
+    view.deliver(*[event(time=at(minutes=minute)) for minute in range(5)])
+    view.deliver(event(user_id="late"))
+    assert view.rows("unique_users") == [(1,)] * 4 + [(2,)]
+    assert (recounted, view.state_rows) == ([5, 1], 0)
+
+
+@pytest.mark.parametrize(
+    "view", [view for view in LIVE_VIEWS.values() if view.trusts_clocks], ids=lambda view: view.name
+)
+def test_a_guarded_view_is_not_blinded_by_a_fast_clock(feed, view):
+    view = feed(view.with_clock_guard(60))
+    ahead = {"time": at(days=30), "arrived_at": at(0)}
+    view.deliver(purchase(**ahead), event(**ahead))
+    on_time = [event(), event("level_complete", at(5)), *[purchase(value) for value in range(4)]]
+    view.deliver(*on_time, event(time=at(minutes=40), user_id="u2"))
+    assert view.rows() != []
 
 
 def test_an_estimated_minute_keeps_one_state_row_and_is_stored_once(feed):
@@ -174,6 +197,33 @@ def test_a_refund_brings_the_eleventh_player_onto_the_board(spark, feed):
     assert leaders(days=1) == [("p1", 5)]
 
 
+def test_the_board_stays_exact_while_the_totals_are_seldom_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leaderboard, "_CONTENDERS", 12)
+    spec, rng = leaderboard.DAILY_SPENDING.table, random.Random(0)
+    totals = Table(spark, spec, str(tmp_path))
+    board = Table(spark, leaderboard.DAILY_BOARD, str(tmp_path))
+    expected, rescans, read_stored = Counter(), [], totals.read_stored
+    monkeypatch.setattr(totals, "read_stored", lambda dates: rescans.append(number) or read_stored(dates))
+
+    batches = [{f"p{rank:02}": 10 * rank for rank in range(30)}]
+    batches += [{f"p{rng.randrange(40):02}": rng.randrange(-3, 4) for _ in range(9)} for _ in range(3)]
+    batches += [{"p05": 145}, {"new": 9 * 10**13}, {"new": 9 * 10**13}]
+    batches += [{f"p{rank}": -500 for rank in range(25, 30)}]
+    for number, amounts in enumerate(batches):
+        rows = [dict(zip(spec.schema.names, (at(0).date(), *entry, 1))) for entry in amounts.items()]
+        spending, label = frame(spark, rows, spec.schema), f"stream.{number}"
+        totals.append_batch(spending, label)
+        for _ in range(2):
+            leaderboard.refresh_board(totals, spending, label)
+        expected.update(amounts)
+        leaders = sorted(expected, key=lambda user: (-expected[user], user))[:10]
+        assert tuples(board.read(), "place", "user_id", "revenue") == [
+            (place, user, expected[user] if expected[user] < 10**14 else None)
+            for place, user in enumerate(leaders, 1)
+        ]
+    assert not {0, 1, 2, 3, 6} & set(rescans)
+
+
 @pytest.mark.parametrize(
     ("view", "spec"),
     [
@@ -190,6 +240,6 @@ def test_lookback_results_do_not_depend_on_the_batches(spark, awkward_dir, tmp_p
     for first in range(3):
         inbox.deliver(events[first::3])
         Runner(spark, str(tmp_path)).run("view", patient.writer(inbox.stream, str(tmp_path)))
-    result = Table(spark, view.table, str(tmp_path)).read()
+    result = Table(spark, view.table, str(tmp_path)).records()
     assert not result.isEmpty()
     assert_matches_sql(result, spec_sql(spec), awkward_dir)
