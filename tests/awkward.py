@@ -166,4 +166,13 @@ def awkward_tables(seed=1):
             {"item_id": item, "price_usd": Decimal(price)}
             for item, price in [("gem", "2.49"), ("cape", "5"), ("7", "1"), ("unsold", "9")]
         ],
+        "account_reviews": [
+            {
+                "review_id": review_id,
+                "user_id": rng.choice(USERS),
+                "reviewed_at": midnight,
+                "verdict": rng.choice(["bot", "human", "unclear", "Bot", None]),
+            }
+            for review_id in insert_ids[:40]
+        ],
     }
