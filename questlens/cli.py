@@ -11,21 +11,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from questlens.plans.catalog import all_queries
-from questlens.plans.reports.standing import count_by_reason, platform_activity, top_players
+from questlens.plans.reports.countries import country_report
+from questlens.plans.reports.standing import count_by_reason, newest_activity, top_players
 from questlens.session import build_session
 from questlens.sources import warehouse
 from questlens.sources.json_lines import stream_json_lines
 from questlens.sources.tables import Table
-from questlens.sources.topics import FolderBroker, KafkaBroker
+from questlens.sources.topics import Broker, FolderBroker, KafkaBroker
 from questlens.streaming import routes
 from questlens.streaming.catalog import LIVE_VIEWS, STREAMED_TABLES
 from questlens.streaming.service import CHECKPOINT_INTERVAL, IngestService
 from questlens.workspace import output_folders
 
 _REPORTS = {
-    "top-players": (warehouse.PLAYER_REVENUE, top_players),
-    "activity": (warehouse.SESSION_METRICS, platform_activity),
-    "dead-letters": (warehouse.DEAD_LETTER_EVENTS, count_by_reason),
+    "top-players": lambda tables: top_players(tables.player_revenue.read_stored()),
+    "activity": lambda tables: newest_activity(tables.session_metrics),
+    "dead-letters": lambda tables: count_by_reason(tables.dead_letter_events.read()),
 }
 
 
@@ -40,36 +41,55 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _serve(args: argparse.Namespace) -> None:
+def _warehouse(args: argparse.Namespace) -> warehouse.Warehouse:
     spark = _spark(args)
-    folders = output_folders(spark, args.output)
+    return warehouse.Warehouse(spark, output_folders(spark, args.output).tables)
+
+
+def _broker(args: argparse.Namespace, own_topics: str) -> Broker:
     if args.kafka:
-        broker = KafkaBroker(args.kafka, args.max_offsets, dict(args.kafka_option))
-    else:
-        broker = FolderBroker(args.topics or folders.topics)
+        return KafkaBroker(args.kafka, args.max_offsets, dict(args.kafka_option))
+    return FolderBroker(args.topics or own_topics)
+
+
+def _serve(args: argparse.Namespace) -> None:
+    spark = _spark(args)
+    folders, tables = output_folders(spark, args.output), _warehouse(args).create()
+    broker = _broker(args, folders.topics)
     chosen_routes = [
         routes.raw_events_route(args.keep_identity),
         routes.session_metrics_route(args.max_clock_lead),
         routes.PLAYER_REVENUE,
         routes.dead_letter_route(args.strict, args.keep_message),
     ]
-    views = [LIVE_VIEWS[name] for name in args.view]
+    views = [LIVE_VIEWS[name].with_clock_guard(args.max_clock_lead) for name in args.view]
     if args.allowed_lateness:
         views = [view.with_lateness(args.allowed_lateness) for view in views]
     service = IngestService.on_broker(
         spark, broker, folders.tables, args.checkpoints or folders.checkpoints, chosen_routes, views
     )
+    if args.job:
+        service = service.only(args.job)
     if args.json:
         service = replace(service, open_events=lambda job: stream_json_lines(spark, args.json))
     for status in service.catch_up() if args.once else service.serve(args.interval):
         print(f"{status.name}: {status.state}, {status.input_rows} in, {status.late_rows} late")
-    warehouse.Warehouse(spark, folders.tables).event_counts().show(truncate=False)
+    tables.event_counts().show(truncate=False)
 
 
-def _report(args: argparse.Namespace) -> None:
+def _lag(args: argparse.Namespace) -> None:
     spark = _spark(args)
-    spec, report = _REPORTS[args.name]
-    _deliver(report(Table(spark, spec, output_folders(spark, args.output).tables).read()), args)
+    folders = output_folders(spark, args.output)
+    broker, checkpoints = _broker(args, folders.topics), args.checkpoints or folders.checkpoints
+    _deliver(IngestService.on_broker(spark, broker, folders.tables, checkpoints).lag(), args)
+
+
+def _report(args: argparse.Namespace) -> None:
+    _deliver(_REPORTS[args.name](_warehouse(args)), args)
+
+
+def _countries(args: argparse.Namespace) -> None:
+    _deliver(country_report(_warehouse(args), args.date, args.country), args)
 
 
 def _open_table(args: argparse.Namespace) -> Table:
@@ -110,16 +130,15 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _add_serve_options(serve: argparse.ArgumentParser) -> None:
-    source = serve.add_mutually_exclusive_group(required=True)
+def _add_broker_options(command: argparse.ArgumentParser, json_lines: bool) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--topics", metavar="FOLDER", help="topics as folders of Parquet files")
-    source.add_argument("--json", metavar="FOLDER", help="files with one JSON event per line")
-    serve.add_argument("--checkpoints", help="where progress is kept; default: OUTPUT/checkpoints")
-    serve.add_argument("--once", action="store_true", help="end when the backlog is done")
-    serve.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches")
-    serve.add_argument("--max-offsets", type=int, help="the most Kafka messages in one batch")
-    serve.add_argument(
+    if json_lines:
+        source.add_argument("--json", metavar="FOLDER", help="files with one JSON event per line")
+    command.add_argument("--checkpoints", help="the jobs' progress; default: OUTPUT/checkpoints")
+    command.add_argument("--max-offsets", type=int, help="the most Kafka messages in one batch")
+    command.add_argument(
         "--kafka-option",
         nargs=2,
         action="append",
@@ -127,6 +146,14 @@ def _add_serve_options(serve: argparse.ArgumentParser) -> None:
         metavar=("NAME", "VALUE"),
         help="a further option of the Kafka connector",
     )
+
+
+def _add_serve_options(serve: argparse.ArgumentParser) -> None:
+    _add_broker_options(serve, json_lines=True)
+    jobs = [route.name for route in routes.ROUTES]
+    serve.add_argument("--job", action="append", choices=jobs, help="run only this job and loader")
+    serve.add_argument("--once", action="store_true", help="end when the backlog is done")
+    serve.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches")
     serve.add_argument("--keep-identity", action="store_true", help="store username and device")
     serve.add_argument("--strict", action="store_true", help="reject events without a time")
     serve.add_argument("--keep-message", action="store_true", help="store rejects unabridged")
@@ -134,7 +161,7 @@ def _add_serve_options(serve: argparse.ArgumentParser) -> None:
         "--max-clock-lead",
         type=int,
         metavar="SECONDS",
-        help="keep events that are dated this far after their arrival out of the minute metrics",
+        help="keep events that are dated this far after their arrival out of all time windows",
     )
     serve.add_argument(
         "--view", action="append", default=[], choices=LIVE_VIEWS, help="also keep this live view"
@@ -162,9 +189,16 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_serve_options(command("serve", _serve, "run the four jobs and their loaders", stored))
 
+    lag = command("lag", _lag, "show how far each job is behind", stored, result)
+    _add_broker_options(lag, json_lines=False)
+
     report = command("report", _report, "answer a standing report", stored, result)
     report.add_argument("name", choices=_REPORTS)
 
+    countries = command("countries", _countries, "report play by date and country", stored, result)
+    countries.add_argument("--date", action="append", type=date.fromisoformat, help="only this one")
+    countries.add_argument("--country", action="append", help="only this one")
+
     read = command("read", _read, "show or export a stored table", stored, result)
     read.add_argument("table", choices=STREAMED_TABLES)
     read.add_argument("--partition", action="append", help="only this date or country code")
@@ -178,9 +212,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run one query over a folder of input tables", result)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `list`")
-    query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--data", required=True, help="input tables, or the output of `serve`")
     query.add_argument("--output", help="where the query keeps its tables, models and progress")
-    query.add_argument("--as-of", type=date.fromisoformat, help="a model's scoring date")
+    query.add_argument("--as-of", type=date.fromisoformat, help="a scoring or cutoff date")
 
     command("list", _list, "list the queries")
     return parser

@@ -100,3 +100,21 @@ def resume_event_routing(
     return count_by(tables.raw_events, "event_date").unionByName(
         count_by(tables.dead_letter_events, "error_reason")
     )
+
+
+def job_consumer_lag(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = routes.PLAYER_REVENUE.name,
+    stop_at: datetime = EVENT_TOPIC_STOP,
+) -> DataFrame:
+    """Stop all four jobs, let one catch up alone, and report each job's lag per partition."""
+    folders = output_folders(spark)
+    broker = FolderBroker(folders.topics)
+    service = IngestService.on_broker(spark, broker, folders.tables, folders.checkpoints)
+    capture = read_dataset(spark, data_dir, "event_messages")
+    deliveries = replay(capture, [stop_at], broker.folder(routes.EVENT_TOPIC))
+    for running in (service, service.only([job])):
+        next(deliveries)
+        running.catch_up()
+    return service.lag()

@@ -1,30 +1,48 @@
 """All jobs and loaders together, over the captured event topic."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlens.sources.datasets import stream_dataset
-from questlens.sources.topics import FolderBroker
+from questlens.sources.datasets import read_dataset, stream_dataset
+from questlens.sources.topics import Broker, FolderBroker
 from questlens.sources.warehouse import Warehouse
-from questlens.streaming.routes import ROUTES, Route
-from questlens.streaming.service import IngestService
+from questlens.streaming.routes import EVENT_TOPIC, ROUTES, Route
+from questlens.streaming.service import CHECKPOINT_INTERVAL, IngestService
 from questlens.workspace import output_folders
 
+_REHEARSAL_INTERVAL = "200 milliseconds"
+
+
+@dataclass(frozen=True)
+class CaptureBroker(FolderBroker):
+    """Folder topics, except that the event topic is the capture in the data folder `data_dir`."""
+
+    data_dir: str
+
+    def subscribe(self, spark: SparkSession, topic: str, consumer: str) -> DataFrame:
+        """A topic's messages as a stream."""
+        if topic == EVENT_TOPIC:
+            return stream_dataset(spark, self.data_dir, "event_messages")
+        return super().subscribe(spark, topic, consumer)
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Everything that a topic holds now."""
+        if topic == EVENT_TOPIC:
+            return read_dataset(spark, self.data_dir, "event_messages")
+        return super().read(spark, topic)
+
 
 def capture_service(
     spark: SparkSession, data_dir: str, output: str | None = None, routes: Sequence[Route] = ROUTES
 ) -> IngestService:
     """The ingest service with the captured event topic as input and folders as its topics."""
     folders = output_folders(spark, output)
-    messages = stream_dataset(spark, data_dir, "event_messages")
-    broker = FolderBroker(folders.topics)
-    return IngestService(
-        spark, lambda job: messages, broker, folders.tables, folders.checkpoints, routes
-    )
+    broker = CaptureBroker(folders.topics, data_dir)
+    return IngestService.on_broker(spark, broker, folders.tables, folders.checkpoints, routes)
 
 
 def run_all_jobs(
@@ -48,18 +66,24 @@ def live_broker_jobs(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    interval: str = "200 milliseconds",
+    broker: Broker | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Rehearse the never-ending service, and report each job's topic and table.
+    """Run the four jobs and their loaders on a broker, and report each job's topic and table.
 
-    In production this is `IngestService.on_broker(spark, KafkaBroker(...), ...).serve()`: each job
-    reads from the earliest offset in its own consumer group and checkpoints every 60 seconds. Here
-    the same streams run with folders for topics and faster batches, until the capture is drained.
+    Each job subscribes to the event topic on its own, from the earliest offset. On a live `broker`
+    they checkpoint every 60 seconds and run until their streams are stopped. Without one, the
+    capture in `data_dir` is the event topic, batches come faster and the run ends once it is read.
     """
-    service = capture_service(spark, data_dir, output)
-    with service.live(interval) as queries:
-        for query in queries:
-            query.processAllAvailable()
+    folders = output_folders(spark, output)
+    topics = broker or CaptureBroker(folders.topics, data_dir)
+    service = IngestService.on_broker(spark, topics, folders.tables, folders.checkpoints)
+    if broker:
+        service.serve(interval or CHECKPOINT_INTERVAL)
+    else:
+        with service.live(interval or _REHEARSAL_INTERVAL) as queries:
+            for query in queries:
+                query.processAllAvailable()
     published = [
         service.broker.read(spark, route.topic).agg(
             F.lit(route.job_name).alias("job"),

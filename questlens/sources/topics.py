@@ -4,6 +4,7 @@ Both kinds give their messages the columns of `schemas.MESSAGE`, so a job doesn'
 is reading.
 """
 
+import json
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -32,6 +33,15 @@ class Broker(Protocol):
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """Everything that a topic holds now."""
 
+    def read_progress(self, spark: SparkSession, topic: str, checkpoint: str) -> DataFrame:
+        """A topic's messages, each marked as `consumed` or not by the stream with a checkpoint."""
+
+
+def _last_batch(checkpoint: Folder) -> int | None:
+    """The number of the last batch that a stream has completed."""
+    names = (path.partition("/")[2] for path in checkpoint.find("commits/*"))
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
 
 @dataclass(frozen=True)
 class FolderBroker:
@@ -62,6 +72,21 @@ class FolderBroker:
         """Everything published to a topic so far."""
         return spark.read.schema(MESSAGE).parquet(self.folder(topic))
 
+    def read_progress(self, spark: SparkSession, topic: str, checkpoint: str) -> DataFrame:
+        """A topic's messages; `consumed` are those in the files of a completed batch."""
+        messages, batch = self.read(spark, topic), _last_batch(Folder(spark, checkpoint))
+        if batch is None:
+            return messages.withColumn("consumed", F.lit(False))
+        taken = (
+            spark.read.schema("path string, batchId long")
+            .json(f"{checkpoint}/sources/0")
+            .where(F.col("batchId") <= batch)
+            .select(F.substring_index("path", "/", -1).alias("file"), F.lit(True).alias("consumed"))
+            .distinct()
+        )
+        named = messages.withColumn("file", F.substring_index("_metadata.file_path", "/", -1))
+        return named.join(taken, "file", "left").fillna(False, ["consumed"]).drop("file")
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -108,6 +133,15 @@ class KafkaBroker:
         reader = spark.read.format(self.connector).options(**self.reader_options(topic, "batch"))
         return from_kafka_records(reader.load())
 
+    def read_progress(self, spark: SparkSession, topic: str, checkpoint: str) -> DataFrame:
+        """The retained messages; `consumed` are those before the last completed batch's end."""
+        folder, ends = Folder(spark, checkpoint), {}
+        if (batch := _last_batch(folder)) is not None:
+            ends = json.loads(folder.read(f"offsets/{batch}").splitlines()[-1])[topic]
+        by_partition = F.from_json(F.lit(json.dumps(ends)), "map<string, long>")
+        end = F.zeroifnull(by_partition[F.col("topic_partition").cast("string")])
+        return self.read(spark, topic).withColumn("consumed", F.col("topic_offset") < end)
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages. Bytes that aren't UTF-8 become U+FFFD."""

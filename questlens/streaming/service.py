@@ -1,11 +1,12 @@
 """The whole ingest service: four jobs, their four loaders and any live views."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from questlens.sources.tables import Table
@@ -49,6 +50,29 @@ class IngestService:
         open_events = partial(broker.subscribe, spark, EVENT_TOPIC)
         return cls(spark, open_events, broker, tables, checkpoints, routes, views)
 
+    def only(self, jobs: Collection[str]) -> "IngestService":
+        """The service with just the named routes. The others keep their progress untouched."""
+        if unknown := set(jobs) - {route.name for route in self.routes}:
+            raise ValueError(f"There is no job called {min(unknown)!r}.")
+        return replace(self, routes=[route for route in self.routes if route.name in jobs])
+
+    def lag(self) -> DataFrame:
+        """How far each job has come in each partition of the event topic, by its checkpoint."""
+        consumed, offset = F.col("consumed"), F.col("topic_offset")
+
+        def lag_of(route: Route) -> DataFrame:
+            checkpoint = f"{self.checkpoints}/{route.job_name}"
+            messages = self.broker.read_progress(self.spark, EVENT_TOPIC, checkpoint)
+            return messages.groupBy(F.lit(route.name).alias("job"), "topic_partition").agg(
+                F.count_if(consumed).alias("consumed_messages"),
+                F.max(F.when(consumed, offset)).alias("last_offset"),
+                F.max(offset).alias("end_offset"),
+                F.count_if(~consumed).alias("lag_messages"),
+                F.min(F.when(~consumed, F.col("arrived_at"))).alias("oldest_waiting_at"),
+            )
+
+        return reduce(DataFrame.union, map(lag_of, self.routes))
+
     def catch_up(self) -> list[StreamStatus]:
         """Handle the messages that have arrived since the last run, then end.
 

@@ -6,7 +6,7 @@ import pytest
 
 from questlens import cli, workspace
 from questlens.sources.json_lines import read_json_lines
-from tests.builders import event, messages, purchase, tuples
+from tests.builders import Inbox, event, messages, purchase, tuples
 
 
 @pytest.fixture
@@ -38,6 +38,27 @@ def test_serve_compact_and_report(spark, run, tmp_path):
     assert read_json_lines(spark, str(inbox)).count() == 4
 
 
+def test_one_job_runs_alone_and_queries_read_the_live_tables(spark, run, tmp_path):
+    places = ("--output", tmp_path / "out", "--topics", tmp_path / "the topics")
+    Inbox(spark, tmp_path / "the topics" / "game_events").deliver(messages([purchase(2), event()]))
+    printed = run("serve", *places, "--once", "--job", "raw_events", "--view", "event_history")
+    assert printed.count(": finished") == 3
+
+    def saved(*arguments):
+        run(*arguments, "--save", tmp_path / arguments[0])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    assert dict(tuples(saved("lag", *places), "job", "lag_messages")) == {
+        "raw_events": 0,
+        "session_metrics": 2,
+        "player_revenue": 2,
+        "dead_letter": 2,
+    }
+    assert tuples(saved("query", "daily_monetization", "--data", places[1]), "revenue") == [(2,)]
+    one_day = saved("countries", *places[:2], "--date", "2026-03-16", "--country", "US")
+    assert tuples(one_day, "events", "players") == [(2, 1)]
+
+
 def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     assert "active_players: Daily, weekly and monthly" in run("list")
     assert "stickiness" in run("query", "active_players", "--data", awkward_dir)

@@ -7,16 +7,18 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from questlens import schemas
 from questlens.plans.ingest.loads import load_player_revenue
 from questlens.plans.ingest.recovery import load_and_crash
-from questlens.plans.ingest.service import run_all_jobs
+from questlens.plans.ingest.service import live_broker_jobs, run_all_jobs
 from questlens.sources.topics import FolderBroker, KafkaBroker
 from questlens.sources.warehouse import Warehouse
 from questlens.streaming import routes
 from questlens.streaming.runner import Runner
 from questlens.streaming.service import IngestService
-from tests.builders import Inbox, at, event, messages, purchase, tuples
+from tests.builders import Inbox, at, event, frame, messages, purchase, tuples
 from tests.kafka_stand_in import KafkaStandIn
 
 
@@ -168,3 +170,41 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, broker, inbo
     before = spark.conf.getAll
     runner.run("job", routes.RAW_EVENTS.job(inbox.stream, broker))
     assert spark.conf.getAll == before
+
+
+def test_on_a_live_broker_each_job_subscribes_and_checkpoints_every_minute(
+    spark, broker, inbox, tmp_path, monkeypatch
+):
+    subscriptions, triggers = [], []
+    subscribe, trigger = FolderBroker.subscribe, DataStreamWriter.trigger
+
+    def record_subscription(broker, spark, topic, consumer):
+        subscriptions.append((topic, consumer))
+        return subscribe(broker, spark, topic, consumer)
+
+    def record_trigger_and_end(writer, **wanted):
+        triggers.append(wanted)
+        return trigger(writer, availableNow=True)
+
+    monkeypatch.setattr(FolderBroker, "subscribe", record_subscription)
+    monkeypatch.setattr(DataStreamWriter, "trigger", record_trigger_and_end)
+    inbox.deliver(messages([purchase(), event(time=at(120))]))
+    report = live_broker_jobs(spark, "unused", str(tmp_path), broker)
+    assert [count for _, count in tuples(report, "job", "published_messages")] == [0, 1, 2, 1]
+    assert subscriptions[:4] == [(routes.EVENT_TOPIC, route.job_name) for route in routes.ROUTES]
+    assert triggers == [{"processingTime": "60 seconds"}] * 8
+
+
+def test_kafka_progress_ends_at_the_last_completed_batch(spark, tmp_path, monkeypatch):
+    # A checkpoint that is made up for the test, in the connector's format. Batch 1 never completed.
+    for folder, batch, text in [
+        ("offsets", 0, 'v1\n{}\n{"game_events":{"0":2}}'),
+        ("offsets", 1, 'v1\n{}\n{"game_events":{"0":3,"1":3}}'),
+        ("commits", 0, "v1\n{}"),
+    ]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / str(batch)).write_text(text)
+    retained = frame(spark, messages([event()] * 6, partitions=2), schemas.MESSAGE)
+    monkeypatch.setattr(KafkaBroker, "read", lambda *_: retained)
+    progress = KafkaBroker("unused").read_progress(spark, routes.EVENT_TOPIC, str(tmp_path))
+    assert tuples(progress.where("consumed"), "topic_partition", "topic_offset") == [(0, 0), (0, 1)]
