@@ -276,7 +276,7 @@ class Table:
             partition: [load] * (partition in written) + appended_to(partition, since)
             for partition in (*written, *also)
         }
-        number = since[-1].number + 1 if since else earlier.next_number
+        number = max([earlier.next_number, *(receipt.number + 1 for receipt in since)])
         self._receipts.file(Receipt(number, Effect.REPLACE, load, label, remaining))
 
     def _file(self, effect: Effect, load: str, loads: Loads, label: str = "") -> None:

@@ -257,6 +257,14 @@ def test_a_fold_of_replaced_loads_and_a_half_written_receipt_do_not_count():
     assert log.contents().live == {"US": ["new"], "DE": ["folded"]}
 
 
+def test_a_slow_writer_s_receipt_is_new_even_under_a_used_number():
+    log = Receipts(FolderInMemory())
+    log.file(Receipt(0, Effect.REPLACE, "quick", "", {"US": ["quick"]}))
+    earlier = log.contents()
+    log.file(Receipt(0, Effect.APPEND, "slow", "", {"US": []}))
+    assert [receipt.load for receipt in log.since(earlier)] == ["slow"]
+
+
 def spoil(table, partition):
     """Overwrite a partition's files with made-up bytes, so that any read of them fails."""
     for file in Path(table.path).glob(f"*={partition}/*/*.parquet"):
