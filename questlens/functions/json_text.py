@@ -71,7 +71,7 @@ def _object(text: str, kind: T.DataType) -> str:
 
 
 def _read_tagged(text: str, keys: Sequence[str], tagging: str, untag: Callable[[str], str]) -> str:
-    """SQL for a struct of the `keys`, read after each string or number is rewritten by `tagging`."""
+    """SQL for a struct of the `keys`, read with strings and numbers rewritten as `tagging`."""
     tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}|{_NUMBER_TOKEN}', '"{tagging}"')"""
     names = {key: tagging.replace("$1", key).replace("$2", "") for key in keys}
     parsed = _object(tagged, record(**{f"`{name}`": TEXT for name in names.values()}))

@@ -110,7 +110,7 @@ def _stays(moves: DataFrame, block_states: int, seed: int) -> DataFrame:
 
     def invert(entries: pa.Table) -> pa.Table:
         names = pc.unique(entries["source"]).sort()
-        rows, columns = (pc.index_in(entries[end], names).to_numpy() for end in ("source", "target"))
+        rows, columns = (pc.index_in(end, names).to_numpy() for end in entries.columns[:2])
         matrix = np.zeros((len(names), len(names)))
         matrix[rows, columns] = entries["weight"].to_numpy()
         inverse = np.linalg.inv(matrix)

@@ -78,4 +78,5 @@ def expire_session_metrics(
 
     days = summary.records().select(F.lit("day").alias("grain"), "*")
     one = F.lit(1).cast("long")
-    return days.union(minutes.read().select(F.lit("minute"), "window_start", *DIMENSIONS, one, *COUNTS))
+    kept = minutes.read().select(F.lit("minute"), "window_start", *DIMENSIONS, one, *COUNTS)
+    return days.union(kept)

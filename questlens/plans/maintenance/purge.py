@@ -105,7 +105,8 @@ def purge_banned_accounts(
     key = ["table_name", "label"]
     before = _inventory(tables).toDF(*key, "rows_before", "events_before", "users_before")
     before = materialize(before, "inventory")
-    purge_accounts(tables, events, banned_accounts(read_dataset(spark, data_dir, "account_reviews")))
+    reviews = read_dataset(spark, data_dir, "account_reviews")
+    purge_accounts(tables, events, banned_accounts(reviews))
     after = _inventory(tables).toDF(*key, "rows_after", "events_after", "summed_users_after")
     figures = ("rows_before", "rows_after", "events_before", "events_after", "summed_users_after")
     return before.join(after, key, "left").select(*key, *figures).fillna(0)

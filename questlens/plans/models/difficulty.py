@@ -168,7 +168,11 @@ def _move(cells: DataFrame) -> tuple[DataFrame, float]:
         return F.col(f"skill_{direction}") - F.col(f"hardness_{direction}")
 
     def prior(one: str, other: str) -> Column:
-        return F.expr(" + ".join(f"{name}_share * {name}{one} * {name}{other}" for name in _UNKNOWNS))
+        terms = (f"{name}_share * {name}{one} * {name}{other}" for name in _UNKNOWNS)
+        return F.expr(" + ".join(terms))
+
+    def length(direction: str) -> Column:
+        return F.greatest(*(F.abs(f"{name}_{direction}") for name in _UNKNOWNS))
 
     slopes = [F.sum(F.col("surplus") * log_odds(d) - prior("", f"_{d}")) for d in _DIRECTIONS]
     curvatures = [
@@ -176,7 +180,7 @@ def _move(cells: DataFrame) -> tuple[DataFrame, float]:
         for d, e in itertools.product(_DIRECTIONS, repeat=2)
     ]
     changes = [F.max(F.abs(log_odds(d))) for d in _DIRECTIONS]
-    lengths = [F.max(F.greatest(*(F.abs(f"{name}_{d}") for name in _UNKNOWNS))) for d in _DIRECTIONS]
+    lengths = [F.max(length(d)) for d in _DIRECTIONS]
     figures = [F.array(*map(F.zeroifnull, part)) for part in (slopes, curvatures, changes, lengths)]
     slopes, curvatures, changes, lengths = map(np.array, cells.agg(*figures).first())
 

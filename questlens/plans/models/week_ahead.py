@@ -116,11 +116,12 @@ def describe_players(events: DataFrame, scoring_date: date) -> DataFrame:
     so_far = Window.partitionBy("user_id").orderBy("event_date")
     lifetime = {f"lifetime_{name}": F.sum(name).over(so_far) for name in LIFETIME_MEASURES}
     into_week = F.pmod(F.datediff("event_date", F.lit(scoring_date)), WEEK_DAYS)
+    weeks_ahead = F.sequence(-into_week, F.lit(TREND_DAYS), F.lit(WEEK_DAYS))
     known = before_date("event_timestamp", scoring_date + timedelta(WEEK_DAYS))
     return (
         _daily_activity(events.where(known))
         .withColumns(lifetime)
-        .withColumn("days_ago", F.explode(F.sequence(-into_week, F.lit(TREND_DAYS), F.lit(WEEK_DAYS))))
+        .withColumn("days_ago", F.explode(weeks_ahead))
         .withColumn("as_of", F.date_add("event_date", days_ago))
         .where(F.col("as_of") <= scoring_date)
         .groupBy("user_id", "as_of")

@@ -14,7 +14,9 @@ from questlens.streaming import routes
 
 
 def country_report(
-    tables: Warehouse, dates: Collection[date] | None = None, countries: Collection[str] | None = None
+    tables: Warehouse,
+    dates: Collection[date] | None = None,
+    countries: Collection[str] | None = None,
 ) -> DataFrame:
     """Events, players and the busiest closed minute by date and country, with its total revenue.
 

@@ -80,7 +80,7 @@ def test_late_events_correct_their_own_minute(feed):
 
 
 @pytest.mark.parametrize("named_minutes", [0, 10])
-def test_corrections_keep_no_state_and_recount_only_touched_minutes(feed, monkeypatch, named_minutes):
+def test_corrections_are_stateless_and_recount_touched_minutes(feed, monkeypatch, named_minutes):
     monkeypatch.setattr(corrections, "_MAX_NAMED_MINUTES", named_minutes)
     recounted = []
 
@@ -203,14 +203,22 @@ def test_the_board_stays_exact_while_the_totals_are_seldom_read(spark, tmp_path,
     totals = Table(spark, spec, str(tmp_path))
     board = Table(spark, leaderboard.DAILY_BOARD, str(tmp_path))
     expected, rescans, read_stored = Counter(), [], totals.read_stored
-    monkeypatch.setattr(totals, "read_stored", lambda dates: rescans.append(number) or read_stored(dates))
 
+    def record_rescan(dates):
+        rescans.append(number)
+        return read_stored(dates)
+
+    def small_changes():
+        return {f"p{rng.randrange(40):02}": rng.randrange(-3, 4) for _ in range(9)}
+
+    monkeypatch.setattr(totals, "read_stored", record_rescan)
     batches = [{f"p{rank:02}": 10 * rank for rank in range(30)}]
-    batches += [{f"p{rng.randrange(40):02}": rng.randrange(-3, 4) for _ in range(9)} for _ in range(3)]
+    batches += [small_changes() for _ in range(3)]
     batches += [{"p05": 145}, {"new": 9 * 10**13}, {"new": 9 * 10**13}]
     batches += [{f"p{rank}": -500 for rank in range(25, 30)}]
     for number, amounts in enumerate(batches):
-        rows = [dict(zip(spec.schema.names, (at(0).date(), *entry, 1))) for entry in amounts.items()]
+        values = [(at(0).date(), *entry, 1) for entry in amounts.items()]
+        rows = [dict(zip(spec.schema.names, row)) for row in values]
         spending, label = frame(spark, rows, spec.schema), f"stream.{number}"
         totals.append_batch(spending, label)
         for _ in range(2):

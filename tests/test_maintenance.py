@@ -64,7 +64,8 @@ def test_a_purge_survives_an_interruption_and_then_changes_nothing(spark, tmp_pa
         ("session_metrics", "2026-03-17", 1, 0, 1, 0, 0),
         ("session_metrics", "2026-03-18", 1, 1, 1, 1, 1),
     ]
-    assert tuples(tables.session_metrics.read(), "country", "unique_sessions") == [(None, 1), ("US", 1)]
+    metrics = tables.session_metrics.read()
+    assert tuples(metrics, "country", "unique_sessions") == [(None, 1), ("US", 1)]
     assert files_under(tmp_path, "tables/*/*=2026-03-18/*/*.parquet") == untouched
     everything = files_under(tmp_path, "tables/**/*")
     purge_banned_accounts(spark, data_dir, str(tmp_path))
@@ -92,8 +93,8 @@ def test_expiry_frees_the_dates_that_it_wrote_and_can_be_repeated(spark, metrics
     for _ in range(2):
         result = expire_session_metrics(spark, metrics_dir, str(tmp_path), date(2026, 3, 17))
         assert tuples(result) == EXPIRED
-        left = files_under(tmp_path / "tables")
-        assert [file.parts[-3] for file in left] == ["period_date=2026-03-16", "window_date=2026-03-17"]
+        left = [file.parts[-3] for file in files_under(tmp_path / "tables")]
+        assert left == ["period_date=2026-03-16", "window_date=2026-03-17"]
 
 
 def test_an_interrupted_expiry_doubles_nothing_and_deletes_no_older_files(

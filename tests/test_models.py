@@ -298,8 +298,8 @@ def ten_week_histories(tmp_path_factory):
         rng = random.Random(seed)
         for _ in range(150):
             time = at(weeks=-1 - number, days=rng.randrange(7), hours=rng.randrange(3))
-            user = f"p{rng.randrange(60)}"
-            yield purchase(5, time, user_id=user) if rng.random() < 0.3 else event(time=time, user_id=user)
+            player = {"time": time, "user_id": f"p{rng.randrange(60)}"}
+            yield purchase(5, **player) if rng.random() < 0.3 else event(**player)
 
     later = [row for number in range(10) for row in week(number, number)]
     return [
@@ -318,8 +318,8 @@ def ten_week_histories(tmp_path_factory):
     ],
 )
 def test_the_oldest_week_counts_in_a_forecast(spark, ten_week_histories, query):
-    one, other = ([row[-2] for row in tuples(query(spark, folder))] for folder in ten_week_histories)
-    assert np.abs(np.subtract(one, other)).max() > 1e-4
+    one, other = (tuples(query(spark, folder)) for folder in ten_week_histories)
+    assert max(abs(a[-2] - b[-2]) for a, b in zip(one, other, strict=True)) > 1e-4
 
 
 def owned_items(data_dir):

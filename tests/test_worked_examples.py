@@ -8,6 +8,7 @@ import pytest
 from questlens import schemas
 from questlens.functions import rules
 from questlens.functions.times import utc
+from questlens.operators.metrics import COUNTS
 from questlens.plans.engagement import audience, levels
 from questlens.plans.maintenance.reconciliation import metric_shortfalls
 from questlens.plans.monetization import ads, items, revenue, spenders
@@ -44,7 +45,8 @@ def test_top_players_by_name_with_ties_and_refunds(spark):
 
 def test_activity_lists_twenty_rows_and_counts_a_replay_once(spark, tmp_path):
     groups = [(minute, platform, "US", 9) for minute in range(10) for platform in ("ios", "web")]
-    groups += [(10, "web", "US", 50), (10, "web", "US", 2), (10, "web", None, 3), (10, "web", "", 4)]
+    groups += [(10, "web", "US", 50), (10, "web", "US", 2)]
+    groups += [(10, "web", None, 3), (10, "web", "", 4)]
     stored = [
         {"insert_id": number, "window_start": at(minutes=minute), "platform": platform}
         | {"country": country, "event_count": count, "unique_users": 1}
@@ -162,7 +164,7 @@ def test_gaps_lie_between_buying_days(spark):
 
 def test_items_are_ranked_by_revenue_and_paired_by_owner(spark):
     bought = [("u1", "a", 2), ("u1", "a", 2), ("u1", "B", 4), ("u2", "B", None), ("u3", "c", 1)]
-    events = frame(spark, [purchase(value, item=item, user_id=user) for user, item, value in bought])
+    events = frame(spark, [purchase(paid, item=item, user_id=user) for user, item, paid in bought])
     best = items.best_earning_items(events, size=2)
     assert tuples(best) == [("US", 1, "B", 4, 1, 1), ("US", 2, "a", 4, 2, 1)]
     assert tuples(items.affinity_of_items(events)) == [("B", "a", 2, 1, 1, 1.5)]
@@ -213,7 +215,8 @@ def test_a_player_has_quit_after_seven_absent_days(spark):
 
 
 def test_misdated_events_get_the_best_time_on_offer(spark):
-    sent = ["2026-03-16T11:59:00Z", 1773662280000, "2020-01-01 00:00:00", "1999-01-01T00:00:00Z", None]
+    sent = ["2026-03-16T11:59:00Z", 1773662280000]
+    sent += ["2020-01-01 00:00:00", "1999-01-01T00:00:00Z", None]
     events = [event(event_timestamp=time) for time in sent]
     events += [event(), event(event_timestamp=sent[0], user_id="")]
     mended = mend_event_times(frame(spark, messages(events), schemas.MESSAGE))
@@ -233,7 +236,7 @@ def test_the_archive_keeps_invalid_events_but_no_junk(spark):
 def test_shortfalls_cover_lost_and_surplus_events_of_closed_minutes(spark):
     events = [event(), event(user_id="late"), event(time=at(60)), event(time=at(120))]
     published = [
-        dict(zip(schemas.MINUTE_METRICS.names, (at(start), None, "level_start", "ios", land, 1, 1, 1)))
+        event(window_start=at(start), country=land) | dict.fromkeys(COUNTS, 1)
         for start, land in [(0, "US"), (60, "US"), (60, "DE")]
     ]
     gaps = metric_shortfalls(frame(spark, events), frame(spark, published, schemas.MINUTE_METRICS))
@@ -248,7 +251,11 @@ def test_the_country_report_and_a_part_of_it(spark, tmp_path):
     events += [event(time=at(60)), purchase(3, at(days=1), country="", user_id="u2")]
     data_dir = write_tables(tmp_path / "in", event_messages=messages(events))
     whole = tuples(countries.live_country_report(spark, data_dir, str(tmp_path)))
-    assert whole == [(MONDAY, "", 1, 1, 2, 5), (MONDAY, "US", 1, 1, 1, 0), (TUESDAY, "", 1, 1, 0, 5)]
+    assert whole == [
+        (MONDAY, "", 1, 1, 2, 5),
+        (MONDAY, "US", 1, 1, 1, 0),
+        (TUESDAY, "", 1, 1, 0, 5),
+    ]
     part = countries.country_report(Warehouse(spark, f"{tmp_path}/tables"), [MONDAY], [""])
     assert tuples(part) == whole[:1]
     assert not [file for file in part.inputFiles() if str(TUESDAY) in file]
@@ -268,9 +275,11 @@ def test_the_parts_add_up_to_the_whole(spark, large_dir):
     events = read_events(spark, large_dir)
     releases = release_reject_rates(spark, large_dir)
     assert total(releases, "events") == events.count()
-    assert total(releases, "rejected_events") == events.where(rules.error_reason().isNotNull()).count()
+    rejected = events.where(rules.error_reason().isNotNull())
+    assert total(releases, "rejected_events") == rejected.count()
 
     cube = revenue.revenue_with_subtotals(events).groupBy("rolled_up").sum("revenue")
-    splits = (revenue.revenue_per_day, spenders.revenue_by_percentile, spenders.days_between_purchases)
-    sums = [row[1] for row in cube.collect()] + [total(split(events), "revenue") for split in splits]
+    sums = [row[1] for row in cube.collect()]
+    splits = [spenders.revenue_by_percentile, spenders.days_between_purchases]
+    sums += [total(split(events), "revenue") for split in (*splits, revenue.revenue_per_day)]
     assert len(sums) == 11 and len(set(sums)) == 1
