@@ -13,7 +13,8 @@ Shingles are compared by 64-bit hash.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,20 @@ _SHINGLES_PER_BLOCK = 400_000
 _MATRIX_CELLS = 4_000_000
 
 
+class SimilarPairs(NamedTuple):
+    """`links` between representatives, and the `members` that each of them stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+class _Candidates(NamedTuple):
+    rows: DataFrame
+    members: DataFrame
+    probes: DataFrame
+    sets: DataFrame
+
+
 def find_similar(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Give each row `n_shingles`, `component_id` and `representative_id`.
 
@@ -60,21 +75,15 @@ def find_similar(documents: DataFrame, width: int = 5, threshold: float = 0.8) -
 
     A null or wordless text has an empty set and links with nothing. Neither does a row without an
     id, or an id that is given to different sets. Repeated rows each get the same answer. Long
-    texts are read whole, and other columns are ignored.
+    texts are read whole, other columns are ignored, and no rows give no rows.
     """
-    scheme, texts = PartEnum(threshold), texts_of(documents)
+    scheme = PartEnum(threshold)
     with releasing_shuffles(documents.sparkSession):
-        rows = materialize(_summarize(texts, width, scheme), "shingle-summaries")
-        members = materialize(_with_representatives(rows), "shingle-classes")
-        copies = members.where(F.col("doc_id") != F.col("representative_id"))
-        distinct_texts = without_ids(texts.dropna(subset="doc_id"), copies)
-        n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
-        shared = _shared_signatures(distinct_texts, width, scheme, n_shingles)
-        probes = materialize(_choose_probes(shared, members), "probes")
-        sets = materialize(_sets(texts, probes, width), "shingle-sets")
+        rows, members, probes, sets = _find_candidates(texts_of(documents), width, scheme)
         families = materialize(_match_anchors(sets, scheme), "families")
         to_anchors = families.where("family.matched").select("doc_id", "family.anchor")
-        links = to_anchors.union(_links_between_families(families, probes, sets, scheme))
+        others = _compare(_tiles(families, probes, sets), scheme, _spanning_forest)
+        links = to_anchors.union(others.drop("similarity"))
         components = materialize(connected_components(links), "components")
 
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -89,6 +98,22 @@ def find_similar(documents: DataFrame, width: int = 5, threshold: float = 0.8) -
     )
 
 
+def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link of `find_similar` between different sets: `doc_id` < `other_id`, `similarity`.
+
+    Equal sets aren't paired; `members` gives each `doc_id` its `representative_id`. The links
+    within a group of near copies grow with the square of its size, which `find_similar` avoids.
+    """
+    scheme = PartEnum(threshold)
+    with releasing_shuffles(documents.sparkSession):
+        _, members, probes, sets = _find_candidates(texts_of(documents), width, scheme)
+        unmatched = F.struct("anchor", F.lit(False).alias("matched")).alias("family")
+        families = sets.select("doc_id", F.size("shingles").alias("size"), unmatched)
+        tiles = _tiles(families, probes, sets)
+    links = _compare(tiles, scheme, lambda linked: np.argwhere(np.triu(linked, 1)))
+    return SimilarPairs(links.distinct(), members.select("doc_id", "representative_id"))
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each component.
 
@@ -103,6 +128,17 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return kept.union(with_ids(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
+def _find_candidates(texts: DataFrame, width: int, scheme: PartEnum) -> _Candidates:
+    rows = materialize(_summarize(texts, width, scheme), "shingle-summaries")
+    members = materialize(_with_representatives(rows), "shingle-classes")
+    copies = members.where(F.col("doc_id") != F.col("representative_id"))
+    distinct_texts = without_ids(texts.dropna(subset="doc_id"), copies)
+    n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = _shared_signatures(distinct_texts, width, scheme, n_shingles)
+    probes = materialize(_choose_probes(shared, members), "probes")
+    return _Candidates(rows, members, probes, materialize(_sets(texts, probes, width), "sets"))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, end to end, and their numbers."""
     words, n_words = hash_words(texts)
@@ -161,7 +197,9 @@ def _with_representatives(rows: DataFrame) -> DataFrame:
     )
 
 
-def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, n_shingles: int) -> DataFrame:
+def _shared_signatures(
+    texts: DataFrame, width: int, scheme: PartEnum, n_shingles: int
+) -> DataFrame:
     """`doc_id`, `signature` and `group` wherever a signature occurs more than once.
 
     Groups of the visited band are negative. Signatures travel as one array per batch and bucket.
@@ -278,10 +316,8 @@ def _match_anchors(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _links_between_families(
-    families: DataFrame, probes: DataFrame, sets: DataFrame, scheme: PartEnum
-) -> DataFrame:
-    """The links that the anchors leave open: between two families, or within an unmatched one.
+def _tiles(families: DataFrame, probes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets, by `tile`, whose links are open: between two families or within an unmatched one.
 
     The members of a family that share a probe with a rival family are cut into blocks, and each
     block meets each of the rival's in one tile.
@@ -298,20 +334,27 @@ def _links_between_families(
     sides = sides.join(sides.toDF("rival", "family", "rival_blocks"), ["family", "rival"])
     own = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), F.col("blocks")) + 1)
     opposite = F.xxhash64("rival", "rival_block")
-    tiles = (
+    return (
         contenders.join(materialize(sides, "tile-sides"), ["family", "rival"])
         .withColumn("rival_block", F.explode(F.sequence(F.lit(1), "rival_blocks")))
         .select("doc_id", F.xxhash64(F.sort_array(F.array(own, opposite))).alias("tile"))
         .join(sets.select("doc_id", "shingles"), "doc_id")
     )
 
-    def link(tile: pa.Table) -> pa.Table:
-        shingles, sizes = flatten(tile["shingles"])
-        linked = scheme.is_similar(_overlaps(shingles, sizes), sizes[:, None], sizes)
-        ends = tile["doc_id"].to_numpy()[_spanning_forest(linked)]
-        return pa.table({"doc_id": ends[:, 0], "other": ends[:, 1]})
 
-    return tiles.groupBy("tile").applyInArrow(link, "doc_id long, other long")
+def _compare(tiles: DataFrame, scheme: PartEnum, choose: Callable) -> DataFrame:
+    """The links that `choose` takes from each tile's matrix of which sets are similar."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc_id")
+        ids, (shingles, sizes) = tile["doc_id"].to_numpy(), flatten(tile["shingles"])
+        overlaps = _overlaps(shingles, sizes)
+        one, other = choose(scheme.is_similar(overlaps, sizes[:, None], sizes)).T
+        common = overlaps[one, other]
+        similarity = common / (sizes[one] + sizes[other] - common)
+        return pa.table({"doc_id": ids[one], "other_id": ids[other], "similarity": similarity})
+
+    return tiles.groupBy("tile").applyInArrow(link, "doc_id long, other_id long, similarity double")
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -11,19 +11,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from questlens.llm import corpus, jaccard_join
-from questlens.llm.jaccard_join import drop_near_duplicates, find_similar
+from questlens.llm.jaccard_join import drop_near_duplicates, find_similar, similar_pairs
 from questlens.llm.partenum import PartEnum
 from questlens.llm.queries import similar_documents
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, lowered_words, prose, sample_rows
 
 
-def brute_force(texts, width, percent):
-    """Each text's set size and the smallest number among the texts that links lead to."""
-    sets = [
+def shingle_sets(texts, width):
+    return [
         {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))}
         - {()}
         for words in map(lowered_words, texts)
     ]
+
+
+def brute_force(texts, width, percent):
+    """Each text's set size and the smallest number among the texts that links lead to."""
+    sets = shingle_sets(texts, width)
     labels = list(range(len(sets)))
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         sizes = sorted([len(a), len(b)])
@@ -73,11 +77,32 @@ def test_components_are_exact(spark, monkeypatch, width, percent):
     assert found(result) == brute_force(texts, width, percent)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_BLOCK", 25)
+    texts = hard_corpus()
+    sets = shingle_sets(texts, 3)
+    members = {number: sets.index(own) for number, own in enumerate(sets) if own}
+    expected = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in itertools.combinations(sorted(set(members.values())), 2)
+        if 9 * len(sets[i] & sets[j]) >= 4 * (len(sets[i]) + len(sets[j]))
+    ]
+    pairs = similar_pairs(documents(spark, texts), width=3, threshold=0.8)
+    assert sorted(pairs.links.collect()) == expected
+    assert dict(pairs.members.collect()) == members
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.sampled_from([50, 80, 90, 100]), st.integers(1, 3000), st.floats(0, 1), st.integers(0, 99))
+@given(
+    percent=st.sampled_from([50, 80, 90, 100]),
+    common=st.integers(1, 3000),
+    split=st.floats(0, 1),
+    seed=st.integers(0, 99),
+)
 def test_sets_at_the_threshold_agree_enough_in_one_band(percent, common, split, seed):
     scheme, differences = PartEnum(percent / 100), common * (100 - percent) // percent
-    elements = np.random.default_rng(seed).integers(2**64, size=common + differences, dtype=np.uint64)
+    draw = np.random.default_rng(seed)
+    elements = draw.integers(2**64, size=common + differences, dtype=np.uint64)
     cut = int(split * differences) // 2
     smaller, larger = elements[: common + cut], elements[cut:]
 
@@ -100,7 +125,8 @@ def test_boilerplate_and_close_copies_need_no_tiles(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_overlaps", refuse)
     texts = [f"{prose(120, 1)} own{n}" for n in range(500)]
     texts += [f"{prose(60, 2)} {prose(60, n)}" for n in range(3, 503)]
-    components = Counter(label for _, label in found(find_similar(documents(spark, texts))).values())
+    result = find_similar(documents(spark, texts))
+    components = Counter(label for _, label in found(result).values())
     assert components[0] == 500 and len(components) == 501
 
 
