@@ -2,7 +2,7 @@
 
 Both sides become templates, in which those values are typed slots. Windows of the templates are
 joined by hash. Matches at the same shift between document and item form an alignment, which counts
-only if it fills the slots consistently, as a rewritten question does and a chance match doesn't.
+if it fills the slots consistently, as a rewritten question does and a chance match doesn't.
 """
 
 from functools import reduce
@@ -45,15 +45,16 @@ def find_leaks(
 ) -> DataFrame:
     """The pairs of `doc_id` and `item_id` in which the document holds the benchmark item.
 
-    It does if consistent alignments cover `min_matched_tokens` of the item's tokens, or all of a
-    shorter item. An alignment is consistent if a value that the item repeats is always replaced
-    by the same value, and different names stay different. A window that is mostly slots must keep
-    its values. Punctuation and spacing are ignored, and a copy all in one case is found too.
-    `matched_tokens`, `item_tokens` and `reparameterised` describe each pair.
+    It does if verbatim windows and consistent alignments cover `min_matched_tokens` of the item's
+    tokens, or all of a shorter item. An alignment is consistent if a value that the item repeats
+    is always replaced by the same value, and different names stay different. A window that is
+    mostly slots must keep its values. Punctuation and spacing are ignored, and a copy all in one
+    case is found too. `matched_tokens`, `item_tokens` and `reparameterised` describe each pair.
 
     Null and empty texts match nothing, nor do items under `min_item_tokens`, which would match
     everywhere. Long texts are searched whole. Rows with the same id, null included, count as one
-    document or item, so repeats change nothing. Other columns are ignored.
+    document or item, so repeats change nothing. Other columns are ignored. If either table is
+    empty, there are no pairs.
     """
     # A copy without capitals shows no names, so each item is also indexed that way.
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
@@ -68,17 +69,19 @@ def find_leaks(
 
     matches = reduce(DataFrame.unionByName, map(matches_of_width, widths))
     alignments = matches.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
-        _union_of("positions"), _union_of("bindings")
+        _union_of("positions"), _union_of("verbatim"), _union_of("bindings")
     )
     bindings = F.col("bindings")
     names = F.filter(bindings, lambda binding: binding.slots == _NAME)
     changed = F.exists(bindings, lambda binding: binding.originals != binding.fillers)
+    consistent = _all_differ(bindings.originals) & _all_differ(names.fillers)
+    counted = F.when(consistent, F.col("positions")).otherwise(F.col("verbatim"))
     return (
-        alignments.where(_all_differ(bindings.originals) & _all_differ(names.fillers))
+        alignments.withColumn("positions", counted)
         .groupBy("doc_id", "item_id", "item_tokens")
         .agg(
             F.size(_union_of("positions")).alias("matched_tokens"),
-            F.bool_or(changed).alias("reparameterised"),
+            F.bool_or(consistent & changed).alias("reparameterised"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_matched_tokens)))
     )
@@ -146,7 +149,10 @@ def _windows(templates: DataFrame, width: int) -> DataFrame:
 
 
 def _matching_windows(documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """For each pair of equal windows, the item's `positions` and the `bindings` of its slots."""
+    """For each pair of equal windows, the item's `positions` and the `bindings` of its slots.
+
+    `verbatim` repeats the positions if the values are equal too.
+    """
 
     def cut(name: str) -> Column:
         return F.slice(name, F.col("start") + 1, width)
@@ -164,17 +170,19 @@ def _matching_windows(documents: DataFrame, items: DataFrame, width: int) -> Dat
         "hash", "doc_id", "start", cut("tokens").alias("fillers")
     )
     aligned = F.arrays_zip("slots", "originals", "fillers")
-    telling = (2 * F.size("bindings") <= width) | (F.col("originals") == F.col("fillers"))
+    unchanged = F.col("originals") == F.col("fillers")
+    positions = F.sequence("item_start", F.col("item_start") + (width - 1))
     return (
         offered.join(broadcast_if_small(wanted, _MAX_BROADCAST_WINDOWS), "hash")
         .withColumn("bindings", once(F.filter(aligned, lambda at: at.slots.startswith("<"))))
-        .where(telling)
+        .where(unchanged | (2 * F.size("bindings") <= width))
         .select(
             "doc_id",
             "item_id",
             "item_tokens",
             (F.col("start") - F.col("item_start")).alias("shift"),
-            F.sequence("item_start", F.col("item_start") + (width - 1)).alias("positions"),
+            positions.alias("positions"),
+            F.when(unchanged, positions).alias("verbatim"),
             "bindings",
         )
     )

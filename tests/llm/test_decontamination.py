@@ -30,6 +30,7 @@ def test_consistent_rewritings_are_found_and_others_are_not(spark):
         " ".join(ORIGINAL.split()[:13]): (1, False),
         QUESTION.format("Åsa", "1,200.5", "pounds", "Li", "seven", "pounds", "Åsa"): (1, True),
         SHORT: (2, False),
+        QUESTION.format("Mira", 12, "kg", "Tom", 5, "kg", "Eve"): (1, False),
         QUESTION.format("Ann", 9, "kg", "Bob", 2, "kg", "Eve"): (None, None),
         QUESTION.format("Ann", 9, "kg", "Ann", 2, "kg", "Ann"): (None, None),
         QUESTION.format("Ann", 9, "cups", "Bob", 2, "miles", "Ann"): (None, None),
@@ -40,14 +41,15 @@ def test_consistent_rewritings_are_found_and_others_are_not(spark):
     texts = [f"{prose(30, n)} {text} {prose(30, -n)}" for n, text in enumerate(expected)]
     result = flag_contaminated(documents(spark, texts), benchmark(spark))
     rows = by_id(result)
-    found = {text: (rows[n]["item_id"], rows[n]["reparameterised"]) for n, text in enumerate(expected)}
-    assert found == expected
+    found = [(rows[n]["item_id"], rows[n]["reparameterised"]) for n in range(len(texts))]
+    assert dict(zip(expected, found)) == expected
     assert [rows[n]["matched_tokens"] for n in (0, 3, 4, 5)] == [27, 13, 27, 5]
     assert not runs_python(result)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
-    rows = [*enumerate(ODD_TEXTS), *[(100, f"{prose(100_000, 1)} {ORIGINAL}")] * 2, (None, ORIGINAL)]
+    long_leak = (100, f"{prose(100_000, 1)} {ORIGINAL}")
+    rows = [*enumerate(ODD_TEXTS), long_leak, long_leak, (None, ORIGINAL)]
     clashing = dict.fromkeys(["hash", "item_id", "tokens", "start"], F.lit("mine"))
     corpus = frame(spark, rows, "doc_id long, text string").withColumns(clashing)
     flags = flag_contaminated(corpus, benchmark(spark)).collect()
