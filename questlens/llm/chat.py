@@ -30,8 +30,8 @@ def expand_replies(
 
     A null role or text is empty. Turns go by `turn`, nulls last, ties by role and then text, and
     a repeated row is a turn of its own. Rows without `conv_id` form one conversation. Other
-    columns are ignored. Nothing is truncated, so a conversation must fit in one string, as its
-    last example does; the examples of a long one are cut from it by many tasks.
+    columns are ignored, and no rows give no examples. Nothing is truncated, so a conversation must
+    fit in one string, as its last example does; those of a long one are cut from it by many tasks.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from questlens.session import session_settings
 from questlens.workspace import materialize
 
-# 32 MB of ids.
-MAX_BROADCAST_IDS = 4_000_000
+# About 150 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
+_SMALL_TABLE_BYTES = 128 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table. A small one with fewer files than cores is first spread over them."""
+    documents = read_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= _SMALL_TABLE_BYTES and len(documents.inputFiles()) < cores:
+        return documents.repartition(cores, "doc_id")
+    return documents
+
+
 def or_empty(name: str) -> Column:
     """A text column with '' in place of null."""
     return F.coalesce(F.col(name), F.lit("")).alias(name)

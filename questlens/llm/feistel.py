@@ -60,17 +60,18 @@ class Feistel:
         radix_at = _integers([len(letters) for letters in cased for _ in letters])
         digit_at = _integers([digit for letters in cased for digit in range(len(letters))])
 
+        def symbol(place: Column, digit: Column) -> Column:
+            """The symbol for `digit` in the alphabet that holds `place`."""
+            return F.substring(F.lit(symbols), place - digit_at[place - 1] + digit, 1)
+
         def substitute(places: Column) -> Column:
             digits = F.transform(places, lambda place: digit_at[place - 1])
             radices = F.transform(places, lambda place: radix_at[place - 1])
-            return F.zip_with(
-                places,
-                let(radices, lambda bound: self.permute(digits, bound)),
-                lambda place, new: F.substring(F.lit(symbols), place - digit_at[place - 1] + new, 1),
-            )
+            permuted = let(radices, lambda bound: self.permute(digits, bound))
+            return F.zip_with(places, permuted, symbol)
 
         found = F.regexp_extract_all(text, F.lit(f"[{symbols}]"), 0)
-        places = F.transform(found, lambda symbol: F.position(symbol, F.lit(symbols)))
+        places = F.transform(found, lambda char: F.position(char, F.lit(symbols)))
         return interleave(F.split(text, f"[{symbols}]"), let(places, substitute))
 
 

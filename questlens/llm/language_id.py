@@ -31,7 +31,11 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    documents: DataFrame, max_documents: int = 8000, hidden: int = 16, steps: int = 200, seed: int = 0
+    documents: DataFrame,
+    max_documents: int = 8000,
+    hidden: int = 16,
+    steps: int = 200,
+    seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to the `text` and `lang` of a sample of at most `max_documents` rows.
 
@@ -71,7 +75,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     the score. `agreement` is the share of bytes labelled with it, which is low for mixed texts.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model knows
-    no language. Each row is treated on its own, whatever its id; other columns are ignored.
+    no language. Each row is treated on its own, also a repeated one or one without an id. Other
+    columns are ignored, and no rows give no rows.
     """
     names = np.array([*model.languages, UNDETERMINED])
 

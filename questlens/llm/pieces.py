@@ -4,6 +4,8 @@ The distinct words of a batch are concatenated and indexed by a suffix array. A
 every piece gives its occurrences, which are the edges of a lattice. The edges are sorted by
 position and relaxed, in all words at once: by score for a unigram model, and by the merge rule for
 a byte-pair model. The sentencepiece library only reads the model file and normalizes the text.
+
+A model's user-defined symbols get no precedence over its other pieces.
 """
 
 from collections.abc import Iterator
@@ -45,7 +47,8 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     Characters without a piece become byte pieces, or the unknown piece if the model has none. A
     null or empty text has no ids, and long texts are encoded whole. SentencePiece reads '▁' as a
     space, so a text with one makes no round trip. Of paths with equal unigram scores, the one with
-    the longest last piece wins. Each row is treated on its own; other columns are ignored.
+    the longest last piece wins. Each row is treated on its own, also a repeated one or one without
+    an id. Other columns are ignored, and no rows give no rows.
     """
     codec = _load_codec(Path(model_file).read_bytes())
 
@@ -142,7 +145,8 @@ class _Codec:
         scores = [library.get_score(piece) for piece in range(len(surfaces))]
         self._model = PieceModel(ordinary, scores, library.unk_id(), _is_unigram(library))
         self._byte_ids = np.array([byte_ids[byte] for byte in sorted(byte_ids)], np.int32)
-        self._splits_at_spaces = not any(_SPACE_MARK in text.lstrip(_SPACE_MARK) for text in ordinary)
+        spans_words = (_SPACE_MARK in text.lstrip(_SPACE_MARK) for text in ordinary)
+        self._splits_at_spaces = not any(spans_words)
 
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._has_added_space = np.zeros(len(surfaces), bool)

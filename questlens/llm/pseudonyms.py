@@ -171,8 +171,9 @@ def pseudonymize(documents: DataFrame, key: str, inverse: bool = False) -> DataF
 
     The query plan holds subkeys, so guard plans and event logs like the key itself.
 
-    A null text stays null with a count of 0, and long texts are searched whole. Every row is
-    treated on its own. Other columns pass through, except that `n_pseudonyms` is overwritten.
+    A null text stays null with a count of 0, and long texts are searched whole. Where two shapes
+    overlap, the one that starts first is taken. Every row is treated on its own, so no rows give
+    no rows. Other columns pass through, except that `n_pseudonyms` is overwritten.
     """
     result = F.col("n_pseudonyms")
     both = documents.withColumn("n_pseudonyms", with_pseudonyms(F.col("text"), key, inverse))

@@ -56,7 +56,8 @@ def judge_quality(
     A null text is empty and fails the base rules; long texts are read whole. A null stratum is a
     stratum of its own. One with too few good labels to prove anything has null `cutoffs` and only
     the base rules. A signal equal to its cutoff passes. Repeated rows and rows without an id are
-    judged like any other, and further columns are ignored.
+    judged like any other and can be told apart by `row_hash`. Further columns are ignored, and no
+    rows give no rows.
     """
     signals = materialize(measure_texts(documents, stratum), "quality-signals")
     chosen = calibrate(signals, labels, max_false_rejection, error_probability, grid)
@@ -64,7 +65,8 @@ def judge_quality(
     by_stratum = broadcast_if_small(by_stratum.toDF("calibrated", "cutoffs"), _MAX_BROADCAST_STRATA)
     exceeded = _any([F.col(name) > F.col("cutoffs")[name] for name in grid])
     kept = ~F.col("base_failed") & ~F.coalesce(exceeded, F.lit(False))
-    return signals.join(by_stratum, F.col("stratum").eqNullSafe(F.col("calibrated")), "left").select(
+    same_stratum = F.col("stratum").eqNullSafe(F.col("calibrated"))
+    return signals.join(by_stratum, same_stratum, "left").select(
         "doc_id", *BASE_COUNTS, "base_failed", kept.alias("kept"), *grid, "cutoffs", "row_hash"
     )
 
@@ -75,7 +77,7 @@ def drop_low_quality(
     """The rows that `judge_quality` keeps, with all their columns."""
     verdicts = judge_quality(documents, labels, stratum, **options)
     rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id", "row_hash"), "rejected")
-    rejected = broadcast_if_small(rejected, MAX_BROADCAST_IDS // 2)
+    rejected = broadcast_if_small(rejected, MAX_BROADCAST_IDS)
     same_id = documents["doc_id"].eqNullSafe(rejected["doc_id"])
     same_row = _row_hash(documents, stratum) == rejected["row_hash"]
     return documents.join(rejected, same_id & same_row, "anti")
@@ -164,7 +166,10 @@ def calibrate(
         .withColumn("p_value", p_value)
         .where(F.col("p_value") <= error_probability / n_tests)
     )
-    cutoffs = [F.get(F.lit(list(grid[name])), steps[i] - 1).alias(name) for i, name in enumerate(grid)]
+    cutoffs = [
+        F.get(F.lit(list(grid[name])), steps[index] - 1).alias(name)
+        for index, name in enumerate(grid)
+    ]
     choice = F.struct(
         F.struct(*cutoffs).alias("cutoffs"), "n_good", "good_rejected", "bad_rejected", "p_value"
     )

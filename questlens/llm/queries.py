@@ -1,8 +1,8 @@
 """Each corpus operator applied, with production settings, to the tables of a data folder.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`benchmark` (item_id, text) and `pages` (page_id, url). Vocabulary files are looked for in the folder
-that the environment variable TOKENIZER_DIR names, unless a query is given another.
+`benchmark` (item_id, text) and `pages` (page_id, url). Vocabulary files are looked for in the
+folder that the environment variable TOKENIZER_DIR names, unless a query is given another.
 """
 
 import logging
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlens.llm.backoff import score_documents
-from questlens.llm.corpus import read_table
+from questlens.llm.corpus import read_documents, read_table
 from questlens.llm.decontamination import flag_contaminated
 from questlens.llm.jaccard_join import find_similar
 from questlens.llm.language_id import identify_languages, train_language_model
@@ -61,29 +61,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, verbatim or with other values."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return flag_contaminated(read_table(spark, data_dir, "documents"), benchmark)
+    return flag_contaminated(read_documents(spark, data_dir), benchmark)
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return pseudonymize(documents, pseudonym_key(spark))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document, with cutoffs that are calibrated per language."""
     labels = read_table(spark, data_dir, "labels")
-    return judge_quality(read_table(spark, data_dir, "documents"), labels).drop("row_hash")
+    return judge_quality(read_documents(spark, data_dir), labels).drop("row_hash")
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the trigram counts of all the others."""
-    return score_documents(read_table(spark, data_dir, "documents"), order=3)
+    return score_documents(read_documents(spark, data_dir), order=3)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from the three quarters not `held_out`."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = train_language_model(documents.where(~held_out))
     return identify_languages(documents, model).select(
@@ -93,7 +93,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
@@ -102,11 +102,11 @@ def stored_tokens(
 ) -> DataFrame:
     """Write all documents to a token store, and read each one's place and checksum back."""
     path = output or new_folder(spark, "token-store")
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     write_token_store(documents, path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
     return read_tokens(read_index(spark, path), path, with_ids=False)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by a Jaccard similarity of 0.9 between their 3-word shingles."""
-    return find_similar(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return find_similar(read_documents(spark, data_dir), width=3, threshold=0.9)

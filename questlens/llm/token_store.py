@@ -31,7 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from questlens.llm.batches import as_lists, bounded, encode_by_word, even_slices, flatten, offsets_of
+from questlens.llm.batches import (
+    as_lists,
+    bounded,
+    encode_by_word,
+    even_slices,
+    flatten,
+    offsets_of,
+)
 from questlens.llm.corpus import broadcast_if_small, texts_of
 from questlens.sources.folders import Folder
 from questlens.workspace import materialize
@@ -161,12 +168,13 @@ class _Serializer:
 def _splits_at_spaces(tokenizer: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, each with its leading spaces."""
     splitter = tokenizer["pre_tokenizer"] or {}
+    added = tokenizer["added_tokens"]
     return (
         tokenizer["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] for added in tokenizer["added_tokens"])
+        and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
 
 
@@ -205,8 +213,8 @@ def _shard_writer(uri: str, serialize: _Serializer, dictionary: bytes) -> Callab
             for batch in chain([first], batches):
                 arrays = serialize(batch["text"])
                 frames = [compressor.compress(ids) for ids in arrays]
-                starts = written_ids + offsets_of([len(ids) // serialize.id_bytes for ids in arrays])
-                offsets = file.tell() + offsets_of([len(frame) for frame in frames])
+                starts = written_ids + offsets_of(list(map(len, arrays))) // serialize.id_bytes
+                offsets = file.tell() + offsets_of(list(map(len, frames)))
                 file.write(b"".join(frames))
                 written_ids = starts[-1]
                 yield pa.record_batch(

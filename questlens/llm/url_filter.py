@@ -70,7 +70,8 @@ def judge_urls(
     percent-decoded URL, in any case, and count only between non-letters, so 'essex' isn't 'sex'.
 
     A null URL, or one without '://', has an empty host and path and fits no rule. URLs of any
-    length are read whole. Repeated rows and null ids pass through; other columns are ignored.
+    length are read whole. Repeated rows and null ids pass through, other columns are ignored,
+    and no rows give no rows.
     """
     sites = _index_by_host(site_rules or {})
 

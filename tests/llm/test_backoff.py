@@ -81,4 +81,5 @@ def test_rows_without_ids_clashing_columns_and_no_rows(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = [row["text"] for row in sorted(sample_rows(sample_dir), key=lambda row: row["doc_id"])]
-    assert_scores(backoff_scores(spark, sample_dir), texts, ngram_counts(texts, 3), 3, leave_out=True)
+    result = backoff_scores(spark, sample_dir)
+    assert_scores(result, texts, ngram_counts(texts, 3), 3, leave_out=True)

@@ -74,7 +74,8 @@ def test_training_ignores_the_order_of_rows(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = frame(spark, [(1, "words", None)], DOCUMENTS)
-    assert identify_languages(unlabelled, train_language_model(unlabelled)).first().lang_pred == "und"
+    result = identify_languages(unlabelled, train_language_model(unlabelled))
+    assert result.first().lang_pred == "und"
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

@@ -89,7 +89,8 @@ def test_ids_equal_the_library_s_for_odd_and_long_texts(spark, model_file, libra
 
 
 def test_decoding_equals_the_library_s(spark, model_file, library):
-    lists = [[1, *library.encode(text or ""), 2] for text in ODD_TEXTS] + [[0, 264], [35, 264], [258]]
+    lists = [[1, *library.encode(text or ""), 2] for text in ODD_TEXTS]
+    lists += [[0, 264], [35, 264], [258]]
     rows = [*enumerate(lists), (-1, None), (-2, []), (-3, [None, 99_999, -4])]
     decoded = by_id(decode_pieces(frame(spark, rows, "doc_id long, ids array<int>"), model_file))
     assert [decoded[n]["text"] for n in range(len(lists))] == library.decode(lists)

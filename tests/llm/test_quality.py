@@ -45,7 +45,8 @@ def test_base_counts_by_hand(spark):
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 194), (1, 21), (3, 400), (19, 400), (21, 1000), (230, 5000)]
     tail = binomial_lower_tail(F.col("hits"), F.col("trials"), 0.05)
-    rows = frame(spark, [*cases, (0, 0), (20, 400)], "hits long, trials long").select(tail).collect()
+    counts = frame(spark, [*cases, (0, 0), (20, 400)], "hits long, trials long")
+    rows = counts.select(tail).collect()
     for (hits, trials), (found,) in zip(cases, rows):
         ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(hits + 1))
         assert found == pytest.approx(float(Fraction(ways, 20**trials)), rel=1e-9)
@@ -55,10 +56,12 @@ def test_the_binomial_tail_is_exact(spark):
 def test_each_stratum_gets_only_the_cutoffs_that_its_labels_prove(spark):
     labelled = []
     # (stratum, good without symbols, good with as many symbols as the milder junk)
-    for lang, plain, marked in [("prose", 300, 0), ("code", 288, 12), ("rare", 100, 0), (None, 300, 0)]:
+    strata = [("prose", 300, 0), ("code", 288, 12), ("rare", 100, 0), (None, 300, 0)]
+    for lang, plain, marked in strata:
         labelled += [(lang, 0, 1)] * plain + [(lang, 6, 1)] * marked
         labelled += [(lang, 6, 0)] * 40 + [(lang, 12, 0)] * 20
-    probes = [(lang, n, None) for lang in ("prose", "code", "rare", None, "new") for n in (4, 6, 12)]
+    languages = ("prose", "code", "rare", None, "new")
+    probes = [(lang, n, None) for lang in languages for n in (4, 6, 12)]
     rows = list(enumerate(probes + labelled))
     documents = frame(spark, [(i, with_symbols(i, n), lang) for i, (lang, n, _) in rows], DOCUMENTS)
     labels = frame(spark, [(i, quality) for i, (_, _, quality) in rows], LABELS)
@@ -77,9 +80,11 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_prove(spark):
 
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     good = prose(30, 1)
-    rows = [(1, good, "en"), (1, good, "en"), (1, "short", "en"), (None, good, None), (None, None, None)]
+    rows = [(1, good, "en"), (1, good, "en"), (1, "short", "en")]
+    rows += [(None, good, None), (None, None, None)]
     clashing = dict.fromkeys(["kept", "row_hash", "stratum", "words"], F.lit("mine"))
-    documents, labels = frame(spark, rows, DOCUMENTS).withColumns(clashing), frame(spark, [], LABELS)
+    documents = frame(spark, rows, DOCUMENTS).withColumns(clashing)
+    labels = frame(spark, [], LABELS)
     kept = drop_low_quality(documents, labels)
     assert kept.columns == documents.columns
     assert sorted((row.doc_id or 0, row.text, row.kept) for row in kept.collect()) == [

@@ -23,7 +23,9 @@ def expected_rows(texts, name=BYTE_TOKENIZER, end_id=0):
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
         checksum = zlib.crc32(np.array(ids, "<u4").tobytes())
-        rows[doc_id] = dict(doc_id=doc_id, start=start, n_tokens=len(ids), ids_crc32=checksum, ids=ids)
+        rows[doc_id] = dict(
+            doc_id=doc_id, start=start, n_tokens=len(ids), ids_crc32=checksum, ids=ids
+        )
         start += len(ids)
     return rows
 
@@ -70,7 +72,7 @@ def test_a_store_refuses_damage_and_overwriting(spark, tmp_path):
     with pytest.raises(FileExistsError):
         round_trip(rows, tmp_path)
 
-    # The leftover of a lost task, the flipped bit and the other dictionary are made up for the test.
+    # The lost task's shard, the flipped bit and the other dictionary are made up for the test.
     (shard,) = tmp_path.glob("shards/*.bin")
     shard.with_name("00000000-lost.bin").write_bytes(b"QL")
     assert by_id(stored) == expected_rows(["some words"])

@@ -18,7 +18,7 @@ def judged(spark, urls, *options):
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
-        "https://WWW.Example.ORG/en/12?x#y": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "ftp://M.Example.ORG/en/12?x#y": ("m.example.org", "/en/12", "example.org/en/1", "block"),
         "https://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
         "https://porn.example.org/de/": ("porn.example.org", "/de/", "org/", "allow"),
         "https://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -57,7 +57,7 @@ def test_one_strict_or_several_different_soft_terms_block(spark):
 def test_repeated_rows_clashing_columns_and_empty_inputs(spark):
     pages = frame(spark, [(None, "http://xxx.test/")] * 2, PAGES)
     pages = pages.withColumns(dict.fromkeys(["host", "verdict", "judgement"], F.lit(1)))
-    assert [(row.page_id, row.verdict) for row in judge_urls(pages).collect()] == [(None, "block")] * 2
+    assert judge_urls(pages).select("page_id", "verdict").collect() == [(None, "block")] * 2
     assert judge_urls(pages, {}, Vocabulary((), {})).first().verdict == "allow"
     assert judge_urls(pages.limit(0)).collect() == []
     with pytest.raises(ValueError, match="allow"):
