@@ -1,13 +1,17 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymize and encode.
 
 Each stage takes the documents that the one before kept, and the folder with the `labels` and
-`benchmark` tables. All but the last return the columns that they were given.
+`benchmark` tables. All but the last return the columns that they were given, whatever their names.
+
+Null, empty and very short texts go in the first stage, and all but one of repeated rows in the
+second; the later stages accept them too. Long texts are handled whole, other nulls are kept, and no
+rows give no rows. Each operator's docstring has the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlens.llm.corpus import read_table
+from questlens.llm.corpus import read_documents, read_table
 from questlens.llm.decontamination import drop_contaminated
 from questlens.llm.jaccard_join import drop_near_duplicates
 from questlens.llm.pieces import encode_pieces
@@ -33,11 +37,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in every text and count `n_chars` anew. A null text keeps its old count."""
-    scrubbed = docs.withColumn("text", with_pseudonyms(F.col("text"), pseudonym_key(spark))["text"])
-    if "n_chars" not in docs.columns:
-        return scrubbed
-    return scrubbed.withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars")))
+    """Put pseudonyms in every text, and count `n_chars` anew where there are any."""
+    result = F.col("text")
+    columns = {"text": result["text"]}
+    if "n_chars" in docs.columns:
+        recounted = F.when(result["count"] > 0, F.length(result["text"]))
+        columns["n_chars"] = recounted.otherwise(F.col("n_chars"))
+    scrubbed = with_pseudonyms(F.col("text"), pseudonym_key(spark))
+    return docs.withColumn("text", scrubbed).withColumns(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's `documents`, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
