@@ -43,11 +43,12 @@ def reach_probabilities(transitions: DataFrame, block_states: int = BLOCK_STATES
         remaining = moves.join(stays.select("source").distinct(), "source", "anti")
         moves = _follow(remaining, passes[-1])
 
-    solved = [transitions.sparkSession.range(1).select(F.lit(_GOAL), F.lit(1.0))]
+    solved = [moves.select("source", "weight").limit(0)]
+    chance = F.when(F.col("target") == _GOAL, 1.0).otherwise(F.col("probability"))
     for exits in reversed(passes):
         known = reduce(DataFrame.union, solved).toDF("target", "probability")
-        ahead = lookup_join(exits, known, "target").groupBy("source")
-        expected = F.sum(F.col("weight") * F.col("probability")).alias("probability")
+        ahead = lookup_join(exits, known, "target", "left").groupBy("source")
+        expected = F.sum(F.col("weight") * chance).alias("probability")
         solved.append(materialize(ahead.agg(expected), "probabilities"))
     return (
         counted.groupBy("source")
