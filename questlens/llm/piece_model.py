@@ -97,7 +97,8 @@ class PieceModel:
         self.scores = np.array(scores, np.float32)
         self.merge_rule = None if unigram else MergeRule(ids, self.scores)
         self.scores[unknown] = self.scores.min() - 10
-        usable = ids if unigram else self.merge_rule.reachable
+        # In alphabetical order, neighbouring searches probe the same suffixes.
+        usable = dict(sorted((ids if unigram else self.merge_rule.reachable).items()))
 
         symbols = {char: n for n, char in enumerate(sorted(set("".join(usable))), 2)}
         self.symbol_of = np.ones(max(map(ord, symbols)) + 2, np.uint32)

@@ -90,25 +90,27 @@ def best_path(model: PieceModel, symbols: np.ndarray) -> tuple[np.ndarray, np.nd
     starts, rows = find_all(symbols, model.patterns)
     strangers = np.flatnonzero(~model.is_piece[symbols])
     starts = np.concatenate([starts, strangers])
-    pieces = np.concatenate([model.pattern_ids[rows], np.full(len(strangers), model.unknown)])
+    unknown = np.full(len(strangers), model.unknown, np.int32)
+    pieces = np.concatenate([model.pattern_ids[rows], unknown])
     ends = starts + model.lengths[pieces]
 
     # Stretches that no edge joins are independent, and are relaxed side by side.
-    reach = np.arange(1, len(symbols) + 1)
-    np.maximum.at(reach, starts, ends)
-    is_cut = np.append(True, np.maximum.accumulate(reach) == np.arange(1, len(symbols) + 1))
-    depths = places_within(np.diff(np.flatnonzero(is_cut)))[ends - 1]
-    order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+    opened, closed = (np.bincount(at, minlength=len(symbols) + 1) for at in (starts + 1, ends))
+    is_cut = np.cumsum(opened - closed) == 0
+    depth_at = places_within(np.diff(np.flatnonzero(is_cut)))
+    depths = depth_at.astype(np.min_scalar_type(depth_at.max()))[ends - 1]
+    order = np.argsort(depths, kind="stable")
 
-    last_piece = np.full(len(is_cut), -1)
+    last_piece = np.full(len(is_cut), -1, np.int32)
     score = np.full(len(is_cut), -np.inf)
     for first, after in pairwise(run_offsets(depths[order]).tolist()):
         edges = order[first:after]
         start, end, piece = starts[edges], ends[edges], pieces[edges]
         if model.merge_rule:
             wins = is_cut[start]
-            inner = ~wins
+            inner = np.flatnonzero(~wins)
             wins[inner] = model.merge_rule.allows(last_piece[start[inner]], piece[inner])
+            wins = np.flatnonzero(wins)
         else:
             totals = np.where(is_cut[start], 0, score[start]) + model.scores[piece]
             ranking = np.lexsort((start, -totals, end))
@@ -174,7 +176,8 @@ class _Codec:
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """Where each run of space marks begins."""
         first, second, third = _SPACE_MARK.encode()
-        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        marks = np.flatnonzero(data[:-2] == first)
+        marks = marks[(data[1:][marks] == second) & (data[2:][marks] == third)]
         return marks[(np.diff(marks, prepend=-4) > 3) & self._splits_at_spaces]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

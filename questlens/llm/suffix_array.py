@@ -49,10 +49,13 @@ def find_all(symbols: np.ndarray, patterns: np.ndarray) -> tuple[np.ndarray, np.
             counts = np.where(precedes(as_strings(heads[order[tried - 1]]), bounds), tried, counts)
         return counts
 
+    is_present = np.bincount(np.append(symbols, 0), minlength=patterns.max() + 1) > 0
+    rows = np.flatnonzero(is_present[patterns].all(axis=1))
+    patterns = patterns[rows]
     firsts = count_suffixes(patterns, np.less)
     found = ((heads[order.take(firsts, mode="clip")] == patterns) | (patterns == 0)).all(axis=1)
     firsts, patterns = firsts[found], patterns[found]
     ends = count_suffixes(np.where(patterns > 0, patterns, _ABOVE_ALL_SYMBOLS), np.less_equal)
     counts = ends - firsts
     starts = order[np.repeat(firsts, counts) + places_within(counts)]
-    return starts, np.repeat(np.flatnonzero(found), counts)
+    return starts, np.repeat(rows[found], counts)
