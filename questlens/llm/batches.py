@@ -39,10 +39,15 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `text_bytes` of `text` at most. No text is cut."""
+    """The same rows in batches with about `text_bytes` of `text` at most. No text is cut.
+
+    Arrow's allocator would hoard what a batch needed, so that is handed back after each.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from (batch[rows] for rows in even_slices(sizes, text_bytes))
+        for rows in even_slices(sizes, text_bytes):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

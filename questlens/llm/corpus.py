@@ -12,6 +12,7 @@ from questlens.workspace import materialize
 MAX_BROADCAST_IDS = 2_000_000
 
 _SMALL_TABLE_BYTES = 128 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,6 +56,12 @@ def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), how)
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """From now on send Python 4 MB at a time instead of 64, unless the session sets a size."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within this block Spark frees a job's shuffle files as soon as its result is stored."""
     return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})

@@ -36,9 +36,9 @@ from questlens.llm.piece_model import PieceModel
 from questlens.llm.suffix_array import find_all
 
 _SPACE_MARK = "▁"
-_BATCH_BYTES = 6 << 20
-_INDEXED_CHARS = 300_000
-_IDS_AT_ONCE = 1_000_000
+_BATCH_BYTES = 5 << 20
+_INDEXED_CHARS = 150_000
+_IDS_AT_ONCE = 100_000
 
 
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
