@@ -11,7 +11,7 @@ rows give no rows. Each operator's docstring has the details.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlens.llm.corpus import read_documents, read_table
+from questlens.llm.corpus import read_documents, read_table, use_small_arrow_batches
 from questlens.llm.decontamination import drop_contaminated
 from questlens.llm.jaccard_join import drop_near_duplicates
 from questlens.llm.pieces import encode_pieces
@@ -28,6 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that a 5-word shingle similarity of 0.8 connects."""
+    use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -49,6 +50,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's SentencePiece ids, checked by decoding them."""
+    use_small_arrow_batches(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
