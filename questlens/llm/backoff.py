@@ -36,7 +36,7 @@ BACKOFF_FACTOR = 0.4
 
 _CHUNK_BYTES = 3 << 20
 _GRAMS_PER_PARTITION = 1_000_000
-_PASSES = 4
+_PASSES = 3
 
 _SCORES = (
     "doc_id long, n_words long, log10_score double, perplexity double,"
@@ -60,7 +60,10 @@ def count_ngrams(
 
     Words lie between ASCII white space, with A-Z lower-cased. No n-gram spans two documents.
     """
-    return _count(_chunks(documents), order, min_count, passes)
+    chunks = _chunks(documents)
+    partitions, n_words = _size_of_model(chunks, order, passes)
+    table = _in_passes(chunks, order, partitions, passes, lambda grams, _: _count(grams, min_count))
+    return NgramCounts(table, order, partitions, n_words)
 
 
 def score_documents(
@@ -79,20 +82,24 @@ def score_documents(
     chunks = _chunks(documents)
     leave_out = model is None
     if leave_out:
-        # An n-gram that occurs once is unknown to all other rows, so it needn't be stored.
-        model = _count(chunks, order, 2, passes)
-    order, corpus_words = model.order, model.n_words
+        partitions, corpus_words = _size_of_model(chunks, order, passes)
+    else:
+        _, order, partitions, corpus_words = model
 
-    def join_counts(grams: DataFrame, turn: int) -> DataFrame:
-        counts = model.table.where(F.col("partition") % passes == turn).groupBy("partition")
-        together = grams.drop("counts").groupBy("partition").cogroup(counts)
+    def join_counts(grams: DataFrame, due: range) -> DataFrame:
+        if leave_out:
+            # Both sides share one shuffle. An n-gram that occurs once is unknown to all other rows.
+            counts = _count(grams, min_count=2)
+        else:
+            counts = model.table.where(F.col("partition").between(due.start, due.stop - 1))
+        together = grams.groupBy("partition").cogroup(counts.groupBy("partition"))
         return together.applyInArrow(_look_up, "chunk long, partition int, counts array<long>")
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         counts, _ = flatten(answers.sort_by("partition")["counts"])
         return _score(_unpack(chunk["documents"][0]), counts, order, corpus_words, leave_out)
 
-    answers = _in_passes(chunks, order, model.partitions, passes, join_counts)
+    answers = _in_passes(chunks, order, partitions, passes, join_counts)
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
@@ -118,10 +125,15 @@ def _unpack(chunk: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(chunk.as_py(), options=options).read_next_batch()
 
 
-def _count(chunks: DataFrame, order: int, min_count: int, passes: int) -> NgramCounts:
+def _size_of_model(chunks: DataFrame, order: int, passes: int) -> tuple[int, int]:
+    """The number of partitions that the chunks' n-grams need, and their number of words."""
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     enough_for_all_tasks = 2 * passes * shuffle_partitions(chunks.sparkSession)
-    partitions = max(math.ceil(order * n_words / _GRAMS_PER_PARTITION), enough_for_all_tasks)
+    return max(math.ceil(order * n_words / _GRAMS_PER_PARTITION), enough_for_all_tasks), n_words
+
+
+def _count(exploded: DataFrame, min_count: int) -> DataFrame:
+    """The count table of exploded n-grams."""
 
     def add_up(blocks: pa.Table) -> pa.Table:
         grams = flatten(blocks["grams"])[0].view(np.uint64)
@@ -137,12 +149,8 @@ def _count(chunks: DataFrame, order: int, min_count: int, passes: int) -> NgramC
             }
         )
 
-    def total(grams: DataFrame, turn: int) -> DataFrame:
-        schema = "partition int, grams array<long>, counts array<long>"
-        return grams.groupBy("partition").applyInArrow(add_up, schema)
-
-    table = _in_passes(chunks, order, partitions, passes, total)
-    return NgramCounts(table, order, partitions, n_words)
+    schema = "partition int, grams array<long>, counts array<long>"
+    return exploded.groupBy("partition").applyInArrow(add_up, schema)
 
 
 def _in_passes(
@@ -150,33 +158,36 @@ def _in_passes(
     order: int,
     partitions: int,
     passes: int,
-    step: Callable[[DataFrame, int], DataFrame],
+    step: Callable[[DataFrame, range], DataFrame],
 ) -> DataFrame:
-    """Store what `step` makes of each pass's n-grams, and give all of it."""
+    """Store what `step` makes of the n-grams of each range of partitions, and give all of it."""
+    bounds = [partitions * turn // passes for turn in range(passes + 1)]
     with releasing_shuffles(chunks.sparkSession):
         results = [
-            materialize(step(_explode(chunks, order, partitions, passes, turn), turn), "ngrams")
-            for turn in range(passes)
+            materialize(step(_explode(chunks, order, partitions, due), due), "ngrams")
+            for due in map(range, bounds, bounds[1:])
         ]
     return reduce(DataFrame.unionByName, results)
 
 
-def _explode(chunks: DataFrame, order: int, partitions: int, passes: int, turn: int) -> DataFrame:
-    """For each chunk and partition of this turn, the distinct `grams` with their `counts`."""
+def _explode(chunks: DataFrame, order: int, partitions: int, due: range) -> DataFrame:
+    """For each chunk and each partition that is `due`, the distinct `grams` and their `counts`."""
+    span = -(-(2**64) // partitions)
+    lowest, highest = due.start * span, due.stop * span - 1
 
     def partition_of(grams: np.ndarray) -> np.ndarray:
-        return ((grams >> 32) * partitions >> 32).astype(np.int32)
+        return (grams // np.uint64(span)).astype(np.int32)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, documents in zip(batch["chunk"], batch["documents"]):
                 words, n_words = hash_words(_unpack(documents)["text"])
                 places = places_within(n_words)
-                due = [
-                    grams[(places >= context) & (partition_of(grams) % passes == turn)]
+                wanted = [
+                    grams.compress((places >= context) & (grams >= lowest) & (grams <= highest))
                     for context, grams in enumerate(hash_ngrams(words, order))
                 ]
-                grams, counts = np.unique(np.concatenate(due), return_counts=True)
+                grams, counts = np.unique(np.concatenate(wanted), return_counts=True)
                 blocks = run_offsets(partition_of(grams))
                 yield pa.record_batch(
                     {
@@ -223,9 +234,7 @@ def _score(
         seen = np.zeros(len(words), np.int64)
         seen[fits] = counts[np.searchsorted(asked, distinct)][which]
         if leave_out:
-            in_document = owners[fits] * len(distinct) + which
-            _, group, own = np.unique(in_document, return_inverse=True, return_counts=True)
-            seen[fits] -= own[group]
+            seen[fits] -= _counts_within_documents(which, owners[fits])
         known = (seen > 0) & (context_seen > 0)
         frequency[known], matched[known] = seen[known] / context_seen[known], context + 1
         context_seen = np.roll(seen, 1)
@@ -245,3 +254,14 @@ def _score(
             "n_unknown": per_document(matched == 0).astype(np.int64),
         }
     )
+
+
+def _counts_within_documents(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each occurrence of an n-gram, numbered from 0, how often its own document holds it."""
+    repeats = np.flatnonzero((np.bincount(grams) > 1)[grams])
+    by_gram = np.sort(grams[repeats] << 32 | repeats)
+    places = by_gram & 0xFFFFFFFF
+    runs = np.diff(run_offsets(by_gram - places + owners[places]))
+    counts = np.ones(len(grams), np.int64)
+    counts[places] = np.repeat(runs, runs)
+    return counts
