@@ -13,7 +13,6 @@ names only those of attempts that succeeded. A lost or repeated task can't damag
 """
 
 import hashlib
-import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,22 +22,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from questlens.llm.batches import (
-    as_lists,
-    bounded,
-    encode_by_word,
-    even_slices,
-    flatten,
-    offsets_of,
-)
+
+from questlens.llm.batch_tokenizer import BatchTokenizer
+from questlens.llm.batches import as_lists, bounded, even_slices, flatten, offsets_of
 from questlens.llm.corpus import broadcast_if_small, texts_of
 from questlens.sources.folders import Folder
 from questlens.workspace import materialize
@@ -49,7 +40,6 @@ _DICTIONARY = "dictionary.zstd"
 _INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, size long"
 
 _BATCH_BYTES = 18 << 20
-_TOKENIZED_AT_ONCE = 200_000
 _IDS_READ_AT_ONCE = 2_000_000
 _SHORT_DOCUMENT_BYTES = 4096
 _MAX_BROADCAST_SHARDS = 500_000
@@ -70,22 +60,21 @@ def write_token_store(
     whole. Rows without an id come first, and rows that share one are all stored, ordered by a hash
     of their text. No rows give an empty store. Other columns are ignored.
     """
-    spark, texts = documents.sparkSession, texts_of(documents)
-    uri = Folder(spark, path).uri
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    uri = Folder(documents.sparkSession, path).uri
     files, root = FileSystem.from_uri(uri)
     if files.get_file_info(f"{root}/{_DICTIONARY}").type != FileType.NotFound:
         raise FileExistsError(f"{path} already holds a token store.")
 
     serializer = _Serializer(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    dictionary = _train_dictionary(texts, serializer, dictionary_bytes, dictionary_samples)
+    dictionary = _train_dictionary(rows, serializer, dictionary_bytes, dictionary_samples)
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/{_DICTIONARY}", compression=None) as file:
         file.write(dictionary)
 
     order = ("doc_id", F.xxhash64("text"))
-    frames = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _shard_writer(uri, serializer, dictionary), _INDEX
-    )
+    in_order = texts_of(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    frames = in_order.mapInArrow(_shard_writer(uri, serializer, dictionary), _INDEX)
     frames = materialize(frames, "token-frames")
     # Shard names sort in the order of their documents, and there is one shard per task.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -137,52 +126,21 @@ class _Serializer:
     """Turns texts into the bytes of their id arrays."""
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(tokenizer_json))
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
+        self._tokenizer = BatchTokenizer(tokenizer_json)
+        self.id_bytes = 2 if max(end_id, self._tokenizer.greatest_id) < 2**16 else 4
         self._end = end_id.to_bytes(self.id_bytes, "little")
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        ids, lengths = flatten(encode_by_word(texts, self._word_starts, self._encode_words))
+        ids, lengths = flatten(self._tokenizer.encode(texts))
         arrays = np.split(ids.astype(f"<u{self.id_bytes}"), np.cumsum(lengths))[:-1]
         return [own.tobytes() + self._end for own in arrays]
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The spaces after a visible ASCII character or one of U+00C0 to U+07FF."""
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
-        after_word = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-        return spaces[after_word & self._splits_at_spaces]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = []
-        for rows in even_slices(pc.binary_length(words).to_numpy(), _TOKENIZED_AT_ONCE):
-            some = words[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-
-def _splits_at_spaces(tokenizer: dict) -> bool:
-    """Whether a text's ids are sure to be those of its words, each with its leading spaces."""
-    splitter = tokenizer["pre_tokenizer"] or {}
-    added = tokenizer["added_tokens"]
-    return (
-        tokenizer["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
-
-
-def _train_dictionary(texts: DataFrame, serialize: _Serializer, size: int, n_samples: int) -> bytes:
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
+
+def _train_dictionary(rows: DataFrame, serialize: _Serializer, size: int, n_samples: int) -> bytes:
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(rows.count(), 1)))
     short = F.octet_length("text") <= _SHORT_DOCUMENT_BYTES
-    rows = texts.where(short & (draw < 2 * n_samples)).orderBy(draw, "text").take(n_samples)
-    samples = serialize(pa.array([row.text for row in rows], pa.string()))
+    drawn = texts_of(rows.where(short & (draw < 2 * n_samples))).orderBy(draw, "text")
+    samples = serialize(pa.array([row.text for row in drawn.take(n_samples)], pa.string()))
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes()
     except zstandard.ZstdError:

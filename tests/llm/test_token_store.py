@@ -5,18 +5,30 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from questlens.llm import token_store
+from questlens.llm.batch_tokenizer import BatchTokenizer
 from questlens.llm.queries import BYTE_TOKENIZER, stored_tokens, tokenizer_file
 from questlens.llm.token_store import read_index, read_tokens, write_token_store
 from questlens.session import session_settings
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, frame, prose, sample_rows
 
+PARTS = [*"  \n\n\r\u00a0\x85é×語aZ7.,!'", "'s", "the", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def tokenizers():
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    return library, BatchTokenizer(library.to_str())
+
 
 def expected_rows(texts, name=BYTE_TOKENIZER, end_id=0):
     tokenizer, start, rows = Tokenizer.from_file(tokenizer_file(name)), 0, {}
@@ -35,12 +47,19 @@ def round_trip(rows, folder, name=BYTE_TOKENIZER, **options):
     return read_tokens(read_index(rows.sparkSession, str(folder)), str(folder))
 
 
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=60).map("".join), max_size=20))
+def test_encoding_by_word_equals_encoding_whole_texts(tokenizers, texts):
+    library, by_word = tokenizers
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert by_word.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_odd_and_long_texts_over_many_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "_BATCH_BYTES", 2000)
     draw = random.Random(0)
-    parts = [" ", " ", "\n", "\u00a0", "\x85", "é", "語", "a", "'s", "7", ".", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose(100_000, 1), "x" * 50_000]
-    texts += ["".join(draw.choices(parts, k=40)) for _ in range(400)]
+    texts += ["".join(draw.choices(PARTS, k=40)) for _ in range(400)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stored = round_trip(documents(spark, texts).orderBy("text"), tmp_path / "a store")
     assert by_id(stored) == expected_rows(texts)
