@@ -105,13 +105,12 @@ def _numbers_as_written(text: str, keys: Sequence[str]) -> str:
 def _may_be_rewritten(text: str, key: str, value: str) -> str:
     """SQL for whether a key's value may be or hold a rewritten number; cheapest tests first."""
     is_double = f"contains({value}, '.') AND {value} RLIKE r'{_JAVA_DOUBLE}'"
-    is_one = f"{value} < ':' AND ({value} IN ({_REWRITTEN_EXTREMES}) OR {is_double})"
-    is_nested = f"startswith({value}, '{{') OR startswith({value}, '[')"
+    is_one = f"{value} IN ({_REWRITTEN_EXTREMES}) OR {is_double}"
+    is_nested = f"{value} >= '{{' OR {value} < '^' AND {value} >= '['"
     holds_one = f"({is_nested}) AND {value} RLIKE r'{_REWRITTEN_INSIDE}'"
     is_unquoted = rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-\d{{\[]'"""
-    return (
-        f"({is_one} OR {holds_one}) AND ({is_unquoted} OR contains({text}, r'{_ASCII_ESCAPE}'))"
-    )
+    may_hide_key = rf"{text} RLIKE r'\{_ASCII_ESCAPE}[3-7]'"
+    return f"if(if({value} < ':', {is_one}, {holds_one}), {is_unquoted} OR {may_hide_key}, false)"
 
 
 def may_hold(text: str, word: str) -> Column:
