@@ -5,6 +5,8 @@ becomes `\b`, `</turn>` becomes `\e` and `###` becomes `\h`; in a role a colon b
 text can pose as a turn, and every example can be parsed back exactly.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ _ROLE_ESCAPES = (*_TEXT_ESCAPES, (":", r"\c"))
 _EXAMPLES_PER_BLOCK = 32
 
 
+class Examples(NamedTuple):
+    """Examples of `short` conversations, still partitioned by `conv_id`, and of `long` ones."""
+
+    short: DataFrame
+    long: DataFrame
+
+
 def expand_replies(
     turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
 ) -> DataFrame:
@@ -33,42 +42,29 @@ def expand_replies(
     columns are ignored, and no rows give no examples. Nothing is truncated, so a conversation must
     fit in one string, as its last example does; those of a long one are cut from it by many tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    role, body = _escape(F.col("role"), _ROLE_ESCAPES), _escape(F.col("text"), _TEXT_ESCAPES)
-    is_reply = F.col("role") == target_role
-    placed = (
-        turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-        .withColumn("piece", F.concat(F.lit(_OPEN), role, F.lit(_AFTER_ROLE), body, F.lit(_CLOSE)))
-        .select(
-            "conv_id",
-            "piece",
-            F.row_number().over(in_order).cast("long").alias("n_turns"),
-            (F.sum(F.length("piece")).over(so_far) - len(_CLOSE)).alias("loss_end"),
-            F.when(is_reply, F.length(body)).otherwise(0).alias("loss_length"),
-            (is_reply | F.lead("role").over(in_order).isNull() & keep_unanswered).alias("wanted"),
-        )
-    )
+    short, long = expand_replies_by_length(turns, target_role, keep_unanswered)
+    return short.unionByName(long)
 
-    loss_start = (F.col("loss_end") - F.col("loss_length")).alias("loss_start")
-    target = F.when(F.col("wanted"), F.struct("n_turns", loss_start, "loss_end"))
-    pieces = F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]
-    transcripts = placed.groupBy("conv_id").agg(
-        F.array_join(pieces, "").alias("transcript"),
-        F.sort_array(F.collect_list(target)).alias("targets"),
-    )
 
+def expand_replies_by_length(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+) -> Examples:
+    """The examples of `expand_replies`, for a next step that groups them by conversation.
+
+    Taken on each part on its own, such a step shuffles only the examples of long conversations.
+    """
+    transcripts = _transcripts(turns, target_role, keep_unanswered)
+    is_long = F.size("targets") > _EXAMPLES_PER_BLOCK
     firsts = F.sequence(F.lit(1), F.size("targets"), F.lit(_EXAMPLES_PER_BLOCK))
     blocks = (
-        transcripts.withColumn("first", F.explode(F.when(F.size("targets") > 0, firsts)))
+        transcripts.where(is_long)
+        .withColumn("first", F.explode(firsts))
         .withColumn("targets", F.slice("targets", F.col("first"), _EXAMPLES_PER_BLOCK))
         .withColumn("transcript", _through(F.element_at("targets", -1)["loss_end"]))
     )
-    return (
-        fan_out(blocks, "conv_id", "first")
-        .select("conv_id", "transcript", F.inline("targets"))
-        .withColumn("text", _through(F.col("loss_end")))
-        .select("conv_id", "n_turns", "text", "loss_start", "loss_end")
+    return Examples(
+        short=_cut_examples(transcripts.where(~is_long)),
+        long=_cut_examples(fan_out(blocks, "conv_id", "first")),
     )
 
 
@@ -113,6 +109,42 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _transcripts(turns: DataFrame, target_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's formatted `transcript`, and the `targets` at which its examples end."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    role, body = _escape(F.col("role"), _ROLE_ESCAPES), _escape(F.col("text"), _TEXT_ESCAPES)
+    is_reply = F.col("role") == target_role
+    placed = (
+        turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
+        .withColumn("piece", F.concat(F.lit(_OPEN), role, F.lit(_AFTER_ROLE), body, F.lit(_CLOSE)))
+        .select(
+            "conv_id",
+            "piece",
+            F.row_number().over(in_order).cast("long").alias("n_turns"),
+            (F.sum(F.length("piece")).over(so_far) - len(_CLOSE)).alias("loss_end"),
+            F.when(is_reply, F.length(body)).otherwise(0).alias("loss_length"),
+            (is_reply | F.lead("role").over(in_order).isNull() & keep_unanswered).alias("wanted"),
+        )
+    )
+
+    loss_start = (F.col("loss_end") - F.col("loss_length")).alias("loss_start")
+    target = F.when(F.col("wanted"), F.struct("n_turns", loss_start, "loss_end"))
+    pieces = F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]
+    return placed.groupBy("conv_id").agg(
+        F.array_join(pieces, "").alias("transcript"),
+        F.sort_array(F.collect_list(target)).alias("targets"),
+    )
+
+
+def _cut_examples(transcripts: DataFrame) -> DataFrame:
+    return (
+        transcripts.select("conv_id", "transcript", F.inline("targets"))
+        .withColumn("text", _through(F.col("loss_end")))
+        .select("conv_id", "n_turns", "text", "loss_start", "loss_end")
+    )
+
+
 def _through(loss_end: Column) -> Column:
     """The transcript up to the close of the turn whose text ends at `loss_end`."""
     return F.substring("transcript", 1, (loss_end + len(_CLOSE)).cast("int"))

@@ -5,7 +5,12 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from questlens.llm.chat import audit_examples, expand_replies, parse_turns
+from questlens.llm.chat import (
+    audit_examples,
+    expand_replies,
+    expand_replies_by_length,
+    parse_turns,
+)
 from tests.llm.helpers import by_id, frame, runs_python
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -61,5 +66,13 @@ def test_odd_conversations_are_read_back_whole(spark):
     assert expand_replies(turns).where("conv_id = 1").isEmpty()
 
 
+def test_only_long_conversations_are_shuffled_a_second_time(spark):
+    rows = [(size, turn, "assistant", f"t{turn}") for size in (1, 32, 33) for turn in range(size)]
+    short, long = map(audit_examples, expand_replies_by_length(frame(spark, rows, TURNS)))
+    assert short._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {row.conv_id: row.n_examples for row in short.collect()} == {1: 1, 32: 32}
+    assert {row.conv_id: row.n_examples for row in long.collect()} == {33: 33}
+
+
 def test_no_turns_give_no_examples(spark):
     assert audit_examples(expand_replies(frame(spark, [], TURNS))).collect() == []
