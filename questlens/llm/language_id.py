@@ -16,7 +16,6 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 1000
-_EXCERPT_CHARS = 1000
 _TRAINING_WINDOW, _TRAINING_LANES, _LEARNING_RATE = 40, 128, 0.03
 _MIXED_SHARE = 0.25
 _WINDOW, _SCORES_AT_ONCE = 256, 1 << 20
@@ -33,18 +32,20 @@ class LanguageModel(NamedTuple):
 def train_language_model(
     documents: DataFrame,
     max_documents: int = 8000,
+    excerpt_chars: int = 1000,
     hidden: int = 16,
     steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to the `text` and `lang` of a sample of at most `max_documents` rows.
 
-    Each language gets an equal share of the sample, and each row gives 1,000 characters from a
-    place chosen by hash. Rows without a language or a letter are left out; if that is all of them,
-    the model knows no language. Many or close languages call for more `hidden` units and `steps`.
+    Each language gets an equal share of the sample, and each row gives `excerpt_chars` characters
+    from a place chosen by hash. Rows without a language or a letter are left out; if that is all
+    of them, the model knows no language. Many or close languages call for more `hidden` units and
+    `steps`.
     """
     random = np.random.default_rng(seed)
-    samples = _sample_by_language(documents, max_documents, seed)
+    samples = _sample_by_language(documents, max_documents, excerpt_chars, seed)
     network = new_network(hidden, len(samples), random)
     streams = [np.frombuffer(text.encode(), np.uint8) for text in samples.values()]
 
@@ -100,7 +101,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(identify, schema)
 
 
-def _sample_by_language(documents: DataFrame, max_documents: int, seed: int) -> dict[str, str]:
+def _sample_by_language(
+    documents: DataFrame, max_documents: int, excerpt_chars: int, seed: int
+) -> dict[str, str]:
     """Each language's excerpts, joined. The same rows give the same sample in any order."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
@@ -111,8 +114,8 @@ def _sample_by_language(documents: DataFrame, max_documents: int, seed: int) ->
 
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), _EXCERPT_CHARS))
+    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
+    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
     sample = (
         labelled.where(F.pmod(F.xxhash64(draw), size) < max_documents / len(sizes))
         .select(draw.alias("draw"), "lang", excerpt.alias("excerpt"))
