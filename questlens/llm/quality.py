@@ -189,10 +189,17 @@ def _any(conditions: Sequence[Column]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows brings equal ones together; their starts then give the words covered."""
+    """Sorting the windows brings equal ones together; their starts then give the words covered.
+
+    Most texts repeat nothing, and different hashes prove that without spelling any window out.
+    """
+    every_start = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+
+    def words_from(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
@@ -207,11 +214,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(all_differ, 0).otherwise(let(starts, covered))
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    hashes = F.transform(every_start, lambda start: F.xxhash64(*words_from(start)))
+    all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW
+    starts = let(F.sort_array(F.transform(every_start, window_at)), repeated_starts)
+    too_short = F.size(words) <= REPEAT_WINDOW
+    return F.when(too_short, 0).when(all_differ, 0).otherwise(let(starts, covered))
