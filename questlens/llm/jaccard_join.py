@@ -311,7 +311,9 @@ def _match_anchors(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         for shingles in (F.array_intersect("shingles", "other"), "shingles", "other")
     )
     matched = F.col("other").isNotNull() & scheme.is_similar(common, size, other_size)
-    return lookup_join(sets, anchors, "anchor", "left").select(
+    # These rows hold whole sets, so a family is hot at far fewer rows than a key usually is.
+    hot = find_hot_keys(sets, "anchor", _SETS_PER_BLOCK)
+    return lookup_join(sets, anchors, "anchor", "left", hot).select(
         "doc_id", size.alias("size"), F.struct("anchor", matched.alias("matched")).alias("family")
     )
 
