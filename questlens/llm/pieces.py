@@ -36,8 +36,8 @@ from questlens.llm.piece_model import PieceModel
 from questlens.llm.suffix_array import find_all
 
 _SPACE_MARK = "▁"
-_BATCH_BYTES = 5 << 20
-_INDEXED_CHARS = 150_000
+_BATCH_BYTES = 2_500_000
+_INDEXED_CHARS = 100_000
 _IDS_AT_ONCE = 100_000
 
 
